@@ -16,12 +16,14 @@ from returnrisk.operators.joins import lookup
 from returnrisk.operators.neighbors import nearest_points, radius_components, radius_weights
 from returnrisk.session import materialize
 
+# Sorting by a hash first spares Spark from comparing whole arrays.
+_VECTOR_HASH = "xxhash64(vector)"
+
 
 def radius_neighbor_counts(vectors: DataFrame, radius: float = DetectorSettings.radius) -> DataFrame:
     """For every customer the exact number within ``radius``, itself included."""
-    points = materialize(
-        vectors.groupBy("vector").agg(*named(id="min(customer_id)", weight="count(*)"))
-    )
+    twins = vectors.groupBy(*named(hashed=_VECTOR_HASH), "vector")
+    points = materialize(twins.agg(*named(id="min(customer_id)", weight="count(*)")).drop("hashed"))
     counts = radius_weights(points, radius).join(points.select("id", "vector"), "id")
     return lookup(vectors, counts, "vector").selectExpr("customer_id", "weight AS neighbors")
 
@@ -32,7 +34,8 @@ def _representatives(vectors: DataFrame, copies: int) -> DataFrame:
     Further copies cannot change anyone's ``copies`` nearest. Spark applies the limit in every
     task before the shuffle, so a vector that a third of all customers share stays cheap.
     """
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("customer_id"))
+    twins = Window.partitionBy(F.expr(_VECTOR_HASH), "vector")
+    copy = F.row_number().over(twins.orderBy("customer_id"))
     numbered = vectors.select(F.col("customer_id").alias("id"), "vector", copy.alias("copy"))
     return materialize(numbered.where(f"copy <= {copies}"))
 

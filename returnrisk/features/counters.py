@@ -4,13 +4,14 @@ Batch and streaming jobs sum the same counters and apply the same formulas, so t
 same values, bit for bit.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 
-from returnrisk.config import REJECTED, FeatureRules
+from returnrisk.config import FeatureRules
 from returnrisk.functions.columns import literal, named
 from returnrisk.functions.numeric import from_limbs, known, limbs, ratio
+from returnrisk.functions.risk import has_suspicious_reason, is_late, is_rejected
 
 # A "pair" is an order row with one of its return rows, or alone if it has none. A "return" is a
 # pair with a return id. Spending is summed over pairs, and categories count whether or not
@@ -56,35 +57,34 @@ EXPOSURE_COUNTERS = {
 EXPENSIVE_COUNTERS = {"expensive_returns": "if(is_expensive, returns, 0L)"}
 
 
-def return_counters(columns: Iterable[str], rules: FeatureRules) -> dict[str, str]:
-    """What one return row adds. Status and reason count only if they are among ``columns``."""
-    rejected = f"return_status = {literal(REJECTED)}"
-    suspicious = f"array_contains({literal(rules.suspicious_reasons)}, return_reason)"
-    return {
-        "return_rows": "1L",
-        "returns": "bigint(return_id IS NOT NULL)",
-        "rejections": f"bigint({rejected})" if "return_status" in columns else "0L",
-        "suspicious_reasons": f"bigint({suspicious})" if "return_reason" in columns else "0L",
-        **limbs("refunded", known("refund_amount")),
-    }
+def return_counters(columns: Collection[str], rules: FeatureRules) -> dict[str, str]:
+    """What one return row adds. Status, reason and days count only if among its ``columns``."""
 
+    def optional(column: str, kind: str) -> str:
+        return column if column in columns else f"{kind}(NULL)"
 
-def timing_counters(days: str, returns: str, rules: FeatureRules) -> dict[str, str]:
-    """What a number of ``returns`` that each took ``days`` add."""
-    each = {
+    days = known(optional("days_to_return", "double"))
+    reason = optional("return_reason", "string")
+    has_id = "bigint(return_id IS NOT NULL)"
+    timing = {
         "timed_returns": f"bigint({days} IS NOT NULL)",
         "quick_returns": f"bigint({days} <= {literal(float(rules.quick_days))})",
-        "late_returns": f"bigint({days} >= {literal(float(rules.late_days))})",
+        "late_returns": f"bigint({is_late(rules, days)})",
         **limbs("days", days),
     }
-    return {name: f"{returns} * {value}" for name, value in each.items()}
+    return {
+        "return_rows": "1L",
+        "returns": has_id,
+        "rejections": f"bigint({is_rejected(optional('return_status', 'string'))})",
+        "suspicious_reasons": f"bigint({has_suspicious_reason(rules, reason)})",
+        **limbs("refunded", known("refund_amount")),
+        **scaled(timing, has_id),
+    }
 
 
-def timed_return_counters(columns: Iterable[str], rules: FeatureRules) -> dict[str, str]:
-    """All that one return row adds, with the days that it states itself."""
-    days = known("days_to_return") if "days_to_return" in columns else "double(NULL)"
-    counters = return_counters(columns, rules)
-    return counters | timing_counters(days, counters["returns"], rules)
+def scaled(counters: dict[str, str], factor: str) -> dict[str, str]:
+    """The same counters, each counting ``factor`` times."""
+    return {name: f"{value} * {factor}" for name, value in counters.items()}
 
 
 def summed(counters: dict[str, str] | Iterable[str]) -> list[Column]:

@@ -50,6 +50,16 @@ def _require_inputs(products: DataFrame, orders: DataFrame, returns: DataFrame)
         require_columns(rows, spec.name, spec.required)
 
 
+def _with_days(returns: DataFrame, orders: DataFrame) -> DataFrame:
+    """Returns that state a date but no ``days_to_return`` get the whole days since the order."""
+    if "days_to_return" in returns.columns or "return_date" not in returns.columns:
+        return returns
+    require_columns(orders, ORDERS.name, ["order_date"])
+    placed = orders.groupBy("order_id").agg(*named(_placed="min(order_date)"))
+    days = f"double({whole_days('_placed', 'return_date')}) AS days_to_return"
+    return lookup(returns, placed, "order_id").selectExpr("* EXCEPT (_placed)", days)
+
+
 def _customer_totals(
     profiles: DataFrame,
     orders: DataFrame,
@@ -57,43 +67,27 @@ def _customer_totals(
     rules: FeatureRules,
     product_counters: dict[str, str],
 ) -> DataFrame:
-    """Every counter, summed per customer. A huge account shrinks in each task before a shuffle."""
-    orders = orders.where("customer_id IS NOT NULL")
-    rows, return_counters = _with_return_counters(orders, returns, rules)
-    per_row = {
-        **{name: f"{value} * coalesce(return_rows, 1)" for name, value in counters.PAIR_COUNTERS.items()},
-        **return_counters,
+    """Every counter, summed per customer.
+
+    Returns are added up per order before the join, so repeats on both sides never multiply into
+    pairs, and a huge account shrinks within each task before the shuffle by customer.
+    """
+    returns = _with_days(returns, orders)
+    per_return = counters.return_counters(returns.columns, rules)
+    per_order = returns.groupBy("order_id").agg(*counters.summed(per_return))
+
+    sales = orders.where("customer_id IS NOT NULL").select(*ORDERS.required)
+    per_sale = {
+        **counters.scaled(counters.PAIR_COUNTERS, "coalesce(return_rows, 1)"),
+        **{name: name for name in per_return},
         **counters.EXPENSIVE_COUNTERS,
         **product_counters,
     }
     sums = (
-        lookup(rows, profiles, "product_id")
+        lookup(lookup(sales, profiles, "product_id"), per_order, "order_id")
         .groupBy("customer_id")
-        .agg(*counters.summed(per_row), *named(categories="count(DISTINCT category)"))
+        .agg(*counters.summed(per_sale), *named(categories="count(DISTINCT category)"))
     )
-    # Counted apart: a second distinct count would triple the wide rows above.
-    order_counts = orders.groupBy("customer_id").agg(*named(orders="count(DISTINCT order_id)"))
+    # Counted apart, as a second distinct count would triple the wide rows above.
+    order_counts = sales.groupBy("customer_id").agg(*named(orders="count(DISTINCT order_id)"))
     return sums.join(order_counts, "customer_id")
-
-
-def _with_return_counters(
-    orders: DataFrame, returns: DataFrame, rules: FeatureRules
-) -> tuple[DataFrame, dict[str, str]]:
-    """Order rows with their returns added up, and how to read each counter from such a row.
-
-    Summing first means that repeated orders and repeated returns never multiply into pairs.
-    """
-    columns = ["order_id", "customer_id", "product_id", "total_amount"]
-    if "days_to_return" in returns.columns or "return_date" not in returns.columns:
-        per_return = counters.timed_return_counters(returns.columns, rules)
-        per_order = returns.groupBy("order_id").agg(*counters.summed(per_return))
-        rows = lookup(orders.select(*columns), per_order, "order_id")
-        return rows, {name: name for name in per_return}
-
-    require_columns(orders, ORDERS.name, ["order_date"])
-    per_return = counters.return_counters(returns.columns, rules)
-    per_time = returns.groupBy("order_id", "return_date").agg(*counters.summed(per_return))
-    rows = orders.select(*columns, "order_date").join(per_time, "order_id", "left")
-    rows = rows.selectExpr("*", f"double({whole_days('order_date', 'return_date')}) AS days")
-    timing = counters.timing_counters("days", "returns", rules)
-    return rows, {name: name for name in per_return} | timing

@@ -1,7 +1,8 @@
-"""How scores and labels are read by analysts."""
+"""Warning signs on a return, and how analysts read scores and labels."""
 
-from returnrisk.config import Filters
+from returnrisk.config import REJECTED, FeatureRules, Filters
 from returnrisk.functions.columns import literal
+from returnrisk.functions.numeric import known
 
 # Lowest score of each level. Two votes of three stay below 0.67, so HIGH takes all three.
 MEDIUM_FROM = 0.33
@@ -9,6 +10,21 @@ HIGH_FROM = 0.67
 LOW, MEDIUM, HIGH = RISK_LEVELS = ("LOW", "MEDIUM", "HIGH")
 
 
+def is_late(rules: FeatureRules, days: str = "days_to_return") -> str:
+    """Whether a return came near the end of the return window."""
+    return f"({known(days)} >= {literal(float(rules.late_days))})"
+
+
+def is_rejected(status: str = "return_status") -> str:
+    """Whether the shop refused a return."""
+    return f"({status} = {literal(REJECTED)})"
+
+
+def has_suspicious_reason(rules: FeatureRules, reason: str = "return_reason") -> str:
+    """Whether a return's reason is, letter for letter, one of the suspicious ones."""
+    return f"array_contains({literal(rules.suspicious_reasons)}, {reason})"
+
+
 def risk_level(score: str = "fraud_score") -> str:
     """LOW, MEDIUM or HIGH."""
     return (

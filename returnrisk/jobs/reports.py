@@ -28,7 +28,7 @@ def run_report_job(
     dialect: CsvDialect = CsvDialect(),
 ) -> DataFrame:
     """Save the scored table, derive all reports from it, and return each one's row count."""
-    shop = _read_for_reports(spark, source, dialect)
+    shop = read_for_reports(spark, source, dialect)
     return _write_reports(publish(score_customers(shop, settings), output, SCORES), shop, output, filters)
 
 
@@ -40,11 +40,11 @@ def rebuild_reports(
     dialect: CsvDialect = CsvDialect(),
 ) -> DataFrame:
     """Write the reports anew for other filters from the saved scores, without fitting."""
-    shop = _read_for_reports(spark, source, dialect)
+    shop = read_for_reports(spark, source, dialect)
     return _write_reports(spark.read.parquet(f"{output}/{SCORES}"), shop, output, filters)
 
 
-def _read_for_reports(spark: SparkSession, source: Source, dialect: CsvDialect) -> Shop:
+def read_for_reports(spark: SparkSession, source: Source, dialect: CsvDialect) -> Shop:
     """The four tables, with nulls for the optional return columns that an export lacks."""
     shop = read_shop(spark, source, dialect)
     require_columns(shop.returns, RETURNS.name, ["customer_id"])

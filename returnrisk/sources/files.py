@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from returnrisk.functions.columns import literal, named, quoted
 from returnrisk.sources import folders
@@ -113,22 +114,29 @@ def _refuse_unreadable(rows: DataFrame, spec: TableSpec, parsed: dict[str, str])
 def write_table(rows: DataFrame, folder: str, name: str, file_format: str = PARQUET) -> str:
     """Write ``rows`` as the table ``name`` in ``folder``, replacing it, and return its path."""
     path = f"{folder}/{name}"
-    writer = rows.write.mode("overwrite")
     if file_format == PARQUET:
-        writer.parquet(path)
+        rows.write.parquet(path, mode="overwrite")
     elif file_format == CSV:
-        writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-            path,
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        _write_csv(rows, path)
     else:
         raise ValueError(f"Unknown format '{file_format}'; use '{CSV}' or '{PARQUET}'")
     return path
 
 
+def _write_csv(rows: DataFrame, path: str) -> None:
+    """Cells keep their outer spaces and microseconds; lists are written as JSON."""
+    lists = [name for name, kind in rows.dtypes if kind.startswith("array")]
+    rows = rows.withColumns({name: F.to_json(quoted(name)) for name in lists})
+    rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+        path,
+        mode="overwrite",
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+
+
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as a Parquet table and return what was written."""
     return rows.sparkSession.read.schema(rows.schema).parquet(write_table(rows, folder, name))

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over folders in which files keep arriving.
 
-No row is dropped for being late: there are no watermarks, and state is kept for good, by default
-in RocksDB. Each job holds its checkpoints and tables in one folder and resumes from there.
+No row is dropped for being late: there are no watermarks, and state is kept for good, so start the
+session with ``STREAMING_DEFAULTS``. Each job holds its checkpoints and tables in one folder and
+resumes from there.
 """

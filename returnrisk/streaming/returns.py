@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from returnrisk.analytics.abuse import BURST_SIZE, BURST_WINDOW, events_in_window, return_events
 from returnrisk.config import FeatureRules
-from returnrisk.features.counters import return_counters, summed, timing_counters
 from returnrisk.features.facts import with_category
 from returnrisk.functions.columns import literal, named
-from returnrisk.functions.numeric import from_limbs, known
+from returnrisk.functions.numeric import known, total
+from returnrisk.functions.risk import has_suspicious_reason, is_late, is_rejected
 from returnrisk.functions.text import row_digest
 from returnrisk.ingest.marketplace import first_item_per_order, proxy_returns, return_candidates
 from returnrisk.operators.joins import lookup
@@ -25,23 +25,28 @@ def start_daily_return_monitor(
 ) -> StreamJob:
     """Keep the table ``daily_returns`` by day and category; a late row counts on its own day."""
     table = destination.table(returns.sparkSession, "daily_returns", "return_day", "category")
-    timing = timing_counters(known("days_to_return"), "1", rules)
-    counters = return_counters(returns.columns, rules) | {"late_returns": timing["late_returns"]}
     requests = returns.where("return_date IS NOT NULL").select(
         "product_id",
-        *named(fingerprint=row_digest(returns.columns), return_day="date(return_date)", **counters),
+        *named(
+            fingerprint=row_digest(returns.columns),
+            return_day="date(return_date)",
+            rejected=is_rejected(),
+            suspicious=has_suspicious_reason(rules),
+            late=is_late(rules),
+            refund=known("refund_amount"),
+        ),
     )
     days = (
         with_category(first_sightings(requests, ["fingerprint"]), products)
         .groupBy(*table.key)
-        .agg(*summed(list(counters)))
-        .selectExpr(
-            *table.key,
-            "return_rows AS return_count",
-            "coalesce(rejections, 0) AS rejected",
-            "coalesce(suspicious_reasons, 0) AS suspicious_reasons",
-            "coalesce(late_returns, 0) AS late_returns",
-            f"coalesce({from_limbs('refunded')}, 0D) AS refunded",
+        .agg(
+            *named(
+                return_count="count(*)",
+                rejected="count_if(rejected)",
+                suspicious_reasons="count_if(suspicious)",
+                late_returns="count_if(late)",
+                refunded=total("refund"),
+            )
         )
     )
     query = destination.for_each_batch(days, "daily_returns", "update", table.upsert)
