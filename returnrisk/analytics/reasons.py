@@ -102,26 +102,31 @@ def reason_sentiment(returns: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def _with_themes(reasons: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Add ``cluster_id``, by k-means over unit vectors that weigh a reason's ``words`` equally."""
+    hashed = HashingTF(
+        inputCol="words", outputCol="hashed", numFeatures=THEME_DIMENSIONS, binary=True
+    ).transform(reasons)
+    vectors = materialize(Normalizer(inputCol="hashed", outputCol="features").transform(hashed))
+    # KMeans fails when it is asked for more clusters than there are different vectors.
+    themes = min(themes, vectors.selectExpr("count(DISTINCT xxhash64(hashed))").first()[0])
+    if themes < 2:
+        return reasons.selectExpr("*", "0 AS cluster_id")
+    model = KMeans(k=themes, seed=seed, predictionCol="cluster_id").fit(vectors)
+    return model.transform(vectors).drop("hashed", "features")
+
+
 def reason_text_clusters(
     returns: DataFrame, themes: int = 10, keywords: int = 5, seed: int = DetectorSettings.seed
 ) -> DataFrame:
-    """Group the distinct reasons by k-means over their sets of words, and name each theme."""
+    """Group the distinct reasons that have words into themes, and name each by its keywords."""
     reasons = (
         returns.groupBy("return_reason")
         .agg(*named(return_count="count(*)"))
         .selectExpr("*", f"array_distinct({words('return_reason')}) AS words")
+        .where("size(words) > 0")
     )
-    reasons = materialize(reasons).where("size(words) > 0")
-    hashed = HashingTF(
-        inputCol="words", outputCol="hashed", numFeatures=THEME_DIMENSIONS, binary=True
-    ).transform(reasons)
-    vectors = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
-    if reasons.isEmpty():
-        themed = reasons.selectExpr("*", "0 AS cluster_id")
-    else:
-        model = KMeans(k=themes, seed=seed, predictionCol="cluster_id").fit(vectors)
-        themed = materialize(model.transform(vectors).drop("hashed", "features"))
-
+    themed = materialize(_with_themes(reasons, themes, seed))
     commonest = Window.partitionBy("cluster_id").orderBy(F.desc("count"), "word")
     names = (
         themed.selectExpr("cluster_id", "explode(words) AS word")

@@ -51,9 +51,8 @@ def read_table(
 
 def _read_csv(spark: SparkSession, path: str, dialect: CsvDialect) -> DataFrame:
     """All cells as text. A declared schema would bind by position instead of by name."""
-    rows = spark.read.csv(
-        path, header=True, escape='"', multiLine=dialect.multiline, enforceSchema=False
-    )
+    reader = spark.read.options(escape='"', charToEscapeQuoteEscaping='"')
+    rows = reader.csv(path, header=True, multiLine=dialect.multiline, enforceSchema=False)
     return rows.toDF(*(name.lstrip(BYTE_ORDER_MARK).strip('"') for name in rows.columns))
 
 

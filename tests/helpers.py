@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.sources.schemas import TableSpec
@@ -43,10 +44,21 @@ def table(spark: SparkSession, spec: TableSpec, columns: str, *rows: tuple) -> D
     return spark.createDataFrame(filled, spec.ddl)
 
 
+def records(frame: pd.DataFrame) -> list[tuple]:
+    """A pandas table's rows with the plain values that Spark gives, NaN as None."""
+
+    def plain(value):
+        if pd.isna(value):
+            return None
+        return value.to_pydatetime() if isinstance(value, pd.Timestamp) else value
+
+    return [tuple(map(plain, row)) for row in frame.itertuples(index=False)]
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact columns first, so that rounding noise in doubles cannot reorder rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [repr(round(value, 5) + 0.0) for value in row if isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
+    return exact, [round(float(value), 5) for value in row if isinstance(value, float)]
 
 
 def _same(left, right) -> bool:
