@@ -14,7 +14,6 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="returnrisk", description="Find customers who abuse an online shop's returns."
     )
-    parser.set_defaults(session_settings={})
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for group in (scoring, data, streams):
         group.add_commands(commands)
@@ -25,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Bad input ends it with a one-line message and status 1."""
     arguments = build_parser().parse_args(argv)
     try:
-        arguments.run(build_session(settings=arguments.session_settings), arguments)
+        arguments.run(build_session(), arguments)
     except InputError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -5,7 +5,6 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from returnrisk.cli import options
-from returnrisk.session import STREAMING_DEFAULTS
 from returnrisk.sources import schemas
 from returnrisk.sources.files import read_table
 from returnrisk.streaming import features, orders, returns, scores
@@ -44,7 +43,7 @@ def _open_input(spark: SparkSession, arguments: Namespace, name: str):
 def stream(spark: SparkSession, arguments: Namespace) -> None:
     """Run a streaming job over folders of arriving Parquet files, or resume it."""
     start, inputs = JOBS[arguments.job]
-    destination = Destination(arguments.output_dir, arguments.interval)
+    destination = Destination(arguments.output_dir, arguments.interval, arguments.state_partitions)
     with start(*(_open_input(spark, arguments, name) for name in inputs), destination) as job:
         if arguments.catch_up:
             options.show("Result so far", job.catch_up())
@@ -55,7 +54,6 @@ def stream(spark: SparkSession, arguments: Namespace) -> None:
 def add_commands(commands) -> None:
     """Register this module's command, with one subcommand per job."""
     command = options.add_command(commands, "stream", stream)
-    command.set_defaults(session_settings=STREAMING_DEFAULTS)
     jobs = command.add_subparsers(dest="job", required=True, metavar="JOB")
     for job, (start, inputs) in JOBS.items():
         parser = jobs.add_parser(job, help=start.__doc__.splitlines()[0])
@@ -64,4 +62,5 @@ def add_commands(commands) -> None:
         parser.add_argument("--output-dir", required=True, help="holds checkpoints and tables")
         parser.add_argument("--files-per-batch", type=int, default=1_000)
         parser.add_argument("--interval", default="10 seconds", help="time between batches")
+        parser.add_argument("--state-partitions", type=int, help="fixed at the first start")
         parser.add_argument("--catch-up", action="store_true", help="stop when no files are left")

@@ -46,17 +46,21 @@ PAIR_COUNTERS = {
     **limbs("spent", known("total_amount")),
 }
 
-# What one order row adds, from its product's figures.
-EXPOSURE_COUNTERS = {
-    "rated_orders": "bigint(product_id IS NOT NULL)",
-    **limbs("product_rate", "return_rate"),
-    **limbs("product_refund", "avg_refund"),
-}
-
 # What an order's summed return counters add, given its product.
 EXPENSIVE_COUNTERS = {"expensive_returns": "if(is_expensive, returns, 0L)"}
 
 
+def exposure_counters(columns: Collection[str]) -> dict[str, str]:
+    """What one order row adds, if its product's return figures are among its ``columns``."""
+    if "return_rate" not in columns:
+        return {}
+    return {
+        "rated_orders": "bigint(product_id IS NOT NULL)",
+        **limbs("product_rate", "return_rate"),
+        **limbs("product_refund", "avg_refund"),
+    }
+
+
 def return_counters(columns: Collection[str], rules: FeatureRules) -> dict[str, str]:
     """What one return row adds. Status, reason and days count only if among its ``columns``."""
 

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 
 from returnrisk.config import FeatureRules
 from returnrisk.features import counters
-from returnrisk.features.products import catalogue, product_profiles, product_return_stats
+from returnrisk.features.products import (
+    catalogue,
+    distinct_categories,
+    product_profiles,
+    product_return_stats,
+)
 from returnrisk.functions.columns import named
 from returnrisk.functions.dates import whole_days
 from returnrisk.operators.joins import lookup
@@ -21,7 +26,7 @@ def engineer_features(
     """
     _require_inputs(products, orders, returns)
     profiles = product_profiles(products, orders, returns, rules)
-    totals = _customer_totals(profiles, orders, returns, rules, counters.EXPOSURE_COUNTERS)
+    totals = _customer_totals(products, profiles, orders, returns, rules)
     return totals.select("customer_id", *named(**counters.FEATURE_FORMULAS))
 
 
@@ -30,7 +35,7 @@ def customer_features(
 ) -> DataFrame:
     """The 13 features that rest on a customer's own orders and returns alone."""
     _require_inputs(products, orders, returns)
-    totals = _customer_totals(catalogue(products, rules), orders, returns, rules, {})
+    totals = _customer_totals(products, catalogue(products, rules), orders, returns, rules)
     return totals.select("customer_id", *named(**counters.BEHAVIOUR_FORMULAS))
 
 
@@ -41,7 +46,8 @@ def customer_product_exposure(orders: DataFrame, returns: DataFrame) -> DataFram
         product_return_stats(orders, returns),
         "product_id",
     )
-    totals = rated.groupBy("customer_id").agg(*counters.summed(counters.EXPOSURE_COUNTERS))
+    per_sale = counters.exposure_counters(rated.columns)
+    totals = rated.groupBy("customer_id").agg(*counters.summed(per_sale))
     return totals.select("customer_id", *named(**counters.EXPOSURE_FORMULAS))
 
 
@@ -61,11 +67,11 @@ def _with_days(returns: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _customer_totals(
+    products: DataFrame,
     profiles: DataFrame,
     orders: DataFrame,
     returns: DataFrame,
     rules: FeatureRules,
-    product_counters: dict[str, str],
 ) -> DataFrame:
     """Every counter, summed per customer.
 
@@ -81,13 +87,13 @@ def _customer_totals(
         **counters.scaled(counters.PAIR_COUNTERS, "coalesce(return_rows, 1)"),
         **{name: name for name in per_return},
         **counters.EXPENSIVE_COUNTERS,
-        **product_counters,
+        **counters.exposure_counters(profiles.columns),
     }
     sums = (
         lookup(lookup(sales, profiles, "product_id"), per_order, "order_id")
         .groupBy("customer_id")
-        .agg(*counters.summed(per_sale), *named(categories="count(DISTINCT category)"))
+        .agg(*counters.summed(per_sale), *named(categories=distinct_categories(products)))
     )
-    # Counted apart, as a second distinct count would triple the wide rows above.
+    # Counted apart, as a distinct count above would drag every counter through its shuffle.
     order_counts = sales.groupBy("customer_id").agg(*named(orders="count(DISTINCT order_id)"))
     return sums.join(order_counts, "customer_id")

@@ -1,13 +1,17 @@
 """What the features need to know about each product."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.config import FeatureRules
-from returnrisk.functions.columns import named
+from returnrisk.functions.columns import literal, named
 from returnrisk.functions.numeric import known, ratio, stable_sum
 from returnrisk.operators.quantiles import exact_quantiles
 
+CATEGORY_BITS = 256
+
 
 def _price_threshold(products: DataFrame, rules: FeatureRules) -> DataFrame:
     return exact_quantiles(products, known("price"), {"threshold": rules.expensive_quantile})
@@ -19,6 +23,24 @@ def catalogue(products: DataFrame, rules: FeatureRules = FeatureRules()) -> Data
     return products.select("product_id", "category", is_expensive.alias("is_expensive"))
 
 
+def distinct_categories(products: DataFrame) -> str:
+    """An aggregate that counts the different values of ``category`` among catalogue products.
+
+    A short list of categories becomes bits that are or-ed together, which spares the second
+    shuffle of a distinct count. A longer list is never fetched.
+    """
+    listed = products.select("category").dropna().distinct().limit(CATEGORY_BITS + 1).collect()
+    if not 0 < len(listed) <= CATEGORY_BITS:
+        return "count(DISTINCT category)"
+    places = (
+        f"nullif(array_position({literal(names)}, category), 0)"
+        for names in itertools.batched(sorted(row.category for row in listed), 64)
+    )
+    return " + ".join(
+        f"coalesce(bit_count(bit_or(shiftleft(1L, int({place}) - 1))), 0L)" for place in places
+    )
+
+
 def expensive_threshold(products: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:
     """One row: the price from which a product is expensive, and how many reach it."""
     threshold, price = _price_threshold(products, rules).scalar(), F.expr(known("price"))

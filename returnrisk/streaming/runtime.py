@@ -1,7 +1,8 @@
 """What all streaming jobs share: feeds, pre-aggregation, writers and the handle on a job."""
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,6 +14,15 @@ from returnrisk.sources.schemas import TableSpec
 
 OnBatch = Callable[[DataFrame, int], object]
 
+# State is kept for every order and customer ever seen, which belongs on disk and not on the heap.
+# A session's own choice takes precedence.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = 1_000
@@ -47,12 +57,35 @@ def first_sightings(stream: DataFrame, identity: Sequence[str] | None = None) ->
     return combine(stream, stream.columns).dropDuplicates(list(identity or stream.columns))
 
 
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    originals = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in originals.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @dataclass(frozen=True)
 class Destination:
-    """The folder that holds one job's checkpoints and tables, and the pause between batches."""
+    """Where and how one job runs.
+
+    Attributes:
+        folder: Holds the job's checkpoints and tables.
+        interval: The time from one batch's start to the next one's.
+        state_partitions: How many parts the state has, which is fixed at the job's first start.
+            The default is the session's number of shuffle partitions.
+    """
 
     folder: str
     interval: str = "0 seconds"
+    state_partitions: int | None = None
 
     def path(self, name: str) -> str:
         """Where one of the job's tables lies."""
@@ -62,19 +95,26 @@ class Destination:
         """One of the job's upserted tables."""
         return KeyedTable(spark, self.path(name), key)
 
-    def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", self.path(f"checkpoints/{name}"))
-        return writer.trigger(processingTime=self.interval)
-
     def append(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append every row to a Parquet table, exactly once."""
-        return self._writer(stream, name).format("parquet").start(self.path(name))
+        writer = stream.writeStream.format("parquet").option("path", self.path(name))
+        return self._start(stream.sparkSession, writer, name)
 
     def for_each_batch(
         self, stream: DataFrame, name: str, mode: str, action: OnBatch
     ) -> StreamingQuery:
         """Call ``action`` with each batch and its id; after a stop the last may come again."""
-        return self._writer(stream, name).outputMode(mode).foreachBatch(action).start()
+        writer = stream.writeStream.outputMode(mode).foreachBatch(action)
+        return self._start(stream.sparkSession, writer, name)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they need hold no longer."""
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
+        with _temporarily(spark, settings):
+            return writer.trigger(processingTime=self.interval).start()
 
 
 @dataclass(frozen=True)

@@ -136,6 +136,17 @@ def test_copies_of_one_order_and_its_return_never_multiply_into_rows(spark, prod
     assert (found.total_orders, found.total_returns, found.total_spent) == (1, 9e10, 18e10)
 
 
+@pytest.mark.parametrize("categories", [64, 65, 256, 257])
+def test_any_number_of_categories_is_counted_exactly(spark, returns, categories):
+    ids = spark.range(categories + 1).selectExpr("id", "string(id) AS product_id")
+    products = ids.selectExpr("*", "concat('it''s ', nullif(id, 0)) AS category", "1D AS price")
+    orders = ids.selectExpr("*", "product_id AS order_id", "1D AS total_amount").selectExpr(
+        "*", "explode(array('all', 'all', if(id = 0, 'none', NULL))) AS customer_id"
+    )
+    found = engineer_features(products, orders, returns).select("customer_id", "returned_categories")
+    assert_rows(found, [("all", categories), ("none", 0)])
+
+
 def test_rejections_without_return_ids_give_no_infinite_rate(spark, products, orders):
     returns = table(spark, RETURNS, "order_id return_status", ("O6", "Rejected"))
     assert by_feature(engineer_features(products, orders, returns))["rejection_rate"] == [0, 0, 0]

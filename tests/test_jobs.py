@@ -71,7 +71,7 @@ def test_generate_then_score_then_rerun_without_labels(run, tmp_path, lean_files
 
 @pytest.mark.parametrize("command", ["score", "report"])
 def test_bad_input_stops_a_job_before_it_writes(spark, tmp_path, lean_files, capsys, monkeypatch, command):
-    monkeypatch.setattr("returnrisk.cli.build_session", lambda **_: spark)
+    monkeypatch.setattr("returnrisk.cli.build_session", lambda: spark)
     line = f"{command} --data-dir {lean_files} --output-dir {tmp_path}/out".split()
     (lean_files / "customers.csv").write_text("customer_id,registration_date\nA,yesterday\n")
     assert main(line) == 1 and "'registration_date'" in capsys.readouterr().err

@@ -20,7 +20,7 @@ from returnrisk.features.customers import customer_features
 from returnrisk.features.facts import without_nan
 from returnrisk.jobs.models import fit_model, freeze_product_profiles
 from returnrisk.plans.marketplace import marketplace_proxy_returns
-from returnrisk.session import STREAMING_DEFAULTS, materialize
+from returnrisk.session import materialize
 from returnrisk.sources.datasets import read_marketplace, read_shop
 from returnrisk.sources.keyed_table import VersionLog
 from returnrisk.sources.schemas import MARKET_ORDERS, MARKET_REVIEWS, ORDERS, PRODUCTS, RETURNS
@@ -57,7 +57,7 @@ def return_feed(spark, tmp_path) -> Feed:
 
 @pytest.fixture
 def destination(tmp_path) -> Destination:
-    return Destination(str(tmp_path / "job"))
+    return Destination(str(tmp_path / "job"), state_partitions=3)
 
 
 @pytest.fixture(scope="module")
@@ -100,9 +100,11 @@ def test_combine_collapses_a_hot_key_before_any_shuffle(spark):
     assert_rows(combine(rows, ["k"]), [("hot", 3_000), (None, 1_500)] * 2)
 
 
-def test_order_ingest(replay, order_feed, messy):
+def test_order_ingest(spark, replay, order_feed, messy):
+    session_settings = spark.conf.getAll
     found = replay(partial(orders.start_order_ingest, order_feed.stream), shop_orders=order_feed)
     assert_rows(found, without_nan(messy.orders).distinct())
+    assert spark.conf.getAll == session_settings
 
 
 def test_a_waiting_return_is_settled_when_its_order_comes(spark, order_feed, return_feed, destination):
@@ -158,8 +160,7 @@ def test_proxy_returns(spark, replay, tmp_path, messy_folder):
     assert_rows(found, marketplace_proxy_returns(spark, messy_folder))
 
 
-def test_features_equal_the_batch_bit_for_bit(replay, order_feed, return_feed, messy, settings):
-    settings(STREAMING_DEFAULTS)
+def test_features_equal_the_batch_bit_for_bit(replay, order_feed, return_feed, messy):
     streams = (order_feed.stream, return_feed.stream)
     start = partial(features.start_customer_features, messy.products, *streams)
     found = replay(start, shop_orders=order_feed, shop_returns=return_feed)
