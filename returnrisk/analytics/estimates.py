@@ -8,10 +8,9 @@ from returnrisk.features.facts import with_category
 from returnrisk.features.scaling import feature_values
 from returnrisk.functions.columns import literal, named
 from returnrisk.functions.dates import month
-from returnrisk.functions.numeric import known
 
 
-def _sketched_percentiles(
+def _percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], accuracy: int
 ) -> DataFrame:
     """(keys, percent, row count, estimate); a rank is off by about 1 / ``accuracy`` at most."""
@@ -28,7 +27,7 @@ def approx_feature_quantiles(
     features: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 5_000
 ) -> DataFrame:
     """Estimated percentiles of every feature."""
-    found = _sketched_percentiles(feature_values(features), ["feature"], "value", percents, accuracy)
+    found = _percentiles(feature_values(features), ["feature"], "value", percents, accuracy)
     return found.toDF("feature", "percent", "customers", "value")
 
 
@@ -44,8 +43,8 @@ def approx_return_day_quantiles(
     accuracy: int = 1_000,
 ) -> DataFrame:
     """Estimated percentiles of the days to return, per category and month."""
-    timed = _by_month_and_category(products, returns.where(f"{known('days_to_return')} IS NOT NULL"))
-    found = _sketched_percentiles(timed, ["category", "month"], "days_to_return", percents, accuracy)
+    timed = _by_month_and_category(products, returns.dropna(subset="days_to_return"))
+    found = _percentiles(timed, ["category", "month"], "days_to_return", percents, accuracy)
     return found.toDF("category", "month", "percent", "return_count", "days")
 
 

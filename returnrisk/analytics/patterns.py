@@ -100,7 +100,9 @@ def return_timing_summary(tagged: DataFrame) -> DataFrame:
     quartiles = exact_quantiles(
         timed, "days", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["is_flagged"]
     )
-    figures = ("mean", "std", "min", "q1", "median", "q3", "max")
-    return moments.join(quartiles, "is_flagged").selectExpr(
-        "is_flagged", "return_count", *(f"bround({name}, 2) AS {name}_days" for name in figures)
+    # Interpolation leaves noise in the last bits, which must not decide how a half is rounded.
+    rounded = (
+        f"bround(round({name}, 10), 2) AS {name}_days"
+        for name in ("mean", "std", "min", "q1", "median", "q3", "max")
     )
+    return moments.join(quartiles, "is_flagged").selectExpr("is_flagged", "return_count", *rounded)

@@ -50,7 +50,8 @@ def policy_rejection_impact(
         "order_id",
         f"coalesce({known('refund_amount')}, 0D) AS refund",
     )
-    numbered = with_position(approved, ["customer_id", "year"], ["return_date", "order_id", "refund"])
+    in_order = ["return_date", "order_id", "refund"]
+    numbered = with_position(approved, ["customer_id", "year"], in_order)
 
     def by_allowance(value: str) -> str:
         sums = (f"{limit}, {total(value, f'position > {limit}')}" for limit in allowances)

@@ -13,11 +13,9 @@ from returnrisk.sources.datasets import Shop
 
 def dataset_summary(shop: Shop) -> DataFrame:
     """One row with the four row counts, returns per order and the number of known fraudsters."""
+    labels = {"customers": "is_fraudster"} if "is_fraudster" in shop.customers.columns else {}
     tagged = (
-        rows.selectExpr(
-            f"{literal(name)} AS source",
-            "is_fraudster" if rows is shop.customers and "is_fraudster" in rows.columns else "false",
-        ).toDF("source", "is_fraudster")
+        rows.select(*named(source=literal(name), is_fraudster=labels.get(name, "false")))
         for name, rows in shop._asdict().items()
     )
     order_rows, return_rows = "count_if(source = 'orders')", "count_if(source = 'returns')"

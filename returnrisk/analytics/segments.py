@@ -76,9 +76,8 @@ def dynamic_thresholds(features: DataFrame, customers: DataFrame, percent: int =
 
 def return_rate_by_fraud_type(labelled: DataFrame) -> DataFrame:
     """Box-plot figures of confirmed fraudsters' return rates, with fences at 1.5 times the box."""
-    rates = materialize(
-        labelled.where("is_fraudster AND fraud_type IS NOT NULL").select("fraud_type", "return_rate")
-    )
+    fraudsters = labelled.where("is_fraudster AND fraud_type IS NOT NULL")
+    rates = materialize(fraudsters.select("fraud_type", "return_rate"))
     quartiles = exact_quantiles(
         rates, "return_rate", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["fraud_type"]
     )

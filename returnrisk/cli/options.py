@@ -56,7 +56,7 @@ def add_source(parser: ArgumentParser) -> None:
     """Options that name the four shop tables, as one folder or one by one."""
     parser.add_argument("--data-dir", help="folder with customers, products, orders and returns")
     for name in Shop._fields:
-        parser.add_argument(f"--{name}", metavar="PATH", help=f"the {name} table, without --data-dir")
+        parser.add_argument(f"--{name}", metavar="PATH", help="in place of --data-dir")
     add_dialect(parser)
 
 

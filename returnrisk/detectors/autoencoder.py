@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from returnrisk.config import DetectorSettings
 from returnrisk.features.scaling import Scale
-from returnrisk.functions.columns import literal, named
+from returnrisk.functions.columns import named
 from returnrisk.functions.vectors import to_matrix, to_vectors
 from returnrisk.operators.quantiles import exact_quantile
 from returnrisk.session import materialize
@@ -40,7 +40,8 @@ class _Half:
 
     def __init__(self, linear: np.ndarray, weights: np.ndarray):
         inputs, outputs = linear.shape
-        inner, self.bias, outer = np.split(weights, np.cumsum([inputs * HIDDEN_UNITS, HIDDEN_UNITS]))
+        ends = [inputs * HIDDEN_UNITS, (inputs + 1) * HIDDEN_UNITS]
+        inner, self.bias, outer = np.split(weights, ends)
         self.linear = linear
         self.inner, self.outer = inner.reshape(inputs, -1), outer.reshape(-1, outputs)
 
@@ -177,4 +178,4 @@ def autoencoder_outliers(
     outputs = materialize(vectors.mapInArrow(reconstruct, schema))
     share = 1.0 - settings.contamination
     cutoff = exact_quantile(outputs, "reconstruction_error", share, scale.customers)
-    return outputs.selectExpr("*", f"reconstruction_error > {literal(cutoff)} autoencoder_anomaly")
+    return outputs.withColumn("autoencoder_anomaly", outputs.reconstruction_error > cutoff)

@@ -20,7 +20,9 @@ from returnrisk.session import materialize
 _VECTOR_HASH = "xxhash64(vector)"
 
 
-def radius_neighbor_counts(vectors: DataFrame, radius: float = DetectorSettings.radius) -> DataFrame:
+def radius_neighbor_counts(
+    vectors: DataFrame, radius: float = DetectorSettings.radius
+) -> DataFrame:
     """For every customer the exact number within ``radius``, itself included."""
     twins = vectors.groupBy(*named(hashed=_VECTOR_HASH), "vector")
     points = materialize(twins.agg(*named(id="min(customer_id)", weight="count(*)")).drop("hashed"))
@@ -58,13 +60,13 @@ class Neighborhoods:
     def __init__(self, vectors: DataFrame, radii: Sequence[float], min_neighbors: int):
         points = _representatives(vectors, min_neighbors)
         self.min_neighbors = min_neighbors
-        self.points = points
+        self.points = points.where("copy = 1").drop("copy")
         self.nearest = materialize(
             nearest_points(points, min_neighbors, limit=max(radii), skip_within=min(radii))
         )
 
     def radii(self) -> DataFrame:
-        """The points with the radius from which each is core, and from which it is not noise.
+        """Each distinct vector with the radii from which it is core and is no longer noise.
 
         Points that were skipped as plainly core have 0 for both.
         """
@@ -79,12 +81,14 @@ class Neighborhoods:
 
 
 def density_radii(vectors: DataFrame, radii: Sequence[float], min_neighbors: int) -> DataFrame:
-    """``vectors`` with the two columns from which ``role_at`` reads the role at any of ``radii``."""
+    """``vectors`` with the columns from which ``role_at`` reads the role at any of ``radii``."""
     points = Neighborhoods(vectors, radii, min_neighbors).radii()
-    return lookup(vectors, points.where("copy = 1").drop("id", "copy"), "vector")
+    return lookup(vectors, points.drop("id"), "vector")
 
 
-def dbscan_outliers(vectors: DataFrame, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
+def dbscan_outliers(
+    vectors: DataFrame, settings: DetectorSettings = DetectorSettings()
+) -> DataFrame:
     """Every customer's role, and the flag that marks noise."""
     role = role_at(literal(float(settings.radius)))
     return density_radii(vectors, [settings.radius], settings.min_neighbors).select(
@@ -92,21 +96,23 @@ def dbscan_outliers(vectors: DataFrame, settings: DetectorSettings = DetectorSet
     )
 
 
-def dbscan_clusters(vectors: DataFrame, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
+def dbscan_clusters(
+    vectors: DataFrame, settings: DetectorSettings = DetectorSettings()
+) -> DataFrame:
     """Every customer's role, cluster and cluster size; the last two are null for noise.
 
     A cluster is named by its lowest core customer. A border customer that touches several
     clusters joins the one with the lowest name.
     """
     around = Neighborhoods(vectors, [settings.radius], settings.min_neighbors)
-    role = role_at(literal(float(settings.radius)))
-    points = materialize(around.radii().where("copy = 1").selectExpr("id", "vector", f"{role} role"))
+    role = named(role=role_at(literal(float(settings.radius))))
+    points = materialize(around.radii().select("id", "vector", *role))
 
     components = materialize(radius_components(points.where("role = 'core'"), settings.radius))
     names = components.groupBy("component").agg(*named(cluster_id="min(id)"))
     cores = lookup(components, names, "component").select("id", "cluster_id")
     touching = lookup(
-        around.nearest.join(points.where("role = 'border'"), "id", "left_semi"),
+        around.nearest.join(points.where("role = 'border'"), "id", "semi"),
         cores.withColumnRenamed("id", "neighbor_id"),
         "neighbor_id",
     )

@@ -7,6 +7,7 @@ sampled one. While the sample holds everybody, this is exact DBSCAN.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,6 @@ from returnrisk.config import DetectorSettings
 from returnrisk.features.scaling import Scale
 from returnrisk.functions.vectors import to_matrix
 from returnrisk.operators.cells import PointSet, within
-from returnrisk.operators.sampling import fixed_size_sample
 
 SAMPLE_SCHEMA = "customer_id string, vector array<double>, is_noise boolean"
 POINTS_PER_TASK = 2_500
@@ -43,7 +43,7 @@ class DensitySample:
     points: pa.Table
 
     @classmethod
-    def fit(cls, spark: SparkSession, drawn: pa.Table, settings: DetectorSettings) -> "DensitySample":
+    def fit(cls, spark: SparkSession, drawn: pa.Table, settings: DetectorSettings) -> Self:
         """Find the noise among the first ``sample_size`` rows of ``drawn``.
 
         Each task tells which of its share of the sample is core, and reports all points that
@@ -71,7 +71,7 @@ class DensitySample:
         return PointSet(vectors[rows]), rows
 
     def is_noise(self, vector: Column | str, wanted: Column) -> Column:
-        """Whether the nearest sampled customer is noise; false, unsearched, where not ``wanted``."""
+        """Whether the nearest sampled customer is noise; simply false where not ``wanted``."""
         if not len(self.points):
             return F.lit(False)
         local, rows = self._search()
@@ -117,8 +117,5 @@ def dbscan_sampled_outliers(
     features: DataFrame, scale: Scale, settings: DetectorSettings = DetectorSettings()
 ) -> DataFrame:
     """Fit the sample and give every customer the verdict of the nearest sampled one."""
-    vectors = scale.vectors(features)
-    drawn = fixed_size_sample(
-        vectors, "customer_id", settings.sample_size, settings.seed, scale.customers
-    )
-    return DensitySample.fit(features.sparkSession, drawn.toArrow(), settings).assign(vectors)
+    drawn = scale.draw(features, settings.sample_size, settings.seed)
+    return DensitySample.fit(features.sparkSession, drawn, settings).assign(scale.vectors(features))

@@ -4,6 +4,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from returnrisk.features.customers import engineer_features
 from returnrisk.features.labels import attach_labels
 from returnrisk.features.scaling import Scale, measured
 from returnrisk.functions.columns import literal, named
-from returnrisk.operators.sampling import fixed_size_sample
 from returnrisk.session import concurrently, materialize
 from returnrisk.sources.datasets import Shop
 from returnrisk.sources.keyed_table import VersionLog
@@ -85,7 +85,7 @@ class RiskModel:
         return _model_logs(spark, folder)[0].versions()
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> "RiskModel":
+    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> Self:
         """Read the newest model of a folder, or the given version."""
         wanted = [v for v in cls.saved_versions(spark, folder) if version in (None, v)][-1:]
         if not wanted:
@@ -98,10 +98,9 @@ class RiskModel:
             spark, (partial(read, log) for log in _model_logs(spark, folder))
         )
         description = json.loads(row["json"][0].as_py())
-        moments = description["scale"]
         return cls(
             DetectorSettings(**description["settings"]),
-            Scale(*(tuple(moments[name]) for name in ("names", "means", "deviations")), moments["customers"]),
+            Scale(**description["scale"]),
             Forest.from_table(trees, description["grown_on"]),
             description["isolation_cutoff"],
             DensitySample(sample.sort_by("customer_id")),
@@ -130,9 +129,7 @@ def fit_and_score(
     """Fit the detectors on the features ``names`` and score the same customers."""
     spark = features.sparkSession
     features, scale = measured(features, names)
-    drawn = fixed_size_sample(
-        scale.vectors(features), "customer_id", settings.fitting_rows, settings.seed, scale.customers
-    ).toArrow()
+    drawn = scale.draw(features, settings.fitting_rows, settings.seed)
     forest, sample = concurrently(
         spark,
         [
@@ -147,7 +144,9 @@ def fit_and_score(
 
 
 def score_customers(
-    shop: Shop, settings: DetectorSettings = DetectorSettings(), rules: FeatureRules = FeatureRules()
+    shop: Shop,
+    settings: DetectorSettings = DetectorSettings(),
+    rules: FeatureRules = FeatureRules(),
 ) -> DataFrame:
     """The scored table: 15 features, three flags, ``fraud_score`` and the known labels."""
     features = engineer_features(shop.products, shop.orders, shop.returns, rules)

@@ -7,6 +7,7 @@ customers. Scoring is a single pass without a shuffle.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,6 @@ from returnrisk.features.scaling import Scale
 from returnrisk.functions.columns import literal
 from returnrisk.functions.vectors import to_matrix, to_vectors
 from returnrisk.operators.quantiles import exact_quantile
-from returnrisk.operators.sampling import fixed_size_sample
 from returnrisk.session import materialize
 
 TREE_SCHEMA = "tree int, axes array<int>, cuts array<double>, paths array<double>"
@@ -32,11 +32,12 @@ def expected_path(points: int) -> float:
     return 2 * (math.log(points - 1) + np.euler_gamma) - 2 * (points - 1) / points
 
 
-def _grow_tree(points: np.ndarray, random: np.random.Generator) -> dict[str, np.ndarray]:
+def _grow_tree(points: np.ndarray, seed: list[int]) -> dict[str, np.ndarray]:
     """A complete binary tree in arrays: node i has the children 2i + 1 and 2i + 2.
 
     Below an early leaf every cut is infinite, which leads all points to its leftmost slot.
     """
+    random = np.random.default_rng(seed)
     depth = max(1, math.ceil(math.log2(len(points))))
     slots = 2**depth
     axes, cuts, paths = np.zeros(slots - 1, np.int32), np.full(slots - 1, np.inf), np.zeros(slots)
@@ -69,7 +70,7 @@ class Forest:
     @classmethod
     def fit(
         cls, spark: SparkSession, drawn: pa.Table, customers: int, settings: DetectorSettings
-    ) -> "Forest":
+    ) -> Self:
         """Grow the trees from ``drawn``, a uniform sample of all ``customers`` in random order.
 
         Each tree picks positions among all customers. Any distinct positions are as good as the
@@ -84,7 +85,7 @@ class Forest:
         def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for tree in batch["id"].to_pylist():
-                    arrays = _grow_tree(vectors[rows[tree]], np.random.default_rng([seed, tree + 1]))
+                    arrays = _grow_tree(vectors[rows[tree]], [seed, tree + 1])
                     lists = {name: to_vectors(values[None]) for name, values in arrays.items()}
                     yield pa.record_batch({"tree": pa.array([tree], pa.int32()), **lists})
 
@@ -93,7 +94,7 @@ class Forest:
         return cls.from_table(trees.mapInArrow(grow, TREE_SCHEMA).toArrow(), size)
 
     @classmethod
-    def from_table(cls, trees: pa.Table, grown_on: int) -> "Forest":
+    def from_table(cls, trees: pa.Table, grown_on: int) -> Self:
         """The forest whose trees are the rows of a table."""
         trees = trees.sort_by("tree")
         return cls(*(to_matrix(trees[name]) for name in ("axes", "cuts", "paths")), grown_on)
@@ -135,11 +136,9 @@ def isolation_outliers(
     features: DataFrame, scale: Scale, settings: DetectorSettings = DetectorSettings()
 ) -> DataFrame:
     """Fit a forest, score every customer and flag those strictly above the cutoff."""
-    vectors, needed = scale.vectors(features), settings.trees * settings.tree_sample
-    drawn = fixed_size_sample(vectors, "customer_id", needed, settings.seed, scale.customers)
-    forest = Forest.fit(features.sparkSession, drawn.toArrow(), scale.customers, settings)
-    scores = materialize(
-        vectors.select("customer_id", forest.score("vector").alias("isolation_score"))
-    )
+    drawn = scale.draw(features, settings.trees * settings.tree_sample, settings.seed)
+    forest = Forest.fit(features.sparkSession, drawn, scale.customers, settings)
+    score = forest.score("vector").alias("isolation_score")
+    scores = materialize(scale.vectors(features).select("customer_id", score))
     cutoff = score_cutoff(scores, scale.customers, settings)
     return scores.selectExpr("*", f"isolation_score > {literal(cutoff)} AS isolation_anomaly")

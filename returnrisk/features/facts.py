@@ -38,9 +38,8 @@ def distinct_returns(returns: DataFrame, *columns: str) -> DataFrame:
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the ``category`` of each row's product, 'unknown' if there is none."""
-    listed = products.selectExpr("product_id", "category AS _category")
-    joined = lookup(rows.drop("category"), listed, "product_id")
-    return joined.selectExpr("* EXCEPT (_category)", f"coalesce(_category, '{UNKNOWN}') category")
+    listed = products.select("product_id", "category")
+    return lookup(rows.drop("category"), listed, "product_id").fillna(UNKNOWN, ["category"])
 
 
 def order_return_facts(products: DataFrame, orders: DataFrame, returns: DataFrame) -> DataFrame:

@@ -77,5 +77,5 @@ def product_profiles(
     products: DataFrame, orders: DataFrame, returns: DataFrame, rules: FeatureRules = FeatureRules()
 ) -> DataFrame:
     """``catalogue`` and return figures in one table, so that orders need only one product join."""
-    figures = product_return_stats(orders, returns).select("product_id", "return_rate", "avg_refund")
+    figures = product_return_stats(orders, returns).drop("order_count", "return_count")
     return figures.join(catalogue(products, rules), "product_id", "full")

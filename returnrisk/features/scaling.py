@@ -1,15 +1,20 @@
 """Means and deviations of the features, and the common scale that they define."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.features.counters import FEATURES
 from returnrisk.functions.columns import literal, named
 from returnrisk.functions.numeric import stable_sum
+from returnrisk.operators.sampling import fixed_size_sample
 from returnrisk.session import materialize
+from returnrisk.sources.schemas import InputError
 
 
 def feature_values(features: DataFrame, *kept: str, names: Sequence[str] = FEATURES) -> DataFrame:
@@ -26,7 +31,7 @@ def feature_moments(features: DataFrame, names: Sequence[str] = FEATURES) -> Dat
     """
     values = feature_values(features, names=names)
     width = "max(value) - min(value)"
-    constant = f"{width} <= 1e-14 * greatest(abs(min(value)), abs(max(value)))"
+    constant = f"{width} <= 1e-14 * least(abs(min(value)), abs(max(value)))"
     centers = values.groupBy("feature").agg(
         *named(
             mean=f"if({constant}, min(value), {stable_sum('value')} / count(*))",
@@ -49,23 +54,23 @@ def feature_moments(features: DataFrame, names: Sequence[str] = FEATURES) -> Dat
 class Scale:
     """Frozen moments of the features, in the order of ``names``."""
 
-    names: tuple[str, ...]
-    means: tuple[float, ...]
-    deviations: tuple[float, ...]
+    names: list[str]
+    means: list[float]
+    deviations: list[float]
     customers: int
 
     @classmethod
-    def fit(cls, features: DataFrame, names: Sequence[str] = FEATURES) -> "Scale":
+    def fit(cls, features: DataFrame, names: Sequence[str] = FEATURES) -> Self:
         """Measure a materialized feature table."""
         found = {row.feature: row for row in feature_moments(features, names).collect()}
         if not found:
-            return cls(tuple(names), (0.0,) * len(names), (0.0,) * len(names), 0)
-        return cls(
-            tuple(names),
-            tuple(found[name].mean for name in names),
-            tuple(found[name].deviation for name in names),
-            found[names[0]].customers,
-        )
+            return cls(list(names), [0.0] * len(names), [0.0] * len(names), 0)
+        rows = [found[name] for name in names]
+        for row in rows:
+            if not math.isfinite(row.mean):
+                raise InputError(f"Feature '{row.feature}' is infinite for some customer")
+        means, deviations = [row.mean for row in rows], [row.deviation for row in rows]
+        return cls(list(names), means, deviations, rows[0].customers)
 
     def standardized(self) -> dict[str, str]:
         """(value - mean) / deviation per feature, with divisor 1 where nothing varied."""
@@ -82,6 +87,11 @@ class Scale:
         """``customer_id``, the columns ``kept`` and the standardized ``vector``."""
         return features.selectExpr("customer_id", *kept, f"{self.vector()} AS vector")
 
+    def draw(self, features: DataFrame, size: int, seed: int) -> pa.Table:
+        """Fetch the ``vectors`` of at most ``size`` of the measured customers, in random order."""
+        vectors = self.vectors(features)
+        return fixed_size_sample(vectors, "customer_id", size, seed, self.customers).toArrow()
+
 
 def measured(features: DataFrame, names: Sequence[str] = FEATURES) -> tuple[DataFrame, Scale]:
     """Compute the feature table once and fit its scale: the start of every detector."""

@@ -13,6 +13,7 @@ from returnrisk.functions.dates import add_days
 from returnrisk.functions.numeric import known, stable_sum
 from returnrisk.operators.joins import lookup
 from returnrisk.sources.datasets import MarketplaceExport, Shop
+from returnrisk.sources.schemas import MARKET_ORDERS
 
 # What counts as a return, how it is labelled and how long after the purchase it is dated.
 HIGHEST_NEGATIVE_SCORE = 2
@@ -63,7 +64,8 @@ def first_item_per_order(items: DataFrame) -> DataFrame:
 
 def standard_orders(orders: DataFrame, first_items: DataFrame) -> DataFrame:
     """Single-product orders. The export has no quantities; the line number serves as one."""
-    return _order_heads(orders).join(first_items, "order_id", "left").selectExpr(
+    joined = orders.select(*MARKET_ORDERS.columns).join(first_items, "order_id", "left")
+    return joined.selectExpr(
         "order_id",
         "customer_id",
         "product_id",
@@ -77,25 +79,20 @@ def standard_orders(orders: DataFrame, first_items: DataFrame) -> DataFrame:
     )
 
 
-def _order_heads(orders: DataFrame) -> DataFrame:
-    return orders.select(
-        "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date"
-    )
-
-
 def return_candidates(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per order with a negative review or, failing that, a cancellation.
 
     Both tables feed one aggregation by order, which works on streams as it does on tables and
     does not care which of the two comes first.
     """
-    signals = orders.selectExpr(
+    sales = orders.selectExpr(
         "order_id",
         "struct(customer_id, order_purchase_timestamp AS purchased_at) AS sale",
         f"order_status = {literal(CANCELED_STATUS)} AS canceled",
-    ).unionByName(
-        reviews.where(f"review_score <= {HIGHEST_NEGATIVE_SCORE}").selectExpr("order_id", "true AS panned"),
-        allowMissingColumns=True,
+    )
+    negative = reviews.where(f"review_score <= {HIGHEST_NEGATIVE_SCORE}")
+    signals = sales.unionByName(
+        negative.selectExpr("order_id", "true AS panned"), allowMissingColumns=True
     )
     reason = (
         f"CASE WHEN bool_or(panned) THEN {literal(NEGATIVE_REVIEW)}"

@@ -29,7 +29,8 @@ def run_report_job(
 ) -> DataFrame:
     """Save the scored table, derive all reports from it, and return each one's row count."""
     shop = read_for_reports(spark, source, dialect)
-    return _write_reports(publish(score_customers(shop, settings), output, SCORES), shop, output, filters)
+    scored = publish(score_customers(shop, settings), output, SCORES)
+    return _write_reports(scored, shop, output, filters)
 
 
 def rebuild_reports(

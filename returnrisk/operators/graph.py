@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.functions.columns import named
+from returnrisk.functions.numeric import total
 from returnrisk.operators.joins import lookup
 from returnrisk.session import materialize
 
@@ -111,34 +112,35 @@ def hops_from_sources(links: DataFrame) -> DataFrame:
     Components that fit a task are searched there, many per task. Larger ones advance one step
     at a time through joins and shed the nodes they have reached, until the rest fits as well.
     """
-    found = []
+    cores, found = links.sparkSession.sparkContext.defaultParallelism, []
     for steps in itertools.count():
         links = materialize(links)
-        sizes = links.groupBy("component").agg(*named(size="count(*)", fronts="count(source)"))
-        sizes = materialize(sizes.where("fronts > 0").drop("fronts"))
-        small, large = (
-            f"size <= {LINKS_PER_TASK}",
-            f"size > {LINKS_PER_TASK}",
+        components = materialize(
+            links.groupBy("component")
+            .agg(*named(size="count(*)", sources="count(source)"))
+            .where("sources > 0")
+            .selectExpr("component", "size", f"size <= {LINKS_PER_TASK} AS fits")
         )
-        small_links, large_components = sizes.selectExpr(
-            f"sum(if({small}, size, 0))", f"count_if({large})"
-        ).first()
-
-        cores = links.sparkSession.sparkContext.defaultParallelism
-        groups = max(cores, math.ceil((small_links or 0) / LINKS_PER_TASK))
+        fitting, too_large = components.selectExpr(total("size", "fits"), "any(NOT fits)").first()
+        groups = max(cores, math.ceil(fitting / LINKS_PER_TASK))
         found.append(
-            lookup(links, sizes.where(small), "component", how="left_semi")
+            lookup(links, components.where("fits"), "component", how="semi")
             .withColumn("group", F.expr(f"pmod(xxhash64(component), {groups})"))
             .groupBy("group")
             .applyInArrow(_search_within_task, "node string, hops int, source string")
             .selectExpr("node", f"hops + {steps} AS hops", "source")
         )
-        if not large_components:
+        if not too_large:
             return reduce(DataFrame.unionByName, found)
 
-        links = lookup(links, sizes.where(large), "component", how="left_semi")
-        front, rest = links.where("source IS NOT NULL"), links.where("source IS NULL").drop("source")
+        links = lookup(links, components.where("NOT fits"), "component", how="semi")
+        front = links.where("source IS NOT NULL")
         found.append(front.selectExpr("node", f"{steps} AS hops", "source").distinct())
-        lowest = named(source="min(source)")
-        touched = lookup(rest, front.groupBy("hub").agg(*lowest), "hub", how="inner")
-        links = lookup(rest, touched.groupBy("node").agg(*lowest), "node")
+        links = _advance(front, links.where("source IS NULL").drop("source"))
+
+
+def _advance(front: DataFrame, rest: DataFrame) -> DataFrame:
+    """The links ``rest``, in which nodes that share a hub with the ``front`` now have a source."""
+    lowest = named(source="min(source)")
+    touched = lookup(rest, front.groupBy("hub").agg(*lowest), "hub", how="inner")
+    return lookup(rest, touched.groupBy("node").agg(*lowest), "node")

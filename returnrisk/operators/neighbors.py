@@ -91,7 +91,7 @@ class Blocks:
             if not batches:
                 return
             home = batches[0]["block"][0].as_py()
-            points = prepare(pa.Table.from_batches(batches).drop_columns("block").combine_chunks())
+            points = prepare(_in_order(batches).drop_columns("block"))
             yield from _addressed(points, home, visitor=False)
             points = points.filter(points["reach"].to_numpy() >= 0)
             for cell, rows in tree.near(to_matrix(points["vector"]), points["reach"].to_numpy()):
@@ -108,7 +108,7 @@ class Blocks:
                     visitors = itertools.chain([batch.slice(at_home)], batches)
                     break
             if sum(map(len, residents)):
-                yield from meet(pa.Table.from_batches(residents).combine_chunks(), visitors)
+                yield from meet(_in_order(residents), visitors)
 
         carried = ", ".join(f"{c} {kind}" for c, kind in self._points.dtypes if c != "block")
         return (
@@ -120,6 +120,11 @@ class Blocks:
         )
 
 
+def _in_order(batches: list[pa.RecordBatch]) -> pa.Table:
+    """A block sorted by id. A task that is run again must send exactly what it sent before."""
+    return pa.Table.from_batches(batches).sort_by("id").combine_chunks()
+
+
 def _visits(home: int, other: int) -> bool:
     """True for exactly one direction between two blocks, and for about half of all others."""
     return (home < other) == ((home + other) % 2 == 0)

@@ -102,7 +102,7 @@ SELECT DISTINCT order_id, customer_id, product_id,
             ELSE base END AS return_probability
 FROM shop_orders
 LEFT JOIN shop_customers USING (customer_id)
-LEFT JOIN (SELECT product_id, if(isnan(base_return_rate), NULL, base_return_rate) AS base FROM shop_products)
+LEFT JOIN (SELECT product_id, base_return_rate AS base FROM shop_products WHERE NOT isnan(base))
     USING (product_id)
 """
 

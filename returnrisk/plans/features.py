@@ -49,7 +49,9 @@ def expensive_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return products.expensive_threshold(*shop_tables(spark, folder, PRODUCTS))
 
 
-PRICE_THRESHOLD_SQL = "(SELECT quantile_cont(if(isnan(price), NULL, price), 0.75) FROM shop_products)"
+PRICE_THRESHOLD_SQL = """
+(SELECT quantile_cont(price, 0.75) FROM shop_products WHERE NOT isnan(price))
+"""
 EXPENSIVE_THRESHOLD_SQL = f"""
 SELECT {PRICE_THRESHOLD_SQL} AS threshold, count(*) AS priced_products,
        count(*) FILTER (price >= {PRICE_THRESHOLD_SQL}) AS expensive_products
@@ -67,7 +69,8 @@ SELECT product_id, order_count, coalesce(returned, 0) AS return_count,
        coalesce(returned, 0) / order_count AS return_rate, coalesce(refund, 0) AS avg_refund
 FROM (SELECT product_id, count(*) AS order_count FROM shop_orders GROUP BY ALL)
 LEFT JOIN (
-    SELECT product_id, count(return_id) AS returned, avg(if(isnan(refund_amount), NULL, refund_amount)) AS refund
+    SELECT product_id, count(return_id) AS returned,
+           avg(if(isnan(refund_amount), NULL, refund_amount)) AS refund
     FROM shop_returns GROUP BY ALL
 ) USING (product_id)
 WHERE product_id IS NOT NULL

@@ -91,20 +91,20 @@ def marketplace_etl(spark: SparkSession, folder: str) -> DataFrame:
     return run_marketplace_etl(spark, folder, work_folder(spark, "marketplace"))
 
 
+# An id of empty text comes back from CSV as null.
+_CUSTOMERS_SQL = "count(DISTINCT nullif(customer_id, ''))"
+_PRODUCTS_SQL = "count(DISTINCT nullif(product_id, ''))"
 MARKETPLACE_ETL_SQL = f"""
-SELECT 'customers' AS table_name, count(*) AS row_count,
-       count(DISTINCT customer_id) AS distinct_customers, NULL::BIGINT AS distinct_products,
-       NULL::DOUBLE AS amount
+SELECT 'customers' AS table_name, count(*) AS row_count, {_CUSTOMERS_SQL} AS distinct_customers,
+       NULL::BIGINT AS distinct_products, NULL::DOUBLE AS amount
 FROM ({MARKETPLACE_CUSTOMERS_SQL})
 UNION ALL
-SELECT 'products', count(*), NULL, count(DISTINCT product_id), sum(price)
-FROM ({MARKETPLACE_PRODUCTS_SQL})
+SELECT 'products', count(*), NULL, {_PRODUCTS_SQL}, sum(price) FROM ({MARKETPLACE_PRODUCTS_SQL})
 UNION ALL
-SELECT 'orders', count(*), count(DISTINCT customer_id), count(DISTINCT product_id),
-       sum(total_amount)
+SELECT 'orders', count(*), {_CUSTOMERS_SQL}, {_PRODUCTS_SQL}, sum(total_amount)
 FROM ({MARKETPLACE_ORDERS_SQL})
 UNION ALL
-SELECT 'returns', count(*), count(DISTINCT customer_id), count(DISTINCT product_id), NULL
+SELECT 'returns', count(*), {_CUSTOMERS_SQL}, {_PRODUCTS_SQL}, NULL
 FROM ({MARKETPLACE_PROXY_RETURNS_SQL})
 """
 

@@ -99,10 +99,12 @@ def policy_window_impact(spark: SparkSession, folder: str) -> DataFrame:
 POLICY_WINDOW_IMPACT_SQL = """
 SELECT coalesce(category, 'unknown') AS category, window_days, count(*) AS approved,
        count(*) FILTER (days > window_days) AS refused,
-       coalesce(sum(if(isnan(refund_amount), NULL, refund_amount)) FILTER (days > window_days), 0) AS refunds_saved,
+       coalesce(sum(refund_amount) FILTER (days > window_days AND NOT isnan(refund_amount)), 0)
+           AS refunds_saved,
        count(DISTINCT customer_id) FILTER (days > window_days) AS customers_affected
 FROM (
-    SELECT *, if(isnan(days_to_return), NULL, days_to_return) AS days, unnest([7, 14, 21, 30]) AS window_days
+    SELECT *, if(isnan(days_to_return), NULL, days_to_return) AS days,
+           unnest([7, 14, 21, 30]) AS window_days
     FROM (SELECT DISTINCT * FROM shop_returns WHERE return_status = 'Approved')
 ) LEFT JOIN shop_products USING (product_id)
 GROUP BY 1, 2
@@ -124,7 +126,8 @@ SELECT allowance, count(position) AS approved, count(*) FILTER (position > allow
            AS non_fraudsters_affected
 FROM (SELECT unnest([1, 2, 3, 5, 10]) AS allowance)
 LEFT JOIN (
-    SELECT customer_id, is_fraudster, coalesce(if(isnan(refund_amount), NULL, refund_amount), 0) AS refund,
+    SELECT customer_id, is_fraudster,
+           coalesce(if(isnan(refund_amount), NULL, refund_amount), 0) AS refund,
            row_number() OVER (
                PARTITION BY customer_id, year(return_date) ORDER BY return_date, order_id, refund
            ) AS position

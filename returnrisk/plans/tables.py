@@ -49,7 +49,7 @@ WITH order_checks AS (
            count(*) FILTER (r.customer_id <> o.customer_id) AS return_customer_differs,
            count(*) FILTER (r.product_id <> o.product_id) AS return_product_differs,
            count(*) FILTER (return_date < delivery_date) AS return_before_delivery,
-           count(*) FILTER (if(isnan(refund_amount), NULL, refund_amount) > if(isnan(total_amount), NULL, total_amount))
+           count(*) FILTER (refund_amount > total_amount AND NOT isnan(refund_amount))
                AS return_overpaid
     FROM shop_returns r LEFT JOIN (SELECT DISTINCT * FROM shop_orders) o ON o.order_id = r.order_id
 )
@@ -104,13 +104,15 @@ SELECT record_id, order_id, customer_id, product_id, ordered AS order_date,
             WHEN t.total_amount IS NOT NULL AND paid IS NULL THEN 'total_amount' END AS error
 FROM (
     SELECT *,
-        CASE WHEN order_date ~ '{_DATE_SQL}' AND order_date >= '0001'
+        CASE WHEN regexp_full_match(order_date, '{_DATE_SQL}') AND order_date >= '0001'
              THEN try_cast(order_date AS TIMESTAMP) END AS ordered,
-        CASE WHEN delivery_date ~ '{_DATE_SQL}' AND delivery_date >= '0001'
+        CASE WHEN regexp_full_match(delivery_date, '{_DATE_SQL}') AND delivery_date >= '0001'
              THEN try_cast(delivery_date AS TIMESTAMP) END AS delivered,
-        CASE WHEN quantity ~ '{_NUMBER_SQL}' AND rtrim(split_part(quantity, '.', 2), '0') = ''
+        CASE WHEN regexp_full_match(quantity, '{_NUMBER_SQL}')
+                  AND rtrim(split_part(quantity, '.', 2), '0') = ''
              THEN try_cast(split_part(quantity, '.', 1) AS INT) END AS pieces,
-        CASE WHEN total_amount ~ '{_NUMBER_SQL}' THEN try_cast(total_amount AS DOUBLE) END AS paid
+        CASE WHEN regexp_full_match(total_amount, '{_NUMBER_SQL}')
+             THEN try_cast(total_amount AS DOUBLE) END AS paid
     FROM (
         SELECT record_id, nullif(nullif(nullif(
             trim(COLUMNS(* EXCLUDE (record_id, file_id, received_at)), ' '), ''), 'NaN'), 'NaT')
@@ -134,7 +136,8 @@ WITH winners AS (
     SELECT v.* EXCLUDE (record_id, error), record_id AS source_record_id
     FROM ({UPLOAD_ORDERS_VALIDATE_SQL}) v JOIN order_uploads USING (record_id)
     WHERE v.error IS NULL
-    QUALIFY row_number() OVER (PARTITION BY v.order_id ORDER BY received_at DESC, record_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY v.order_id ORDER BY received_at DESC, record_id DESC) = 1
 )
 SELECT * FROM winners
 UNION ALL

@@ -111,8 +111,14 @@ def _refuse_unreadable(rows: DataFrame, spec: TableSpec, parsed: dict[str, str])
 
 
 def write_table(rows: DataFrame, folder: str, name: str, file_format: str = PARQUET) -> str:
-    """Write ``rows`` as the table ``name`` in ``folder``, replacing it, and return its path."""
+    """Write ``rows`` as the table ``name`` in ``folder`` and return its path.
+
+    An earlier output of that name is replaced. Files that Spark did not write are never touched.
+    """
     path = f"{folder}/{name}"
+    occupant = folders.first_data_file(rows.sparkSession, path)
+    if occupant and not occupant.startswith("part-"):
+        raise InputError(f"{path} holds {occupant}, which is no earlier output; not replacing it")
     if file_format == PARQUET:
         rows.write.parquet(path, mode="overwrite")
     elif file_format == CSV:

@@ -85,7 +85,7 @@ class KeyedTable:
         changes = changes.drop("version", "age")
         if not snapshot:
             return changes
-        untouched = self._snapshots.read(snapshot).join(changes, self.key, "left_anti")
+        untouched = self._snapshots.read(snapshot).join(changes, self.key, "anti")
         return changes.unionByName(untouched.drop("version"))
 
     def compact(self) -> None:

@@ -95,11 +95,12 @@ def _events_around(new: DataFrame, stored: DataFrame, window: timedelta) -> Data
     if first is None:
         return new
     period = f"floor(unix_date(date(return_date)) / {window.days + 1})"
-    touched = new.selectExpr("customer_id", f"explode(sequence({period} - 1, {period} + 1)) period")
+    adjacent = f"explode(sequence({period} - 1, {period} + 1)) AS period"
+    touched = new.selectExpr("customer_id", adjacent).distinct()
     in_span = stored.where(
         f"return_date BETWEEN TIMESTAMP_NTZ {literal(first)} AND TIMESTAMP_NTZ {literal(last)}"
     ).selectExpr("*", f"{period} AS period")
-    return lookup(in_span, touched.distinct(), "customer_id", "period", how="left_semi")
+    return lookup(in_span, touched, "customer_id", "period", how="semi")
 
 
 def start_proxy_returns(

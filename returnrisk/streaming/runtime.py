@@ -4,6 +4,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -145,7 +146,7 @@ class StreamJob:
         for query in self.queries:
             query.stop()
 
-    def __enter__(self) -> "StreamJob":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:

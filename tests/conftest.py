@@ -11,8 +11,8 @@ from returnrisk.features.customers import engineer_features
 from returnrisk.features.scaling import Scale, measured
 from returnrisk.session import build_session, materialize
 from returnrisk.sources.datasets import Shop, read_shop
-from tests.helpers import data_folder
-from tests.messy import write_messy_copy
+from tests.helpers import data_folder, in_memory
+from tests.messy import write_messy_copy, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -70,6 +70,14 @@ def messy_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables that hold nothing but awkward values."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(data_folder("sf0.001"), folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def shop(spark: SparkSession) -> Shop:
     return read_shop(spark, data_folder("sf0.01"))
@@ -88,6 +96,4 @@ def scored(shop: Shop) -> DataFrame:
 
 @pytest.fixture(scope="session")
 def scores(scored: DataFrame) -> pd.DataFrame:
-    """The scored table in memory, with the labels as two plain boolean columns."""
-    frame = scored.toPandas()
-    return frame.assign(guilty=frame.is_fraudster.eq(True), cleared=frame.is_fraudster.eq(False))
+    return in_memory(scored)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.sources.schemas import TableSpec
@@ -44,6 +45,12 @@ def table(spark: SparkSession, spec: TableSpec, columns: str, *rows: tuple) -> D
     return spark.createDataFrame(filled, spec.ddl)
 
 
+def in_memory(scored: DataFrame) -> pd.DataFrame:
+    """A scored table in pandas, with the label as the plain booleans ``guilty`` and ``cleared``."""
+    frame = scored.toPandas()
+    return frame.assign(guilty=frame.is_fraudster.eq(True), cleared=frame.is_fraudster.eq(False))
+
+
 def records(frame: pd.DataFrame) -> list[tuple]:
     """A pandas table's rows with the plain values that Spark gives, NaN as None."""
 
@@ -82,8 +89,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """``result`` has the columns, types and rows that DuckDB finds in the folder's tables."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(path.stem)
+            # Not read as Parquet: DuckDB would trust file statistics, which say nothing of NaN.
+            if path.stem in sql:
+                database.from_arrow(pq.read_table(path)).create(path.stem)
         expected = database.sql(sql)
         types = [DUCKDB_TYPES[str(kind)] for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))

@@ -1,5 +1,9 @@
-"""Damage a copy of the test tables in every way that their keys allow."""
+"""Awkward test tables: a damaged copy of real ones, and small ones made of odd values only.
 
+All damage and all odd values are made up for the tests.
+"""
+
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +27,7 @@ TABLES = {
     "reason_lexicon": (["term", "kind", "weight"], False),
 }
 
-# Columns in which one value is given to a third of the rows.
+# Columns in which the damaged copy gives one value to a third of the rows.
 HOT_COLUMNS = {
     "shop_orders": ["product_id"],
     "shop_returns": ["order_id", "customer_id", "tracking_id"],
@@ -31,27 +35,91 @@ HOT_COLUMNS = {
 }
 
 
-def _picked(rows: pa.Table, key: list[str], share: float, random: np.random.Generator) -> np.ndarray:
-    """A random choice of rows that treats all rows of one key alike, so copies stay copies."""
-    groups = rows.select(key).to_pandas().groupby(key).ngroup().to_numpy()
+def _write(rows: pa.Table, folder: Path, name: str, random: np.random.Generator) -> None:
+    """Shuffle the rows, and repeat some where the table allows it."""
+    order = random.permutation(len(rows))
+    if TABLES[name][1]:
+        order = np.concatenate([order, order[: len(order) // 20], order[:1].repeat(40)])
+    pq.write_table(rows.take(order), folder / f"{name}.parquet")
+
+
+def _picked(groups: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
+    """A random choice of rows that treats each group alike, so that copies stay copies."""
     return (random.random(groups.max() + 1) < share)[groups]
 
 
 def write_messy_copy(source: str, target: Path) -> None:
-    """Write the tables of ``source`` to ``target``; all the damage is made up for the tests."""
+    """Copy the tables of ``source`` with extra nulls, NaNs, copies and hot keys."""
     random = np.random.default_rng(5)
-    for name, (key, repeats) in TABLES.items():
+    for name, (filled, _) in TABLES.items():
         rows = pq.read_table(f"{source}/{name}.parquet")
-        columns = {}
+        groups, columns = rows.to_pandas().groupby(filled).ngroup().to_numpy(), {}
         for column, values in zip(rows.column_names, rows.columns):
             if column in HOT_COLUMNS.get(name, ()):
-                values = pc.if_else(_picked(rows, key, 1 / 3, random), values.drop_null()[0], values)
+                values = pc.if_else(_picked(groups, 1 / 3, random), values.drop_null()[0], values)
             if pa.types.is_floating(values.type):
-                values = pc.if_else(_picked(rows, key, 0.02, random), np.nan, values)
-            if column not in key:
-                values = pc.if_else(_picked(rows, key, 0.03, random), None, values)
+                values = pc.if_else(_picked(groups, 0.02, random), np.nan, values)
+            if column not in filled:
+                values = pc.if_else(_picked(groups, 0.03, random), None, values)
             columns[column] = values
-        order = random.permutation(len(rows))
-        if repeats:
-            order = np.concatenate([order, order[: len(order) // 20], order[:1].repeat(40)])
-        pq.write_table(pa.table(columns).take(order), target / f"{name}.parquet")
+        _write(pa.table(columns), target, name, random)
+
+
+# The last two sort one way by code point and the other way in UTF-16.
+ODD_TEXTS = ["", " ", "a", "A", " a\t\r\n", "é", "unknown", "all", "NaN", 'o\'k, "x"\\', "ｚ", "😞"]
+ODD_PHRASES = ["Empty box received", "Item used/worn", "worn, WORN worn", "box", "empty  BOX!"]
+ODD_VALUES = {
+    "customer_id": ODD_TEXTS + [f"c{number}" for number in range(60)],
+    "product_id": ODD_TEXTS + [f"p{number}" for number in range(8)],
+    "order_id": ODD_TEXTS + [f"o{number}" for number in range(300)],
+    "record_id": list(range(1_000)),
+    "ip_address": ODD_TEXTS + [f"host {number}" for number in range(700)],
+    "shipping_address": ODD_TEXTS + [f"HOST  {number}" for number in range(700)],
+    "tracking_id": ODD_TEXTS + [f"t{number}" for number in range(200)],
+    "fraud_type": ["wardrobing", "empty_box", "excessive_returner", "Wardrobing", "", "No"],
+    "return_status": ["Approved", "Approved", "Rejected", "approved", ""],
+    "return_reason": ODD_TEXTS + ODD_PHRASES,
+    "order_status": ["canceled", "canceled ", "delivered"],
+    "term": ODD_TEXTS + ODD_PHRASES + ["worn worn"],
+    "kind": ["sentiment", "suspicious", "other"],
+    pa.string(): ODD_TEXTS,
+    pa.bool_(): [True, False],
+    pa.int32(): [-1, 0, 1, 2, 3],
+    pa.int64(): [1, 2],
+    pa.float64(): [np.nan, -0.0, 0.0, -3.5, 0.1, 0.25, 7.0, 14.0, 25.0, 30.5, 1234.56],
+    pa.timestamp("us"): [
+        start + timedelta(days=days, microseconds=tick)
+        for start in (datetime(2024, 1, 1), datetime(2024, 3, 3, 2, 30), datetime(2024, 7, 1))
+        for days in (0, 7)
+        for tick in (-1, 0)
+    ],
+}
+UPLOADED_CELLS = {
+    "order_date": ["2024-03-05", " 2024-03-05T02:30:00 ", "NaT", "2024-02-30"],
+    "delivery_date": ["2024-03-10 02:30:00", ""],
+    "quantity": ["1", "2.0", " -3 ", "1.5"],
+    "total_amount": ["0", "19.99", "NaN", "1e3"],
+}
+
+# Where rows may share their first column: the columns that then tell them apart.
+_IDENTITIES = {
+    "shop_returns": ["order_id", "return_id", "return_date"],
+    "market_order_items": ["order_id", "order_item_id"],
+    "market_reviews": ["review_id", "order_id"],
+}
+
+
+def write_odd_tables(layout: str, target: Path, seed: int = 0) -> None:
+    """Write up to 300 rows per table of ``layout``, each cell drawn from the odd values."""
+    random = np.random.default_rng(seed)
+    for name, (filled, _) in TABLES.items():
+        columns = {}
+        for field in pq.read_schema(f"{layout}/{name}.parquet"):
+            pools = ODD_VALUES | (UPLOADED_CELLS if name == "order_uploads" else {})
+            pool = pa.array(pools.get(field.name) or pools[field.type], field.type)
+            missing = random.random(300) < (0 if field.name in filled else 0.1)
+            drawn = pa.array(random.integers(0, len(pool), 300), mask=missing)
+            columns[field.name] = pool.take(drawn)
+        rows = pa.table(columns)
+        repeated = rows.to_pandas().duplicated(_IDENTITIES.get(name, filled[:1])).to_numpy()
+        _write(rows.filter(~repeated & (random.random(300) < 0.9)), target, name, random)

@@ -20,6 +20,11 @@ def test_on_small_tables(spark, query, sql):
     assert_matches_sql(query(spark, folder), sql, folder)
 
 
+@pytest.mark.parametrize(("query", "sql"), CASES)
+def test_on_odd_values(spark, odd_folder, query, sql):
+    assert_matches_sql(query(spark, odd_folder), sql, odd_folder)
+
+
 @pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_on_messy_tables_over_many_partitions(spark, messy_folder, query, sql):

@@ -45,7 +45,7 @@ def empty_folder(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_empty_tables_are_no_error_and_no_step_pairs_all_rows(spark, empty_folder, monkeypatch, name):
+def test_empty_tables_work_and_no_step_pairs_all_rows(spark, empty_folder, monkeypatch, name):
     frame, plans = type(spark.range(0)), []
     checkpoint = frame.checkpoint
 

@@ -35,7 +35,7 @@ def small_blocks(monkeypatch, spread_out):
 
 @pytest.fixture(scope="module")
 def points() -> np.ndarray:
-    """Blobs, scatter, a long chain, a lattice with exact ties, an outlier, and a third as copies."""
+    """Blobs, scatter, a long chain, a lattice with ties, an outlier, and a third as copies."""
     random = np.random.default_rng(8)
     chain = np.zeros((150, 4)) + [0, 9, 0, 0]
     chain[:, 0] = np.arange(150) * 0.25
@@ -73,10 +73,10 @@ def test_the_radius_itself_is_within_reach(spark):
 
 def test_clusters(spark, points):
     clusters = brute_force.clusters(points, 0.5)
-    sizes = Counter(clusters)
+    roles, sizes = brute_force.roles(points, 0.5).tolist(), Counter(clusters)
     expected = [
         (name(row), role, *((None, None) if cluster is None else (name(cluster), sizes[cluster])))
-        for row, (role, cluster) in enumerate(zip(brute_force.roles(points, 0.5).tolist(), clusters))
+        for row, (role, cluster) in enumerate(zip(roles, clusters))
     ]
     assert len(sizes) > 4
     assert_rows(density.dbscan_clusters(as_vectors(spark, points)), expected)

@@ -126,11 +126,10 @@ def test_autoencoder_beats_the_best_linear_projection(fitted, matrix):
 
 def test_classifier_is_accurate_and_calibrated_on_held_out_folds(scored):
     found = by_customer(fraud_classifier(scored))
-    labelled = found.dropna(subset="is_fraudster").astype({"is_fraudster": bool})
-    guilty, cleared = (labelled[labelled.is_fraudster == side] for side in (True, False))
-    area = np.greater.outer(guilty.fraud_probability.values, cleared.fraud_probability.values).mean()
-    assert area > 0.8
-    assert labelled.fraud_probability.mean() == pytest.approx(labelled.is_fraudster.mean(), abs=0.01)
+    labelled = found.dropna(subset="is_fraudster")
+    chance, guilty = labelled.fraud_probability.to_numpy(), labelled.is_fraudster.to_numpy(bool)
+    assert np.greater.outer(chance[guilty], chance[~guilty]).mean() > 0.8
+    assert chance.mean() == pytest.approx(guilty.mean(), abs=0.01)
     assert found.fraud_probability.between(0, 1).all()
     assert found.fold.value_counts(normalize=True).tolist() == pytest.approx([0.2] * 5, abs=0.04)
 

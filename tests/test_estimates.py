@@ -14,8 +14,8 @@ from tests.helpers import assert_rows, data_folder
 
 
 def assert_near_rank(estimate: float, values: pd.Series, percent: int, error: float) -> None:
-    ordered, size = np.sort(values), len(values)
-    ranks = [math.floor((percent / 100 - error) * size), math.ceil((percent / 100 + error) * size) + 1]
+    ordered, size, share = np.sort(values), len(values), percent / 100
+    ranks = [math.floor((share - error) * size), math.ceil((share + error) * size) + 1]
     low, high = ordered[np.clip(ranks, 1, size) - 1]
     assert low <= estimate <= high
 

@@ -143,8 +143,8 @@ def test_any_number_of_categories_is_counted_exactly(spark, returns, categories)
     orders = ids.selectExpr("*", "product_id AS order_id", "1D AS total_amount").selectExpr(
         "*", "explode(array('all', 'all', if(id = 0, 'none', NULL))) AS customer_id"
     )
-    found = engineer_features(products, orders, returns).select("customer_id", "returned_categories")
-    assert_rows(found, [("all", categories), ("none", 0)])
+    found = engineer_features(products, orders, returns)
+    assert by_feature(found)["returned_categories"] == [categories, 0]
 
 
 def test_rejections_without_return_ids_give_no_infinite_rate(spark, products, orders):
@@ -179,6 +179,13 @@ def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
     assert_rows(standardize_features(features, scale), expected)
 
 
+@pytest.mark.parametrize("infinity", ["inf", "-inf"])
+def test_an_infinite_feature_is_refused_by_name(spark, infinity):
+    features = spark.createDataFrame([(1.0,), (float(infinity),)], "total_spent double")
+    with pytest.raises(InputError, match="total_spent"):
+        Scale.fit(features, ["total_spent"])
+
+
 def test_labels_are_null_when_unknown_or_absent(spark):
     rows = spark.createDataFrame([("a",), ("b",)], "customer_id string")
     customers = table(spark, CUSTOMERS, "customer_id is_fraudster fraud_type", ("a", True, "x"))

@@ -33,8 +33,8 @@ def test_named_accepts_any_column_name(spark):
 
 
 def test_undefined_arithmetic(spark):
-    found = evaluate(spark, ratio("1", "0"), ratio("NULL", "2"), ratio("1", "4"), known(literal(NAN)))
-    assert found == [0.0, 0.0, 0.25, None]
+    assert evaluate(spark, ratio("1", "0"), ratio("NULL", "2"), ratio("1", "4")) == [0, 0, 0.25]
+    assert evaluate(spark, known(literal(NAN))) == [None]
 
 
 def test_stable_sum_gives_the_same_bits_in_any_order(spark):
@@ -125,6 +125,6 @@ def test_draws_follow_their_distributions_independently(spark):
     assert drawn.a.between(0, 1, inclusive="left").all()
     assert drawn.a.mean() == pytest.approx(0.5, abs=0.01)
     assert max(abs(drawn.a.corr(drawn.b)), abs(drawn.a.corr(drawn.other_seed))) < 0.02
-    assert drawn.die.value_counts().to_dict() == pytest.approx(dict.fromkeys(range(1, 7), 5_000), 0.06)
+    assert np.bincount(drawn.die).tolist() == pytest.approx([0] + [5_000] * 6, rel=0.06)
     assert drawn.wait.mean() == pytest.approx(7, abs=0.2)
     assert drawn.token.is_unique

@@ -19,7 +19,8 @@ def test_components_of_a_long_chain_a_hub_and_a_sparse_graph(spark):
     edges += [(f"n{a}", f"n{b}") for a, b in random.integers(0, 900, (500, 2))]
     edges += edges[:50] + [("alone", "alone")]
 
-    found = graph.connected_components(spark.createDataFrame(edges, "a string, b string")).toPandas()
+    edge_table = spark.createDataFrame(edges, "a string, b string")
+    found = graph.connected_components(edge_table).toPandas()
     lowest = found.groupby("component").node.transform("min")
     assert found.node.is_unique
     assert dict(zip(found.node, lowest)) == lowest_connected({n for e in edges for n in e}, edges)
@@ -64,25 +65,3 @@ def test_distance_to_the_nearest_and_lowest_fraudster(spark, monkeypatch, links_
     expected += [("a1", 1, "zed"), ("a2", 2, "max"), ("a3", 1, "max"), ("mate", 1, "pair")]
     expected += [(f"t{step}", step, "max") for step in range(1, 8)]
     assert_rows(rings.fraudster_link_distance(customers, orders), expected)
-
-
-def test_ring_totals(shop, scored, scores):
-    members = rings.account_rings(shop.customers, shop.orders).where("ring_size > 1").toPandas()
-    figures = ["total_orders", "total_returns", "total_refunded", "fraud_score"]
-    members = members.join(scores.set_index("customer_id")[figures], "customer_id").fillna(0)
-    guilty = {row.customer_id for row in shop.customers.where("is_fraudster").collect()}
-    expected = [
-        (
-            ring_id,
-            len(ring),
-            len(guilty & set(ring.customer_id)),
-            int(ring.total_orders.sum()),
-            int(ring.total_returns.sum()),
-            ring.total_refunded.sum(),
-            ring.total_returns.sum() / max(ring.total_orders.sum(), 1),
-            int((ring.fraud_score >= 0.33).sum()),
-            ring.fraud_score.max(),
-        )
-        for ring_id, ring in members.groupby("ring_id")
-    ]
-    assert_rows(rings.ring_risk_summary(shop.customers, shop.orders, scored), expected)

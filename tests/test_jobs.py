@@ -64,13 +64,16 @@ def test_generate_then_score_then_rerun_without_labels(run, tmp_path, lean_files
 
     files = " ".join(f"--{path.stem} {path}" for path in lean_files.iterdir())
     run(f"score {files} --output-dir {output}")
-    assert len(read_csv(output / "scores")) == pd.read_csv(lean_files / "orders.csv").customer_id.nunique()
+    buyers = pd.read_csv(lean_files / "orders.csv").customer_id
+    assert len(read_csv(output / "scores")) == buyers.nunique()
     assert read_csv(output / "performance").empty
     assert "no labels" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("command", ["score", "report"])
-def test_bad_input_stops_a_job_before_it_writes(spark, tmp_path, lean_files, capsys, monkeypatch, command):
+def test_bad_input_stops_a_job_before_it_writes(
+    spark, tmp_path, lean_files, capsys, monkeypatch, command
+):
     monkeypatch.setattr("returnrisk.cli.build_session", lambda: spark)
     line = f"{command} --data-dir {lean_files} --output-dir {tmp_path}/out".split()
     (lean_files / "customers.csv").write_text("customer_id,registration_date\nA,yesterday\n")
@@ -159,7 +162,7 @@ def test_a_model_without_history_flags_nobody(spark):
 def test_merging_a_run_again_keeps_the_previous_scores(spark, tmp_path):
     def scoring_run(**scores):
         rows = [(customer, int(3 * score), score) for customer, score in scores.items()]
-        return spark.createDataFrame(rows, "customer_id string, total_returns long, fraud_score double")
+        return spark.createDataFrame(rows, ["customer_id", "total_returns", "fraud_score"])
 
     stored = rescoring.score_table(spark, str(tmp_path))
     rescoring.merge_scores(stored, scoring_run(a=0.0, b=1.0, c=1.0), "monday")
@@ -184,7 +187,8 @@ def test_the_maintenance_commands(run, tmp_path, capsys):
     assert " new|" in capsys.readouterr().out
     stored = f"--table-dir {tmp_path}/orders"
     run(f"store-orders --orders {tmp_path}/copy/orders {stored}")
-    run(f"uploads --uploads {source}/order_uploads.parquet --output-dir {tmp_path} {stored} --compact")
+    uploads = f"--uploads {source}/order_uploads.parquet"
+    run(f"uploads {uploads} --output-dir {tmp_path} {stored} --compact")
     merged = pd.read_parquet(tmp_path / "orders" / "snapshots" / "version=1")
     assert set(merged.order_id) > set(pd.read_parquet(tmp_path / "valid").order_id)
     run(f"query suspicious_phrase_matches --data-dir {source} --output-dir {tmp_path}")

@@ -82,16 +82,18 @@ def test_planted_patterns(sales, fraud_type, factor, days, reasons, rejected):
         assert_uniform(returns.days_to_return, days)
     else:
         assert returns.days_to_return.mean() == pytest.approx(7, abs=35 / len(returns) ** 0.5)
-    assert ((returns.return_date - returns.delivery_date).dt.days == returns.days_to_return // 1).all()
+    elapsed = returns.return_date - returns.delivery_date
+    assert (elapsed.dt.days == returns.days_to_return // 1).all()
     assert_uniform(returns.return_reason, reasons)
-    assert_rate(returns.return_status == "Rejected", rejected)
+    is_rejected = returns.return_status == "Rejected"
+    assert_rate(is_rejected, rejected)
     refunded = returns.refund_amount / returns.total_amount
-    assert np.where(returns.return_status == "Rejected", refunded == 0, refunded.between(0.8, 1)).all()
+    assert np.where(is_rejected, refunded == 0, refunded.between(0.8, 1)).all()
     assert_rate(returns.tracking_id.isna(), 0.1)
     assert returns.tracking_id.dropna().is_unique
 
 
-def test_planting_on_messy_orders_ignores_their_order_and_skips_incomplete_ones(spark, messy_folder):
+def test_planting_ignores_row_order_and_skips_incomplete_orders(spark, messy_folder):
     tables = read_shop(spark, messy_folder)[:3]
     planted = materialize(planting.inject_returns(*tables))
     assert_rows(planting.inject_returns(*(rows.repartition(5) for rows in tables)), planted)

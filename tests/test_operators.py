@@ -64,7 +64,8 @@ def test_running_totals_carry_over_slices(spark, lopsided):
 @pytest.mark.usefixtures("spread_out")
 def test_running_totals_spread_one_group_over_tasks(spark):
     rows = spark.range(8_000).selectExpr("'guest' AS k", "id")
-    tasks = with_position(rows, ["k"], ["id"]).groupBy(F.spark_partition_id()).agg(F.count("position"))
+    numbered = with_position(rows, ["k"], ["id"])
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("position"))
     assert max(count for _, count in tasks.collect()) < 4_500
 
 
@@ -109,5 +110,6 @@ def test_sample_is_exact_uniform_nested_and_repeatable(spark):
 
 def test_sweep_lists_every_setting_even_without_rows(spark):
     grid, above = {"low": [0, 5], "step": [1, 2]}, total("id * step", "id > low")
-    assert_rows(sweep(spark.range(7), grid, s=above), [(0, 1, 21), (0, 2, 42), (5, 1, 6), (5, 2, 12)])
+    sums = [(0, 1, 21), (0, 2, 42), (5, 1, 6), (5, 2, 12)]
+    assert_rows(sweep(spark.range(7), grid, s=above), sums)
     assert_rows(sweep(spark.range(0), grid, s=above), [(0, 1, 0), (0, 2, 0), (5, 1, 0), (5, 2, 0)])

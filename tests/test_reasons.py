@@ -51,7 +51,8 @@ def test_tone_counts_every_start_of_a_term(spark, lexicon):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_themes_are_tight_and_named_by_their_commonest_words(spark, scale):
     found = reason_text_clusters(spark, data_folder(scale)).toPandas()
-    words = found.return_reason.map(lambda r: frozenset(regex.findall(r"[\p{L}\p{Nd}]+", r.lower())))
+    split = regex.compile(r"[\p{L}\p{Nd}]+").findall
+    words = found.return_reason.map(lambda reason: frozenset(split(reason.lower())))
     vectors = pd.DataFrame([dict.fromkeys(held, len(held) ** -0.5) for held in words]).fillna(0)
     within = np.square(vectors - vectors.groupby(found.cluster_id).transform("mean")).values.sum()
     assert within <= 0.85 * np.square(vectors - vectors.mean()).values.sum()

@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from returnrisk.analytics import evaluation, patterns, triage
+from returnrisk.analytics import evaluation, patterns, rings, triage
 from returnrisk.config import Filters
-from returnrisk.detectors.ensemble import FLAGS
+from returnrisk.detectors.ensemble import FLAGS, score_customers
 from returnrisk.session import materialize
-from tests.helpers import assert_rows, records
+from returnrisk.sources.datasets import read_shop
+from tests.helpers import assert_rows, data_folder, in_memory, records
 
 STRICT = Filters(min_score=0.6, min_return_rate=0.5)
 
@@ -21,23 +22,39 @@ def share(part, whole) -> float:
 
 def confusion(scores: pd.DataFrame, predicted: pd.Series) -> list[int]:
     """True positives, false positives, true negatives and false negatives."""
-    cells = ((predicted, "guilty"), (predicted, "cleared"), (~predicted, "cleared"), (~predicted, "guilty"))
-    return [int(scores[label][side].sum()) for side, label in cells]
+    accused, spared = scores[predicted], scores[~predicted]
+    cells = (accused.guilty, accused.cleared, spared.cleared, spared.guilty)
+    return [int(cell.sum()) for cell in cells]
+
+
+@pytest.fixture(scope="module", params=["realistic", "odd"])
+def shop(spark, odd_folder, request):
+    return read_shop(spark, odd_folder if request.param == "odd" else data_folder("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def scored(shop):
+    return materialize(score_customers(shop))
+
+
+@pytest.fixture(scope="module")
+def scores(scored) -> pd.DataFrame:
+    return in_memory(scored)
 
 
 @pytest.fixture(scope="module")
 def ranked(scores) -> pd.DataFrame:
-    votes = scores[list(FLAGS)].sum(axis=1)
-    status = np.select([scores.guilty, scores.cleared], [scores.fraud_type.fillna("Yes"), "No"], "Unknown")
+    votes, fraud_type = scores[list(FLAGS)].sum(axis=1), scores.fraud_type.fillna("Yes")
     return scores.assign(
         votes=votes,
         risk_level=np.array(["LOW", "MEDIUM", "MEDIUM", "HIGH"])[votes],
-        label_status=status,
+        label_status=np.select([scores.guilty, scores.cleared], [fraud_type, "No"], "Unknown"),
     ).sort_values(["fraud_score", "customer_id"], ascending=[False, True])
 
 
 def passing(ranked: pd.DataFrame, filters: Filters) -> pd.DataFrame:
-    return ranked.query("fraud_score >= @filters.min_score and return_rate >= @filters.min_return_rate")
+    flagged = ranked[ranked.fraud_score >= filters.min_score]
+    return flagged[flagged.return_rate >= filters.min_return_rate]
 
 
 def assert_columns_of(found, expected: pd.DataFrame) -> None:
@@ -194,8 +211,31 @@ def test_flagged_returns_by_category(tagged, requests):
 
 
 def test_return_timing_summary(tagged, requests):
+    timed = requests.dropna(subset="days_to_return")
     expected = [
         (flag, len(days), *np.round([days.mean(), days.std(), *days.quantile(np.arange(5) / 4)], 2))
-        for flag, days in requests.dropna(subset="days_to_return").groupby("is_flagged").days_to_return
+        for flag, days in timed.groupby("is_flagged").days_to_return
     ]
     assert_rows(patterns.return_timing_summary(tagged), expected)
+
+
+def test_ring_totals(shop, scored, scores):
+    members = rings.account_rings(shop.customers, shop.orders).where("ring_size > 1").toPandas()
+    figures = ["total_orders", "total_returns", "total_refunded", "fraud_score"]
+    members = members.join(scores.set_index("customer_id")[figures], "customer_id").fillna(0)
+    guilty = {row.customer_id for row in shop.customers.where("is_fraudster").collect()}
+    expected = [
+        (
+            ring_id,
+            len(ring),
+            len(guilty & set(ring.customer_id)),
+            int(ring.total_orders.sum()),
+            int(ring.total_returns.sum()),
+            ring.total_refunded.sum(),
+            ring.total_returns.sum() / max(ring.total_orders.sum(), 1),
+            int((ring.fraud_score >= 0.33).sum()),
+            ring.fraud_score.max(),
+        )
+        for ring_id, ring in members.groupby("ring_id")
+    ]
+    assert_rows(rings.ring_risk_summary(shop.customers, shop.orders, scored), expected)

@@ -1,4 +1,4 @@
-"""Finding, reading and writing tables."""
+"""Finding, reading and writing tables. The malformed files are made up for the tests."""
 
 import gzip
 import itertools
@@ -30,7 +30,7 @@ def read_text(spark, tmp_path, text: str, spec=ORDERS, dialect=CsvDialect()):
 
 def test_any_text_survives_csv(spark, tmp_path):
     pieces = [" ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "é😞", "NaN", "\N{BYTE ORDER MARK}"]
-    texts = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(pieces, repeat=size)]
+    texts = sorted({"".join(parts) for parts in itertools.product(pieces, *[["", *pieces]] * 2)})
     rows = [(text, text, text) for text in [*texts, "long " * 50_000]]
     orders = table(spark, ORDERS, "order_id shipping_address ip_address", *rows)
     assert_rows(read_table(spark, write_table(orders, str(tmp_path), "t", CSV), ORDERS), orders)
@@ -73,7 +73,12 @@ def test_labels_may_be_words_or_numbers(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("column", "cell"),
-    [("order_date", "soon"), ("delivery_date", "2024-02-30"), ("order_date", "45321"), ("quantity", "1.5")],
+    [
+        ("order_date", "soon"),
+        ("order_date", "45321"),
+        ("delivery_date", "2024-02-30"),
+        ("quantity", "1.5"),
+    ],
 )
 def test_unreadable_cells_are_named(spark, tmp_path, column, cell):
     with pytest.raises(InputError, match=f"'orders', column '{column}'.*{cell}"):
@@ -97,7 +102,8 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 
 def test_parquet_columns_get_their_declared_types(spark, tmp_path):
     schema = "order_id long, customer_id int, product_id int, total_amount int, order_date date"
-    rows = spark.createDataFrame([(1, 2, 3, 4, date(2024, 1, 2), NAN)], f"{schema}, quantity double")
+    row = (1, 2, 3, 4, date(2024, 1, 2), NAN)
+    rows = spark.createDataFrame([row], f"{schema}, quantity double")
     found = read_table(spark, write_table(rows, str(tmp_path), "t"), ORDERS)
     assert found.collect() == [("1", "2", "3", 4.0, datetime(2024, 1, 2), None)]
 
@@ -139,6 +145,15 @@ def test_a_job_may_not_write_over_its_input(spark, tmp_path):
     refuse_same_folder(spark, f"{tmp_path}/raw", str(tmp_path))
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    notes = tmp_path / "scores" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(InputError, match="no earlier output"):
+        write_table(spark.range(1), str(tmp_path), "scores")
+    assert notes.exists()
+
+
 class TestKeyedTable:
     @pytest.fixture
     def stored(self, spark, tmp_path) -> KeyedTable:
@@ -160,7 +175,7 @@ class TestKeyedTable:
         assert_rows(stored.read(), [("a", 5), ("b", None), ("c", 4)])
         assert_rows(stored.read(before=2), [("a", 1), ("b", None), ("c", 3)])
 
-    def test_a_write_that_stops_leaves_the_old_rows_and_can_be_repeated(self, spark, stored, tmp_path):
+    def test_a_stopped_write_is_unseen_and_can_be_repeated(self, spark, stored, tmp_path):
         stored.upsert(self.rows(spark, a=7, z=9))
         (tmp_path / "changes" / "version=1" / "_SUCCESS").unlink()
         assert_rows(stored.read(), [("a", 1), ("b", 2)])

@@ -41,8 +41,9 @@ class Feed:
     def deliver(self, rows) -> None:
         """Add a file, which is hidden until it is complete."""
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(rows.toArrow() if isinstance(rows, DataFrame) else rows, self.folder / f"_{name}")
-        (self.folder / f"_{name}").rename(self.folder / name)
+        hidden = self.folder / f"_{name}"
+        pq.write_table(rows.toArrow() if isinstance(rows, DataFrame) else rows, hidden)
+        hidden.rename(self.folder / name)
 
 
 @pytest.fixture
@@ -72,7 +73,8 @@ def deliver_wave(messy_folder) -> Callable:
     def deliver(wave: int, **feeds: Feed) -> None:
         for name, feed in feeds.items():
             rows = pq.read_table(f"{messy_folder}/{name}.parquet")
-            feed.deliver(rows.filter(np.random.default_rng(0).integers(WAVES, size=len(rows)) == wave))
+            waves = np.random.default_rng(0).integers(WAVES, size=len(rows))
+            feed.deliver(rows.filter(waves == wave))
 
     return deliver
 
@@ -107,11 +109,13 @@ def test_order_ingest(spark, replay, order_feed, messy):
     assert spark.conf.getAll == session_settings
 
 
-def test_a_waiting_return_is_settled_when_its_order_comes(spark, order_feed, return_feed, destination):
+def test_a_waiting_return_is_settled_by_its_order(spark, order_feed, return_feed, destination):
     columns = "order_id customer_id refund_amount"
-    requests = [("A", "other", 99), ("B", "own", 11), ("B", None, 10), ("C", "own", NAN), ("D", "own", 1)]
-    sales = table(spark, ORDERS, "order_id customer_id total_amount", *((o, "own", 10) for o in "AABC"))
-    start = partial(orders.start_order_return_match, order_feed.stream, return_feed.stream, destination)
+    requests = [("A", "Y", 99), ("B", "X", 11), ("B", None, 10), ("C", "X", NAN), ("D", "X", 1)]
+    sold = [(order, "X", 10) for order in "AABC"]
+    sales = table(spark, ORDERS, "order_id customer_id total_amount", *sold)
+    streams = (order_feed.stream, return_feed.stream)
+    start = partial(orders.start_order_return_match, *streams, destination)
 
     return_feed.deliver(table(spark, RETURNS, columns, *requests[:2] * 2))
     with start() as job:
@@ -137,7 +141,8 @@ def test_a_late_return_counts_on_its_own_day_and_a_copy_does_not(spark, return_f
     products = table(spark, PRODUCTS, "product_id category", ("P", "Toys"))
     columns = "product_id return_date return_status return_reason days_to_return refund_amount"
     first = ("P", "2020-01-01 23:59", "Rejected", "Item used/worn", 25, NAN)
-    return_feed.deliver(table(spark, RETURNS, columns, first, ("Q", "2024-06-01", None, None, NAN, 2)))
+    recent = ("Q", "2024-06-01", None, None, NAN, 2)
+    return_feed.deliver(table(spark, RETURNS, columns, first, recent))
     late, undated = (("P", day, "rejected", "", 3, 5) for day in ("2020-01-01", None))
     return_feed.deliver(table(spark, RETURNS, columns, first, late, undated))
     with returns.start_daily_return_monitor(products, return_feed.stream, destination) as job:
@@ -167,8 +172,8 @@ def test_features_equal_the_batch_bit_for_bit(replay, order_feed, return_feed, m
     assert sorted(found.collect()) == sorted(customer_features(*messy[1:]).collect())
 
 
-def test_live_scores_and_alerts(spark, replay, order_feed, return_feed, destination, messy, tmp_path):
-    model, batch = str(tmp_path / "model"), materialize(score_customers(messy))
+def test_live_scores_and_alerts(spark, replay, order_feed, return_feed, destination, messy):
+    model, batch = destination.path("model"), materialize(score_customers(messy))
     fit_model(*messy[1:], model)
     freeze_product_profiles(*messy[1:], model)
     start = partial(scores.start_risk_alerts, model, order_feed.stream, return_feed.stream)
@@ -187,7 +192,9 @@ def test_live_scores_and_alerts(spark, replay, order_feed, return_feed, destinat
         assert {(alert.customer_id, alert.risk_level), (alert.customer_id, "HIGH")} & logged
 
 
-def test_models_are_swapped_while_the_streams_run(deliver_wave, order_feed, return_feed, destination, messy):
+def test_models_are_swapped_while_the_streams_run(
+    deliver_wave, order_feed, return_feed, destination, messy
+):
     order_feed.deliver(messy.orders)
     deliver_wave(0, shop_returns=return_feed)
     streams = (order_feed.stream, return_feed.stream)
@@ -210,13 +217,13 @@ def test_a_running_job_compacts_its_tables_and_reports_a_failure(
     return_feed.deliver(messy.returns)
     write = VersionLog.write
 
-    def deliver_garbage_after_compaction(log: VersionLog, rows: DataFrame, version: int) -> DataFrame:
+    def break_feed_once_compacted(log: VersionLog, rows: DataFrame, version: int) -> DataFrame:
         written = write(log, rows, version)
         if log.folder.endswith("snapshots"):
             (return_feed.folder / "broken.parquet").write_text("made up to be unreadable")
         return written
 
-    monkeypatch.setattr(VersionLog, "write", deliver_garbage_after_compaction)
+    monkeypatch.setattr(VersionLog, "write", break_feed_once_compacted)
     with returns.start_daily_return_monitor(messy.products, return_feed.stream, destination) as job:
         before = job.catch_up().collect()
         with pytest.raises(StreamingQueryException):
@@ -225,9 +232,9 @@ def test_a_running_job_compacts_its_tables_and_reports_a_failure(
     assert_rows(job.result(), before)
 
 
-def test_the_stream_command_catches_up_and_stops(spark, order_feed, destination, messy_folder, capsys):
+def test_the_command_catches_up_and_stops(spark, order_feed, destination, messy_folder, capsys):
     shutil.copy(f"{messy_folder}/shop_orders.parquet", order_feed.folder)
-    line = f"stream ingest --orders {order_feed.folder} --output-dir {destination.folder} --catch-up"
-    arguments = build_parser().parse_args(line.split())
+    line = f"stream ingest --orders {order_feed.folder} --output-dir {destination.folder}"
+    arguments = build_parser().parse_args([*line.split(), "--catch-up"])
     arguments.run(spark, arguments)
     assert "ORD_" in capsys.readouterr().out and not spark.streams.active
