@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from returnrisk.features.facts import distinct_orders
 from returnrisk.functions.columns import literal, named
-from returnrisk.functions.numeric import known, ratio
+from returnrisk.functions.numeric import known, ratio, total
 from returnrisk.operators.joins import lookup
 from returnrisk.sources.datasets import Shop
 
@@ -31,37 +31,44 @@ def dataset_summary(shop: Shop) -> DataFrame:
     )
 
 
-def _checks(rows: DataFrame, **failing: str) -> DataFrame:
-    """All of one table's checks in a single aggregation, then one row for each."""
-    counts = rows.agg(*named(checked_rows="count(*)", **failing))
+def _checks(rows: DataFrame, checked_rows: str = "count(*)", **failing: str) -> DataFrame:
+    """Several checks in a single aggregation, then one row for each."""
+    counts = rows.agg(*named(checked_rows=checked_rows, **failing))
     listed = counts.unpivot("checked_rows", list(failing), "check_name", "failing_rows")
     return listed.select("check_name", "failing_rows", "checked_rows")
 
 
+def _unknown_ids(orders: DataFrame, listed: DataFrame, key: str, check_name: str) -> DataFrame:
+    """Count order rows whose id is null or not listed; each id is looked up only once."""
+    uses = orders.groupBy(key).agg(*named(n="count(*)"))
+    matched = uses.join(listed.selectExpr(key, "true AS is_listed"), key, "left")
+    return _checks(matched, total("n"), **{check_name: total("n", "is_listed IS NULL")})
+
+
 def dataset_integrity_audit(shop: Shop) -> DataFrame:
     """Count repeats, ids that point to nothing, and returns that contradict their order."""
-    customers = shop.customers.selectExpr("customer_id", "true AS customer_listed")
-    products = shop.products.selectExpr("product_id", "true AS product_listed")
-    order_checks = _checks(
-        lookup(lookup(shop.orders, customers, "customer_id"), products, "product_id"),
-        order_repeated="count(*) - count(DISTINCT order_id)",
-        order_customer_unknown="count_if(customer_listed IS NULL)",
-        order_product_unknown="count_if(product_listed IS NULL)",
-        order_delivered_early="count_if(delivery_date < order_date)",
-    )
-
     details = ("customer_id", "product_id", "delivery_date", "total_amount")
-    orders = distinct_orders(shop.orders, *details).selectExpr(
+    sales = distinct_orders(shop.orders, *details).selectExpr(
         "order_id", f"struct({', '.join(details)}) AS sale"
     )
-    return_checks = _checks(
-        lookup(shop.returns, orders, "order_id"),
-        return_id_missing="count_if(return_id IS NULL)",
-        return_id_repeated="count(return_id) - count(DISTINCT return_id)",
-        return_order_unknown="count_if(sale IS NULL)",
-        return_customer_differs="count_if(customer_id != sale.customer_id)",
-        return_product_differs="count_if(product_id != sale.product_id)",
-        return_before_delivery="count_if(return_date < sale.delivery_date)",
-        return_overpaid=f"count_if({known('refund_amount')} > {known('sale.total_amount')})",
-    )
-    return order_checks.union(return_checks)
+    returned = sales.join(shop.returns.select("order_id").distinct(), "order_id")
+    checks = [
+        _checks(
+            shop.orders,
+            order_repeated="count(*) - count(DISTINCT order_id)",
+            order_delivered_early="count_if(delivery_date < order_date)",
+        ),
+        _unknown_ids(shop.orders, shop.customers, "customer_id", "order_customer_unknown"),
+        _unknown_ids(shop.orders, shop.products, "product_id", "order_product_unknown"),
+        _checks(
+            lookup(shop.returns, returned, "order_id"),
+            return_id_missing="count_if(return_id IS NULL)",
+            return_id_repeated="count(return_id) - count(DISTINCT return_id)",
+            return_order_unknown="count_if(sale IS NULL)",
+            return_customer_differs="count_if(customer_id != sale.customer_id)",
+            return_product_differs="count_if(product_id != sale.product_id)",
+            return_before_delivery="count_if(return_date < sale.delivery_date)",
+            return_overpaid=f"count_if({known('refund_amount')} > {known('sale.total_amount')})",
+        ),
+    ]
+    return reduce(DataFrame.union, checks)

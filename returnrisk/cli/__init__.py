@@ -24,7 +24,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Bad input ends it with a one-line message and status 1."""
     arguments = build_parser().parse_args(argv)
     try:
-        arguments.run(build_session(), arguments)
+        with build_session() as spark:
+            arguments.run(spark, arguments)
     except InputError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

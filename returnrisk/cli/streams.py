@@ -8,7 +8,7 @@ from returnrisk.cli import options
 from returnrisk.sources import schemas
 from returnrisk.sources.files import read_table
 from returnrisk.streaming import features, orders, returns, scores
-from returnrisk.streaming.runtime import Destination, read_feed
+from returnrisk.streaming.runtime import FILES_PER_BATCH, Destination, read_feed
 
 FEEDS = {
     "orders": schemas.ORDERS,
@@ -60,7 +60,7 @@ def add_commands(commands) -> None:
         for name in inputs:
             parser.add_argument(f"--{name}", dest=name, required=True, metavar="PATH")
         parser.add_argument("--output-dir", required=True, help="holds checkpoints and tables")
-        parser.add_argument("--files-per-batch", type=int, default=1_000)
+        parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
         parser.add_argument("--interval", default="10 seconds", help="time between batches")
         parser.add_argument("--state-partitions", type=int, help="fixed at the first start")
         parser.add_argument("--catch-up", action="store_true", help="stop when no files are left")

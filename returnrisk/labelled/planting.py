@@ -10,6 +10,7 @@ from returnrisk.functions.dates import add_days
 from returnrisk.functions.draws import Draws
 from returnrisk.functions.numeric import known
 from returnrisk.operators.joins import lookup
+from returnrisk.sources.schemas import ORDERS, PRODUCTS, require_columns
 
 FRAUD_TYPES = ("wardrobing", "empty_box", "excessive_returner", "fake_tracking")
 
@@ -36,6 +37,7 @@ RETURN_REASONS = (
 FRAUD_ONLY_REASONS = ("Empty box received", "Item used/worn", "Defective item")
 WARDROBING_REASONS = ("Wrong size", "Not as described", "Quality issues")
 EMPTY_BOX_REASON = "Empty box received"
+HONEST_REASONS = tuple(reason for reason in RETURN_REASONS if reason not in FRAUD_ONLY_REASONS)
 
 # Days from delivery to return, and how returns are settled.
 HONEST_MEAN_DAYS = 7
@@ -46,10 +48,8 @@ REFUND_SHARE = (0.8, 1.0)
 MISSING_TRACKING_CHANCE = 0.1
 
 
-def _with_chance(
-    customers: DataFrame, products: DataFrame, orders: DataFrame, *order_columns: str
-) -> DataFrame:
-    once = distinct_orders(orders, "customer_id", "product_id", *order_columns)
+def _with_chance(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    require_columns(products, PRODUCTS.name, ["base_return_rate"])
     rates = products.selectExpr("product_id", f"{known('base_return_rate')} AS base")
     raised = " ".join(
         f"WHEN is_fraudster AND fraud_type = {literal(fraud_type)}"
@@ -57,15 +57,14 @@ def _with_chance(
         for fraud_type, (factor, highest) in RAISED_CHANCES.items()
     )
     chance = f"CASE WHEN base IS NULL THEN NULL {raised} ELSE base END"
-    rated = lookup(attach_labels(once, customers), rates, "product_id")
+    rated = lookup(attach_labels(orders, customers), rates, "product_id")
     return rated.select("*", *named(return_probability=chance))
 
 
 def return_propensity(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order's chance of coming back; null where its product has no base rate."""
-    return _with_chance(customers, products, orders).select(
-        "order_id", "customer_id", "product_id", "return_probability"
-    )
+    once = distinct_orders(orders, "customer_id", "product_id")
+    return _with_chance(customers, products, once).select(*once.columns, "return_probability")
 
 
 def inject_returns(
@@ -80,14 +79,19 @@ def inject_returns(
             WHEN fraud_type = 'wardrobing' THEN {draw.integer("days", *WARDROBING_DAYS)}
             ELSE {draw.integer("days", *OTHER_FRAUD_DAYS)} END""",
         reason=f"""CASE
-            WHEN {honest} THEN {draw.choice("reason", _honest_reasons())}
+            WHEN {honest} THEN {draw.choice("reason", HONEST_REASONS)}
             WHEN fraud_type = 'wardrobing' THEN {draw.choice("reason", WARDROBING_REASONS)}
             WHEN fraud_type = 'empty_box' THEN {literal(EMPTY_BOX_REASON)}
             ELSE {draw.choice("reason", RETURN_REASONS)} END""",
         rejected=f"is_fraudster AND {draw.chance('rejection', literal(FRAUD_REJECTION_CHANCE))}",
     )
-    returned = _with_chance(customers, products, orders, "delivery_date", "total_amount").where(
-        f"delivery_date IS NOT NULL AND {draw.chance('return', 'return_probability')}"
+    require_columns(orders, ORDERS.name, ["delivery_date"])
+    delivered = orders.select(*ORDERS.required, "delivery_date").where("delivery_date IS NOT NULL")
+    # Copies of an order draw alike, so only the few that come back need to be collapsed.
+    returned = (
+        _with_chance(customers, products, delivered)
+        .where(draw.chance("return", "return_probability"))
+        .dropDuplicates(["order_id"])
     )
     refund = f"{known('total_amount')} * {draw.uniform('refund', *REFUND_SHARE)}"
     untracked = draw.chance("untracked", literal(MISSING_TRACKING_CHANCE))
@@ -103,7 +107,3 @@ def inject_returns(
         "days AS days_to_return",
         f"if({untracked}, NULL, {draw.token('tracking')}) AS tracking_id",
     )
-
-
-def _honest_reasons() -> list[str]:
-    return [reason for reason in RETURN_REASONS if reason not in FRAUD_ONLY_REASONS]

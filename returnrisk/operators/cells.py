@@ -71,7 +71,8 @@ class CellTree:
             above = members[:, axis] > cut
             waiting += [members[~above], members[above]]
         self._axis, self._cut, self._child = map(np.array, zip(*nodes))
-        self._low = np.full((len(nodes), points.shape[1]), np.inf)
+        self.width = points.shape[1]
+        self._low = np.full((len(nodes), self.width), np.inf)
         self._high = -self._low
 
     def locate(self, points: np.ndarray) -> np.ndarray:

@@ -27,37 +27,46 @@ from returnrisk.session import materialize
 SMALLEST_BLOCK = 1_024
 LARGEST_BLOCK = 65_536
 
-# The layout is planned on a sample of at most this size; a cell that turns out too full is
-# dealt out to several blocks.
-LAYOUT_SAMPLE = 262_144
-SAMPLE_PER_CELL = 64
+# The layout is planned on a sample of bounded size, which suffices for some billions of points.
+# A cell that turns out too full is dealt out to several blocks.
+LAYOUT_SAMPLE = 524_288
+MOST_SAMPLED_PER_CELL = 64
+FEWEST_SAMPLED_PER_CELL = 8
 
 Prepare = Callable[[pa.Table], pa.Table]
 Meet = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
+def _plan_cells(points: DataFrame, point_count: int, cell_count: int) -> CellTree:
+    """About ``cell_count`` equally full cells, judged by a sample."""
+    wanted = min(MOST_SAMPLED_PER_CELL * cell_count, LAYOUT_SAMPLE)
+    sample = fixed_size_sample(points, "id", wanted, seed=0, row_count=point_count)
+    vectors = to_matrix(sample.select("vector").toArrow()["vector"])
+    return CellTree(vectors, max(wanted // cell_count, FEWEST_SAMPLED_PER_CELL))
+
+
+def _measure_cells(points: DataFrame, tree: CellTree) -> pa.Table:
+    """Each ``cell`` with its true ``size`` and the corners ``low`` and ``high`` of its points."""
+
+    @F.arrow_udf("int")
+    def cell_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(tree.locate(to_matrix(vectors)))
+
+    def corner(extreme: str) -> str:
+        return f"array({', '.join(f'{extreme}(vector[{axis}])' for axis in range(tree.width))})"
+
+    extents = named(size="count(*)", low=corner("min"), high=corner("max"))
+    return points.groupBy(cell_of("vector").alias("cell")).agg(*extents).toArrow()
+
+
 class Blocks:
     """A materialized table of points, laid out in spatial blocks with one task each."""
 
     def __init__(self, points: DataFrame, point_count: int):
         cores = points.sparkSession.sparkContext.defaultParallelism
         block_size = min(max(point_count // cores, SMALLEST_BLOCK), LARGEST_BLOCK)
-        wanted = min(SAMPLE_PER_CELL * math.ceil(point_count / block_size), LAYOUT_SAMPLE)
-        sample = fixed_size_sample(points, "id", wanted, seed=0, row_count=point_count)
-        sample = to_matrix(sample.toArrow()["vector"])
-        tree = CellTree(sample, SAMPLE_PER_CELL)
-
-        @F.arrow_udf("int")
-        def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(tree.locate(to_matrix(vectors)))
-
-        axes = range(sample.shape[1])
-        extents = named(
-            size="count(*)",
-            low=f"array({', '.join(f'min(vector[{axis}])' for axis in axes)})",
-            high=f"array({', '.join(f'max(vector[{axis}])' for axis in axes)})",
-        )
-        boxes = points.groupBy(cell_of("vector").alias("cell")).agg(*extents).toArrow()
+        tree = _plan_cells(points, point_count, math.ceil(point_count / block_size))
+        boxes = _measure_cells(points, tree)
         cells = boxes["cell"].to_numpy()
         tree.enclose(cells, to_matrix(boxes["low"]), to_matrix(boxes["high"]))
         shards = np.zeros(cells.max() + 1, dtype=np.int64)

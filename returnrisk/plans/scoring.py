@@ -5,8 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from returnrisk.analytics import patterns, triage
+from returnrisk.analytics import drift, patterns, triage
 from returnrisk.detectors.ensemble import FLAGS, score_customers
+from returnrisk.features.customers import engineer_features
 from returnrisk.jobs import models, reports, rescoring
 from returnrisk.jobs.scoring import run_score_job
 from returnrisk.session import concurrently, work_folder
@@ -42,6 +43,13 @@ def saved_model_scoring(
     return scored.select("customer_id", "total_returns", *FLAGS, "fraud_score")
 
 
+def feature_drift(spark: SparkSession, folder: str, history_ends: date = HISTORY_ENDS) -> DataFrame:
+    """How far each feature has moved since an earlier day, which tells when to refit a model."""
+    products, orders, returns = shop_tables(spark, folder, PRODUCTS, ORDERS, RETURNS)
+    past = engineer_features(products, *models.before(history_ends, orders, returns))
+    return drift.feature_drift(past, engineer_features(products, orders, returns))
+
+
 def rescore_and_merge(
     spark: SparkSession, folder: str, history_ends: date = HISTORY_ENDS
 ) -> DataFrame:

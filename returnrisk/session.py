@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     # Jobs repeat the same stages often; let them reuse the code that was compiled for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python line behind every column would slow the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _folder_lock = threading.Lock()

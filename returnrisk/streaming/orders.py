@@ -9,6 +9,8 @@ from returnrisk.functions.columns import named
 from returnrisk.functions.text import row_digest
 from returnrisk.streaming.runtime import Destination, StreamJob, combine, first_sightings
 
+LANES = 1_024
+
 _FINDING = """CASE
     WHEN sale IS NULL THEN 'no_order'
     WHEN customer_id != sale.customer_id THEN 'other_customer'
@@ -23,6 +25,16 @@ def start_order_ingest(orders: DataFrame, destination: Destination) -> StreamJob
     return StreamJob([query], partial(reader.parquet, destination.path("orders")))
 
 
+def _settled(requests: DataFrame, sales: DataFrame) -> DataFrame:
+    """Join returns to their order without gathering one order's returns in one partition.
+
+    Returns are dealt to lanes, and an order is copied to just those lanes in which it has one.
+    """
+    laned = requests.selectExpr("*", f"pmod(xxhash64(fingerprint), {LANES}) AS lane")
+    copies = first_sightings(laned.select("order_id", "lane")).join(sales, "order_id")
+    return combine(laned, laned.columns).join(copies, ["order_id", "lane"]).drop("lane")
+
+
 def start_order_return_match(
     orders: DataFrame, returns: DataFrame, destination: Destination
 ) -> StreamJob:
@@ -45,7 +57,6 @@ def start_order_return_match(
     sales = first_sightings(
         without_nan(orders.select("order_id", "customer_id", "total_amount")), ["order_id"]
     ).selectExpr("order_id", "struct(customer_id, total_amount) AS sale")
-    settled = combine(requests, requests.columns).join(sales, "order_id")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         best = batch.groupBy(*requests.columns).agg(*named(sale="max(sale)"))
@@ -59,6 +70,6 @@ def start_order_return_match(
             batch_id,
         )
 
-    updates = requests.unionByName(settled, allowMissingColumns=True)
+    updates = requests.unionByName(_settled(requests, sales), allowMissingColumns=True)
     query = destination.for_each_batch(updates, "matches", "append", upsert)
     return StreamJob([query], lambda: table.read().drop("fingerprint"), [table])

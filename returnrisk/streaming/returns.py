@@ -14,7 +14,7 @@ from returnrisk.functions.text import row_digest
 from returnrisk.ingest.marketplace import first_item_per_order, proxy_returns, return_candidates
 from returnrisk.operators.joins import lookup
 from returnrisk.session import materialize
-from returnrisk.streaming.runtime import Destination, StreamJob, first_sightings
+from returnrisk.streaming.runtime import Destination, StreamJob, combine, first_sightings
 
 
 def start_daily_return_monitor(
@@ -25,29 +25,22 @@ def start_daily_return_monitor(
 ) -> StreamJob:
     """Keep the table ``daily_returns`` by day and category; a late row counts on its own day."""
     table = destination.table(returns.sparkSession, "daily_returns", "return_day", "category")
+    counters = {
+        "return_count": "1L",
+        "rejected": f"bigint({is_rejected()})",
+        "suspicious_reasons": f"bigint({has_suspicious_reason(rules)})",
+        "late_returns": f"bigint({is_late(rules)})",
+        "refunded": known("refund_amount"),
+    }
     requests = returns.where("return_date IS NOT NULL").select(
         "product_id",
-        *named(
-            fingerprint=row_digest(returns.columns),
-            return_day="date(return_date)",
-            rejected=is_rejected(),
-            suspicious=has_suspicious_reason(rules),
-            late=is_late(rules),
-            refund=known("refund_amount"),
-        ),
+        *named(fingerprint=row_digest(returns.columns), return_day="date(return_date)", **counters),
     )
+    new = first_sightings(requests, ["fingerprint"]).drop("fingerprint")
     days = (
-        with_category(first_sightings(requests, ["fingerprint"]), products)
+        with_category(combine(new, ["product_id", "return_day"]), products)
         .groupBy(*table.key)
-        .agg(
-            *named(
-                return_count="count(*)",
-                rejected="count_if(rejected)",
-                suspicious_reasons="count_if(suspicious)",
-                late_returns="count_if(late)",
-                refunded=total("refund"),
-            )
-        )
+        .agg(*named(**{name: total(name) for name in counters}))
     )
     query = destination.for_each_batch(days, "daily_returns", "update", table.upsert)
     return StreamJob([query], table.read, [table])

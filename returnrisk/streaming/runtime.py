@@ -8,13 +8,16 @@ from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from returnrisk.sources import folders
 from returnrisk.sources.keyed_table import KeyedTable
 from returnrisk.sources.schemas import TableSpec
 
 OnBatch = Callable[[DataFrame, int], object]
 
+FILES_PER_BATCH = 1_000
+
 # State is kept for every order and customer ever seen, which belongs on disk and not on the heap.
 # A session's own choice takes precedence.
 STATE_DEFAULTS = {
@@ -24,14 +27,27 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On plain disks Hadoop already checksums every file, and its default way of renaming one starts
+# several processes, which would take most of a small batch's time.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def _reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """By default Spark would skip files that are a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
 
 def read_feed(
-    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the declared schema."""
-    reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch)
-    # Spark's default would skip files that are a week older than the newest.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return _reader(spark, files_per_batch).schema(spec.ddl).parquet(folder)
 
 
 def combine(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,6 +117,10 @@ class Destination:
         writer = stream.writeStream.format("parquet").option("path", self.path(name))
         return self._start(stream.sparkSession, writer, name)
 
+    def appended(self, stream: DataFrame, name: str) -> DataFrame:
+        """What the running ``append`` of ``stream`` writes, as the source of a further query."""
+        return _reader(stream.sparkSession).schema(stream.schema).parquet(self.path(name))
+
     def for_each_batch(
         self, stream: DataFrame, name: str, mode: str, action: OnBatch
     ) -> StreamingQuery:
@@ -110,7 +130,9 @@ class Destination:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """A query copies the session's settings as it starts, so they need hold no longer."""
-        settings = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+        is_local = folders.absolute(spark, self.folder).startswith("file:")
+        defaults = STATE_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local else {})
+        settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))

@@ -30,7 +30,7 @@ def small_blocks(monkeypatch, spread_out):
     """A layout sample too small for the block size also makes cells split into several blocks."""
     monkeypatch.setattr(neighbors, "SMALLEST_BLOCK", 16)
     monkeypatch.setattr(neighbors, "LARGEST_BLOCK", 48)
-    monkeypatch.setattr(neighbors, "LAYOUT_SAMPLE", 400)
+    monkeypatch.setattr(neighbors, "LAYOUT_SAMPLE", 70)
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
 """Batch jobs from input files to written tables, mostly through the command line."""
 
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 
@@ -74,7 +75,7 @@ def test_generate_then_score_then_rerun_without_labels(run, tmp_path, lean_files
 def test_bad_input_stops_a_job_before_it_writes(
     spark, tmp_path, lean_files, capsys, monkeypatch, command
 ):
-    monkeypatch.setattr("returnrisk.cli.build_session", lambda: spark)
+    monkeypatch.setattr("returnrisk.cli.build_session", lambda: nullcontext(spark))
     line = f"{command} --data-dir {lean_files} --output-dir {tmp_path}/out".split()
     (lean_files / "customers.csv").write_text("customer_id,registration_date\nA,yesterday\n")
     assert main(line) == 1 and "'registration_date'" in capsys.readouterr().err

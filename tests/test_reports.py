@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from returnrisk.analytics import evaluation, patterns, rings, triage
+from returnrisk.analytics import drift, evaluation, patterns, rings, triage
 from returnrisk.config import Filters
 from returnrisk.detectors.ensemble import FLAGS, score_customers
+from returnrisk.features.counters import FEATURES
 from returnrisk.session import materialize
 from returnrisk.sources.datasets import read_shop
 from tests.helpers import assert_rows, data_folder, in_memory, records
@@ -155,6 +156,16 @@ def test_detector_agreement(scored, scores):
     assert_rows(evaluation.detector_agreement(scored), expected)
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_feature_drift(scored, scores):
+    expected = []
+    for name in FEATURES:
+        past, current = scores[name][scores.guilty].round(8), scores[name].round(8)
+        gaps = [abs((past <= value).mean() - (current <= value).mean()) for value in set(current)]
+        expected.append((name, past.mean(), current.mean(), max(gaps)))
+    assert_rows(drift.feature_drift(scored.where("is_fraudster"), scored), expected)
+
+
 def test_flags_by_label(scored, ranked):
     expected = [
         (

@@ -165,7 +165,11 @@ def test_proxy_returns(spark, replay, tmp_path, messy_folder):
     assert_rows(found, marketplace_proxy_returns(spark, messy_folder))
 
 
-def test_features_equal_the_batch_bit_for_bit(replay, order_feed, return_feed, messy):
+@pytest.mark.parametrize("broadcast", [0, 10**6], ids=["large_catalogue", "small_catalogue"])
+def test_features_equal_the_batch_bit_for_bit(
+    replay, order_feed, return_feed, messy, monkeypatch, broadcast
+):
+    monkeypatch.setattr(features, "BROADCAST_PRODUCTS", broadcast)
     streams = (order_feed.stream, return_feed.stream)
     start = partial(features.start_customer_features, messy.products, *streams)
     found = replay(start, shop_orders=order_feed, shop_returns=return_feed)
@@ -192,23 +196,30 @@ def test_live_scores_and_alerts(spark, replay, order_feed, return_feed, destinat
         assert {(alert.customer_id, alert.risk_level), (alert.customer_id, "HIGH")} & logged
 
 
+def test_early_models_are_replaced_sooner():
+    versions = [scores.model_version(batch_id, refit_every=6) for batch_id in range(14)]
+    assert versions == [0, 1, 2, 2, 4, 4, 6, 6, 6, 6, 6, 6, 12, 12]
+
+
 def test_models_are_swapped_while_the_streams_run(
-    deliver_wave, order_feed, return_feed, destination, messy
+    spark, deliver_wave, order_feed, return_feed, destination, messy
 ):
     order_feed.deliver(messy.orders)
-    deliver_wave(0, shop_returns=return_feed)
     streams = (order_feed.stream, return_feed.stream)
-    with scores.start_adaptive_scores(messy.products, *streams, destination, refit_every=2) as job:
-        for wave in range(1, WAVES):
+    with scores.start_adaptive_scores(messy.products, *streams, destination) as job:
+        for wave in range(WAVES):
             job.catch_up()
             deliver_wave(wave, shop_returns=return_feed)
         history = job.catch_up()
 
-    assert_rows(history.select("batch_id", "model_version").distinct(), [(0, 0), (1, 0), (2, 2)])
-    _, refitted = fit_and_score(customer_features(*messy[1:]), names=BEHAVIOUR_FEATURES)
-    assert 0 < history.where("batch_id = 1").count() < refitted.count()
-    last = history.where("batch_id = 2").select(*scores.SCORE_COLUMNS)
-    assert_rows(last, refitted.select(*scores.SCORE_COLUMNS))
+    versions = history.select("batch_id", "model_version").distinct()
+    assert_rows(versions, [(0, 0), (1, 1), (2, 2), (3, 2)])
+    seen = spark.read.parquet(f"{return_feed.folder}/[01].parquet")
+    model, refitted = fit_and_score(customer_features(*messy[1:3], seen), names=BEHAVIOUR_FEATURES)
+    columns = list(scores.SCORE_COLUMNS)
+    assert_rows(history.where("batch_id = 2")[columns], refitted[columns])
+    touched = set(history.where("batch_id = 3")[columns].collect())
+    assert set() < touched < set(model.score(customer_features(*messy[1:]))[columns].collect())
 
 
 def test_a_running_job_compacts_its_tables_and_reports_a_failure(
