@@ -1,6 +1,7 @@
 """The Spark session and the data that many tests share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
@@ -52,6 +53,19 @@ def settings(spark: SparkSession) -> Iterator:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def for_each(subtests: pytest.Subtests) -> Callable:
+    """Check many names as one subtest each, side by side, since small Spark jobs mostly wait."""
+
+    def run(names: Collection[str], check: Callable[[str], None]) -> None:
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            for name, outcome in [(name, pool.submit(check, name)) for name in names]:
+                with subtests.test(name):
+                    outcome.result()
+
+    return run
+
+
 @pytest.fixture
 def spread_out(settings) -> None:
     """Make small tables run as large ones do: over many partitions and without broadcasts."""

@@ -1,31 +1,37 @@
 """Every query that has a plain SQL statement returns what that statement returns."""
 
 import sys
+from functools import partial
 
 import pytest
 
 from returnrisk.cli.scoring import named_queries
 from tests.helpers import assert_matches_sql, data_folder
 
-CASES = [
-    pytest.param(query, sql, id=name)
-    for name, query in named_queries().items()
+QUERIES = named_queries()
+STATEMENTS = {
+    name: sql
+    for name, query in QUERIES.items()
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_on_small_tables(spark, query, sql):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(query(spark, folder), sql, folder)
+@pytest.fixture
+def compare_all(spark, for_each):
+    def compare(folder: str, name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
 
+    return lambda folder: for_each(STATEMENTS, partial(compare, folder))
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_on_odd_values(spark, odd_folder, query, sql):
-    assert_matches_sql(query(spark, odd_folder), sql, odd_folder)
+
+def test_on_small_tables(compare_all):
+    compare_all(data_folder("sf0.001"))
+
+
+def test_on_odd_values(compare_all, odd_folder):
+    compare_all(odd_folder)
 
 
 @pytest.mark.usefixtures("spread_out")
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_on_messy_tables_over_many_partitions(spark, messy_folder, query, sql):
-    assert_matches_sql(query(spark, messy_folder), sql, messy_folder)
+def test_on_messy_tables_over_many_partitions(compare_all, messy_folder):
+    compare_all(messy_folder)

@@ -44,21 +44,22 @@ def empty_folder(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_empty_tables_work_and_no_step_pairs_all_rows(spark, empty_folder, monkeypatch, name):
-    frame, plans = type(spark.range(0)), []
+def test_empty_tables_work_and_no_step_pairs_all_rows(spark, empty_folder, monkeypatch, for_each):
+    frame, queries = type(spark.range(0)), named_queries()
     checkpoint = frame.checkpoint
 
-    def record(rows):
-        plans.append(physical_plan(rows))
-        return checkpoint(rows)
+    def inspected(rows):
+        plan = physical_plan(rows)
+        for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert slow_operator not in plan
+        return rows
 
-    monkeypatch.setattr(frame, "checkpoint", record)
-    result = named_queries()[name](spark, empty_folder)
-    plans.append(physical_plan(result))
-    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert not any(slow_operator in plan for plan in plans)
+    def check(name: str) -> None:
+        result = inspected(queries[name](spark, empty_folder))
+        assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(inspected(rows)))
+    for_each(queries, check)
 
 
 def test_scans_read_only_what_they_need(spark, settings):

@@ -174,7 +174,7 @@ def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
     features = spark.createDataFrame(rows, "customer_id string, x int, y double, z double")
     scale = Scale.fit(features, ["x", "y", "z"])
     step = 1.5**0.5
-    assert scale.deviations[1:] == (0, 0)
+    assert scale.deviations[1:] == [0, 0]
     expected = [("a", -step, 0.0, 0.0), ("b", 0.0, 0.0, 0.0), ("c", step, 0.0, 0.0)]
     assert_rows(standardize_features(features, scale), expected)
 
