@@ -12,7 +12,7 @@ from returnrisk.features.scaling import Scale, feature_values
 from returnrisk.functions.columns import literal, named
 from returnrisk.functions.numeric import ratio, total
 from returnrisk.functions.risk import is_flagged, label_status
-from returnrisk.operators.grids import sweep, with_blank_row
+from returnrisk.operators.grids import sweep, with_blank_row, with_overall
 from returnrisk.operators.running import running_totals
 
 DETECTOR_TITLES = {
@@ -69,20 +69,18 @@ def roc_curve(scored: DataFrame) -> DataFrame:
         _tally(scored, votes=VOTES),
         {"min_votes": range(len(FLAGS) + 2)},
         **_confusion("votes >= min_votes"),
+        tp_gained=total("n", "votes = min_votes AND is_fraudster"),
+        fp_gained=total("n", "votes = min_votes AND NOT is_fraudster"),
     )
-    rates = named(
-        tpr=METRICS["recall"], fpr=ratio("fp", "non_fraudsters"), f1=METRICS["f1"]
-    )
-    points = counts.select("min_votes", "fraudsters", "non_fraudsters", "tp", "fp", *rates)
-    stricter = "OVER (ORDER BY min_votes)"
-    trapezoid = f"(fpr - lead(fpr) {stricter}) * (tpr + lead(tpr) {stricter}) / 2"
-    return points.select("*", *named(area=trapezoid)).select(
-        *points.columns,
-        *named(
-            auc="if(fraudsters > 0 AND non_fraudsters > 0, sum(area) OVER (), NULL)",
-            is_best="row_number() OVER (ORDER BY f1 DESC, min_votes DESC) = 1",
-        ),
+    rates = {"tpr": METRICS["recall"], "fpr": ratio("fp", "non_fraudsters"), "f1": METRICS["f1"]}
+    trapezoid = "try_divide(fp_gained, non_fraudsters) * try_divide(tp - tp_gained / 2, fraudsters)"
+    points = with_overall(
+        counts.select("*", *named(**rates)),
+        auc=f"sum({trapezoid})",
+        best="max(struct(f1, min_votes)).min_votes",
     )
+    kept = ("min_votes", "fraudsters", "non_fraudsters", "tp", "fp", *rates, "auc")
+    return points.selectExpr(*kept, "min_votes = best AS is_best")
 
 
 def threshold_grid(scored: DataFrame) -> DataFrame:

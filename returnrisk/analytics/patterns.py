@@ -9,6 +9,7 @@ from returnrisk.functions.columns import named
 from returnrisk.functions.dates import month
 from returnrisk.functions.numeric import ratio, stable_sum
 from returnrisk.functions.risk import is_flagged
+from returnrisk.operators.grids import with_overall
 from returnrisk.operators.joins import lookup
 from returnrisk.operators.quantiles import exact_quantiles
 from returnrisk.operators.running import with_position
@@ -67,8 +68,9 @@ def seasonal_flagged_share(tagged: DataFrame) -> DataFrame:
         .agg(*named(return_count="count(*)", flagged="count_if(is_flagged)"))
     )
     share = "flagged / return_count"
-    overall = "sum(flagged) OVER () / sum(return_count) OVER ()"
-    return months.select("*", *named(flagged_share=share, seasonal_index=ratio(share, overall)))
+    return with_overall(months, overall="sum(flagged) / sum(return_count)").select(
+        *months.columns, *named(flagged_share=share, seasonal_index=ratio(share, "overall"))
+    )
 
 
 def flagged_returns_by_category(tagged: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Whom to look at first, and how the scores are distributed. All start from the scored table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from returnrisk.config import Filters
 from returnrisk.detectors.ensemble import CAN_BE_FLAGGED, FLAGS, VOTES
@@ -23,7 +22,7 @@ CORRELATED_FEATURES = (
 
 def _highest_scores(scored: DataFrame, limit: int) -> DataFrame:
     """With only four possible scores most rows tie; the id makes the choice repeatable."""
-    return top_rows(scored, [F.desc("fraud_score"), "customer_id"], limit)
+    return top_rows(scored, ["-fraud_score", "customer_id"], limit)
 
 
 def top_suspicious(scored: DataFrame, limit: int = 20) -> DataFrame:

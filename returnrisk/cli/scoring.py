@@ -39,7 +39,7 @@ def score(spark: SparkSession, arguments: Namespace) -> None:
     if run.performance.isEmpty():
         print("The customers carry no labels, so accuracy was not measured.")
     else:
-        options.show("Accuracy against the labels", run.performance)
+        options.show("Accuracy against the labels", run.performance.orderBy("method"))
 
 
 def report(spark: SparkSession, arguments: Namespace) -> None:

@@ -56,7 +56,7 @@ def add_commands(commands) -> None:
     command = options.add_command(commands, "stream", stream)
     jobs = command.add_subparsers(dest="job", required=True, metavar="JOB")
     for job, (start, inputs) in JOBS.items():
-        parser = jobs.add_parser(job, help=start.__doc__.splitlines()[0])
+        parser = jobs.add_parser(job, help=start.__doc__.splitlines()[0].replace("``", "'"))
         for name in inputs:
             parser.add_argument(f"--{name}", dest=name, required=True, metavar="PATH")
         parser.add_argument("--output-dir", required=True, help="holds checkpoints and tables")

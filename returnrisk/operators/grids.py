@@ -1,4 +1,4 @@
-"""Evaluate many parameter settings in one pass over the data."""
+"""Reports with a fixed set of cells, such as one per parameter setting, from a single pass."""
 
 from collections.abc import Mapping, Sequence
 
@@ -23,3 +23,9 @@ def sweep(rows: DataFrame, grid: Mapping[str, Sequence], **measures: str) -> Dat
     for name, values in grid.items():
         cells = cells.selectExpr("*", f"explode({literal(tuple(values))}) AS {name}")
     return cells.groupBy(*grid).agg(*named(**measures))
+
+
+def with_overall(cells: DataFrame, **figures: str) -> DataFrame:
+    """Add aggregates over a whole report to each of its rows, which must be a fixed few."""
+    whole = cells.agg(*named(_cells="collect_list(struct(*))", **figures))
+    return whole.selectExpr("inline(_cells)", *figures)

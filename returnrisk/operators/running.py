@@ -22,12 +22,15 @@ def running_totals(
     size, the window runs within each slice, and a group that spans several slices gets the
     others' sums added.
     """
+    if not keys:
+        one_group = rows.withColumn("_group", F.lit(0))
+        return running_totals(one_group, ["_group"], order, counts).drop("_group")
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     piece = [*keys, "_slice"]
 
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    group = f"PARTITION BY {', '.join(keys)}"
     elsewhere = {"_slices": f"count(*) OVER ({group})"}
     for count in counts:
         elsewhere[f"{count}_before"] = f"sum({count}) OVER ({group} ORDER BY _slice) - {count}"
@@ -60,7 +63,12 @@ def with_position(
     return counted.select(*rows.columns, *named(position="_row_before + 1"))
 
 
-def top_rows(rows: DataFrame, order: Sequence[str | Column], limit: int) -> DataFrame:
-    """The first ``limit`` rows with their ``position``; each task passes on only its own best."""
-    position = F.row_number().over(Window.orderBy(*order)).alias("position")
-    return rows.orderBy(*order).limit(limit).select(position, "*")
+def top_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
+    """The ``limit`` rows that are lowest in the SQL expressions ``order``, with their ``position``.
+
+    Each task passes on only its own best rows.
+    """
+    best = rows.orderBy(*map(F.expr, order)).limit(limit)
+    listed = f"sort_array(collect_list(struct({', '.join(order)}, struct(*) AS row))).row"
+    numbered = best.agg(*named(rows=listed)).selectExpr("posexplode(rows) AS (index, row)")
+    return numbered.selectExpr("index + 1 AS position", "row.*")

@@ -114,10 +114,13 @@ def marketplace_score_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_marketplace_score_job(spark, folder, work_folder(spark, "marketplace")).scores
 
 
-def category_translation(spark: SparkSession, folder: str) -> DataFrame:
-    """Readable category names for the marketplace's products."""
-    products, names = market_tables(spark, folder, MARKET_PRODUCTS, CATEGORY_NAMES)
-    return marketplace.category_translation(products, names)
+def category_translation(
+    spark: SparkSession, folder: str, lookup_file: str | None = None
+) -> DataFrame:
+    """Readable category names, from the folder's lookup table or a given CSV or Parquet file."""
+    (products,) = market_tables(spark, folder, MARKET_PRODUCTS)
+    names = {CATEGORY_NAMES.name: lookup_file} if lookup_file else folder
+    return marketplace.category_translation(products, *market_tables(spark, names, CATEGORY_NAMES))
 
 
 CATEGORY_TRANSLATION_SQL = """

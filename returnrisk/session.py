@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -35,7 +36,14 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to spark-submit applies."""
     builder = SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_single_machine(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if context.getCheckpointDir() is None:
-            if not configured and context.master.partition("[")[0] != "local":
+            if not configured and not _is_single_machine(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="returnrisk-"))
         return (configured or context.getCheckpointDir()).rstrip("/")

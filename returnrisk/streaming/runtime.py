@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from returnrisk.session import PARTITIONS_SETTING
 from returnrisk.sources import folders
 from returnrisk.sources.keyed_table import KeyedTable
 from returnrisk.sources.schemas import TableSpec
@@ -134,7 +135,7 @@ class Destination:
         defaults = STATE_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local else {})
         settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
         if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            settings[PARTITIONS_SETTING] = str(self.state_partitions)
         writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
         with _temporarily(spark, settings):
             return writer.trigger(processingTime=self.interval).start()

@@ -76,7 +76,7 @@ def test_positions_without_groups(spark, lopsided):
 
 
 def test_top_rows(spark):
-    assert top_rows(spark.range(100), [F.desc("id")], 2).collect() == [(1, 99), (2, 98)]
+    assert top_rows(spark.range(100), ["-id"], 2).collect() == [(1, 99), (2, 98)]
 
 
 @pytest.mark.usefixtures("spread_out")
