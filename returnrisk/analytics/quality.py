@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from returnrisk.features.facts import distinct_orders
+from returnrisk.features.labels import is_confirmed
 from returnrisk.functions.columns import literal, named
 from returnrisk.functions.numeric import known, ratio, total
 from returnrisk.operators.joins import lookup
@@ -13,7 +14,7 @@ from returnrisk.sources.datasets import Shop
 
 def dataset_summary(shop: Shop) -> DataFrame:
     """One row with the four row counts, returns per order and the number of known fraudsters."""
-    labels = {"customers": "is_fraudster"} if "is_fraudster" in shop.customers.columns else {}
+    labels = {"customers": is_confirmed(shop.customers)}
     tagged = (
         rows.select(*named(source=literal(name), is_fraudster=labels.get(name, "false")))
         for name, rows in shop._asdict().items()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from returnrisk.analytics.segments import GROUP_RETURN_RATE, GROUP_TOTALS
 from returnrisk.config import Filters
-from returnrisk.features.labels import attach_labels
+from returnrisk.features.labels import attach_labels, is_confirmed
 from returnrisk.functions.columns import named
 from returnrisk.functions.risk import is_flagged
 from returnrisk.functions.text import digest, tidy
@@ -108,7 +108,8 @@ def fraudster_link_distance(customers: DataFrame, orders: DataFrame) -> DataFram
 
     Accounts whose ring holds no confirmed fraudster get no row.
     """
-    fraudsters = customers.where("is_fraudster").selectExpr("customer_id", "customer_id AS source")
+    confirmed = customers.where(is_confirmed(customers))
+    fraudsters = confirmed.selectExpr("customer_id", "customer_id AS source")
     shared = materialize(_shared_addresses(customers, orders))
     accounts = _linked_accounts(shared).join(fraudsters, "customer_id", "left")
     links = lookup(shared, accounts, "customer_id", how="inner").selectExpr(

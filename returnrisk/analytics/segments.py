@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from returnrisk.config import UNKNOWN
 from returnrisk.features.facts import distinct_orders, distinct_returns, with_category
+from returnrisk.features.labels import is_confirmed
 from returnrisk.functions.columns import named
 from returnrisk.functions.numeric import known, ratio, total
 from returnrisk.functions.text import tidy
@@ -46,8 +47,10 @@ def category_return_rates(products: DataFrame, orders: DataFrame, returns: DataF
 
 
 def _with_location(features: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the customer table's columns, with spelling variants of a town made one."""
-    towns = customers.selectExpr("* EXCEPT (location)", f"{tidy('location')} AS location")
+    """Add ``is_fraudster`` and the ``location``, with spelling variants of a town made one."""
+    towns = customers.select(
+        "customer_id", *named(is_fraudster=is_confirmed(customers), location=tidy("location"))
+    )
     return features.join(towns, "customer_id", "left").fillna(UNKNOWN, ["location"])
 
 

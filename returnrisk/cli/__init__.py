@@ -4,6 +4,8 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from returnrisk.cli import data, scoring, streams
 from returnrisk.session import build_session
 from returnrisk.sources.schemas import InputError
@@ -29,4 +31,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     except InputError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        column = error.getMessageParameters()["objectName"]
+        print(f"error: This command needs the column {column} in its input", file=sys.stderr)
+        return 1
     return 0

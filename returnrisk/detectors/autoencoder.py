@@ -122,16 +122,17 @@ def _principal_axes(vectors: DataFrame, width: int, code_size: int) -> np.ndarra
 
 
 def _epoch(
-    vectors: DataFrame, axes: np.ndarray, start: np.ndarray, seed: list[int]
+    vectors: DataFrame, axes: np.ndarray, start: np.ndarray, seed: list[int], train: bool
 ) -> tuple[float, np.ndarray]:
-    """The mean error of the weights ``start``, and the averaged weights that follow from them."""
+    """The mean error of the weights ``start``, and the averaged weights that training reaches."""
 
     def improve(matrices: Iterator[np.ndarray]) -> tuple[int, np.ndarray]:
         count, error, weights = 0, 0.0, start.copy()
         for rows in matrices:
             count += len(rows)
             error += np.square(_Network(axes, start).run(rows)[1] - rows).mean(axis=1).sum()
-            _descend(axes, weights, rows, seed)
+            if train:
+                _descend(axes, weights, rows, seed)
         return count, np.append(weights, error / max(count, 1))
 
     averaged = _average_over_tasks(vectors, improve)
@@ -143,7 +144,7 @@ def autoencoder_outliers(
     scale: Scale,
     settings: DetectorSettings = DetectorSettings(),
     code_size: int = 4,
-    epochs: int = 4,
+    epochs: int = 3,
 ) -> DataFrame:
     """Train on all customers, and flag the ``contamination`` share with the largest errors."""
     vectors, seed = scale.vectors(features), settings.seed % 2**64
@@ -156,8 +157,8 @@ def autoencoder_outliers(
 
     axes = _principal_axes(vectors, len(scale.names), code_size)
     weights, tried = _initial_weights(axes, np.random.default_rng(seed)), []
-    for epoch in range(epochs):
-        error, following = _epoch(vectors, axes, weights, [seed, epoch])
+    for epoch in range(epochs + 1):
+        error, following = _epoch(vectors, axes, weights, [seed, epoch], train=epoch < epochs)
         tried.append((error, weights))
         weights = following
     _, best = min(tried, key=lambda attempt: attempt[0])

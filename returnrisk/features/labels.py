@@ -12,6 +12,11 @@ def has_labels(customers: DataFrame) -> bool:
     return set(LABEL_COLUMNS) <= set(customers.columns)
 
 
+def is_confirmed(customers: DataFrame) -> str:
+    """Whether a row of ``customers`` is a confirmed fraudster; nobody is without labels."""
+    return "is_fraudster" if "is_fraudster" in customers.columns else "false"
+
+
 def attach_labels(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Append ``is_fraudster`` and ``fraud_type``; null for unlisted customers or without labels."""
     if not has_labels(customers):

@@ -1,7 +1,7 @@
 """Cut space into boxes, so that points are only compared with those that can be close."""
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -9,6 +9,11 @@ import numpy as np
 TILE_POINTS = 256
 TILE_QUERIES = 1024
 
+# The axis that stands for distance from a center, and how far a crowd extends in multiples of
+# the distance that holds a quarter of the points.
+RADIAL = -1
+CROWD_RIM = 5
+
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Euclidean distances between matching rows. Every decision rests on this one formula."""
@@ -38,15 +43,26 @@ def within(queries: np.ndarray, points: np.ndarray, reach) -> np.ndarray:
     return inside
 
 
-def _best_split(points: np.ndarray) -> tuple[int, float] | None:
-    """Cut the most spread-out axis at its median; equal values go to the emptier side."""
-    median = np.median(points, axis=0)
-    spread = np.abs(points - median).mean(axis=0)
+def _best_split(points: np.ndarray) -> tuple[int, float, np.ndarray] | None:
+    """(axis, cut, center): the median of the most spread-out axis, ties to the emptier side.
+
+    A tight crowd is first cut out by a sphere. Planes through it would leave strays in all its
+    cells and so widen every box.
+    """
+    center = np.median(points, axis=0)
+    away = distances(points, center)
+    rim = CROWD_RIM * np.quantile(away, 0.25)
+    strays, fringe = (away > rim).mean(), ((away > rim / 2) & (away <= rim)).mean()
+    if strays > max(0.02, 2 * fringe):
+        return RADIAL, rim, center
+    spread = np.abs(points - center).mean(axis=0)
     axis = int(spread.argmax())
     if not spread[axis] > 0:
         return None
-    values, cut = points[:, axis], median[axis]
-    return axis, cut if (values > cut).sum() >= (values < cut).sum() else np.nextafter(cut, -np.inf)
+    values, cut = points[:, axis], center[axis]
+    if (values > cut).sum() < (values < cut).sum():
+        cut = np.nextafter(cut, -np.inf)
+    return axis, cut, center
 
 
 def _rows_by_cell(cells: np.ndarray) -> dict[int, np.ndarray]:
@@ -64,13 +80,13 @@ class CellTree:
             members = waiting.popleft()
             split = _best_split(members) if len(members) > cell_size else None
             if split is None:
-                nodes.append((0, 0.0, -1))
+                nodes.append((0, 0.0, members[0], -1))
                 continue
-            axis, cut = split
-            nodes.append((axis, cut, len(nodes) + len(waiting) + 1))
-            above = members[:, axis] > cut
+            axis, cut, center = split
+            nodes.append((*split, len(nodes) + len(waiting) + 1))
+            above = (distances(members, center) if axis == RADIAL else members[:, axis]) > cut
             waiting += [members[~above], members[above]]
-        self._axis, self._cut, self._child = map(np.array, zip(*nodes))
+        self._axis, self._cut, self._center, self._child = map(np.array, zip(*nodes))
         self.width = points.shape[1]
         self._low = np.full((len(nodes), self.width), np.inf)
         self._high = -self._low
@@ -80,7 +96,9 @@ class CellTree:
         node = np.zeros(len(points), dtype=np.int32)
         while len(rows := np.flatnonzero(self._child[node] >= 0)):
             at = node[rows]
-            node[rows] = self._child[at] + (points[rows, self._axis[at]] > self._cut[at])
+            values, radial = points[rows, self._axis[at]], self._axis[at] == RADIAL
+            values[radial] = distances(points[rows[radial]], self._center[at[radial]])
+            node[rows] = self._child[at] + (values > self._cut[at])
         return node
 
     def enclose(self, cells: Sequence[int], low: np.ndarray, high: np.ndarray) -> None:
@@ -91,15 +109,31 @@ class CellTree:
             self._low[node] = self._low[pair].min(axis=0)
             self._high[node] = self._high[pair].max(axis=0)
 
-    def near(self, points: np.ndarray, reach) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell with the rows of ``points`` that lie at most ``reach`` from its box."""
-        limit = np.broadcast_to(np.square(reach) * (1 + 1e-9), len(points))
+    def cells_below(self, node: int) -> list[int]:
+        """The cells that make up a node."""
+        child = int(self._child[node])
+        return [node] if child < 0 else self.cells_below(child) + self.cells_below(child + 1)
+
+    def near(
+        self, points: np.ndarray, reach, on_whole: Callable[[int, np.ndarray], None] | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell with the rows of ``points`` that lie at most ``reach`` from its box.
+
+        Rows that reach all of a small node's box are instead passed to ``on_whole``, if given.
+        """
+        limit = np.broadcast_to(np.square(reach), len(points))
         waiting = [(0, np.arange(len(points)))] if len(points) else []
         while waiting:
             node, rows = waiting.pop()
-            gap = points[rows]
-            gap -= np.minimum(np.maximum(gap, self._low[node]), self._high[node])
-            rows = rows[np.einsum("ij,ij->i", gap, gap) <= limit[rows]]
+            low, high, gap = self._low[node], self._high[node], points[rows]
+            gap -= np.minimum(np.maximum(gap, low), high)
+            rows = rows[np.einsum("ij,ij->i", gap, gap) <= limit[rows] * (1 + 1e-9)]
+            if on_whole and np.square(high - low).sum() <= 2 * limit[rows].max(initial=-1):
+                span = np.maximum(points[rows] - low, high - points[rows])
+                whole = np.einsum("ij,ij->i", span, span) <= limit[rows] * (1 - 1e-9)
+                if whole.any():
+                    on_whole(node, rows[whole])
+                rows = rows[~whole]
             child = int(self._child[node])
             if len(rows) and child < 0:
                 yield node, rows
@@ -119,9 +153,22 @@ class PointSet:
             list(self._members), [c.min(axis=0) for c in cells], [c.max(axis=0) for c in cells]
         )
 
-    def tiles(self, queries: np.ndarray, reach) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(query rows, point rows) that together cover every pair within ``reach``, once."""
-        for cell, rows in self._tree.near(queries, reach):
+    def tiles(
+        self,
+        queries: np.ndarray,
+        reach,
+        on_whole: Callable[[np.ndarray, np.ndarray], None] | None = None,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(query rows, point rows) that together cover every pair within ``reach``, once.
+
+        Tiles of any size whose pairs are all within reach go to ``on_whole`` instead, if given.
+        A tight crowd is then handled at once and not pair by pair.
+        """
+
+        def whole_node(node: int, rows: np.ndarray) -> None:
+            on_whole(rows, np.concatenate([self._members[c] for c in self._tree.cells_below(node)]))
+
+        for cell, rows in self._tree.near(queries, reach, whole_node if on_whole else None):
             for start in range(0, len(rows), TILE_QUERIES):
                 yield rows[start : start + TILE_QUERIES], self._members[cell]
 

@@ -21,14 +21,13 @@ BATCHES_PER_MERGE = 100
 LINKS_PER_TASK = 250_000
 
 
-def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the sets at both ends of each edge; ``root`` maps a node to its set's lowest."""
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets that edges join in ``root``, which maps each node to its set's lowest."""
     while len(apart := np.flatnonzero(root[left] != root[right])):
         left, right = root[left[apart]], root[right[apart]]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, higher := root[root]):
-            root = higher
-    return root
+            root[:] = higher
 
 
 def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +39,8 @@ def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         rank = np.empty(len(ends.dictionary), dtype=np.int64)
         rank[codes] = np.concatenate([edges["a_rank"].to_numpy(), edges["b_rank"].to_numpy()])
         by_rank = np.argsort(rank)
-        root = merge_roots(np.arange(len(rank)), *np.split(np.argsort(by_rank)[codes], 2))
+        root = np.arange(len(rank))
+        merge_roots(root, *np.split(np.argsort(by_rank)[codes], 2))
         nodes = ends.dictionary.take(by_rank)
         yield pa.record_batch(
             {"node": nodes, "component": nodes.take(root), "rank": rank[by_rank][root]}

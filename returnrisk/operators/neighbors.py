@@ -157,6 +157,24 @@ def _exchange(
     return Blocks(points, point_count).exchange(prepare, added, meet, schema, one_way)
 
 
+def _weigh_close(
+    local: PointSet, weight: np.ndarray, queries: pa.Table | pa.RecordBatch, radius: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of points within ``radius`` of each query, and of queries around each point."""
+    vectors, their_weight = to_matrix(queries["vector"]), queries["weight"].to_numpy()
+    around_queries, around_points = np.zeros(len(vectors)), np.zeros(len(weight))
+
+    def add_all(rows: np.ndarray, members: np.ndarray) -> None:
+        around_queries[rows] += weight[members].sum()
+        around_points[members] += their_weight[rows].sum()
+
+    for rows, members in local.tiles(vectors, radius, on_whole=add_all):
+        close = within(vectors[rows], local.points[members], radius).astype(float)
+        around_queries[rows] += close @ weight[members]
+        around_points[members] += their_weight[rows] @ close
+    return around_queries.astype(np.int64), around_points.astype(np.int64)
+
+
 def radius_weights(points: DataFrame, radius: float) -> DataFrame:
     """Each ``id`` with the summed ``weight`` of all points within ``radius``, itself included.
 
@@ -164,23 +182,13 @@ def radius_weights(points: DataFrame, radius: float) -> DataFrame:
     """
 
     def weigh(residents: pa.Table, visitors: Iterable[pa.RecordBatch]):
-        local = PointSet(to_matrix(residents["vector"]))
-        weight = residents["weight"].to_numpy().astype(float)
-        at_home = np.zeros(len(residents))
-        for rows, members in local.tiles(local.points, radius):
-            close = within(local.points[rows], local.points[members], radius)
-            at_home[rows] += close.astype(float) @ weight[members]
+        local, weight = PointSet(to_matrix(residents["vector"])), residents["weight"].to_numpy()
+        at_home, _ = _weigh_close(local, weight, residents, radius)
         for batch in visitors:
-            vectors, their_weight = to_matrix(batch["vector"]), batch["weight"].to_numpy()
-            abroad = np.zeros(len(batch))
-            for rows, members in local.tiles(vectors, radius):
-                close = within(vectors[rows], local.points[members], radius).astype(float)
-                abroad[rows] += close @ weight[members]
-                at_home[members] += their_weight[rows] @ close
-            sums = pa.record_batch({"id": batch["id"], "weight": abroad.astype(np.int64)})
-            yield sums.filter(abroad > 0)
-        sums = pa.table({"id": residents["id"], "weight": at_home.astype(np.int64)})
-        yield from sums.to_batches()
+            abroad, gained = _weigh_close(local, weight, batch, radius)
+            at_home += gained
+            yield pa.record_batch({"id": batch["id"], "weight": abroad}).filter(abroad > 0)
+        yield from pa.table({"id": residents["id"], "weight": at_home}).to_batches()
 
     parts = _exchange(
         points.select("id", "vector", "weight"),
@@ -251,13 +259,18 @@ def _merge_close(
 ) -> np.ndarray:
     """The root of each node once every query is merged with the points within ``radius``."""
     root = np.arange(max(point_nodes.max(), query_nodes.max()) + 1)
-    for rows, members in local.tiles(queries, radius):
+
+    def merge_all(rows: np.ndarray, members: np.ndarray) -> None:
+        nodes = np.concatenate([query_nodes[rows], point_nodes[members]])
+        merge_roots(root, nodes, np.full_like(nodes, nodes[0]))
+
+    for rows, members in local.tiles(queries, radius, on_whole=merge_all):
         theirs = root[point_nodes[members]]
         if (theirs == theirs[0]).all():
             rows = rows[root[query_nodes[rows]] != theirs[0]]
         if len(rows):
             query, point = np.nonzero(within(queries[rows], local.points[members], radius))
-            root = merge_roots(root, query_nodes[rows[query]], theirs[point])
+            merge_roots(root, query_nodes[rows[query]], theirs[point])
     return root
 
 

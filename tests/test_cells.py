@@ -1,6 +1,7 @@
 """The search inside one task finds exactly what comparing all pairs finds."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,26 +11,40 @@ from tests.brute_force import all_distances
 
 @st.composite
 def clouds(draw) -> np.ndarray:
-    """Points with ties, copies, constant axes and at times one far outlier."""
+    """Points with ties, copies, constant axes, and at times a tight crowd or a far outlier."""
     random = np.random.default_rng(draw(st.integers(0, 2**32)))
     size, width = draw(st.sampled_from([1, 2, 6, 300, 900])), draw(st.sampled_from([1, 3, 15]))
     points = random.normal(size=(size, width)) * random.choice([0, 0.1, 1], width)
+    points[: draw(st.sampled_from([0, size * 2 // 3]))] *= 0.01
     step = draw(st.sampled_from([1e-12, 0.1, 0.25]))
     points = np.rint(points / step) * step
     points[0] *= draw(st.sampled_from([1, 1e6]))
     return points
 
 
-@settings(max_examples=60, deadline=None, database=None, derandomize=True)
-@given(clouds(), st.sampled_from([0.0, 0.25, 0.5, 2.0, np.inf]))
-def test_tiles_hold_every_close_pair_once(points, radius):
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(clouds(), st.sampled_from([0.0, 0.25, 0.5, 2.0, np.inf]), st.booleans())
+def test_tiles_hold_every_close_pair_once(points, radius, shortcut):
     found = np.zeros((len(points), len(points)), dtype=int)
-    for rows, members in PointSet(points).tiles(points, radius):
+
+    def count_all(rows: np.ndarray, members: np.ndarray) -> None:
+        found[np.ix_(rows, members)] += 1
+
+    for rows, members in PointSet(points).tiles(points, radius, count_all if shortcut else None):
         found[np.ix_(rows, members)] += within(points[rows], points[members], radius)
     assert np.array_equal(found, all_distances(points, points) <= radius)
 
 
-@settings(max_examples=60, deadline=None, database=None, derandomize=True)
+@pytest.mark.parametrize("center", [0, 0.3, 1.5])
+def test_a_tight_crowd_is_not_compared_pair_by_pair(center):
+    random = np.random.default_rng(0)
+    crowd, others = random.normal(center, 0.01, (10_000, 15)), random.normal(0, 1, (20_000, 15))
+    tiles = PointSet(np.vstack([crowd, others])).tiles(crowd, 0.5, lambda rows, members: None)
+    compared = sum(len(rows) * (members < len(crowd)).sum() for rows, members in tiles)
+    assert compared < 0.05 * len(crowd) ** 2
+
+
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
 @given(clouds(), st.sampled_from([1, 5]), st.sampled_from([0.5, np.inf]))
 def test_nearest_breaks_ties_by_the_lower_row(points, count, reach):
     queries = points[::3] + 0.125

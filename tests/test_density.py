@@ -43,10 +43,11 @@ def points() -> np.ndarray:
         random.normal(0, 0.45, (300, 4)),
         random.normal(2, 0.3, (150, 4)),
         random.uniform(-4, 4, (100, 4)),
+        random.normal(-2, 0.03, (120, 4)),
         chain,
         random.integers(0, 4, (200, 4)) * 0.5 - 8,
         np.full((1, 4), 5_000.0),
-        np.full((450, 4), 0.75),
+        np.full((500, 4), 0.75),
         np.full((4, 4), 30.0),
     ]
     return random.permutation(np.concatenate(parts))

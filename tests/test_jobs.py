@@ -85,6 +85,12 @@ def test_bad_input_stops_a_job_before_it_writes(
     assert not (tmp_path / "out").exists()
 
 
+def test_a_query_names_the_optional_column_that_it_needs(spark, lean_files, capsys, monkeypatch):
+    monkeypatch.setattr("returnrisk.cli.build_session", lambda: nullcontext(spark))
+    assert main(f"query tracking_anomalies --data-dir {lean_files}".split()) == 1
+    assert "needs the column `tracking_id`" in capsys.readouterr().err
+
+
 def test_reports_are_rebuilt_from_saved_scores(spark, run, scored, tmp_path, monkeypatch, capsys):
     source, output = data_folder("sf0.01"), str(tmp_path)
     counts = dict(reports.run_report_job(spark, source, output).collect())
