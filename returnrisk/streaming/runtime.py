@@ -1,5 +1,6 @@
 """What all streaming jobs share: feeds, pre-aggregation, writers and the handle on a job."""
 
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -38,6 +39,8 @@ LOCAL_DISK_DEFAULTS = {
     ),
 }
 
+_start_lock = threading.Lock()
+
 
 def _reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """By default Spark would skip files that are a week older than the newest."""
@@ -137,7 +140,7 @@ class Destination:
         if self.state_partitions:
             settings[PARTITIONS_SETTING] = str(self.state_partitions)
         writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
-        with _temporarily(spark, settings):
+        with _start_lock, _temporarily(spark, settings):
             return writer.trigger(processingTime=self.interval).start()
 
 
