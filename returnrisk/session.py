@@ -72,6 +72,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compact, and readers pay only for their columns."""
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
