@@ -4,7 +4,7 @@ import itertools
 import math
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ from returnrisk.functions.numeric import total
 from returnrisk.operators.joins import lookup
 from returnrisk.session import materialize
 
-# The most that a task holds in memory: Arrow batches of edges, and links of one component.
-BATCHES_PER_MERGE = 100
+# The most that a task holds in memory: edges to merge, and links of one component to search.
+EDGES_PER_MERGE = 250_000
 LINKS_PER_TASK = 250_000
 
 
@@ -30,9 +30,21 @@ def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             root[:] = higher
 
 
-def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of batches that end as soon as they hold ``rows`` rows."""
+    chunk, held = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        if (held := held + len(batch)) >= rows:
+            yield chunk
+            chunk, held = [], 0
+    if held:
+        yield chunk
+
+
+def _merge_within_task(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each node to the lowest-ranked node that the edges at hand connect it with."""
-    for chunk in itertools.batched(batches, BATCHES_PER_MERGE):
+    for chunk in _chunks(batches, limit):
         edges = pa.Table.from_batches(chunk)
         ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
         codes = ends.indices.to_numpy()
@@ -48,23 +60,27 @@ def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for both ends of the string edges (a, b); a member names each component.
+    """(node, component) for both ends of the edges (a, b); a member names each component.
 
     Every pass merges each node into its lowest-ranked neighbour, or into a still lower node that
     its task can reach, and goes on with the smaller graph. Ranks are hashed anew for each pass,
     so a constant share of the nodes disappears and chains of any length take O(log n) passes
-    (Bögeholz, Brand and Todor, 2020). A hub's edges are never gathered in one place.
+    (Bögeholz, Brand and Todor, 2020). The passes end when one merge can hold what is left.
     """
-    passes = []
+    kind, passes = edges.schema["a"].dataType.simpleString(), []
+    merge = partial(_merge_within_task, EDGES_PER_MERGE)
     edges = materialize(edges.select("a", "b").distinct())
-    while not passes or not edges.isEmpty():
+    while (count := edges.count()) or not passes:
         ranks = [f"xxhash64({len(passes)}, {end}) AS {end}_rank" for end in "ab"]
-        merged = materialize(
-            edges.selectExpr("a", "b", *ranks)
-            .mapInArrow(_merge_within_task, "node string, component string, rank bigint")
-            .groupBy("node")
-            .agg(*named(component="min_by(component, rank)"))
+        local = (
+            edges.coalesce(max(1, math.ceil(count / EDGES_PER_MERGE)))
+            .selectExpr("a", "b", *ranks)
+            .mapInArrow(merge, f"node {kind}, component {kind}, rank bigint")
         )
+        if count <= EDGES_PER_MERGE:
+            passes.append(materialize(local.drop("rank")))
+            break
+        merged = materialize(local.groupBy("node").agg(*named(component="min_by(component, rank)")))
         passes.append(merged)
         for end, other in ("ab", "ba"):
             moved = lookup(edges.withColumnRenamed(end, "node"), merged, "node", how="inner")
