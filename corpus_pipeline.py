@@ -34,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many sources share. Every row stays, even if its text is null or emptied."""
+    """Remove lines that many sources share. Every row stays, even with a null or emptied text."""
     return _with_clean_text(remove_boilerplate(docs.select(*COLUMNS)))
 
 

@@ -73,7 +73,9 @@ def _occurrences(words: Words, phrases: dict) -> tuple[np.ndarray, np.ndarray]:
     first, end = index.search(symbols, phrases["starts"], phrases["lengths"])
     places = index.locate(ranges(first, end - first))
     separators = words.first[1:] + np.arange(len(words.counts))
-    return np.repeat(np.arange(len(first)), end - first), places - np.searchsorted(separators, places)
+    return np.repeat(np.arange(len(first)), end - first), places - np.searchsorted(
+        separators, places
+    )
 
 
 def _items_by_text(texts: np.ndarray, found: np.ndarray, phrases: dict, count: int) -> pa.Array:

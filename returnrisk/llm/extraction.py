@@ -27,7 +27,9 @@ WORD_BUCKETS = 32
 
 _CLUTTER = [name for name in REGIONS if name not in ("article", "main")]
 _IN_CLUTTER = sum(AROUND[name] for name in _CLUTTER)
-_PLAINLY_CLUTTER = sum(INNERMOST[name] for name in ("advert", "notice", "menu", "footer", "comments"))
+_PLAINLY_CLUTTER = sum(
+    INNERMOST[name] for name in ("advert", "notice", "menu", "footer", "comments")
+)
 _TEXT_SHAPES = sum(INNERMOST[name] for name in ("paragraph", "title", "heading", "quote"))
 
 
@@ -81,7 +83,9 @@ def _label_by_markup(block: Block) -> float:
     return 1.0 if in_article and block.path & _TEXT_SHAPES else np.nan
 
 
-def train_labeller(sample: list[str], settings: LabellerSettings = LabellerSettings()) -> lstm.Weights:
+def train_labeller(
+    sample: list[str], settings: LabellerSettings = LabellerSettings()
+) -> lstm.Weights:
     """Fit on pages, as far as their markup labels them, and on layouts composed of their words."""
     chance, generator = random.Random(settings.seed), np.random.default_rng(settings.seed)
     crawled = [blocks for blocks in map(leaf_blocks, sample) if blocks]
@@ -96,7 +100,9 @@ def train_labeller(sample: list[str], settings: LabellerSettings = LabellerSetti
 
     def batches() -> Iterator[tuple]:
         while True:
-            near = generator.normal(generator.uniform(0, len(pages)), len(pages) / 8, settings.batch_pages)
+            near = generator.normal(
+                generator.uniform(0, len(pages)), len(pages) / 8, settings.batch_pages
+            )
             chosen = (len(pages) - 1 - abs(len(pages) - 1 - abs(near))).astype(int)
             labels = [np.float32(pages[number][1]) for number in chosen]
             rows = np.concatenate([features[number] for number in chosen])
@@ -109,7 +115,7 @@ def train_labeller(sample: list[str], settings: LabellerSettings = LabellerSetti
 def fit_labeller(
     pages: DataFrame, settings: LabellerSettings = LabellerSettings(), html_column: str = "html"
 ) -> lstm.Weights:
-    """``train_labeller`` on distinct pages chosen by hash, whatever their order. None are needed."""
+    """``train_labeller`` on distinct pages chosen by hash. It works without any, too."""
     markup = pages.select(F.make_valid_utf8(text_or_empty(html_column)).alias("html"))
     one_in = max(1, markup.count() // max(1, 2 * settings.sample_pages))
     sample = (
@@ -123,9 +129,14 @@ def fit_labeller(
 
 
 def _extract(weights: lstm.Weights, markup: pa.Array) -> dict:
-    pages = [leaf_blocks(page.decode(errors="replace")) for page in markup.cast(pa.large_binary()).to_pylist()]
+    pages = [
+        leaf_blocks(page.decode(errors="replace"))
+        for page in markup.cast(pa.large_binary()).to_pylist()
+    ]
     sizes = np.array([len(blocks) for blocks in pages])
-    verdicts = iter(lstm.predict(weights, block_features(pages), sizes) >= 0.5 if sizes.any() else ())
+    verdicts = iter(
+        lstm.predict(weights, block_features(pages), sizes) >= 0.5 if sizes.any() else ()
+    )
     kept = [[block.text for block in blocks if next(verdicts)] for blocks in pages]
     return {
         "text": pa.array(["\n".join(texts) for texts in kept], pa.string()),
@@ -146,4 +157,6 @@ def extract_main_text(
     """
     labeller = labeller or fit_labeller(pages, html_column=html_column)
     schema = "text string, n_blocks bigint, n_kept_blocks bigint"
-    return with_fields(pages, text_function(partial(_extract, labeller), schema)(text_or_empty(html_column)))
+    return with_fields(
+        pages, text_function(partial(_extract, labeller), schema)(text_or_empty(html_column))
+    )

@@ -85,7 +85,9 @@ def text_function(
     return F.arrow_udf(run, schema).asNondeterministic()
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``key`` anew, about every ``rows`` rows and between keys."""
     held = []
     for batch in batches:

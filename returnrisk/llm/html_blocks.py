@@ -66,7 +66,9 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*|'[^']*|[^\s>]*)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?:\s*=|\s*$)|display\s*:\s*none|aria-hidden=.true""", re.IGNORECASE)
+_HIDDEN = re.compile(
+    r"""\shidden(?:\s*=|\s*$)|display\s*:\s*none|aria-hidden=.true""", re.IGNORECASE
+)
 _LONG_NUMBER = re.compile(r"&#0*+([0-9]{0,8})[0-9]*(?<=[0-9]{9})")
 _REGION_OF_TAG = {tag: AROUND[name] for name, (tags, _) in REGIONS.items() for tag in tags.split()}
 _REGION_OF_WORD = {w: AROUND[name] for name, (_, words) in REGIONS.items() for w in words.split()}

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from returnrisk.llm.html_blocks import REGIONS, Block, leaf_blocks
 
 # A private-use character that marks the article's blocks until the page has been parsed.
-_MARK = ""
+_MARK = "\ue000"
 
 
 class _Page:
@@ -47,20 +47,28 @@ class _Page:
         return f'<div class="{classes[0]}">{inner}</div>'
 
     def _interruption(self, may_be_bare: bool) -> str:
-        name = self._chance.choice(["advert", "advert", "notice", "form", "sidebar", "menu", "hidden"])
+        name = self._chance.choice(
+            ["advert", "advert", "notice", "form", "sidebar", "menu", "hidden"]
+        )
         prose = self._prose(2, 40)
         inner = self._chance.choice([prose, f"<p>{prose}</p>", f"<a>{prose}</a>", self._links(8)])
         inner += self._maybe(0.2, f"<button>{self._text(1, 2)}</button>")
-        return self._region(name, self._maybe(0.2, f"<h3>{self._text(1, 4)}</h3>") + inner, may_be_bare)
+        return self._region(
+            name, self._maybe(0.2, f"<h3>{self._text(1, 4)}</h3>") + inner, may_be_bare
+        )
 
     def _passage(self, tag: str) -> str:
         draw = self._chance.random()
         if draw < 0.08:
             return f"<h2>{_MARK}{self._text(1, 9)}</h2>"
         if draw < 0.12:
-            return "<ul>" + "".join(f"<li>{_MARK}{self._prose(1, 40)}" for _ in self._some(2, 6)) + "</ul>"
+            return "<ul>" + "".join(
+                f"<li>{_MARK}{self._prose(1, 40)}" for _ in self._some(2, 6)
+            ) + "</ul>"
         if draw < 0.14:
-            return "<table><tr>" + "".join(f"<td>{_MARK}{self._text(1, 9)}" for _ in self._some(2, 6)) + "</table>"
+            return "<table><tr>" + "".join(
+                f"<td>{_MARK}{self._text(1, 9)}" for _ in self._some(2, 6)
+            ) + "</table>"
         if draw < 0.19:
             tag = self._chance.choice(["blockquote", "figure"])
             return f"<{tag}>{self._maybe(0.5, '<p>')}{_MARK}{self._prose(3, 60)}</{tag}>"
@@ -70,14 +78,20 @@ class _Page:
     def _article(self) -> str:
         title = f"<h1>{_MARK}{self._prose(1, 14)}</h1>"
         tag = self._chance.choice(["p", "p", "p", "div"])
-        parts = (self._passage(tag) + self._maybe(0.07, self._interruption(False)) for _ in self._some(1, 25))
+        parts = (
+            self._passage(tag) + self._maybe(0.07, self._interruption(False))
+            for _ in self._some(1, 25)
+        )
         body = "".join(parts)
         if self._chance.random() < 0.3:
             body = self._region("main", body)
         if not self._bare and self._chance.random() < 0.2:
             title = f"<header>{title}</header>"
         after = self._maybe(0.1, self._region("footer", self._prose(2, 15), False))
-        return self._region("article", self._maybe(0.9, title) + body + after + self._maybe(0.1, self._comments(False)))
+        return self._region(
+            "article",
+            self._maybe(0.9, title) + body + after + self._maybe(0.1, self._comments(False)),
+        )
 
     def _comments(self, may_be_bare: bool = True) -> str:
         tag, named = self._chance.choice(["div", "li", "article"]), self._chance.random() < 0.75
@@ -92,23 +106,41 @@ class _Page:
         maybe, region = self._maybe, self._region
         menu, tag = region("menu", self._links(3)), self._chance.choice(["h1", "div", "p"])
         masthead = f"<{tag}>{self._text(1, 6)}</{tag}>"
-        top = self._chance.choice([menu, region("header", masthead + menu), region("header", masthead) + menu, ""])
+        top = self._chance.choice(
+            [menu, region("header", masthead + menu), region("header", masthead) + menu, ""]
+        )
         teaser = maybe(0.4, f"<p>{self._prose(5, 50)}</p>")
-        side = maybe(0.5, region("sidebar", f"<h3>{self._text(1, 3)}</h3>{teaser}{maybe(0.8, self._links(9))}"))
+        side = maybe(
+            0.5,
+            region("sidebar", f"<h3>{self._text(1, 3)}</h3>{teaser}{maybe(0.8, self._links(9))}"),
+        )
         middle = self._article() + maybe(0.4, self._comments())
         middle = self._chance.choice([side + middle, middle + side])
         if self._chance.random() < 0.4:
             middle = region("main", middle)
         legal = self._prose(2, 30)
-        bottom = region("footer", maybe(0.4, self._links(3)) + self._chance.choice([legal, f"<p>{legal}</p>"]))
+        bottom = region(
+            "footer", maybe(0.4, self._links(3)) + self._chance.choice([legal, f"<p>{legal}</p>"])
+        )
         before, after = (maybe(0.4, self._interruption(True)) for _ in range(2))
         page = top + before + middle + after + maybe(0.9, bottom)
-        wrapper = self._chance.choice(["", "", "", "<div>", "<div><div>", "<form>", '<div class="with-sidebar">', "<table><tr><td>"])
+        wrapper = self._chance.choice(
+            [
+                "",
+                "",
+                "",
+                "<div>",
+                "<div><div>",
+                "<form>",
+                '<div class="with-sidebar">',
+                "<table><tr><td>",
+            ]
+        )
         return f"{maybe(0.9, '<html><body>')}{wrapper}{page}"
 
 
 def composed_page(words: Sequence[str], chance: random.Random) -> tuple[list[Block], list[float]]:
-    """The blocks of a random page made of ``words``, and 1 or 0 for whether each is the article's."""
+    """The blocks of a random page made of ``words``, and 1 for the article's, else 0."""
     blocks = leaf_blocks(_Page(words, chance).markup())
     labels = [float(block.text.startswith(_MARK)) for block in blocks]
     return [block._replace(text=block.text.removeprefix(_MARK)) for block in blocks], labels

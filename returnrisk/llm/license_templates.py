@@ -12,7 +12,11 @@ class Template(NamedTuple):
 
 
 # One-line notices, into which any licence's name fits.
-NOTICES = ("licensed under the {}", "released under the {}", "distributed under the terms of the {}")
+NOTICES = (
+    "licensed under the {}",
+    "released under the {}",
+    "distributed under the terms of the {}",
+)
 
 # Each licence's name, as its key phrases in order.
 NAMES = {
@@ -86,7 +90,9 @@ def standard_templates() -> list[Template]:
     templates = list(GRANTS)
     for label, phrases in names:
         usual = [phrase.partition("|")[0] for phrase in phrases]
-        templates += [Template(label, notice.format(" ".join(usual)), phrases) for notice in NOTICES]
+        templates += [
+            Template(label, notice.format(" ".join(usual)), phrases) for notice in NOTICES
+        ]
         if "gpl" in label:
             templates.append(Template(label, _GNU_HEADER.format(*usual), phrases))
     tags = {label: f"SPDX-License-Identifier: {label}" for label, _ in names}

@@ -93,7 +93,9 @@ def build_index(
             [f" {' '.join(_split(wording))} " for wording in phrase.split("|")]
             for phrase in template.key_phrases
         ]
-        entries.append({"label": template.label, "words": words, "weights": weights, "phrases": phrases})
+        entries.append(
+            {"label": template.label, "words": words, "weights": weights, "phrases": phrases}
+        )
     return LicenseIndex(entries, dict(postings), min_coverage)
 
 
@@ -113,12 +115,16 @@ def _markers(words: Column, hits: Column) -> Column:
 
 def _licenses(words: Column, hits: Column, index: LicenseIndex, slack: int) -> Column:
     """(label, score, start) of the best verified match of each licence."""
-    templates, postings = _constant(index.templates, _TEMPLATES), _constant(index.postings, _POSTINGS)
+    templates, postings = _constant(index.templates, _TEMPLATES), _constant(
+        index.postings, _POSTINGS
+    )
 
     def proposals(place: Column) -> Column:
         return F.transform(
             F.try_element_at(postings, words[place]),
-            lambda at: F.struct(at["template"].alias("template"), (place - at["position"]).alias("start")),
+            lambda at: F.struct(
+                at["template"].alias("template"), (place - at["position"]).alias("start")
+            ),
         )
 
     def verify(proposal: Column) -> Column:
@@ -134,11 +140,15 @@ def _licenses(words: Column, hits: Column, index: LicenseIndex, slack: int) -> C
 
         def has_phrases(passage: Column) -> Column:
             return F.forall(
-                template["phrases"], lambda ways: F.exists(ways, lambda way: F.contains(passage, way))
+                template["phrases"], lambda ways: F.exists(
+                    ways, lambda way: F.contains(passage, way)
+                )
             )
 
         def verdict(score: Column) -> Column:
-            passage = F.concat_ws(" ", F.lit(""), around(start, F.size(template["words"])), F.lit(""))
+            passage = F.concat_ws(
+                " ", F.lit(""), around(start, F.size(template["words"])), F.lit("")
+            )
             match = F.struct(
                 template["label"].alias("label"),
                 score.alias("score"),
@@ -146,7 +156,9 @@ def _licenses(words: Column, hits: Column, index: LicenseIndex, slack: int) -> C
             )
             return F.when((score >= index.min_coverage) & let(passage, has_phrases), match)
 
-        aligned = F.aggregate(F.transform(template["words"], weight), F.lit(0.0), lambda a, b: a + b)
+        aligned = F.aggregate(
+            F.transform(template["words"], weight), F.lit(0.0), lambda a, b: a + b
+        )
         return let(F.round(aligned, 6), verdict)
 
     def best_of_each(matches: Column) -> Column:
@@ -172,7 +184,9 @@ def scan_licenses(
     looked_up = sorted({*index.postings, *(phrase.split()[0] for phrase in MARKERS)})
 
     def scan(words: Column) -> Column:
-        hits = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(looked_up), at)))
+        hits = F.array_compact(
+            F.transform(words, lambda word, at: F.when(word.isin(looked_up), at))
+        )
         return let(
             hits,
             lambda hits: F.struct(

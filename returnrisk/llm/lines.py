@@ -109,7 +109,7 @@ def remove_boilerplate(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Add ``clean_text`` without lines that ``min_sites`` or more sites hold, and ``removed_lines``.
+    """Add ``clean_text`` without the lines of ``min_sites`` or more sites, and ``removed_lines``.
 
     Every occurrence of such a line goes; all other lines, blank ones too, stay as they are. Lines
     are numbered from 0. A null text stays null, and a text of boilerplate alone becomes empty.

@@ -61,7 +61,9 @@ def _tiles(large: DataFrame, cores: DataFrame, tile_weight: int) -> DataFrame:
     return (
         blocks.selectExpr("*", partners)
         .where("partner != block")
-        .withColumn("cell", F.expr("xxhash64(group, least(block, partner), greatest(block, partner))"))
+        .withColumn(
+            "cell", F.expr("xxhash64(group, least(block, partner), greatest(block, partner))")
+        )
         .select(*large.columns)
     )
 
@@ -83,7 +85,9 @@ def spanning_links(
         "pmod(xxhash64(node), parts) AS home",
         f"pmod(xxhash64(group, node), load) < {_PIVOTS} * weight AS pivot",
     ).selectExpr("*", "explode(if(pivot, sequence(0, parts - 1), array(home))) AS part")
-    cells = dealt.selectExpr("*", "xxhash64(group, part) AS cell", "parts > 1 AND part = home AS open")
+    cells = dealt.selectExpr(
+        "*", "xxhash64(group, part) AS cell", "parts > 1 AND part = home AS open"
+    )
     probed = materialize(
         _linked(cells.drop("parts", "home", "part"), test)
         .where("open OR node != root")

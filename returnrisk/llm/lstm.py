@@ -39,7 +39,9 @@ def _steps(sizes: np.ndarray, direction: str) -> list[np.ndarray]:
     return [first[:count] + stride * time for time, count in enumerate(running)]
 
 
-def _run(weights: Weights, direction: str, inputs: np.ndarray, sizes: np.ndarray, tape: list | None):
+def _run(
+    weights: Weights, direction: str, inputs: np.ndarray, sizes: np.ndarray, tape: list | None
+):
     """One direction's hidden states. Gates are in the order input, forget, output, candidate."""
     recurrent = weights[f"{direction} state"]
     width = len(recurrent)
@@ -57,7 +59,9 @@ def _run(weights: Weights, direction: str, inputs: np.ndarray, sizes: np.ndarray
     return states
 
 
-def _unwind(recurrent: np.ndarray, tape: list, by_state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _unwind(
+    recurrent: np.ndarray, tape: list, by_state: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Back-propagate through time: the slopes by each row's gate inputs and by ``recurrent``."""
     width = len(recurrent)
     by_drive = np.empty((len(by_state), 4 * width), by_state.dtype)
@@ -67,7 +71,12 @@ def _unwind(recurrent: np.ndarray, tape: list, by_state: np.ndarray) -> tuple[np
         admit, keep, show, candidate = gates.reshape(-1, 4, width).swapaxes(0, 1)
         hidden = by_state[rows] + carried_hidden[: len(rows)]
         cell = hidden * show * (1 - squashed**2) + carried_cell[: len(rows)]
-        by_gate = [cell * (2 * candidate - 1), cell * last_cell, hidden * squashed, 2 * cell * admit]
+        by_gate = [
+            cell * (2 * candidate - 1),
+            cell * last_cell,
+            hidden * squashed,
+            2 * cell * admit,
+        ]
         by_drive[rows] = slope = np.concatenate(by_gate, axis=1) * gates * (1 - gates)
         earlier[rows] = last_hidden
         carried_hidden[: len(rows)], carried_cell[: len(rows)] = slope @ recurrent.T, cell * keep
@@ -86,7 +95,9 @@ def predict(weights: Weights, features: np.ndarray, sizes: np.ndarray) -> np.nda
     return _sigmoid(_layers(weights, features, sizes, {}) @ weights["out"])
 
 
-def gradients(weights: Weights, features: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Weights:
+def gradients(
+    weights: Weights, features: np.ndarray, sizes: np.ndarray, labels: np.ndarray
+) -> Weights:
     """The slopes of the cross entropy per row. A row labelled NaN is context only."""
     tapes = {direction: [] for direction in DIRECTIONS}
     layers = _layers(weights, features, sizes, tapes)

@@ -137,7 +137,9 @@ def _plausible(settings: MinHashSettings, rows: pa.RecordBatch) -> Callable:
 
 def _confirmed(settings: MinHashSettings, rows: pa.RecordBatch) -> Callable:
     plausible, texts = _plausible(settings, rows), rows["text"]
-    sets = [own for part in slices(texts) for own in shingle_sets(texts[part], settings.shingle_words)]
+    sets = [
+        own for part in slices(texts) for own in shingle_sets(texts[part], settings.shingle_words)
+    ]
 
     def similar(left: int, right: int) -> bool:
         both = np.sort(np.concatenate([sets[left], sets[right]]))
@@ -158,17 +160,23 @@ def _neighbourhoods(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
     shared = materialize(banded.groupBy("group").agg(*named(load="count(*)")).where("load > 1"))
     members = banded.join(shared, "group").join(nodes.select("node", "signature"), "node")
     test, bounds = partial(_plausible, settings), (settings.probe_weight, settings.tile_weight)
-    return connected_components(spanning_links(members.withColumn("weight", F.lit(1)), test, *bounds))
+    return connected_components(
+        spanning_links(members.withColumn("weight", F.lit(1)), test, *bounds)
+    )
 
 
 def _components(nodes: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """(node, component) for the nodes that have a confirmed link."""
     weight = f"ceil(n_shingles / {_SHINGLES_PER_WEIGHT}) AS weight"
     members = _neighbourhoods(nodes, settings).join(nodes, "node")
-    members = materialize(members.selectExpr("component AS group", "node", weight, "signature", "first.key"))
+    members = materialize(
+        members.selectExpr("component AS group", "node", weight, "signature", "first.key")
+    )
     count, loads = members.count(), members.groupBy("group").agg(*named(load="sum(weight)"))
     wanted = texts.join(broadcast_if_small(members.select("key"), count), "key", "semi")
-    members = lookup(members, loads, "group").join(wanted.dropDuplicates(["key"]), "key").drop("key")
+    members = lookup(members, loads, "group").join(
+        wanted.dropDuplicates(["key"]), "key"
+    ).drop("key")
     test, bounds = partial(_confirmed, settings), (settings.probe_weight, settings.tile_weight)
     return connected_components(spanning_links(members, test, *bounds))
 
@@ -191,7 +199,9 @@ def _leaders(
 
     linked = _components(nodes, texts.drop("id"), settings).join(nodes, "node")
     linked = materialize(linked.select("digest", "component", "first"))
-    classes = lookup(linked, linked.groupBy("component").agg(*named(leader="min(first)")), "component")
+    classes = lookup(
+        linked, linked.groupBy("component").agg(*named(leader="min(first)")), "component"
+    )
     by_digest = nodes.select("digest", "first").join(classes["digest", "leader"], "digest", "left")
     return lookup(sketches, by_digest, "digest").selectExpr(
         "own", "n_shingles", "coalesce(leader, first, own) AS leader"
@@ -239,4 +249,6 @@ def drop_near_duplicates(
     kept = marked.where(F.col(leads).isNull()).drop(leads)
     if not repeated:
         return kept
-    return kept.union(marked.where(leads).withColumn(leads, key).dropDuplicates([leads]).drop(leads))
+    return kept.union(
+        marked.where(leads).withColumn(leads, key).dropDuplicates([leads]).drop(leads)
+    )

@@ -56,7 +56,9 @@ RULES = {
         lambda value: F.forall(F.split(value, r"\."), lambda part: part.cast("double") <= 255),
     ),
     "card": Rule(r"[0-9](?:[ -]?[0-9])++", _is_card),
-    "phone": Rule(r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)),
+    "phone": Rule(
+        r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)
+    ),
 }
 # Words after which, with a colon or equals sign, an identifier is a seed of a further kind.
 CUES = {
@@ -98,7 +100,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def totals(values: Column) -> Column:
         def add_block(bases: Column, block: Column) -> Column:
-            return F.array_append(bases, fold(F.slice(values, block * _BLOCK + 1, _BLOCK), bases[block]))
+            return F.array_append(
+                bases, fold(F.slice(values, block * _BLOCK + 1, _BLOCK), bases[block])
+            )
 
         def total(bases: Column, place: Column) -> Column:
             part = F.slice(values, place - place % _BLOCK + 1, place % _BLOCK + 1)
@@ -143,7 +147,9 @@ def _rule_spans(text: Column, kind: str) -> Column:
     rule = RULES[kind]
     return F.transform(
         F.filter(_matches(text, rule.pattern), lambda match: rule.check(match["value"])),
-        lambda match: F.struct(F.lit(kind), match["start"], match["end"], F.lit("rule"), F.lit(1.0)),
+        lambda match: F.struct(
+            F.lit(kind), match["start"], match["end"], F.lit("rule"), F.lit(1.0)
+        ),
     ).cast(_SPANS)
 
 
@@ -159,7 +165,10 @@ def _mentions(scanned: DataFrame) -> DataFrame:
         for kind, cue in CUES.items()
     )
     left, right = (
-        F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+|[:=#]"), 0) for side in ("before", "after")
+        F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+|[:=#]"), 0) for side in (
+            "before",
+            "after",
+        )
     )
     far, near = (F.try_element_at(left, F.lit(place)) for place in (-2, -1))
     slot = F.when(value.contains("@"), " <address> ").when(value.rlike("[A-Za-z]"), " <code> ")
@@ -175,9 +184,13 @@ def _mentions(scanned: DataFrame) -> DataFrame:
 
 def _seeds(mentions: DataFrame, given: DataFrame | None) -> DataFrame:
     """(value, kind, origin, confidence); the kind of a counterexample is null."""
-    claims = mentions.where(F.coalesce("rule_kind", "cue_kind").isNotNull() | F.col("value").rlike(HARMLESS))
+    claims = mentions.where(
+        F.coalesce("rule_kind", "cue_kind").isNotNull() | F.col("value").rlike(HARMLESS)
+    )
     claims = claims.selectExpr(
-        "value", "coalesce(rule_kind, cue_kind) AS kind", "nvl2(rule_kind, 1, nvl2(cue_kind, 2, 3)) AS rank"
+        "value",
+        "coalesce(rule_kind, cue_kind) AS kind",
+        "nvl2(rule_kind, 1, nvl2(cue_kind, 2, 3)) AS rank",
     )
     if given is not None:
         claims = claims.union(given.selectExpr("value", "kind", "0").where("value IS NOT NULL"))
@@ -205,7 +218,9 @@ def _trusted_patterns(edges: DataFrame, known: DataFrame, settings: BootstrapSet
     variance = F.try_divide(hits * (trials - hits), trials)
     bound = (hits + 2 - 2 * F.sqrt(variance + 1)) / (trials + 4)
     scored = evidence.select("pattern", "best.kind", F.round(bound, 6).alias("confidence"))
-    return scored.where(F.col("kind").isNotNull() & (F.col("confidence") >= settings.min_confidence))
+    return scored.where(
+        F.col("kind").isNotNull() & (F.col("confidence") >= settings.min_confidence)
+    )
 
 
 def _bootstrap(mentions: DataFrame, seeds: DataFrame, settings: BootstrapSettings) -> DataFrame:
@@ -279,5 +294,7 @@ def redact(text: Column, spans: Column) -> Column:
         return let(F.array_prepend(_running(spans["end"], F.greatest), 0), join)
 
     fields = ("start", "end", "kind")
-    by_start = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
+    by_start = F.transform(
+        spans, lambda span: F.struct(*(span[name].alias(name) for name in fields))
+    )
     return let(F.sort_array(by_start), rewrite)

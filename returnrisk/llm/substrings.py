@@ -142,14 +142,18 @@ def _cut_excerpts(window: int, batches: Batches) -> Batches:
             last = first + np.where(crowded, window, sizes)[row] - 1
             route = wanted["anchor"].to_numpy()[row]
             if (split := crowded[row]).any():
-                route[split] = SequenceHashes(words.hashes()).of(first[split], window).view(np.int64)
+                route[split] = SequenceHashes(words.hashes()).of(
+                    first[split], window
+                ).view(np.int64)
             cuts = map(slice, words.starts[first].tolist(), words.ends[last].tolist())
             yield pa.record_batch(
                 {
                     **{name: wanted[name].take(row) for name in (*_STRETCH, "copies")},
                     "skipped": pa.array(first - starts[row], pa.int32(), mask=~split),
                     "route": route,
-                    "text": pa.array([words.data[cut] for cut in cuts], pa.binary()).view(pa.string()),
+                    "text": pa.array(
+                        [words.data[cut] for cut in cuts], pa.binary()
+                    ).view(pa.string()),
                 }
             )
 
@@ -174,17 +178,23 @@ def _match_in_place(settings: SubstringSettings, batches: Batches) -> Batches:
         yield shard.select(["route", "content"]).append_column("windows", pa.array(windows))
 
 
-def _remove(settings: SubstringSettings, shards: Broadcast, texts: pa.Array, found: pa.Array) -> dict:
+def _remove(
+    settings: SubstringSettings, shards: Broadcast, texts: pa.Array, found: pa.Array
+) -> dict:
     """Stream texts through the broadcast automata, add what was ``found`` elsewhere, and cut."""
     words = Words(texts)
     stretches = _Stretches(words, settings)
     masks = np.zeros(len(stretches.starts), np.int64)
     for anchors, *arrays in shards.value:
         own = np.flatnonzero(np.isin(stretches.anchors, anchors))
-        _, distinct, copy_of = np.unique(stretches.contents[own], return_index=True, return_inverse=True)
+        _, distinct, copy_of = np.unique(
+            stretches.contents[own], return_index=True, return_inverse=True
+        )
         sizes = stretches.sizes[own[distinct]]
         symbols = stretches.symbols[ranges(stretches.starts[own[distinct]], sizes)]
-        masks[own] = _repeated_windows(SuffixAutomaton(*arrays), symbols, sizes, settings.window)[copy_of]
+        masks[own] = _repeated_windows(
+            SuffixAutomaton(*arrays), symbols, sizes, settings.window
+        )[copy_of]
     starts, windows = (field.to_numpy() for field in found.flatten().flatten())
     starts = starts + np.repeat(words.first[:-1], found.value_lengths().fill_null(0))
     masks[np.searchsorted(stretches.starts, starts)] = windows
@@ -205,7 +215,9 @@ def _remove(settings: SubstringSettings, shards: Broadcast, texts: pa.Array, fou
 class _Search:
     """The Spark side: from documents to the reference, and from its shards to matches."""
 
-    def __init__(self, docs: DataFrame, settings: SubstringSettings, id_column: str, text_column: str):
+    def __init__(
+        self, docs: DataFrame, settings: SubstringSettings, id_column: str, text_column: str
+    ):
         self.docs, self.settings = docs, settings
         self.key = document_key(id_column, text_column)
         self.columns = column(id_column).alias("id"), text_or_empty(text_column).alias("text")
@@ -217,7 +229,9 @@ class _Search:
         distinct = self.places.groupBy(*_STRETCH).agg(
             *named(copies="count(*)", size="max(size)", example="min(struct(key, start))")
         )
-        self.reference = staged(distinct.select(*_STRETCH, "copies", "size", "example.*"), "reference")
+        self.reference = staged(
+            distinct.select(*_STRETCH, "copies", "size", "example.*"), "reference"
+        )
         self.anchors = self.reference.groupBy("anchor").agg(
             *named(words="sum(size)", places="sum(copies)")
         )
@@ -240,10 +254,16 @@ class _Search:
         return F.broadcast(self.docs.sparkSession.createDataFrame(chosen.filter(filled <= room)))
 
     def broadcast_automata(self, popular: DataFrame) -> Broadcast:
-        stretches = self.reference.join(popular, "anchor", "semi").withColumn("crowded", F.lit(False))
+        stretches = self.reference.join(popular, "anchor", "semi").withColumn(
+            "crowded", F.lit(False)
+        )
         excerpts = self._excerpts(stretches, stretches.count()).dropDuplicates(_STRETCH)
-        shards = excerpts.join(popular, "anchor").groupBy("shard").applyInArrow(_build_shard, _AUTOMATA)
-        arrays = [[np.asarray(cell.values) for cell in row] for row in zip(*shards.toArrow().columns)]
+        shards = excerpts.join(popular, "anchor").groupBy("shard").applyInArrow(
+            _build_shard, _AUTOMATA
+        )
+        arrays = [
+            [np.asarray(cell.values) for cell in row] for row in zip(*shards.toArrow().columns)
+        ]
         return self.docs.sparkSession.sparkContext.broadcast(arrays)
 
     def other_matches(self, popular: DataFrame) -> DataFrame | None:
@@ -271,7 +291,10 @@ class _Search:
             .repartition("route")
             .dropDuplicates(["route", "content"])
             .sortWithinPartitions("route")
-            .mapInArrow(partial(_match_in_place, self.settings), "route bigint, content bigint, windows bigint")
+            .mapInArrow(
+                partial(_match_in_place, self.settings),
+                "route bigint, content bigint, windows bigint",
+            )
             .where("windows != 0")
         )
         reassembled = (

@@ -60,7 +60,9 @@ class SuffixAutomaton(NamedTuple):
         edges = (sources * (len(alphabet) + 1) + read)[read != separator]
         order = np.argsort(edges)
         links, lengths = np.array([0, *links[1:]], np.int32), np.array(lengths, np.int32)
-        return cls(alphabet, edges[order], targets[read != separator][order], links, lengths, repeated)
+        return cls(
+            alphabet, edges[order], targets[read != separator][order], links, lengths, repeated
+        )
 
     def matching_statistics(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For each symbol, the length of the longest repeated string that ends with it.
@@ -84,5 +86,7 @@ class SuffixAutomaton(NamedTuple):
                 matched[waiting] = self.lengths[state[waiting]]
             here = state[reading]
             shorter = self.lengths[self.links[here]]
-            statistics[starts[reading] + step] = np.where(self.repeated[here], matched[reading], shorter)
+            statistics[starts[reading] + step] = np.where(
+                self.repeated[here], matched[reading], shorter
+            )
         return statistics

@@ -127,7 +127,9 @@ class _Features:
         hits = []
         for found in by_length:
             places = np.flatnonzero((numbers := self._numbers.take(found)) != 0)
-            hits.append((np.searchsorted(bounds, places, side="right") - 1) << 32 | numbers[places] - 1)
+            hits.append(
+                (np.searchsorted(bounds, places, side="right") - 1) << 32 | numbers[places] - 1
+            )
         pairs, counts = np.unique(np.concatenate(hits), return_counts=True)
         text, feature = np.divmod(pairs, 1 << 32)
         rates = 1000 * counts / (np.diff(bounds)[text] + EXTRA_CHARACTERS)
@@ -148,7 +150,9 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _regress(table: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+def _regress(
+    table: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float
+) -> np.ndarray:
     """Logistic regression by damped Newton steps. The table's last column is the constant."""
     ridge = np.append(np.full(table.shape[1] - 1, penalty), 1e-3)
     blocks = np.array_split(np.arange(len(table)), len(table) // 2048 + 1)
@@ -203,25 +207,35 @@ def fit_toxicity(
     same score, below one half unless the only examples are toxic.
     """
     label = column(label_column).cast("int").alias("label")
-    known = labels.select(column(id_column).alias("id"), label).where("id IS NOT NULL AND label IN (0, 1)")
+    known = labels.select(column(id_column).alias("id"), label).where(
+        "id IS NOT NULL AND label IN (0, 1)"
+    )
     known = known.join(docs.select(column(id_column).alias("id")), "id", "semi")
     known = materialize(known.groupBy("id").agg(*named(label="max(label)")))
     sizes = np.array(known.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
     if not sizes.all():
         nothing = np.zeros(0, np.int64)
-        return ToxicityModel(nothing, nothing, nothing, float(np.log((sizes[1] + 0.5) / (sizes[0] + 1))))
+        return ToxicityModel(
+            nothing, nothing, nothing, float(np.log((sizes[1] + 0.5) / (sizes[0] + 1)))
+        )
 
     clean, toxic = (
-        known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(settings.max_examples // 2)
+        known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(
+            settings.max_examples // 2
+        )
         for value in (0, 1)
     )
     texts = docs.select(column(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     examples = texts.join(F.broadcast(clean.union(toxic)), "id")
-    examples = staged(examples.groupBy("id", "label").agg(*named(text="min(text)")), "toxicity-examples")
+    examples = staged(
+        examples.groupBy("id", "label").agg(*named(text="min(text)")), "toxicity-examples"
+    )
     examples = _without_copies(examples)
     model = _choose_features(examples, settings.max_features)
 
-    to_row = text_function(_Features(model).rows, "features array<int>, values array<float>", _SLICE_BYTES)
+    to_row = text_function(
+        _Features(model).rows, "features array<int>, values array<float>", _SLICE_BYTES
+    )
     rows = with_fields(examples, to_row("text")).drop("text").toArrow().sort_by("id")
     features, values = rows["features"].combine_chunks(), rows["values"].combine_chunks()
     table = np.zeros((len(rows), len(model.buckets) + 1), np.float32)

@@ -137,7 +137,9 @@ class Words:
         starts = np.flatnonzero(after & (opens_text | ~before))
         ends = np.flatnonzero(before & (opens_text | ~after))
         owners = self.owner_of(starts)
-        runs = pa.record_batch({"start": starts - self.first[owners], "end": ends - self.first[owners]})
+        runs = pa.record_batch(
+            {"start": starts - self.first[owners], "end": ends - self.first[owners]}
+        )
 
         cut_from, cut_to = self.starts[starts], self.ends[ends - 1]
         kept = zip([0, *cut_to.tolist()], [*cut_from.tolist(), len(self.original)])

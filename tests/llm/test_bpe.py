@@ -46,7 +46,9 @@ def test_any_text_is_encoded_as_by_the_library_and_comes_back(spark, library, vo
 def test_any_ids_are_decoded_as_by_the_library(spark, library, vocabulary):
     chance = random.Random(0)
     lists = [chance.choices([*range(300), 50_256, 60_000], k=n % 9) for n in range(500)]
-    rows = spark.createDataFrame(enumerate([*lists, None, [None, -1, 64]]), "doc_id int, token_ids array<int>")
+    rows = spark.createDataFrame(
+        enumerate([*lists, None, [None, -1, 64]]), "doc_id int, token_ids array<int>"
+    )
     expected = [*library.decode_batch(lists, skip_special_tokens=False), "", "a"]
     assert in_order(bpe.decode(rows, vocabulary), "decoded_text") == expected
 

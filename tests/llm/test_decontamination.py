@@ -13,7 +13,9 @@ def benchmark(spark, *items):
     return spark.createDataFrame(list(items), "item_id bigint, text string")
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 500, "block_bytes": 300}], ids=["whole", "in_parts"])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"shard_bytes": 500, "block_bytes": 300}], ids=["whole", "in_parts"]
+)
 def test_shards_and_blocks_do_not_change_the_result(spark, sizes):
     items = [(n, prose(n, 25, vocabulary=2)) for n in range(5, 13)]
     items += [(1, "One!"), (1, "One!"), (2, "one"), (3, None), (4, "?!"), (None, "again " * 10)]
@@ -26,8 +28,12 @@ def test_shards_and_blocks_do_not_change_the_result(spark, sizes):
 
 
 def test_spans_merge_within_a_document_and_never_cross_to_the_next(spark):
-    docs = documents(spark, ["Keep É: A, b; C d. Keep a", "b c", "b c d", "a b c", None]).coalesce(1)
-    found = decontaminate(docs.sortWithinPartitions("doc_id"), benchmark(spark, (7, "a b c d")), window=3)
+    docs = documents(
+        spark, ["Keep É: A, b; C d. Keep a", "b c", "b c d", "a b c", None]
+    ).coalesce(1)
+    found = decontaminate(
+        docs.sortWithinPartitions("doc_id"), benchmark(spark, (7, "a b c d")), window=3
+    )
     assert in_order(found, "spans", "clean_text") == [
         ([(2, 6)], "Keep É: . Keep a"),
         ([], "b c"),
@@ -46,7 +52,11 @@ def test_report_on_the_test_table(spark):
     texts = stored("documents", scale="sf0.01")
     items = list(zip(stored("benchmark", "item_id", "sf0.01"), stored("benchmark", scale="sf0.01")))
     expected = [
-        (len(brute_force.plain_words(text)) - len(rest), brute_force.sha256(",".join(ids)), bool(ids))
+        (
+            len(brute_force.plain_words(text)) - len(rest),
+            brute_force.sha256(",".join(ids)),
+            bool(ids),
+        )
         for text, (rest, ids) in zip(texts, brute_force.leaks(texts, items, 10))
     ]
     report = queries.benchmark_decontamination(spark, data_folder("sf0.01"))

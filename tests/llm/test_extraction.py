@@ -16,14 +16,15 @@ from tests.llm.corpus import prose, stored
 
 TITLE, FIRST, SECOND, THIRD = "Tides & moons", *(f"{prose(seed, 45)}." for seed in range(3))
 STORY = f"<h1>Tides &amp; moons</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+INTERRUPTED = STORY.replace("</p>", "</p><div class=ad>Buy now.</div>", 1)
 LINKS = "<ul>" + "<li><a href='/x'>Other page</a></li>" * 5 + "</ul>"
 CHATTER = f"<p>{prose(9, 50)}.</p>"
 LAYOUTS = {
-    "semantic": f"""<body><header><h1>Daily Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}
-        <section id="comments"><article>{CHATTER}</article></section></article>
+    "semantic": f"""<body><header><h1>Daily Site</h1><nav>{LINKS}</nav></header><main>
+        <article>{STORY}<section id="comments"><article>{CHATTER}</article></section></article>
         <aside>{CHATTER}</aside></main><footer><p>All rights reserved.</p></footer>""",
     "classes": f"""<body class="has-sidebar"><div class="cookieNotice">{CHATTER}</div>
-        <div id="top-nav">{LINKS}</div><div class="post-body">{STORY.replace("</p>", "</p><div class=ad>Buy now.</div>", 1)}
+        <div id="top-nav">{LINKS}</div><div class="post-body">{INTERRUPTED}
         <form><label>Your address</label><button>Send</button></form></div>
         <div class="comment-list">{CHATTER * 3}</div><div class="site-footer">Imprint</div>""",
     "bare_boxes": f"""<body><div class="a1">{LINKS}</div><div class="b2"><div>{STORY}</div>
@@ -65,7 +66,8 @@ def test_hand_written_layouts(spark, labeller):
 
 def test_empty_and_very_long_pages(spark, labeller):
     paragraphs = [f"{prose(seed, 1 + seed % 40)}." for seed in range(10_000)]
-    long = f"<body><nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}</article><footer>Bye</footer>"
+    body = "<p>".join(paragraphs)
+    long = f"<body><nav>{LINKS}</nav><article><p>{body}</article><footer>Bye</footer>"
     found = extracted(spark, labeller, [None, "", "<html>", f"<nav>{LINKS}</nav>", long, long])
     assert found == ["", "", "", "", *["\n".join(paragraphs)] * 2]
 

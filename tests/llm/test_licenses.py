@@ -23,7 +23,12 @@ def markers(text) -> list[tuple[int, str]]:
 
 
 def test_markers_and_word_counts(spark):
-    texts = [*ODD_TEXTS, "cc CC-BY cc\nby cc", "écc by; all rights reservedé", "ALL_RIGHTS_RESERVED"]
+    texts = [
+        *ODD_TEXTS,
+        "cc CC-BY cc\nby cc",
+        "écc by; all rights reservedé",
+        "ALL_RIGHTS_RESERVED",
+    ]
     found = in_order(scan_licenses(documents(spark, texts)), "n_words", "markers", "licenses")
     assert found == [(len(brute_force.plain_words(text)), markers(text), []) for text in texts]
 
@@ -37,7 +42,10 @@ def test_every_template_finds_its_own_licence_and_no_other(spark):
 def test_words_must_stand_in_place_and_key_phrases_must_be_whole(spark):
     cases = {
         "Licensed to you under the MIT License": ["mit"],
-        prose(1, 20_000) + " Released under the ISC License; licensed under CC BY 4.0": ["cc-by-4.0", "isc"],
+        prose(1, 20_000) + " Released under the ISC License; licensed under CC BY 4.0": [
+            "cc-by-4.0",
+            "isc",
+        ],
         f"Licensed under the {prose(2, 20)} MIT {prose(3, 20)} License": [],
         "Licensed under the MIT campus license": [],
         "Licensed under the GNU General Public License, version 9": [],
@@ -47,7 +55,9 @@ def test_words_must_stand_in_place_and_key_phrases_must_be_whole(spark):
 
 def test_rarity_in_the_corpus_chooses_postings_and_weighs_scores(spark):
     template = Template("house", "common usual rare scarce", ("rare scarce",))
-    docs = documents(spark, ["so common usual rare scarce", "usual rare scarce"] + ["common usual"] * 40)
+    docs = documents(
+        spark, ["so common usual rare scarce", "usual rare scarce"] + ["common usual"] * 40
+    )
     index = build_index(docs, [template])
     assert set(index.postings) == {"rare"}
     [whole], [partial], *rest = in_order(scan_licenses(docs, index), "licenses")

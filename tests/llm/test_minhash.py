@@ -36,7 +36,9 @@ def test_estimates_are_unbiased_and_scatter_as_theory_says(bits, shared):
 
 
 @pytest.mark.parametrize(
-    "chosen", [MinHashSettings(), MinHashSettings(probe_weight=8, tile_weight=16)], ids=["usual", "tiled"]
+    "chosen", [MinHashSettings(), MinHashSettings(probe_weight=8, tile_weight=16)], ids=[
+        "usual", "tiled"
+    ]
 )
 def test_classes_equal_those_of_all_pairs(spark, spread_out, monkeypatch, chosen):
     monkeypatch.setattr(frames, "BROADCAST_ENTRIES", 0)

@@ -22,12 +22,16 @@ OPERATORS = {
     "licenses": scan_licenses,
     "substrings": remove_repeated_spans,
     "lines": lambda docs: remove_boilerplate(docs, min_sites=2),
-    "decontamination": lambda docs: decontaminate(docs, docs.selectExpr("doc_id AS item_id", "text")),
+    "decontamination": lambda docs: decontaminate(
+        docs, docs.selectExpr("doc_id AS item_id", "text")
+    ),
     "near_duplicates": near_duplicate_classes,
     "quality": lambda docs: apply_policy(rule_ledger(docs)),
     "bpe": lambda docs: bpe.encode(docs, bpe.Vocabulary.load(docs.sparkSession)),
     "html": lambda docs: extract_main_text(docs, fit_labeller(docs, BRIEFLY, "text"), "text"),
-    "toxicity": lambda docs: score_toxicity(docs, fit_toxicity(docs, docs.withColumn("toxic", docs.doc_id % 2))),
+    "toxicity": lambda docs: score_toxicity(
+        docs, fit_toxicity(docs, docs.withColumn("toxic", docs.doc_id % 2))
+    ),
 }
 # Names that the operators use for results or along the way, and some awkward ones.
 CLASHING = """key note record findings found id label spans clean_text N_WORDS failures kept value

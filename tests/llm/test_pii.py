@@ -17,7 +17,8 @@ def marked(spark, texts, **options) -> list[list[tuple[str, str]]]:
 
 
 def test_rules_agree_with_plain_patterns_on_tangled_text(spark):
-    pieces = "a@b.c|@|.|_|-| |+|(|1|25|256|007|😞|\n|1.2.3.4|4111 1111 1111 1111|+1 555 0100|x".split("|")
+    pieces = [*"@._- +(1x😞\n", "25", "256", "007"]
+    pieces += ["a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+1 555 0100"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=chance.choice([3, 30, 900]))) for _ in range(300)]
     found = in_order(find_personal_data(documents(spark, texts)), "spans")
@@ -34,7 +35,12 @@ def test_endless_runs_and_countless_matches(spark):
 def test_patterns_discover_values_that_teach_further_patterns(spark):
     texts = [f"please ring +1 202 555 {n:04} soon" for n in range(200)]
     texts += [f"please ring 555-{n:04} soon. Our hotline 555-{n:04} is open" for n in range(60)]
-    texts += ["Our hotline 555-9999 is open", "555-0001 alone", "invoice 555-7777", "ring 2024-01-31 soon"]
+    texts += [
+        "Our hotline 555-9999 is open",
+        "555-0001 alone",
+        "invoice 555-7777",
+        "ring 2024-01-31 soon",
+    ]
     found = marked(spark, texts)
     assert found[-4:] == [[("phone", "555-9999")], [("phone", "555-0001")], [], []]
     assert marked(spark, texts, settings=BootstrapSettings(iterations=1))[-4] == []
@@ -47,7 +53,9 @@ def test_mixed_contexts_and_copies_earn_no_trust(spark):
 
 
 def test_cues_and_given_seeds(spark):
-    seeds = spark.createDataFrame([(f"EMP{n:04}", "staff") for n in range(30)], "value string, kind string")
+    seeds = spark.createDataFrame(
+        [(f"EMP{n:04}", "staff") for n in range(30)], "value string, kind string"
+    )
     texts = [f"badge EMP{n:04}" for n in range(31)] + ['api_key = "abc123def" a@b.c']
     assert marked(spark, texts, seeds=seeds)[-2:] == [
         [("staff", "EMP0030")],

@@ -25,15 +25,25 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tmp_path):
     clean = [(number, prose(number, 60)) for number in range(100)]
     rows = [(number, f"{text}\n{BANNER}") for number, text in clean]
     rows += [(n, f"{prose(n, 20)} snollygoster {prose(n + 500, 20)}") for n in range(100, 145)]
-    rows += [(200, f"{prose(0, 60)} and more"), (201, f"{prose(201, 30)}\n{QUESTION}"), (202, QUESTION)]
+    rows += [
+        (200, f"{prose(0, 60)} and more"),
+        (201, f"{prose(201, 30)}\n{QUESTION}"),
+        (202, QUESTION),
+    ]
     odd = [(203, None), (204, ""), (None, "nameless"), (205, prose(205, 30_000))]
     ids, texts = zip(*rows, *odd, rows[1])
     docs = documents(spark, texts, ids, [f"site{row % 12}" for row in range(len(ids))])
-    folder = write_tables(tmp_path, docs.withColumns(dict.fromkeys(["toxicity", "clean_text"], F.lit(1))))
+    folder = write_tables(
+        tmp_path, docs.withColumns(dict.fromkeys(["toxicity", "clean_text"], F.lit(1)))
+    )
 
     tokens = corpus_pipeline.run(spark, folder)
     found = bpe.decode(tokens, bpe.Vocabulary.load(spark)).select("doc_id", "decoded_text")
-    expected = [*clean, (201, f"{prose(201, 30)}\n"), *((number, text or "") for number, text in odd)]
+    expected = [
+        *clean,
+        (201, f"{prose(201, 30)}\n"),
+        *((number, text or "") for number, text in odd),
+    ]
     assert_rows(found, expected)
     assert tokens.where("NOT round_trips OR n_tokens != size(token_ids)").isEmpty()
 

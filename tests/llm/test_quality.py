@@ -42,7 +42,13 @@ def test_rules_at_their_limits(spark):
 
 
 def test_policies_and_ablations_need_only_the_ledger(spark):
-    failed = [[], ["too_short"], ["too_short", "shouting"], ["fragments"], ["fragments", "too_long"]]
+    failed = [
+        [],
+        ["too_short"],
+        ["too_short", "shouting"],
+        ["fragments"],
+        ["fragments", "too_long"],
+    ]
     rows = [(number, mask_of(rules), 10**number) for number, rules in enumerate(failed)]
     ledger = spark.createDataFrame(rows, "doc_id int, failures bigint, n_words bigint")
     policies = (quality.MINIMAL, quality.STANDARD, quality.STRICT)
@@ -64,8 +70,12 @@ def test_policies_and_ablations_need_only_the_ledger(spark):
 
 def test_the_report_agrees_with_the_quality_labels(spark):
     folder = data_folder("sf0.1")
-    report = queries.quality_rules(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id").toPandas()
-    assert report.base_failed.equals((report.n_words < 50) | (2 * report.n_repeat_words > report.n_words))
+    report = queries.quality_rules(spark, folder).join(
+        queries.read_table(spark, folder, "labels"), "doc_id"
+    ).toPandas()
+    assert report.base_failed.equals(
+        (report.n_words < 50) | (2 * report.n_repeat_words > report.n_words)
+    )
     assert not report.kept[report.base_failed].any()
     share_kept = report[~report.base_failed].groupby("quality").kept.mean()
     assert share_kept[0] < 0.05 and share_kept[1] > 0.99

@@ -24,9 +24,16 @@ def test_every_way_of_sharding_gives_the_exact_result(spark, spread_out, monkeyp
     monkeypatch.setattr(frames, "BROADCAST_ENTRIES", 0)
     passage = prose(0, 150).split()
     texts = [*ODD_TEXTS, *(prose(seed, 300, vocabulary=2) for seed in range(1, 9))]
-    texts += [f"{prose(n, 40)}\n{' '.join(passage[n % 7 : n])}\t{prose(-n - 999, 9)}" for n in range(9, 150)]
-    texts += [prose(200, 50)] * 60 + [f"{prose(201, 40)} between {prose(201, 40).replace(' ', '  ')}"]
-    found = in_order(remove_repeated_spans(documents(spark, texts), chosen), "clean_text", "n_words", "n_removed")
+    texts += [
+        f"{prose(n, 40)}\n{' '.join(passage[n % 7 : n])}\t{prose(-n - 999, 9)}"
+        for n in range(9, 150)
+    ]
+    texts += [prose(200, 50)] * 60 + [
+        f"{prose(201, 40)} between {prose(201, 40).replace(' ', '  ')}"
+    ]
+    found = in_order(
+        remove_repeated_spans(documents(spark, texts), chosen), "clean_text", "n_words", "n_removed"
+    )
     expected = brute_force.unrepeated_words(texts, chosen.window)
     assert [brute_force.spaced_words(text) for text, _, _ in found] == expected
     assert [words - removed for _, words, removed in found] == [len(kept) for kept in expected]

@@ -46,7 +46,9 @@ def test_the_bounded_sample_does_not_depend_on_partitioning(training):
         fit_toxicity(docs.repartition(n), marks.repartition(n), TrainingSettings(max_examples=60))
         for n in (1, 5)
     )
-    assert np.array_equal(first.buckets, second.buckets) and np.allclose(first.weights, second.weights)
+    assert np.array_equal(first.buckets, second.buckets) and np.allclose(
+        first.weights, second.weights
+    )
 
 
 def test_without_both_classes_every_text_gets_one_score(spark):
