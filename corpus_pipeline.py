@@ -51,12 +51,10 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's tokens, none for a null text, and whether decoding them gives the text back."""
-    vocabulary = bpe.Vocabulary.load(spark)
-    restored = bpe.decoded(F.col("token_ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return bpe.encode(docs.select(*COLUMNS), vocabulary).select(
+    return bpe.round_trip(docs.select(*COLUMNS), bpe.Vocabulary.load(spark)).selectExpr(
         *("doc_id", "lang", "source", "token_ids"),
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        restored.alias("round_trips"),
+        "bigint(size(token_ids)) AS n_tokens",
+        "decoded_text = coalesce(text, '') AS round_trips",
     )
 
 

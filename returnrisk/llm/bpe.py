@@ -4,6 +4,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from heapq import heapify, heappop, heappush
@@ -216,22 +217,38 @@ def _concatenate(strings: pa.Array, token_lists: pa.Array) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text of a list of token ids: the tokens' strings, special ones too, end to end.
-
-    A null or empty list gives empty text. Null and unknown ids are skipped, and bytes that do not
-    make a whole character become U+FFFD.
-    """
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     strings, rows_at_once = vocabulary.strings, 256
 
-    def run(token_lists: pa.Array) -> pa.Array:
+    def to_text(token_lists: pa.Array) -> pa.Array:
         starts = range(0, len(token_lists), rows_at_once)
         parts = (token_lists.slice(start, rows_at_once) for start in starts)
         return pa.concat_arrays([_concatenate(strings.value, part) for part in parts])
 
-    return F.arrow_udf(run, "string")(token_ids)
+    return to_text
+
+
+def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
+    """The text of a list of token ids: the tokens' strings, special ones too, end to end.
+
+    A null or empty list gives empty text. Null and unknown ids are skipped, and bytes that do not
+    make a whole character become U+FFFD.
+    """
+    return F.arrow_udf(_decoder(vocabulary), "string")(token_ids)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
     """Add ``decoded_text``; see ``decoded``."""
     return docs.withColumn("decoded_text", decoded(column(ids_column), vocabulary))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """``encode`` and ``decode`` in one step, so that a task needs only one Python worker."""
+    to_text = _decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> dict:
+        encoded = _encode_texts(vocabulary.merges, texts)
+        return encoded | {"decoded_text": to_text(encoded["token_ids"])}
+
+    both = text_function(there_and_back, f"{_TOKENS}, decoded_text string", _SLICE_BYTES)
+    return with_fields(docs, both(F.make_valid_utf8(text_or_empty(text_column))))
