@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.functions.columns import literal, named, quoted
+from returnrisk.session import staged
 from returnrisk.sources import folders
-from returnrisk.sources.schemas import CONVERTED_COLUMNS, InputError, TableSpec, require_columns
+from returnrisk.sources.schemas import InputError, TableSpec, require_columns
 
 CSV = "csv"
 PARQUET = "parquet"
@@ -16,14 +19,21 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # How exports spell "no value" in a number, date or boolean cell, lower-cased.
 MISSING_CELLS = ("", "nan", "nat", "na", "n/a", "null", "none")
 
+# Every file that this library writes has a name that begins so. No other file is ever replaced.
+OWN_FILES = "part-returnrisk"
+
+_FAULT = "_fault"
+_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = f"^{_CELL}(?:,{_CELL})*+$"
+
 
 @dataclass(frozen=True)
 class CsvDialect:
     """How CSV input is written.
 
     Attributes:
-        multiline: Quoted cells may hold line breaks. Such a file is read by one task, so switch
-            this off for very large single files that have none.
+        multiline: Quoted cells may hold line breaks. A quick scan tells whether any does; only
+            then is each file parsed by one task. Switching this off spares that scan.
         date_pattern: A Spark datetime pattern for dates that are not written year first.
     """
 
@@ -36,46 +46,101 @@ def read_table(
 ) -> DataFrame:
     """Read a file or folder by column name, with declared types; other columns pass through.
 
+    Text is parsed and checked once, before any job writes, and kept as Parquet in the shared
+    folder. The result reads from there.
+
     Raises:
-        InputError: The table or a required column is missing, or a typed cell is unreadable.
+        InputError: The table or a required column is missing, a record is malformed, or a typed
+            cell is unreadable.
     """
     data_file = folders.first_data_file(spark, path)
     if data_file is None:
         raise InputError(f"Table '{spec.name}' is missing: there is no data at {path}")
     if data_file.endswith(f".{PARQUET}") or path.rstrip("/").endswith(f".{PARQUET}"):
-        rows = spark.read.parquet(path)
-    else:
-        rows = _read_csv(spark, path, dialect)
-    return conform(rows, spec, dialect)
+        return conform(spark.read.parquet(path), spec, dialect)
+    return _read_csv(spark, path, spec, dialect)
+
+
+def _quoting(spark: SparkSession, path: str) -> tuple[bool, str | None]:
+    """Whether some line is no whole record, and a file of that kind whose quotes do not pair up."""
+    lines = spark.read.text(path).where("contains(value, '\"')")
+    files = lines.groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        *named(
+            broken=f"any(NOT value RLIKE {literal(_WHOLE_RECORD)})",
+            quotes="sum(octet_length(value) - octet_length(replace(value, '\"')))",
+        )
+    )
+    unpaired = "min(if(quotes % 2 = 1, file, NULL))"
+    return files.where("broken").selectExpr("count(*) > 0", unpaired).first()
 
 
-def _read_csv(spark: SparkSession, path: str, dialect: CsvDialect) -> DataFrame:
-    """All cells as text. A declared schema would bind by position instead of by name."""
-    reader = spark.read.options(escape='"', charToEscapeQuoteEscaping='"')
-    rows = reader.csv(path, header=True, multiLine=dialect.multiline, enforceSchema=False)
-    return rows.toDF(*(name.lstrip(BYTE_ORDER_MARK).strip('"') for name in rows.columns))
+def _read_csv(spark: SparkSession, path: str, spec: TableSpec, dialect: CsvDialect) -> DataFrame:
+    """Cells are read as text, since a declared schema would bind by position and not by name."""
+    multiline, unpaired = _quoting(spark, path) if dialect.multiline else (False, None)
+    reader = spark.read.options(
+        header=True, multiLine=multiline, escape='"', charToEscapeQuoteEscaping='"'
+    )
+    header = reader.csv(path).schema
+    names = [name.lstrip(BYTE_ORDER_MARK).strip('"') for name in header.names]
+    rows = reader.csv(
+        path,
+        header.add(_FAULT, "string"),
+        # Spark makes up names for blank headings, and then cannot compare headers.
+        enforceSchema=any(name == f"_c{place}" for place, name in enumerate(names)),
+        columnNameOfCorruptRecord=_FAULT,
+        unescapedQuoteHandling="RAISE_ERROR",
+    ).toDF(*names, _FAULT)
+    miscounted = f"concat('a record does not have {len(names)} cells: ', left({_FAULT}, 200))"
+    try:
+        rows = conform(rows.withColumn(_FAULT, F.expr(miscounted)), spec, dialect)
+    except (Py4JJavaError, PySparkException) as error:
+        if "Unescaped quote character" not in str(error):
+            raise
+        raise InputError(f"Table '{spec.name}' has a stray or unclosed quote") from error
+    # A quote left open in the last cell swallows the rest of its file without a miscount.
+    if unpaired and not rows.where(F.col(quoted(names[-1])).contains("\n")).isEmpty():
+        raise InputError(f"Table '{spec.name}' has an unclosed quote in {unpaired}")
+    return rows
 
 
 def conform(rows: DataFrame, spec: TableSpec, dialect: CsvDialect = CsvDialect()) -> DataFrame:
-    """Give known columns their declared types. Text is checked at once, before any job writes."""
+    """Give known columns their declared types. Text is parsed, checked and stored in one pass."""
     require_columns(rows, spec.name, spec.required)
-    declared = CONVERTED_COLUMNS | dict(spec.columns)
-    parsed, cast = {}, {}
+    typed, faults = {}, [_FAULT] if _FAULT in rows.columns else []
     for column, kind in rows.dtypes:
-        wanted = declared.get(column, kind)
+        wanted = spec.columns.get(column, kind)
         if wanted == kind:
             continue
         if kind == "string":
-            parsed[column] = _parse_cell(column, wanted, dialect)
+            typed[column] = value = _parse_cell(column, wanted, dialect)
+            message = f"""concat("column '{column}': cannot read '", {column}, "'")"""
+            faults.append(f"if({value} IS NULL AND {_is_filled(column)}, {message}, NULL)")
         else:
             value = f"nanvl({column}, NULL)" if kind in ("float", "double") else column
-            cast[column] = f"CAST({value} AS {wanted})"
-    if parsed:
-        _refuse_unreadable(rows, spec, parsed)
-    typed = parsed | cast
-    if not typed:
+            typed[column] = f"CAST({value} AS {wanted})"
+    if faults:
+        typed[_FAULT] = f"coalesce({', '.join(faults)})"
+    if typed:
+        rows = rows.select(*named(**{name: quoted(name) for name in rows.columns} | typed))
+    if faults:
+        rows = staged(rows, spec.name)
+        if fault := rows.agg(F.min(_FAULT)).first()[0]:
+            raise InputError(f"Table '{spec.name}', {fault}")
+        rows = rows.drop(_FAULT)
+    return _with_typed_extras(rows, spec, dialect)
+
+
+def _with_typed_extras(rows: DataFrame, spec: TableSpec, dialect: CsvDialect) -> DataFrame:
+    parsed = {
+        column: _parse_cell(column, kind, dialect)
+        for column, kind in spec.extras.items()
+        if (column, "string") in rows.dtypes
+    }
+    if not parsed:
         return rows
-    return rows.select(*named(**{name: typed.get(name, quoted(name)) for name in rows.columns}))
+    tests = {name: f"any({value} IS NULL AND {_is_filled(name)})" for name, value in parsed.items()}
+    unreadable = rows.agg(*named(**tests)).first()
+    return rows.withColumns({n: F.expr(value) for n, value in parsed.items() if not unreadable[n]})
 
 
 def _is_filled(column: str) -> str:
@@ -100,27 +165,18 @@ def _parse_cell(column: str, kind: str, dialect: CsvDialect) -> str:
     return f"try_cast(regexp_replace({column}, {zero_fraction}, '') AS {kind})"
 
 
-def _refuse_unreadable(rows: DataFrame, spec: TableSpec, parsed: dict[str, str]) -> None:
-    examples = {
-        column: f"min(if({value} IS NULL AND {_is_filled(column)}, {column}, NULL))"
-        for column, value in parsed.items()
-    }
-    for column, cell in rows.agg(*named(**examples)).first().asDict().items():
-        if cell is not None:
-            raise InputError(f"Table '{spec.name}', column '{column}': cannot read {cell!r}")
-
-
 def write_table(rows: DataFrame, folder: str, name: str, file_format: str = PARQUET) -> str:
     """Write ``rows`` as the table ``name`` in ``folder`` and return its path.
 
-    An earlier output of that name is replaced. Files that Spark did not write are never touched.
+    An earlier output of that name is replaced, unless a file that is not this library's lies there.
     """
-    path = f"{folder}/{name}"
-    occupant = folders.first_data_file(rows.sparkSession, path)
-    if occupant and not occupant.startswith("part-"):
-        raise InputError(f"{path} holds {occupant}, which is no earlier output; not replacing it")
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    if occupant := folders.first_data_file(spark, path):
+        visible, own = (folders.count_matching(spark, f"{path}/{s}*") for s in ("[^_.]", OWN_FILES))
+        if visible > own or not occupant.startswith(OWN_FILES):
+            raise InputError(f"{path} holds files that are no earlier output; not replacing them")
     if file_format == PARQUET:
-        rows.write.parquet(path, mode="overwrite")
+        _replacing(rows).parquet(path)
     elif file_format == CSV:
         _write_csv(rows, path)
     else:
@@ -128,13 +184,16 @@ def write_table(rows: DataFrame, folder: str, name: str, file_format: str = PARQ
     return path
 
 
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("mapreduce.output.basename", OWN_FILES)
+
+
 def _write_csv(rows: DataFrame, path: str) -> None:
     """Cells keep their outer spaces and microseconds; lists are written as JSON."""
     lists = [name for name, kind in rows.dtypes if kind.startswith("array")]
     rows = rows.withColumns({name: F.to_json(quoted(name)) for name in lists})
-    rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+    _replacing(rows).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         path,
-        mode="overwrite",
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

@@ -14,6 +14,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    files, path = _open(spark, pattern)
+    return len(files.globStatus(path) or ())
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path, so that two spellings can be compared."""
     files, path = _open(spark, location)

@@ -51,11 +51,11 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
         self.key = list(key)
         self._snapshots = VersionLog(spark, f"{folder}/snapshots")
-        self._changes = VersionLog(spark, f"{folder}/changes")
+        self.changes = VersionLog(spark, f"{folder}/changes")
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The newest complete version; None for a table that was never written."""
-        return max(self._snapshots.versions(before) + self._changes.versions(before), default=None)
+        return max(self._snapshots.versions(before) + self.changes.versions(before), default=None)
 
     def _next_version(self) -> int:
         latest = self.latest_version()
@@ -70,15 +70,15 @@ class KeyedTable:
 
         Streams pass their batch id as ``version``, which makes a replayed batch harmless.
         """
-        return self._changes.write(rows, self._next_version() if version is None else version)
+        return self.changes.write(rows, self._next_version() if version is None else version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from just before a version was written."""
         snapshot = self._snapshots.versions(before)[-1:]
-        pending = [v for v in self._changes.versions(before) if not snapshot or v > snapshot[0]]
+        pending = [v for v in self.changes.versions(before) if not snapshot or v > snapshot[0]]
         if not pending:
             return self._snapshots.read(snapshot).drop("version")
-        changes = self._changes.read(pending)
+        changes = self.changes.read(pending)
         if len(pending) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
             changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")

@@ -1,7 +1,7 @@
 """The columns and types of every input table."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -19,11 +19,16 @@ def require_columns(rows: DataFrame, table: str, columns: Iterable[str]) -> None
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's known columns with their types, and those that no job can do without."""
+    """A table's known columns with their types, and those that no job can do without.
+
+    ``extras`` are columns that no job reads and that a converted marketplace export adds. They get
+    their type if all their cells allow it, and otherwise pass through as they are.
+    """
 
     name: str
     columns: Mapping[str, str]
     required: tuple[str, ...]
+    extras: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
@@ -62,6 +67,7 @@ ORDERS = TableSpec(
         "ip_address": "string",
     },
     required=("order_id", "customer_id", "product_id", "total_amount"),
+    extras={"unit_price": "double"},
 )
 RETURNS = TableSpec(
     "returns",
@@ -79,12 +85,10 @@ RETURNS = TableSpec(
         "tracking_id": "string",
     },
     required=("return_id", "order_id", "product_id", "refund_amount"),
+    extras={"quantity_returned": "int", "is_fraud": "boolean"},
 )
 SHOP_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, RETURNS)
 
-# Typed columns that only shop tables converted from a marketplace export carry.
-CONVERTED_COLUMNS = {"unit_price": "double", "quantity_returned": "int", "is_fraud": "boolean"}
-
 MARKET_CUSTOMERS = TableSpec(
     "customers",
     {"customer_id": "string", "customer_city": "string"},
@@ -140,3 +144,8 @@ REASON_LEXICON = TableSpec(
     {"term": "string", "kind": "string", "weight": "int"},
     required=("term", "kind", "weight"),
 )
+POLICY_RULES = TableSpec(
+    "policy_rules",
+    {"category": "string", "window_days": "int", "returnable": "boolean"},
+    required=("category", "window_days", "returnable"),
+)

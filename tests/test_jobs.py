@@ -12,6 +12,7 @@ from returnrisk.cli import build_parser, main
 from returnrisk.config import Filters
 from returnrisk.detectors.ensemble import FLAGS, score_customers
 from returnrisk.features.counters import FEATURES
+from returnrisk.features.customers import engineer_features
 from returnrisk.ingest.marketplace import to_shop
 from returnrisk.jobs import models, reports, rescoring
 from returnrisk.plans import marketplace, scoring
@@ -110,6 +111,11 @@ def test_reports_are_rebuilt_from_saved_scores(spark, run, scored, tmp_path, mon
     assert guest.first().risk_level in capsys.readouterr().out
 
 
+def test_feature_plans_scan_no_csv(spark, lean_files):
+    files = engineer_features(*read_shop(spark, str(lean_files))[1:]).inputFiles()
+    assert files and all(path.endswith(".parquet") for path in files)
+
+
 def test_reports_from_a_lean_export(spark, lean_files, tmp_path):
     counts = dict(reports.run_report_job(spark, str(lean_files), str(tmp_path / "out")).collect())
     assert counts["return_timeline"] > 0

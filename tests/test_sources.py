@@ -13,6 +13,7 @@ from returnrisk.sources.keyed_table import KeyedTable
 from returnrisk.sources.schemas import (
     CATEGORY_NAMES,
     CUSTOMERS,
+    MARKET_ITEMS,
     MARKET_PRODUCTS,
     ORDERS,
     InputError,
@@ -85,6 +86,37 @@ def test_unreadable_cells_are_named(spark, tmp_path, column, cell):
         read_text(spark, tmp_path, f"{ORDER_HEADER},{column}\nO,C,P,1,{cell}\n")
 
 
+@pytest.mark.parametrize(
+    "record",
+    ['O,"C,P,1,x', "O,C,P,1,250.00,x", "O,C,P", 'O,C,P,1,"x', 'O,C,P,1,"x\nO,C,P,1,"y"'],
+    ids=["open_quote", "surplus_cell", "short_row", "open_last_cell", "quote_closed_by_another"],
+)
+def test_malformed_records_are_refused(spark, tmp_path, record):
+    with pytest.raises(InputError, match="'orders'.*(5 cells|quote)"):
+        read_text(spark, tmp_path, f"{ORDER_HEADER},note\nA,C,P,1,x\n{record}\nZ,C,P,1,x\n")
+
+
+@pytest.mark.parametrize(
+    ("spec", "text", "cell"),
+    [
+        (MARKET_ITEMS, "order_id,order_item_id,product_id,price,unit_price\nO,1,P,2,", "R$ 2.50"),
+        (CUSTOMERS, "customer_id,is_fraud\nC,", "suspected"),
+        (ORDERS, f"{ORDER_HEADER},unit_price\nO,C,P,1,", "R$ 2.50"),
+        (ORDERS, f",{ORDER_HEADER},size (in)\n0,O,C,P,1,", 'a 5" disk'),
+    ],
+    ids=["items", "customers", "orders", "blank_heading"],
+)
+def test_extra_columns_never_stop_a_load(spark, tmp_path, spec, text, cell):
+    assert read_text(spark, tmp_path, text + cell, spec).first()[-1] == cell
+
+
+def test_csv_is_parsed_once_and_in_parallel(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+    orders = read_text(spark, tmp_path, ORDER_HEADER + '\nO,"C, ""the first""",P,1' * 1_000)
+    assert orders.count() == 1_000 and len(orders.inputFiles()) > 4
+    assert all(path.endswith(".parquet") for path in orders.inputFiles())
+
+
 def test_a_date_pattern_reads_other_layouts(spark, tmp_path):
     text = f"{ORDER_HEADER},order_date\nO,C,P,1,12/31/2024\n"
     found = read_text(spark, tmp_path, text, dialect=CsvDialect(date_pattern="M/d/yyyy"))
@@ -154,6 +186,16 @@ def test_only_earlier_output_is_replaced(spark, tmp_path):
     assert notes.exists()
 
 
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
+def test_a_table_that_another_job_wrote_to_is_not_replaced(spark, tmp_path, mode):
+    for _ in range(2):
+        path = write_table(spark.range(1), str(tmp_path), "orders")
+    spark.range(7, 8).write.parquet(path, mode=mode)
+    with pytest.raises(InputError, match="no earlier output"):
+        write_table(spark.range(1), str(tmp_path), "orders")
+    assert (7,) in spark.read.parquet(path).collect()
+
+
 class TestKeyedTable:
     @pytest.fixture
     def stored(self, spark, tmp_path) -> KeyedTable:
