@@ -23,20 +23,21 @@ def total(value: str, where: str | None = None) -> str:
 def limbs(name: str, value: str) -> dict[str, str]:
     """Split a double into three whole numbers: its integer part and two 26-bit fractions.
 
-    Whole numbers below 2^53 add up exactly, so sums of limbs are the same in any order, in any
-    number of steps, and in a stream as in a batch. That keeps seeded detectors repeatable at a
-    fraction of the cost of decimal arithmetic.
+    Whole numbers add up exactly, so sums of limbs are the same in any order, in any number of
+    steps, and in a stream as in a batch. That keeps seeded detectors repeatable at a fraction of
+    the cost of decimal arithmetic. The fractions are 64-bit integers, good for 2^38 rows in one
+    group. The integer part stays a double, so that it may be infinite, and is exact up to 2^53.
     """
     fraction = f"(({value}) - rint({value})) * {_LIMB}"
     return {
         f"{name}_whole": f"rint({value})",
-        f"{name}_coarse": f"rint({fraction})",
-        f"{name}_fine": f"rint(({fraction} - rint({fraction})) * {_LIMB})",
+        f"{name}_coarse": f"try_cast(rint({fraction}) AS bigint)",
+        f"{name}_fine": f"try_cast(rint(({fraction} - rint({fraction})) * {_LIMB}) AS bigint)",
     }
 
 
 def _join_limbs(whole: str, coarse: str, fine: str) -> str:
-    return f"({whole} + nanvl(({coarse} + {fine} / {_LIMB}) / {_LIMB}, 0D))"
+    return f"({whole} + coalesce(({coarse} + {fine} / {_LIMB}) / {_LIMB}, 0D))"
 
 
 def from_limbs(name: str) -> str:

@@ -5,6 +5,14 @@ from pyspark.sql import DataFrame
 _KEY_HASH = "_key_hash"
 
 
+def _comparable(rows: DataFrame, table: DataFrame, key: str) -> str:
+    """The key in a type that holds both sides: equal numbers of two types hash differently."""
+    if rows.schema[key].dataType == table.schema[key].dataType:
+        return key
+    [(_, common)] = rows.select(key).union(table.select(key)).dtypes
+    return f"CAST({key} AS {common})"
+
+
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key, of any size.
 
@@ -14,7 +22,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     gives both sides a shuffle of their own. It also lets the merge sort compare numbers instead
     of ids that all begin alike.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS {_KEY_HASH}"
+    hashed = ", ".join(_comparable(rows, table, key) for key in keys)
+    key_hash = f"xxhash64({hashed}) AS {_KEY_HASH}"
     joined = rows.selectExpr("*", key_hash).join(
         table.selectExpr("*", key_hash), [_KEY_HASH, *keys], how
     )

@@ -152,6 +152,15 @@ def test_rejections_without_return_ids_give_no_infinite_rate(spark, products, or
     assert by_feature(engineer_features(products, orders, returns))["rejection_rate"] == [0, 0, 0]
 
 
+@pytest.mark.parametrize("kind", ["int", "double", "decimal(9, 0)"])
+def test_keys_of_different_number_types_still_match(products, orders, returns, kind):
+    orders, returns = (
+        rows.withColumn("order_id", rows.order_id.substr(2, 1).cast(own))
+        for rows, own in ((orders, "bigint"), (returns, kind))
+    )
+    assert by_feature(engineer_features(products, orders, returns)) == WORKED_BY_HAND
+
+
 def test_missing_columns_are_named(products, orders, returns):
     with pytest.raises(InputError, match="'returns'.*refund_amount"):
         engineer_features(products, orders, returns.drop("refund_amount"))
