@@ -1,13 +1,12 @@
 """Connected components and shortest hop counts over edge tables."""
 
-import itertools
 import math
-from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,25 +97,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _search_within_task(links: pa.Table) -> pa.Table:
-    """Breadth-first search. Starting in order of source makes the lowest win every tie."""
-    hubs_of, nodes_of, reached = defaultdict(list), defaultdict(list), {}
-    columns = (links[name].to_pylist() for name in ("node", "hub", "source"))
-    for node, hub, source in zip(*columns):
-        hubs_of[node].append(hub)
-        nodes_of[hub].append(node)
-        if source is not None:
-            reached[node] = (0, source)
-    waiting = deque(sorted(reached, key=reached.get))
-    while waiting:
-        node = waiting.popleft()
-        hops, source = reached[node]
-        for hub in hubs_of[node]:
-            for other in nodes_of.pop(hub, ()):
-                if other not in reached:
-                    reached[other] = (hops + 1, source)
-                    waiting.append(other)
-    hops, sources = zip(*reached.values())
-    return pa.table({"node": list(reached), "hops": pa.array(hops, pa.int32()), "source": sources})
+    """Breadth-first search over nodes and hubs, a whole level at a time."""
+    nodes, hubs = (links[name].combine_chunks().dictionary_encode() for name in ("node", "hub"))
+    sources, node_count = links["source"].drop_null().unique().sort(), len(nodes.dictionary)
+    ends = nodes.indices.to_numpy(), hubs.indices.to_numpy() + node_count
+    degrees = np.bincount(np.concatenate(ends))
+    neighbors = pa.LargeListArray.from_arrays(
+        np.append(0, degrees.cumsum()), np.concatenate(ends[::-1])[np.argsort(np.concatenate(ends))]
+    )
+    level, source = np.full(len(degrees), -1, np.int32), np.full(len(degrees), len(sources))
+    source[ends[0]] = pc.index_in(links["source"], sources).fill_null(len(sources))
+    level[front := np.flatnonzero(source < len(sources))] = 0
+    while len(front):
+        reached = neighbors.take(front).flatten().to_numpy()
+        is_new = level[reached] < 0
+        np.minimum.at(source, reached[is_new], np.repeat(source[front], degrees[front])[is_new])
+        level[reached[is_new]] = level[front[0]] + 1
+        front = np.unique(reached[is_new])
+    found = np.flatnonzero(level[:node_count] >= 0)
+    names, origins = nodes.dictionary.take(found), sources.take(source[found])
+    return pa.table({"node": names, "hops": level[found] // 2, "source": origins})
 
 
 def hops_from_sources(links: DataFrame) -> DataFrame:
@@ -125,11 +125,12 @@ def hops_from_sources(links: DataFrame) -> DataFrame:
     ``links`` has (component, node, hub, source). Nodes that share a hub are one step apart, and
     ``source`` is a source node's own name and otherwise null. Unreachable nodes get no row.
 
-    Components that fit a task are searched there, many per task. Larger ones advance one step
-    at a time through joins and shed the nodes they have reached, until the rest fits as well.
+    Components that fit a task are searched there, many per task. In larger ones only the frontier
+    moves, past links that stay where they are stored. After 2, 4, 8 and so on further steps the
+    links of reached nodes are shed, until the rest fits as well.
     """
-    cores, found = links.sparkSession.sparkContext.defaultParallelism, []
-    for steps in itertools.count():
+    cores, found, steps = links.sparkSession.sparkContext.defaultParallelism, [], 0
+    while True:
         links = materialize(links)
         components = materialize(
             links.groupBy("component")
@@ -149,14 +150,26 @@ def hops_from_sources(links: DataFrame) -> DataFrame:
         if not too_large:
             return reduce(DataFrame.unionByName, found)
 
-        links = lookup(links, components.where("NOT fits"), "component", how="semi")
-        front = links.where("source IS NOT NULL")
-        found.append(front.selectExpr("node", f"{steps} AS hops", "source").distinct())
-        links = _advance(front, links.where("source IS NULL").drop("source"))
-
-
-def _advance(front: DataFrame, rest: DataFrame) -> DataFrame:
-    """The links ``rest``, in which nodes that share a hub with the ``front`` now have a source."""
-    lowest = named(source="min(source)")
-    touched = lookup(rest, front.groupBy("hub").agg(*lowest), "hub", how="inner")
-    return lookup(rest, touched.groupBy("node").agg(*lowest), "node")
+        links = materialize(lookup(links, components.where("NOT fits"), "component", how="semi"))
+        fronts = [materialize(links.select("node", "source").dropna().distinct())]
+        while len(fronts) <= steps + 2 and (size := fronts[-1].count()):
+            fronts.append(_advance(links.select("node", "hub"), fronts, size))
+        passed = [
+            front.selectExpr("node", f"{hops} AS hops", "source")
+            for hops, front in enumerate(fronts[:-1], start=steps)
+        ]
+        found, steps = found + passed, steps + len(passed)
+        rest = lookup(links.drop("source"), reduce(DataFrame.union, passed), "node", how="anti")
+        links = lookup(rest, fronts[-1], "node")
+
+
+def _advance(links: DataFrame, fronts: list[DataFrame], size: int) -> DataFrame:
+    """The next frontier after one of ``size`` nodes. It can touch only the last two."""
+
+    def step(table: DataFrame, rows: int, start: str, end: str) -> DataFrame:
+        table = F.broadcast(table) if rows <= LINKS_PER_TASK else table
+        return links.join(table, start).groupBy(end).agg(*named(source="min(source)"))
+
+    hubs = materialize(step(fronts[-1], size, "node", "hub"))
+    nodes = step(hubs, hubs.count(), "hub", "node")
+    return materialize(nodes.join(reduce(DataFrame.union, fronts[-2:]), "node", "anti"))

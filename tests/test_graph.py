@@ -11,7 +11,9 @@ from tests.helpers import assert_rows, table
 
 
 @pytest.mark.usefixtures("spread_out")
-def test_components_of_a_long_chain_a_hub_and_a_sparse_graph(spark):
+@pytest.mark.parametrize("edges_per_merge", [100, 10**6])
+def test_components_of_a_long_chain_a_hub_and_a_sparse_graph(spark, monkeypatch, edges_per_merge):
+    monkeypatch.setattr(graph, "EDGES_PER_MERGE", edges_per_merge)
     random = np.random.default_rng(4)
     chain = [f"chain{node}" for node in random.permutation(1_500)]
     edges = list(zip(chain, chain[1:]))
