@@ -126,14 +126,13 @@ def dbscan_clusters(
     return lookup(members, sizes, "cluster_id").select(*members.columns, "cluster_size")
 
 
-def nearest_customers(vectors: DataFrame, count: int = 5, thoroughness: float = 0.7) -> DataFrame:
-    """Each customer's ``count`` closest look-alikes, numbered by ``position``, with true distances.
+def nearest_customers(vectors: DataFrame, count: int = 5) -> DataFrame:
+    """Each customer's ``count`` nearest look-alikes, exactly, numbered by ``position``.
 
-    At a ``thoroughness`` of 1 they are exactly the nearest. Less spares the visits to blocks that
-    a customer's neighbourhood only grazes, which are many and rarely hold a neighbour.
+    Between equally near ones the lower id comes first.
     """
     points = _representatives(vectors, count + 1)
-    nearest = nearest_points(points, count + 1, thoroughness=thoroughness)
+    nearest = nearest_points(points, count + 1)
     lists = nearest.groupBy("id").agg(
         *named(nearest="sort_array(collect_list(struct(distance, neighbor_id)))")
     )

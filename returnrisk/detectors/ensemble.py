@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.config import DetectorSettings, FeatureRules
+from returnrisk.detectors.density import dbscan_outliers
 from returnrisk.detectors.density_sample import SAMPLE_SCHEMA, DensitySample
 from returnrisk.detectors.isolation import TREE_SCHEMA, Forest, score_cutoff
 from returnrisk.detectors.zscore import is_outlying
@@ -25,6 +26,7 @@ from returnrisk.sources.schemas import InputError
 
 FLAGS = ("isolation_anomaly", "dbscan_anomaly", "statistical_anomaly")
 VOTES = f"({' + '.join(f'int({flag})' for flag in FLAGS)})"
+SCORED_COLUMNS = ("customer_id", *FEATURES, *FLAGS, "fraud_score", "is_fraudster", "fraud_type")
 
 # Someone who returned nothing cannot abuse returns. Such customers shape the fit, as they show
 # what is ordinary, but are never flagged.
@@ -43,19 +45,8 @@ class RiskModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Append the three flags and ``fraud_score``, in one pass and without fitting."""
-        return self._vote(_consult(features, self.scale, self.forest, self.sample))
-
-    def _vote(self, consulted: DataFrame) -> DataFrame:
-        verdicts = (
-            f"isolation_score > {literal(self.isolation_cutoff)}",
-            "near_noise",
-            is_outlying(self.scale, self.settings),
-        )
-        eligible = CAN_BE_FLAGGED if self.scale.customers else "false"
-        flags = {flag: f"{eligible} AND {verdict}" for flag, verdict in zip(FLAGS, verdicts)}
-        return consulted.select("*", *named(**flags)).selectExpr(
-            "* EXCEPT (isolation_score, near_noise)", f"{VOTES} / {len(FLAGS)} AS fraud_score"
-        )
+        consulted = _consult(features, self.scale, self.forest, self.sample)
+        return _vote(consulted, self.scale, self.isolation_cutoff, self.settings)
 
     def save(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
         """Add the model to a folder as its next version, or as the given one.
@@ -121,6 +112,17 @@ def _consult(features: DataFrame, scale: Scale, forest: Forest, sample: DensityS
     return with_vector.withColumns(answers).drop("_vector")
 
 
+def _vote(
+    consulted: DataFrame, scale: Scale, cutoff: float, settings: DetectorSettings
+) -> DataFrame:
+    verdicts = (f"isolation_score > {literal(cutoff)}", "near_noise", is_outlying(scale, settings))
+    eligible = CAN_BE_FLAGGED if scale.customers else "false"
+    flags = {flag: f"{eligible} AND {verdict}" for flag, verdict in zip(FLAGS, verdicts)}
+    return consulted.select("*", *named(**flags)).selectExpr(
+        "* EXCEPT (isolation_score, near_noise)", f"{VOTES} / {len(FLAGS)} AS fraud_score"
+    )
+
+
 def fit_and_score(
     features: DataFrame,
     settings: DetectorSettings = DetectorSettings(),
@@ -140,7 +142,13 @@ def fit_and_score(
     consulted = materialize(_consult(features, scale, forest, sample))
     cutoff = score_cutoff(consulted, scale.customers, settings)
     model = RiskModel(settings, scale, forest, cutoff, sample)
-    return model, model._vote(consulted)
+    return model, _vote(consulted, scale, cutoff, settings)
+
+
+def _labelled_features(shop: Shop, rules: FeatureRules) -> DataFrame:
+    """The labels only ride along, so that no join is left to repeat for each use of the scores."""
+    features = engineer_features(shop.products, shop.orders, shop.returns, rules)
+    return attach_labels(features, shop.customers)
 
 
 def score_customers(
@@ -149,6 +157,27 @@ def score_customers(
     rules: FeatureRules = FeatureRules(),
 ) -> DataFrame:
     """The scored table: 15 features, three flags, ``fraud_score`` and the known labels."""
-    features = engineer_features(shop.products, shop.orders, shop.returns, rules)
-    _, scored = fit_and_score(features, settings)
-    return attach_labels(scored, shop.customers)
+    _, scored = fit_and_score(_labelled_features(shop, rules), settings)
+    return scored.select(*SCORED_COLUMNS)
+
+
+def score_with_exact_density(
+    shop: Shop,
+    settings: DetectorSettings = DetectorSettings(),
+    rules: FeatureRules = FeatureRules(),
+) -> DataFrame:
+    """``score_customers`` with the density vote of exact DBSCAN over all customers.
+
+    It ignores ``sample_size``. It costs a distance join, and gives no model to score others with.
+    """
+    features, scale = measured(_labelled_features(shop, rules))
+    drawn = scale.draw(features, settings.fitting_rows, settings.seed)
+    forest = Forest.fit(features.sparkSession, drawn, scale.customers, settings)
+    noise = dbscan_outliers(scale.vectors(features), settings)
+    consulted = materialize(
+        features.withColumn("isolation_score", forest.score(F.expr(scale.vector()))).join(
+            noise.selectExpr("customer_id", "dbscan_anomaly AS near_noise"), "customer_id"
+        )
+    )
+    cutoff = score_cutoff(consulted, scale.customers, settings)
+    return _vote(consulted, scale, cutoff, settings).select(*SCORED_COLUMNS)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from returnrisk.analytics.evaluation import evaluate_performance
 from returnrisk.analytics.triage import top_suspicious
 from returnrisk.config import DetectorSettings
-from returnrisk.detectors.ensemble import score_customers
+from returnrisk.detectors.ensemble import score_customers, score_with_exact_density
 from returnrisk.features.labels import has_labels
-from returnrisk.session import concurrently, materialize
+from returnrisk.session import concurrently
 from returnrisk.sources.datasets import Source, read_shop
 from returnrisk.sources.files import CSV, CsvDialect, write_table
 
@@ -36,10 +36,11 @@ def run_score_job(
     settings: DetectorSettings = DetectorSettings(),
     dialect: CsvDialect = CsvDialect(),
     file_format: str = CSV,
+    exact_density: bool = False,
 ) -> ScoreRun:
     """Read and check the four tables, score every customer and write the results to ``output``."""
     shop = read_shop(spark, source, dialect)
-    scores = materialize(score_customers(shop, settings))
+    scores = (score_with_exact_density if exact_density else score_customers)(shop, settings)
     performance = evaluate_performance(scores)
     run = ScoreRun(
         scores,

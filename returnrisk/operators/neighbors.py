@@ -1,7 +1,7 @@
 """Distance self-joins that never list all pairs.
 
 Points are shuffled into blocks of bounded size that follow the data's density. A point is then
-sent as a visitor to just those other blocks whose bounding box is within its reach. Each task
+sent as a visitor to just those other blocks whose bounds are within its reach. Each task
 holds one block, streams its visitors past it and returns counts, nearest points or links.
 
 Every function takes a table with a unique string ``id`` and an ``array<double>`` ``vector``.
@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +34,12 @@ LAYOUT_SAMPLE = 524_288
 MOST_SAMPLED_PER_CELL = 64
 FEWEST_SAMPLED_PER_CELL = 8
 
-Prepare = Callable[[pa.Table], pa.Table]
+# So many points of each block go ahead to find out which blocks are connected.
+SCOUTS = 256
+
+_POINT = "id string, vector array<double>"
+# From a block's points and its number to rows by the block they go to; its own gets the residents.
+Send = Callable[[pa.Table, int], Iterator[tuple[int, pa.Table]]]
 Meet = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -46,21 +52,24 @@ def _plan_cells(points: DataFrame, point_count: int, cell_count: int) -> CellTre
 
 
 def _measure_cells(points: DataFrame, tree: CellTree) -> pa.Table:
-    """Each ``cell`` with its true ``size`` and the corners ``low`` and ``high`` of its points."""
+    """Each ``cell`` with its true ``size``, ``radius``, and corners ``low`` and ``high``."""
 
-    @F.arrow_udf("int")
-    def cell_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(tree.locate(to_matrix(vectors)))
+    @F.arrow_udf("cell int, away double")
+    def place(vectors: pa.Array) -> pa.Array:
+        cells = tree.locate(matrix := to_matrix(vectors))
+        found = {"cell": cells, "away": tree.from_center(matrix, cells)}
+        return pa.record_batch(found).to_struct_array()
 
     def corner(extreme: str) -> str:
         return f"array({', '.join(f'{extreme}(vector[{axis}])' for axis in range(tree.width))})"
 
-    extents = named(size="count(*)", low=corner("min"), high=corner("max"))
-    return points.groupBy(cell_of("vector").alias("cell")).agg(*extents).toArrow()
+    extents = named(size="count(*)", radius="max(away)", low=corner("min"), high=corner("max"))
+    placed = points.select("vector", place("vector").alias("place")).select("vector", "place.*")
+    return placed.groupBy("cell").agg(*extents).toArrow()
 
 
 class Blocks:
-    """A materialized table of points, laid out in spatial blocks with one task each."""
+    """The layout of a materialized table of points in spatial blocks with one task each."""
 
     def __init__(self, points: DataFrame, point_count: int):
         cores = points.sparkSession.sparkContext.defaultParallelism
@@ -68,45 +77,44 @@ class Blocks:
         tree = _plan_cells(points, point_count, math.ceil(point_count / block_size))
         boxes = _measure_cells(points, tree)
         cells = boxes["cell"].to_numpy()
-        tree.enclose(cells, to_matrix(boxes["low"]), to_matrix(boxes["high"]))
+        corners = to_matrix(boxes["low"]), to_matrix(boxes["high"])
+        tree.enclose(cells, *corners, boxes["radius"].to_numpy())
         shards = np.zeros(cells.max() + 1, dtype=np.int64)
         shards[cells] = np.ceil(boxes["size"].to_numpy() / (2 * block_size))
-        first = np.cumsum(shards) - shards
+        self._tree, self._first, self._shards = tree, np.cumsum(shards) - shards, shards
+
+    def place(self, points: DataFrame) -> DataFrame:
+        """Add each point's ``block``."""
 
         @F.arrow_udf("int")
         def block_of(vectors: pa.Array, hashes: pa.Array) -> pa.Array:
-            cell = tree.locate(to_matrix(vectors))
-            return pa.array(first[cell] + hashes.to_numpy() % shards[cell], pa.int32())
+            cell = self._tree.locate(to_matrix(vectors))
+            return pa.array(self._first[cell] + hashes.to_numpy() % self._shards[cell], pa.int32())
 
-        self._tree, self._first, self._shards = tree, first, shards
-        self._count = int(shards.sum())
-        self._points = points.withColumn("block", block_of("vector", F.xxhash64("id")))
+        return points.withColumn("block", block_of("vector", F.xxhash64("id")))
+
+    def around(self, points: pa.Table, home: int, reach) -> Iterator[tuple[int, np.ndarray, bool]]:
+        """Other blocks, the rows that have them within ``reach``, and whether all of the block."""
+        covering = []
+        grazing = self._tree.near(
+            to_matrix(points["vector"]), reach, lambda *hit: covering.append(hit)
+        )
+        for whole, found in ((False, grazing), (True, covering)):
+            for node, rows in found:
+                for cell in self._tree.cells_below(node):
+                    blocks = range(self._first[cell], self._first[cell] + self._shards[cell])
+                    yield from ((block, rows, whole) for block in blocks if block != home)
 
     def exchange(
-        self, prepare: Prepare, added: str, meet: Meet, schema: str, one_way: bool = False
+        self, placed: DataFrame, send: Send, sent: str, meet: Meet, schema: str
     ) -> DataFrame:
-        """Bring together all points that are within reach of each other.
-
-        Args:
-            prepare: Appends the columns ``added`` to one block's points. Among them is
-                ``reach``, how far the point travels; a negative one keeps it at home.
-            meet: Turns a block's points and its visitors into rows of ``schema``.
-            one_way: Two blocks meet only once, which is enough for symmetric questions.
-        """
-        tree, first, shards = self._tree, self._first, self._shards
+        """Let each block ``send`` rows of the layout ``sent``, and then ``meet`` its visitors."""
 
         def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            batches = list(batches)
-            if not batches:
-                return
-            home = batches[0]["block"][0].as_py()
-            points = prepare(_in_order(batches).drop_columns("block"))
-            yield from _addressed(points, home, visitor=False)
-            points = points.filter(points["reach"].to_numpy() >= 0)
-            for cell, rows in tree.near(to_matrix(points["vector"]), points["reach"].to_numpy()):
-                for block in range(first[cell], first[cell] + shards[cell]):
-                    if block != home and (not one_way or _visits(home, block)):
-                        yield from _addressed(points.take(rows), block, visitor=True)
+            if batches := list(batches):
+                home = batches[0]["block"][0].as_py()
+                for block, rows in send(_in_order(batches).drop_columns("block"), home):
+                    yield from _addressed(rows, block, visitor=block != home)
 
         def host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             residents, visitors = [], []
@@ -119,11 +127,11 @@ class Blocks:
             if sum(map(len, residents)):
                 yield from meet(_in_order(residents), visitors)
 
-        carried = ", ".join(f"{c} {kind}" for c, kind in self._points.dtypes if c != "block")
+        count = int(self._shards.sum())
         return (
-            self._points.repartitionById(self._count, "block")
-            .mapInArrow(travel, f"{carried}, {added}, block int, visitor boolean")
-            .repartitionById(self._count, "block")
+            placed.repartitionById(count, "block")
+            .mapInArrow(travel, f"{sent}, block int, visitor boolean")
+            .repartitionById(count, "block")
             .sortWithinPartitions("visitor")
             .mapInArrow(host, schema)
         )
@@ -140,21 +148,16 @@ def _visits(home: int, other: int) -> bool:
 
 
 def _addressed(points: pa.Table, block: int, visitor: bool) -> list[pa.RecordBatch]:
-    points = points.append_column("block", pa.array(np.full(len(points), block, np.int32)))
-    return points.append_column("visitor", pa.repeat(visitor, len(points))).to_batches()
-
-
-def _with_reach(points: pa.Table, reach) -> pa.Table:
-    return points.append_column("reach", pa.array(np.full(len(points), reach, dtype=float)))
+    address = {
+        "block": np.full(len(points), block, np.int32),
+        "visitor": np.full(len(points), visitor),
+    }
+    return pa.table(dict(zip(points.column_names, points.columns)) | address).to_batches()
 
 
-def _exchange(
-    points: DataFrame, prepare: Prepare, added: str, meet: Meet, schema: str, one_way: bool = False
-) -> DataFrame:
+def _lay_out(points: DataFrame) -> Blocks | None:
     point_count = points.count()
-    if not point_count:
-        return points.sparkSession.createDataFrame([], schema)
-    return Blocks(points, point_count).exchange(prepare, added, meet, schema, one_way)
+    return Blocks(points, point_count) if point_count else None
 
 
 def _weigh_close(
@@ -178,35 +181,42 @@ def _weigh_close(
 def radius_weights(points: DataFrame, radius: float) -> DataFrame:
     """Each ``id`` with the summed ``weight`` of all points within ``radius``, itself included.
 
-    ``points`` must be materialized.
+    ``points`` must be materialized. Two blocks meet once. Points that reach all of another block
+    add its known weight at home, and a nameless one of them goes there with their joint weight.
     """
+    if not (blocks := _lay_out(points)):
+        return points.select("id", "weight")
+    placed = blocks.place(points.select("id", "vector", "weight"))
+    block_weight = dict(placed.groupBy("block").sum("weight").collect())
+
+    def send(own: pa.Table, home: int) -> Iterator[tuple[int, pa.Table]]:
+        weight, gained = own["weight"].to_numpy(), np.zeros(len(own), np.int64)
+        visitors = own.append_column("gained", pa.repeat(0, len(own)))
+        for block, rows, whole in blocks.around(own, home, radius):
+            if whole and _visits(home, block):
+                gained[rows] += block_weight[block]
+                envoy = visitors.take(rows[:1]).set_column(0, "id", pa.nulls(1, own["id"].type))
+                yield block, envoy.set_column(2, "weight", [[weight[rows].sum()]])
+            elif _visits(home, block):
+                yield block, visitors.take(rows)
+        yield home, own.append_column("gained", pa.array(gained))
 
     def weigh(residents: pa.Table, visitors: Iterable[pa.RecordBatch]):
         local, weight = PointSet(to_matrix(residents["vector"])), residents["weight"].to_numpy()
-        at_home, _ = _weigh_close(local, weight, residents, radius)
+        at_home = residents["gained"].to_numpy() + _weigh_close(local, weight, residents, radius)[0]
         for batch in visitors:
             abroad, gained = _weigh_close(local, weight, batch, radius)
             at_home += gained
             yield pa.record_batch({"id": batch["id"], "weight": abroad}).filter(abroad > 0)
         yield from pa.table({"id": residents["id"], "weight": at_home}).to_batches()
 
-    parts = _exchange(
-        points.select("id", "vector", "weight"),
-        lambda block: _with_reach(block, radius),
-        "reach double",
-        weigh,
-        "id string, weight bigint",
-        one_way=True,
-    )
-    return parts.groupBy("id").agg(*named(weight="sum(weight)"))
+    sent = f"{_POINT}, weight bigint, gained bigint"
+    parts = blocks.exchange(placed, send, sent, weigh, "id string, weight bigint")
+    return parts.where("id IS NOT NULL").groupBy("id").agg(*named(weight="sum(weight)"))
 
 
 def nearest_points(
-    points: DataFrame,
-    count: int,
-    limit: float = math.inf,
-    skip_within: float = -1.0,
-    thoroughness: float = 1.0,
+    points: DataFrame, count: int, limit: float = math.inf, skip_within: float = -1.0
 ) -> DataFrame:
     """(id, neighbor_id, distance) for each point's ``count`` nearest, itself included.
 
@@ -215,11 +225,12 @@ def nearest_points(
         limit: Points farther away than this are not wanted.
         skip_within: A point that is seen at a glance to have ``count`` points this close gets no
             rows. In dense regions that spares nearly every point the search.
-        thoroughness: Share of the distance to the ``count``-th nearest point of its own block
-            that a point travels. At 1 the result is exact.
     """
+    schema = "id string, neighbor_id string, distance double"
+    if not (blocks := _lay_out(points)):
+        return points.sparkSession.createDataFrame([], schema)
 
-    def look_around(block: pa.Table) -> pa.Table:
+    def send(block: pa.Table, home: int) -> Iterator[tuple[int, pa.Table]]:
         local = PointSet(to_matrix(block["vector"]))
         glance = local.sure_reach(local.points, count)
         bound = np.where(glance <= skip_within, -1.0, limit)
@@ -227,7 +238,9 @@ def nearest_points(
         row, _, distance = local.nearest(local.points[seekers], count, limit)
         last = np.flatnonzero(row[count - 1 :] == row[: max(len(row) - count + 1, 0)]) + count - 1
         bound[seekers[row[last]]] = distance[last]
-        return _with_reach(block.append_column("bound", pa.array(bound)), bound * thoroughness)
+        yield home, (block := block.append_column("bound", pa.array(bound)))
+        for other, rows, _ in blocks.around(block.take(seekers), home, bound[seekers]):
+            yield other, block.take(seekers[rows])
 
     def search(residents: pa.Table, visitors: Iterable[pa.RecordBatch]):
         local, ids = PointSet(to_matrix(residents["vector"])), residents["id"].chunk(0)
@@ -239,13 +252,8 @@ def nearest_points(
                 {"id": batch["id"].take(row), "neighbor_id": ids.take(member), "distance": distance}
             )
 
-    found = _exchange(
-        points.select("id", "vector"),
-        look_around,
-        "bound double, reach double",
-        search,
-        "id string, neighbor_id string, distance double",
-    )
+    placed = blocks.place(points.select("id", "vector"))
+    found = blocks.exchange(placed, send, f"{_POINT}, bound double", search, schema)
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id"))
     return found.withColumn("rank", rank).where(f"rank <= {count}").drop("rank")
 
@@ -277,18 +285,17 @@ def _merge_close(
 def radius_components(points: DataFrame, radius: float) -> DataFrame:
     """Each ``id`` with a ``component`` that all points chained by steps within ``radius`` share.
 
-    Each block first merges its own points into pieces, so only links between pieces reach the
-    graph algorithm. ``points`` must be materialized.
+    Each block first merges its own points into pieces, and a few scouts link the pieces of
+    different blocks. In dense regions that finds nearly everything. A second pass finds the rest:
+    in it a point stays at home only if its component leads in both blocks, so that of two points
+    in different components one always travels. ``points`` must be materialized.
     """
-
-    def merge_at_home(block: pa.Table) -> pa.Table:
-        local, nodes = PointSet(to_matrix(block["vector"])), np.arange(len(block))
-        root = _merge_close(local, nodes, local.points, nodes, radius)
-        return _with_reach(block.append_column("piece", block["id"].take(root)), radius)
+    if not (blocks := _lay_out(points)):
+        return points.selectExpr("id", "id AS component")
+    placed = blocks.place(points.select("id", "vector"))
 
     def link(residents: pa.Table, visitors: Iterable[pa.RecordBatch]):
         local, own = PointSet(to_matrix(residents["vector"])), residents["piece"].chunk(0)
-        yield _edges(residents["id"].chunk(0), own, between_pieces=False)
         for batch in visitors:
             pieces = pa.concat_arrays([own, batch["piece"]]).dictionary_encode()
             at_home, abroad = np.split(pieces.indices.to_numpy(), [len(own)])
@@ -296,19 +303,43 @@ def radius_components(points: DataFrame, radius: float) -> DataFrame:
             moved, names = np.flatnonzero(root != np.arange(len(root))), pieces.dictionary
             yield _edges(names.take(moved), names.take(root[moved]), between_pieces=True)
 
-    edges = materialize(
-        _exchange(
-            points.select("id", "vector"),
-            merge_at_home,
-            "piece string, reach double",
-            link,
-            "a string, b string, between_pieces boolean",
-            one_way=True,
+    def send_scouts(own: pa.Table, home: int) -> Iterator[tuple[int, pa.Table]]:
+        local, nodes = PointSet(to_matrix(own["vector"])), np.arange(len(own))
+        root = _merge_close(local, nodes, local.points, nodes, radius)
+        yield home, (own := own.append_column("piece", own["id"].take(root)))
+        scouts = own.take(nodes[:: math.ceil(len(own) / SCOUTS)])
+        yield from (
+            (block, scouts.take(rows)) for block, rows, _ in blocks.around(scouts, home, radius)
         )
-    )
-    pieces = edges.where("NOT between_pieces").selectExpr("a AS id", "b AS node")
-    merged = connected_components(edges.where("between_pieces"))
-    return lookup(pieces, merged, "node").selectExpr("id", "coalesce(component, node) AS component")
+
+    def report_and_link(residents: pa.Table, visitors: Iterable[pa.RecordBatch]):
+        yield _edges(residents["id"].chunk(0), residents["piece"].chunk(0), between_pieces=False)
+        yield from link(residents, visitors)
+
+    sent, schema = f"{_POINT}, piece string", "a string, b string, between_pieces boolean"
+    edges = materialize(blocks.exchange(placed, send_scouts, sent, report_and_link, schema))
+    pieces = edges.where("NOT between_pieces").selectExpr("a AS id", "b AS piece")
+    placed = materialize(placed.join(_merged(pieces, edges.where("between_pieces")), "id"))
+    sizes = placed.groupBy("block", "piece").count()
+    leading = dict(sizes.groupBy("block").agg(F.max_by("piece", "count")).collect())
+
+    def send_rest(own: pa.Table, home: int) -> Iterator[tuple[int, pa.Table]]:
+        yield home, own
+        is_stray = np.asarray(pc.not_equal(own["piece"], leading[home]))
+        for block, rows, _ in blocks.around(own, home, radius):
+            if leading[block] == leading[home]:
+                yield block, own.take(rows[is_stray[rows]])
+            elif _visits(home, block):
+                yield block, own.take(rows)
+
+    edges = blocks.exchange(placed, send_rest, sent, link, schema)
+    return _merged(placed, edges).withColumnRenamed("piece", "component")
+
+
+def _merged(pieces: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, piece) once the pieces that ``edges`` connect are one."""
+    members = lookup(pieces.selectExpr("id", "piece AS node"), connected_components(edges), "node")
+    return members.selectExpr("id", "coalesce(component, node) AS piece")
 
 
 def _edges(a: pa.Array, b: pa.Array, between_pieces: bool) -> pa.RecordBatch:

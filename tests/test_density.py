@@ -10,8 +10,10 @@ from returnrisk.analytics.evaluation import dbscan_radius_sweep
 from returnrisk.config import DetectorSettings
 from returnrisk.detectors import density
 from returnrisk.detectors.density_sample import dbscan_sampled_outliers
+from returnrisk.detectors.ensemble import score_with_exact_density
 from returnrisk.operators import neighbors
 from returnrisk.operators.sampling import fixed_size_sample
+from returnrisk.session import materialize
 from tests import brute_force
 from tests.helpers import assert_rows
 
@@ -31,6 +33,7 @@ def small_blocks(monkeypatch, spread_out):
     monkeypatch.setattr(neighbors, "SMALLEST_BLOCK", 16)
     monkeypatch.setattr(neighbors, "LARGEST_BLOCK", 48)
     monkeypatch.setattr(neighbors, "LAYOUT_SAMPLE", 70)
+    monkeypatch.setattr(neighbors, "SCOUTS", 2)
 
 
 @pytest.fixture(scope="module")
@@ -123,9 +126,11 @@ def look_alike_hits(found: DataFrame, ids: list[str], points: np.ndarray) -> flo
     return (frame.distance <= np.sort(distances, axis=1)[own, 5] + 1e-9).mean()
 
 
-def test_a_thorough_search_finds_exactly_the_nearest(spark, points):
-    found = density.nearest_customers(as_vectors(spark, points), thoroughness=1.0)
+def test_look_alikes_are_exactly_the_nearest_whatever_the_layout(spark, points, monkeypatch):
+    found = materialize(density.nearest_customers(as_vectors(spark, points)))
     assert look_alike_hits(found, [name(row) for row in range(len(points))], points) == 1
+    monkeypatch.setattr(neighbors, "LARGEST_BLOCK", 400)
+    assert_rows(density.nearest_customers(as_vectors(spark, points)), found)
 
 
 @pytest.fixture(scope="module")
@@ -135,9 +140,18 @@ def customers(fitted) -> tuple[list[str], np.ndarray]:
     return [row.customer_id for row in rows], np.array([row.vector for row in rows])
 
 
-def test_the_default_search_finds_nearly_all_look_alikes(fitted, customers):
+def test_look_alikes_of_real_customers(fitted, customers):
     features, scale = fitted
-    assert look_alike_hits(density.nearest_customers(scale.vectors(features)), *customers) > 0.95
+    assert look_alike_hits(density.nearest_customers(scale.vectors(features)), *customers) == 1
+
+
+def test_the_exact_density_vote_rests_on_everyone(shop, customers, scored):
+    (ids, points), settings = customers, DetectorSettings(sample_size=50)
+    found = score_with_exact_density(shop, settings)
+    noise = dict(zip(ids, brute_force.roles(points, 0.5) == "noise"))
+    for row in found.collect():
+        assert row.dbscan_anomaly == (noise[row.customer_id] and row.total_returns > 0)
+    assert_rows(found, scored)
 
 
 def test_look_alikes_among_very_few(spark):
