@@ -12,9 +12,6 @@ from returnrisk.functions.text import digest, words
 from returnrisk.operators.joins import lookup
 from returnrisk.session import materialize
 
-# Words are hashed to this many dimensions, so the themes' model does not grow with the vocabulary.
-THEME_DIMENSIONS = 2**14
-
 _REASON_KEY = f"{digest('return_reason')} AS reason_key"
 _REASON_WORDS = f"{words('return_reason')} AS words"
 
@@ -43,8 +40,8 @@ def _term_matches(returns: DataFrame, lexicon: DataFrame, kind: str) -> DataFram
     """(reason_key, start, term, weight) wherever a term's words follow one another in a reason.
 
     Every word position is joined to the terms that begin with its word, carrying only as many
-    following words as the longest term has. The lexicon may be of any size. Rows repeat where
-    returns share a reason.
+    following words as the longest term has. The lexicon may be of any size. A reason that many
+    returns share is read once.
     """
     terms = (
         lexicon.where(f"kind = {literal(kind)}")
@@ -53,7 +50,9 @@ def _term_matches(returns: DataFrame, lexicon: DataFrame, kind: str) -> DataFram
     )
     longest = terms.selectExpr("max(size(phrase))").first()[0] or 1
     positions = (
-        returns.selectExpr(_REASON_KEY, _REASON_WORDS)
+        returns.select("return_reason")
+        .distinct()
+        .selectExpr(_REASON_KEY, _REASON_WORDS)
         .selectExpr("*", "posexplode_outer(words) AS (start, word)")
         .selectExpr("reason_key", "start", "word", f"slice(words, start + 1, {longest}) AS ahead")
     )
@@ -82,7 +81,6 @@ def reason_sentiment(returns: DataFrame, lexicon: DataFrame) -> DataFrame:
     returns = returns.where("customer_id IS NOT NULL AND return_reason IS NOT NULL")
     tones = (
         _term_matches(returns, lexicon, "sentiment")
-        .distinct()
         .groupBy("reason_key")
         .agg(*named(tone="sum(weight)"))
     )
@@ -102,10 +100,10 @@ def reason_sentiment(returns: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _with_themes(reasons: DataFrame, themes: int, seed: int) -> DataFrame:
+def _with_themes(reasons: DataFrame, themes: int, seed: int, dimensions: int) -> DataFrame:
     """Add ``cluster_id``, by k-means over unit vectors that weigh a reason's ``words`` equally."""
     hashed = HashingTF(
-        inputCol="words", outputCol="hashed", numFeatures=THEME_DIMENSIONS, binary=True
+        inputCol="words", outputCol="hashed", numFeatures=dimensions, binary=True
     ).transform(reasons)
     vectors = materialize(Normalizer(inputCol="hashed", outputCol="features").transform(hashed))
     # KMeans fails when it is asked for more clusters than there are different vectors.
@@ -117,16 +115,25 @@ def _with_themes(reasons: DataFrame, themes: int, seed: int) -> DataFrame:
 
 
 def reason_text_clusters(
-    returns: DataFrame, themes: int = 10, keywords: int = 5, seed: int = DetectorSettings.seed
+    returns: DataFrame,
+    themes: int = 10,
+    keywords: int = 5,
+    seed: int = DetectorSettings.seed,
+    dimensions: int = 2**16,
 ) -> DataFrame:
-    """Group the distinct reasons that have words into themes, and name each by its keywords."""
+    """Group the distinct reasons that have words into themes, and name each by its keywords.
+
+    Words are hashed to ``dimensions`` places, so that the model has ``themes * dimensions`` numbers
+    whatever the vocabulary. Themes rest on common words: choose it well above their number. The
+    rare words that share their places add only an even noise. Keywords are counted exactly.
+    """
     reasons = (
         returns.groupBy("return_reason")
         .agg(*named(return_count="count(*)"))
         .selectExpr("*", f"array_distinct({words('return_reason')}) AS words")
         .where("size(words) > 0")
     )
-    themed = materialize(_with_themes(reasons, themes, seed))
+    themed = materialize(_with_themes(reasons, themes, seed, dimensions))
     commonest = Window.partitionBy("cluster_id").orderBy(F.desc("count"), "word")
     names = (
         themed.selectExpr("cluster_id", "explode(words) AS word")

@@ -64,6 +64,21 @@ def test_themes_are_tight_and_named_by_their_commonest_words(spark, scale):
         assert all(list(keywords) == commonest for keywords in theme.keywords)
 
 
+def test_themes_stay_tight_with_a_vocabulary_far_beyond_the_dimensions(spark):
+    def reason(number: int) -> str:
+        common = (f"theme{number % 10}word{word}" for word in range(6))
+        return " ".join([*common, *(f"rare{number}word{word}" for word in range(8))])
+
+    def scatter(texts: pd.Series) -> float:
+        uses = Counter(word for text in texts for word in text.split())
+        return len(texts) - sum(count**2 for count in uses.values()) / 14 / len(texts)
+
+    returns = table(spark, RETURNS, "return_reason", *zip(map(reason, range(5_000))))
+    found = reasons.reason_text_clusters(returns, dimensions=512).toPandas()
+    within = found.groupby("cluster_id").return_reason.apply(scatter).sum()
+    assert within <= 0.85 * scatter(found.return_reason)
+
+
 def test_fewer_reasons_than_themes(spark):
     texts = ["Too big", "big, too", "Too big", "Broken", "???", None]
     found = reasons.reason_text_clusters(table(spark, RETURNS, "return_reason", *zip(texts)))
