@@ -61,6 +61,16 @@ def exposure_counters(columns: Collection[str]) -> dict[str, str]:
     }
 
 
+def timing_counters(days: str, rules: FeatureRules) -> dict[str, str]:
+    """What one return adds by the days that it took."""
+    return {
+        "timed_returns": f"bigint({days} IS NOT NULL)",
+        "quick_returns": f"bigint({days} <= {literal(float(rules.quick_days))})",
+        "late_returns": f"bigint({is_late(rules, days)})",
+        **limbs("days", days),
+    }
+
+
 def return_counters(columns: Collection[str], rules: FeatureRules) -> dict[str, str]:
     """What one return row adds. Status, reason and days count only if among its ``columns``."""
 
@@ -70,22 +80,21 @@ def return_counters(columns: Collection[str], rules: FeatureRules) -> dict[str,
     days = known(optional("days_to_return", "double"))
     reason = optional("return_reason", "string")
     has_id = "bigint(return_id IS NOT NULL)"
-    timing = {
-        "timed_returns": f"bigint({days} IS NOT NULL)",
-        "quick_returns": f"bigint({days} <= {literal(float(rules.quick_days))})",
-        "late_returns": f"bigint({is_late(rules, days)})",
-        **limbs("days", days),
-    }
     return {
         "return_rows": "1L",
         "returns": has_id,
         "rejections": f"bigint({is_rejected(optional('return_status', 'string'))})",
         "suspicious_reasons": f"bigint({has_suspicious_reason(rules, reason)})",
         **limbs("refunded", known("refund_amount")),
-        **scaled(timing, has_id),
+        **scaled(timing_counters(days, rules), has_id),
     }
 
 
+def needs_derived_days(columns: Collection[str]) -> bool:
+    """Whether returns with these columns state a date but not their days since the order."""
+    return "return_date" in columns and "days_to_return" not in columns
+
+
 def scaled(counters: dict[str, str], factor: str) -> dict[str, str]:
     """The same counters, each counting ``factor`` times."""
     return {name: f"{value} * {factor}" for name, value in counters.items()}

@@ -58,7 +58,7 @@ def _require_inputs(products: DataFrame, orders: DataFrame, returns: DataFrame)
 
 def _with_days(returns: DataFrame, orders: DataFrame) -> DataFrame:
     """Returns that state a date but no ``days_to_return`` get the whole days since the order."""
-    if "days_to_return" in returns.columns or "return_date" not in returns.columns:
+    if not counters.needs_derived_days(returns.columns):
         return returns
     require_columns(orders, ORDERS.name, ["order_date"])
     placed = orders.groupBy("order_id").agg(*named(_placed="min(order_date)"))

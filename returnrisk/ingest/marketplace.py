@@ -79,11 +79,13 @@ def standard_orders(orders: DataFrame, first_items: DataFrame) -> DataFrame:
     )
 
 
-def return_candidates(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def return_candidates(
+    orders: DataFrame, reviews: DataFrame, products: DataFrame | None = None
+) -> DataFrame:
     """One row per order with a negative review or, failing that, a cancellation.
 
-    Both tables feed one aggregation by order, which works on streams as it does on tables and
-    does not care which of the two comes first.
+    All tables feed one aggregation by order, which works on streams as it does on tables and does
+    not care which comes first. ``products`` (order_id, product_id) adds each order's product.
     """
     sales = orders.selectExpr(
         "order_id",
@@ -98,17 +100,26 @@ def return_candidates(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         f"CASE WHEN bool_or(panned) THEN {literal(NEGATIVE_REVIEW)}"
         f" WHEN bool_or(canceled) THEN {literal(ORDER_CANCELED)} END"
     )
+    facts = {"return_reason": reason}
+    if products is not None:
+        signals = signals.unionByName(products, allowMissingColumns=True)
+        facts["product_id"] = "max(product_id)"
     return (
         signals.groupBy("order_id")
-        .agg(*named(sale="max(sale)", return_reason=reason))
+        .agg(*named(sale="max(sale)", **facts))
         .where("sale IS NOT NULL AND return_reason IS NOT NULL")
-        .select("order_id", "sale.*", "return_reason")
+        .select("order_id", "sale.*", *facts)
     )
 
 
 def proxy_returns(candidates: DataFrame, first_items: DataFrame) -> DataFrame:
-    """``return_candidates`` as standard returns: approved, of unknown refund and fixed delay."""
-    return candidates.join(first_items, "order_id", "left").selectExpr(
+    """``return_candidates`` as standard returns of their orders' first products."""
+    return standard_returns(candidates.join(first_items, "order_id", "left"))
+
+
+def standard_returns(candidates: DataFrame) -> DataFrame:
+    """Candidates with a product as standard returns: approved, of unknown refund, fixed delay."""
+    return candidates.selectExpr(
         "concat('RET_', order_id) AS return_id",
         "order_id",
         "customer_id",

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from returnrisk.features.facts import without_nan
+from returnrisk.features.facts import distinct_orders, without_nan
 from returnrisk.functions.columns import named
 from returnrisk.functions.text import row_digest
 from returnrisk.streaming.runtime import Destination, StreamJob, combine, first_sightings
@@ -20,7 +20,7 @@ _FINDING = """CASE
 
 def start_order_ingest(orders: DataFrame, destination: Destination) -> StreamJob:
     """Keep the table ``orders`` with each order once, however much later it is sent again."""
-    query = destination.append(first_sightings(without_nan(orders), ["order_id"]), "orders")
+    query = destination.append(without_nan(orders).dropDuplicates(["order_id"]), "orders")
     reader = orders.sparkSession.read.schema(orders.schema)
     return StreamJob([query], partial(reader.parquet, destination.path("orders")))
 
@@ -54,9 +54,9 @@ def start_order_return_match(
             "refund_amount",
         )
     )
-    sales = first_sightings(
-        without_nan(orders.select("order_id", "customer_id", "total_amount")), ["order_id"]
-    ).selectExpr("order_id", "struct(customer_id, total_amount) AS sale")
+    sales = without_nan(distinct_orders(orders, "customer_id", "total_amount")).selectExpr(
+        "order_id", "struct(customer_id, total_amount) AS sale"
+    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         best = batch.groupBy(*requests.columns).agg(*named(sale="max(sale)"))

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 from returnrisk.analytics.abuse import BURST_SIZE, BURST_WINDOW, events_in_window, return_events
 from returnrisk.config import FeatureRules
 from returnrisk.features.facts import with_category
-from returnrisk.functions.columns import literal, named
+from returnrisk.functions.columns import named
 from returnrisk.functions.numeric import known, total
 from returnrisk.functions.risk import has_suspicious_reason, is_late, is_rejected
 from returnrisk.functions.text import row_digest
-from returnrisk.ingest.marketplace import first_item_per_order, proxy_returns, return_candidates
+from returnrisk.ingest.marketplace import first_item_per_order, return_candidates, standard_returns
 from returnrisk.operators.joins import lookup
 from returnrisk.session import materialize
-from returnrisk.streaming.runtime import Destination, StreamJob, combine, first_sightings
+from returnrisk.sources import folders
+from returnrisk.sources.keyed_table import VersionLog
+from returnrisk.streaming.runtime import Destination, StreamJob, combine, file_stream
+
+# Stored events lie in one folder for every so many days.
+DAYS_PER_FOLDER = 32
 
 
 def start_daily_return_monitor(
@@ -36,7 +41,7 @@ def start_daily_return_monitor(
         "product_id",
         *named(fingerprint=row_digest(returns.columns), return_day="date(return_date)", **counters),
     )
-    new = first_sightings(requests, ["fingerprint"]).drop("fingerprint")
+    new = requests.dropDuplicates(["fingerprint"]).drop("fingerprint")
     days = (
         with_category(combine(new, ["product_id", "return_day"]), products)
         .groupBy(*table.key)
@@ -55,53 +60,74 @@ def start_return_burst_alerts(
     """Keep the table ``burst_alerts``: moments with ``size`` or more returns in the window.
 
     A late return raises the count of every later moment within a window of it. Each batch
-    therefore recounts just those stretches of its customers' stored events. They lie in a table
-    and not in per-customer state, which a huge account would outgrow.
+    therefore recounts just those stretches of its customers' events. These are appended to a table
+    of which only the touched periods are read; a huge account would outgrow per-customer state.
     """
-    spark = returns.sparkSession
-    events = destination.table(spark, "return_events", "customer_id", "order_id", "return_date")
-    alerts = destination.table(spark, "burst_alerts", "customer_id", "return_date")
+    events = destination.path("return_events")
+    alerts = destination.table(returns.sparkSession, "burst_alerts", "customer_id", "return_date")
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.selectExpr("*", f"{batch_id}L AS batch_id")
-        new = events.upsert(arrived.sortWithinPartitions("return_date"), batch_id)
+        new = materialize(batch.selectExpr("*", f"{_period(DAYS_PER_FOLDER)} AS folder"))
+        new.hint("rebalance", "folder").write.parquet(events, "append", partitionBy="folder")
+        # Counting distinct orders makes it harmless that a replayed batch appends its events again.
         moments = (
-            _events_around(new, events.read(before=batch_id + 1), window)
+            _stored_around(new, events, window)
+            .unionByName(new.selectExpr("*", "true AS is_new"), allowMissingColumns=True)
             .groupBy(*alerts.key)
-            .agg(*named(returns_in_window="count(*)", new=f"count_if(batch_id = {batch_id})"))
+            .agg(*named(returns_in_window="count(DISTINCT order_id)", new="count(is_new)"))
         )
         counted = events_in_window(moments, ["returns_in_window", "new"], window)
         changed = counted.where(f"new > 0 AND returns_in_window >= {size}")
         alerts.upsert(changed.drop("new"), batch_id)
 
-    arrivals = first_sightings(return_events(returns))
+    arrivals = return_events(returns).dropDuplicates()
     query = destination.for_each_batch(arrivals, "burst_alerts", "append", recount)
-    return StreamJob([query], alerts.read, [events, alerts])
+    return StreamJob([query], alerts.read, [alerts])
+
+
+def _period(days: int, shift: int = 0) -> str:
+    """The number of the stretch of ``days`` days in which a return's shifted date lies."""
+    return f"floor((unix_date(date(return_date)) + {shift}) / {days})"
 
 
-def _events_around(new: DataFrame, stored: DataFrame, window: timedelta) -> DataFrame:
+def _stored_around(new: DataFrame, events: str, window: timedelta) -> DataFrame:
     """At least the stored events that lie within ``window`` of a new one of the same customer."""
-    reach = f"INTERVAL {int(window.total_seconds())} SECONDS"
-    first, last = new.selectExpr(
-        f"string(min(return_date) - {reach})", f"string(max(return_date) + {reach})"
-    ).first()
-    if first is None:
-        return new
-    period = f"floor(unix_date(date(return_date)) / {window.days + 1})"
-    adjacent = f"explode(sequence({period} - 1, {period} + 1)) AS period"
-    touched = new.selectExpr("customer_id", adjacent).distinct()
-    in_span = stored.where(
-        f"return_date BETWEEN TIMESTAMP_NTZ {literal(first)} AND TIMESTAMP_NTZ {literal(last)}"
-    ).selectExpr("*", f"{period} AS period")
-    return lookup(in_span, touched, "customer_id", "period", how="semi")
+    spark, reach = new.sparkSession, window.days + 1
+
+    def touched(days: int) -> str:
+        return f"explode(sequence({_period(days, -reach)}, {_period(days, reach)})) AS period"
+
+    # However large the batch, the calendar bounds this list.
+    numbers = new.selectExpr(touched(DAYS_PER_FOLDER)).distinct().collect()
+    paths = [path for (n,) in numbers for path in folders.matching(spark, f"{events}/folder={n}")]
+    stored = spark.read.schema(new.drop("folder").schema).parquet(*paths)
+    near = new.selectExpr("customer_id", touched(reach)).distinct()
+    stored = stored.selectExpr("*", f"{_period(reach)} AS period")
+    return lookup(stored, near, "customer_id", "period", how="semi")
+
+
+def _first_products(items: DataFrame, destination: Destination) -> DataFrame:
+    """A stream that tells each order's first product once, over all starts of the job."""
+    told = VersionLog(items.sparkSession, destination.path("first_products"))
+    products, earlier = first_item_per_order(items).select(
+        "order_id", "product_id"
+    ), told.versions()
+    if earlier:
+        products = products.join(told.read(), "order_id", "anti")
+    told.write(products.where("product_id IS NOT NULL"), max(earlier, default=-1) + 1)
+    return file_stream(told.spark).schema(products.schema).parquet(f"{told.folder}/version=*")
 
 
 def start_proxy_returns(
     orders: DataFrame, reviews: DataFrame, items: DataFrame, destination: Destination
 ) -> StreamJob:
-    """Keep the table ``returns`` of a marketplace from streams of its orders and reviews."""
+    """Keep the table ``returns`` of a marketplace from streams of its orders and reviews.
+
+    ``items`` is read at the start only. From then on each order's product lies in its state.
+    """
     table = destination.table(orders.sparkSession, "returns", "order_id")
-    first_items = materialize(first_item_per_order(items).select("order_id", "product_id"))
-    inferred = proxy_returns(return_candidates(orders, reviews), first_items)
-    query = destination.for_each_batch(inferred, "returns", "update", table.upsert)
+    candidates = return_candidates(orders, reviews, _first_products(items, destination))
+    query = destination.for_each_batch(
+        standard_returns(candidates), "returns", "update", table.upsert
+    )
     return StreamJob([query], table.read, [table])

@@ -2,7 +2,7 @@
 
 import threading
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
@@ -10,11 +10,13 @@ from typing import Self
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from returnrisk.functions.columns import literal, named
 from returnrisk.session import PARTITIONS_SETTING
 from returnrisk.sources import folders
 from returnrisk.sources.keyed_table import KeyedTable
-from returnrisk.sources.schemas import TableSpec
+from returnrisk.sources.schemas import TableSpec, require_columns
 
 OnBatch = Callable[[DataFrame, int], object]
 
@@ -39,19 +41,54 @@ LOCAL_DISK_DEFAULTS = {
     ),
 }
 
+# What the reader puts into a column that a file does not have, to tell that from null cells.
+_ABSENT = {
+    "string": "'(column absent from file)'",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "double": "-1.2345678E-300D",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1600-02-29 01:02:03.456789'",
+}
+
 _start_lock = threading.Lock()
 
 
-def _reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """By default Spark would skip files that are a week older than the newest."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """Takes all new files in each batch. By default Spark would skip those that are a week late."""
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def read_feed(
-    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    spec: TableSpec,
+    files_per_batch: int = FILES_PER_BATCH,
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the declared schema."""
-    return _reader(spark, files_per_batch).schema(spec.ddl).parquet(folder)
+    """The Parquet files that arrive in ``folder``, as a stream with the declared types.
+
+    The stream has those declared columns that are among ``columns``. These default to the columns
+    of the files already there, and in an empty folder to all. A later file that lacks a column in
+    use stops the stream instead of filling it with nulls. Files beyond ``files_per_batch`` wait for
+    the next batch.
+
+    Raises:
+        InputError: The feed lacks a required column.
+    """
+    if columns is None:
+        has_files = folders.first_data_file(spark, folder)
+        columns = spark.read.parquet(folder).columns if has_files else spec.columns
+    schema, checked = StructType(), {}
+    for field in StructType.fromDDL(spec.ddl):
+        if (name := field.name) in columns:
+            absent = _ABSENT.get(spec.columns[name], "NULL")
+            schema.add(name, field.dataType, metadata={"EXISTS_DEFAULT": absent})
+            message = literal(f"A file of the feed '{spec.name}' lacks the column {name}")
+            checked[name] = f"if({name} = {absent}, raise_error({message}), {name})"
+    reader = file_stream(spark).option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.schema(schema).parquet(folder).select(*named(**checked))
+    require_columns(stream, spec.name, spec.required)
+    return stream
 
 
 def combine(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,9 +110,9 @@ def combine(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(collapse, stream.schema.toNullable())
 
 
-def first_sightings(stream: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
-    """Each row the first time that its ``identity``, by default all its columns, is seen."""
-    return combine(stream, stream.columns).dropDuplicates(list(identity or stream.columns))
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """``dropDuplicates`` for narrow rows of which one may make up much of the stream."""
+    return combine(stream, stream.columns).dropDuplicates()
 
 
 @contextmanager
@@ -122,8 +159,11 @@ class Destination:
         return self._start(stream.sparkSession, writer, name)
 
     def appended(self, stream: DataFrame, name: str) -> DataFrame:
-        """What the running ``append`` of ``stream`` writes, as the source of a further query."""
-        return _reader(stream.sparkSession).schema(stream.schema).parquet(self.path(name))
+        """What the running ``append`` of ``stream`` writes, as the source of a further query.
+
+        It has no limit on files, so that the further query always gets whole batches.
+        """
+        return file_stream(stream.sparkSession).schema(stream.schema).parquet(self.path(name))
 
     def for_each_batch(
         self, stream: DataFrame, name: str, mode: str, action: OnBatch
@@ -144,6 +184,18 @@ class Destination:
             return writer.trigger(processingTime=self.interval).start()
 
 
+@contextmanager
+def all_or_none() -> Iterator[list[StreamingQuery]]:
+    """A list for a job's queries, which are stopped again if a later one cannot start."""
+    queries = []
+    try:
+        yield queries
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Running queries, upstream first, with the tables they keep. Stops when used in ``with``."""

@@ -23,10 +23,17 @@ from returnrisk.plans.marketplace import marketplace_proxy_returns
 from returnrisk.session import materialize
 from returnrisk.sources.datasets import read_marketplace, read_shop
 from returnrisk.sources.keyed_table import VersionLog
-from returnrisk.sources.schemas import MARKET_ORDERS, MARKET_REVIEWS, ORDERS, PRODUCTS, RETURNS
+from returnrisk.sources.schemas import (
+    MARKET_ORDERS,
+    MARKET_REVIEWS,
+    ORDERS,
+    PRODUCTS,
+    RETURNS,
+    InputError,
+)
 from returnrisk.streaming import features, orders, returns, scores
 from returnrisk.streaming.runtime import Destination, StreamJob, combine, read_feed
-from tests.helpers import NAN, assert_rows, table
+from tests.helpers import NAN, assert_rows, data_folder, table
 
 WAVES = 3
 
@@ -34,9 +41,9 @@ WAVES = 3
 class Feed:
     """A folder that gets one file at a time."""
 
-    def __init__(self, spark, folder: Path, spec):
+    def __init__(self, spark, folder: Path, spec, columns=None):
         folder.mkdir()
-        self.folder, self.stream = folder, read_feed(spark, str(folder), spec, files_per_batch=1)
+        self.folder, self.stream = folder, read_feed(spark, str(folder), spec, 1, columns)
 
     def deliver(self, rows) -> None:
         """Add a file, which is hidden until it is complete."""
@@ -165,17 +172,98 @@ def test_proxy_returns(spark, replay, tmp_path, messy_folder):
     assert_rows(found, marketplace_proxy_returns(spark, messy_folder))
 
 
-@pytest.mark.parametrize("broadcast", [0, 10**6], ids=["large_catalogue", "small_catalogue"])
-def test_features_equal_the_batch_bit_for_bit(
-    replay, order_feed, return_feed, messy, monkeypatch, broadcast
+def test_features_equal_the_batch_bit_for_bit_as_the_catalogue_outgrows_its_broadcast(
+    replay, order_feed, return_feed, messy, monkeypatch
 ):
-    monkeypatch.setattr(features, "BROADCAST_PRODUCTS", broadcast)
-    streams = (order_feed.stream, return_feed.stream)
-    start = partial(features.start_customer_features, messy.products, *streams)
+    def start(destination: Destination) -> StreamJob:
+        streams = (order_feed.stream, return_feed.stream)
+        job = features.start_customer_features(messy.products, *streams, destination)
+        monkeypatch.setattr(features, "BROADCAST_PRODUCTS", 0)
+        return job
+
     found = replay(start, shop_orders=order_feed, shop_returns=return_feed)
     assert sorted(found.collect()) == sorted(customer_features(*messy[1:]).collect())
 
 
+def test_a_feed_without_days_gets_them_from_the_order(spark, order_feed, destination, messy):
+    lean = messy.returns.drop("days_to_return", "return_status")
+    lean.write.parquet(destination.path("lean"))
+    streams = (order_feed.stream, read_feed(spark, destination.path("lean"), RETURNS))
+    order_feed.deliver(messy.orders)
+    with features.start_customer_features(messy.products, *streams, destination) as job:
+        assert_rows(job.catch_up(), customer_features(messy.products, messy.orders, lean))
+
+
+def test_a_feed_that_lacks_a_column_is_refused(spark, order_feed, destination, messy):
+    order_feed.deliver(messy.orders.drop("total_amount"))
+    with pytest.raises(InputError, match="'orders' lacks.*total_amount"):
+        read_feed(spark, str(order_feed.folder), ORDERS)
+    with orders.start_order_ingest(order_feed.stream, destination) as job:
+        with pytest.raises(StreamingQueryException, match="lacks the column total_amount"):
+            job.catch_up()
+
+
+def test_a_batch_of_over_a_thousand_files_is_passed_on_whole(
+    spark, order_feed, return_feed, destination, monkeypatch
+):
+    shop, model = read_shop(spark, data_folder("sf0.001")), destination.path("model")
+    batch, start = materialize(score_customers(shop)), Destination._start
+    fit_model(*shop[1:], model)
+    freeze_product_profiles(*shop[1:], model)
+
+    def start_with_tiny_files(self, spark, writer, name: str):
+        rows_per_file = 3 if name == "additions" else 0
+        return start(self, spark, writer.option("maxRecordsPerFile", rows_per_file), name)
+
+    monkeypatch.setattr(Destination, "_start", start_with_tiny_files)
+    for feed, rows in ((return_feed, shop.returns), (order_feed, shop.orders)):
+        feed.deliver(rows)
+        with scores.start_risk_alerts(
+            model, order_feed.stream, return_feed.stream, destination
+        ) as job:
+            job.catch_up()
+
+    assert len(list(Path(destination.path("additions")).glob("*.parquet"))) > 1_000
+    every_version = job.tables[0].changes.read().drop("version")
+    assert_rows(every_version, batch.select(*scores.SCORE_COLUMNS))
+    logged = scores.alert_log(spark, destination).read().select("customer_id")
+    assert_rows(logged, suspicious_customers(batch).select("customer_id"))
+
+
+def spoil(files) -> None:
+    """Make files unreadable, so that a job fails if it still reads them."""
+    assert (files := list(files))
+    for path in files:
+        path.write_text("made up to be unreadable")
+
+
+def test_bursts_read_only_the_periods_that_a_batch_touches(spark, return_feed, destination):
+    def events(*days: str) -> DataFrame:
+        return table(
+            spark, RETURNS, "customer_id order_id return_date", *(("C", d, d) for d in days)
+        )
+
+    with returns.start_return_burst_alerts(return_feed.stream, destination) as job:
+        return_feed.deliver(events(*(f"2022-{month:02}-01" for month in range(1, 13))))
+        return_feed.deliver(events())
+        job.catch_up()
+        spoil(Path(destination.path("return_events")).rglob("part-*.parquet"))
+        return_feed.deliver(events("2020-01-04", "2020-01-08", "2024-01-01"))
+        return_feed.deliver(events("2020-01-01", "2024-01-02"))
+        found = job.catch_up().selectExpr("string(return_date)", "returns_in_window")
+    assert_rows(found, [("2020-01-08 00:00:00", 3)])
+
+
+def test_proxy_returns_read_the_items_only_once(spark, tmp_path, destination):
+    sales, reviews = (Feed(spark, tmp_path / s.name, s) for s in (MARKET_ORDERS, MARKET_REVIEWS))
+    items = spark.sql("SELECT 'O' order_id, 1 order_item_id, 'P' product_id, 1D price")
+    with returns.start_proxy_returns(sales.stream, reviews.stream, items, destination) as job:
+        job.catch_up()
+        spoil(Path(destination.path("first_products")).rglob("part-*.parquet"))
+        sales.deliver(table(spark, MARKET_ORDERS, "order_id order_status", ("O", "canceled")))
+        assert_rows(job.catch_up().select("order_id", "product_id"), [("O", "P")])
+
+
 def test_live_scores_and_alerts(spark, replay, order_feed, return_feed, destination, messy):
     model, batch = destination.path("model"), materialize(score_customers(messy))
     fit_model(*messy[1:], model)
