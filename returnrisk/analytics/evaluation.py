@@ -8,10 +8,11 @@ from returnrisk.config import DetectorSettings, Filters
 from returnrisk.detectors.density import density_radii, role_at
 from returnrisk.detectors.ensemble import CAN_BE_FLAGGED, FLAGS, VOTES
 from returnrisk.detectors.zscore import max_z
+from returnrisk.features.facts import distinct_orders, order_refunds
 from returnrisk.features.scaling import Scale, feature_values
 from returnrisk.functions.columns import literal, named
-from returnrisk.functions.numeric import ratio, total
-from returnrisk.functions.risk import is_flagged, label_status
+from returnrisk.functions.numeric import known, ratio, total
+from returnrisk.functions.risk import RISK_LEVELS, is_flagged, label_status, risk_level
 from returnrisk.operators.grids import sweep, with_blank_row, with_overall
 from returnrisk.operators.running import running_totals
 
@@ -21,6 +22,7 @@ DETECTOR_TITLES = {
     "statistical_anomaly": "Statistical Anomaly",
 }
 COMPOSITE_TITLE = "Composite Score"
+UNSCORED = "NEW"
 
 METRICS = {
     "precision": ratio("tp", "tp + fp"),
@@ -194,3 +196,39 @@ def flags_by_label(scored: DataFrame, filters: Filters = Filters()) -> DataFrame
             flagged_share=f"{flagged} / count(*)",
         )
     )
+
+
+def forward_backtest(scored: DataFrame, later_orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per risk level, how the orders placed after the scoring turned out. It needs no labels.
+
+    Customers who had no score yet form the level NEW. Every level gets a row.
+    """
+    sales = later_orders.where("customer_id IS NOT NULL")
+    outcomes = (
+        distinct_orders(sales, "customer_id", "total_amount")
+        .join(order_refunds(returns), "order_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            *named(
+                orders="count(*)",
+                returned="count(refund)",
+                paid=total(known("total_amount")),
+                refund=total("refund"),
+            )
+        )
+    )
+    levels = scored.select("customer_id", *named(level=risk_level()))
+    is_level = f"coalesce(level, {literal(UNSCORED)}) = risk_level"
+    return sweep(
+        levels.join(outcomes, "customer_id", "full"),
+        {"risk_level": (*RISK_LEVELS, UNSCORED)},
+        customers=f"count_if({is_level} AND customer_id IS NOT NULL)",
+        active_customers=f"count_if({is_level} AND orders > 0)",
+        later_orders=total("orders", is_level),
+        returned_orders=total("returned", is_level),
+        return_rate=ratio(total("returned", is_level), total("orders", is_level)),
+        overall_return_rate=ratio("sum(returned)", "sum(orders)"),
+        mean_customer_rate=f"coalesce(avg(if({is_level}, returned / orders, NULL)), 0D)",
+        revenue=total("paid", is_level),
+        refunded=total("refund", is_level),
+    )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.features.facts import distinct_orders, without_nan
+from returnrisk.features.facts import distinct_orders, order_outcomes, without_nan
 from returnrisk.functions.columns import named
 from returnrisk.functions.numeric import known, ratio
+from returnrisk.functions.risk import risk_level
 from returnrisk.operators.joins import lookup
 from returnrisk.operators.running import running_totals
 
@@ -94,3 +95,21 @@ def trust_score_history(orders: DataFrame, returns: DataFrame) -> DataFrame:
         "returned_before AS prior_returned",
         f"1 - {ratio('returned_before', 'placed_before')} AS trust_score",
     )
+
+
+def customer_trust_levels(scored: DataFrame, orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each scored customer's trust: the share of orders kept, discounted by the fraud score.
+
+    Trust is graded on the same scale as risk, so a flagged customer is never trusted highly.
+    """
+    by_customer = order_outcomes(orders, returns).groupBy("customer_id")
+    returned = by_customer.agg(*named(returned_orders="count_if(came_back)"))
+    return scored.join(returned, "customer_id").selectExpr(
+        "customer_id",
+        "total_orders",
+        "returned_orders",
+        "1 - returned_orders / total_orders AS history_trust",
+        "fraud_score",
+        "history_trust * (1 - fraud_score) AS adjusted_trust",
+        f"{risk_level('round(adjusted_trust, 9)')} AS trust_level",
+    )

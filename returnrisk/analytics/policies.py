@@ -10,21 +10,25 @@ from returnrisk.features.labels import attach_labels
 from returnrisk.functions.columns import literal, named
 from returnrisk.functions.numeric import known, total
 from returnrisk.operators.grids import sweep
+from returnrisk.operators.joins import lookup
 from returnrisk.operators.running import with_position
+from returnrisk.session import materialize
 
 _IS_APPROVED = f"return_status = {literal(APPROVED)}"
 
 
+def _approved_by_category(products: DataFrame, returns: DataFrame) -> DataFrame:
+    columns = ("customer_id", "product_id", "days_to_return", "refund_amount")
+    return with_category(distinct_returns(returns.where(_IS_APPROVED), *columns), products)
+
+
 def policy_window_impact(
     products: DataFrame, returns: DataFrame, windows: Sequence[int] = (7, 14, 21, 30)
 ) -> DataFrame:
     """Per category and return window in days, the approved returns that would have been late."""
-    approved = distinct_returns(
-        returns.where(_IS_APPROVED), "customer_id", "product_id", "days_to_return", "refund_amount"
-    )
     refused = f"{known('days_to_return')} > window_days"
     return (
-        with_category(approved, products)
+        _approved_by_category(products, returns)
         .selectExpr("*", f"explode({literal(tuple(windows))}) AS window_days")
         .groupBy("category", "window_days")
         .agg(
@@ -38,6 +42,40 @@ def policy_window_impact(
     )
 
 
+def policy_category_rules(
+    customers: DataFrame, products: DataFrame, returns: DataFrame, rules: DataFrame
+) -> DataFrame:
+    """Per category, the approved returns that its rule would have refused, and who made them.
+
+    ``rules`` has one (category, window_days, returnable) per category. A rule refuses everything
+    if ``returnable`` is false, and otherwise what came after the window.
+    """
+    rule = ("category", "window_days", "returnable")
+    refused = f"(NOT returnable OR {known('days_to_return')} > window_days)"
+    per_customer = materialize(
+        lookup(_approved_by_category(products, returns), rules.select(*rule), "category")
+        .groupBy(*rule, *named(customer_id=f"if({refused}, customer_id, NULL)"))
+        .agg(
+            *named(
+                approved="count(*)",
+                refused=f"count_if({refused})",
+                saved=total(known("refund_amount"), refused),
+            )
+        )
+    )
+    overall = per_customer.selectExpr("count(DISTINCT customer_id)").scalar()
+    totals = named(
+        approved="sum(approved)",
+        refused="sum(refused)",
+        refunds_saved="sum(saved)",
+        customers_affected="count(customer_id)",
+        fraudsters_affected="count_if(is_fraudster)",
+        non_fraudsters_affected="count_if(NOT is_fraudster)",
+    )
+    by_category = attach_labels(per_customer, customers).groupBy(*rule).agg(*totals)
+    return by_category.withColumn("customers_affected_overall", overall)
+
+
 def policy_rejection_impact(
     customers: DataFrame, returns: DataFrame, allowances: Sequence[int] = (1, 2, 3, 5, 10)
 ) -> DataFrame:

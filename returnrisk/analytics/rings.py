@@ -1,4 +1,4 @@
-"""Accounts that are tied together by shared IP or shipping addresses.
+"""Accounts that are tied together by shared IP, shipping or return addresses.
 
 Accounts are only ever linked to an address, never to each other, so a public gateway with a
 million users costs a million rows and not half a trillion pairs.
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 
 from returnrisk.analytics.segments import GROUP_RETURN_RATE, GROUP_TOTALS
 from returnrisk.config import Filters
+from returnrisk.features.facts import distinct_returns
 from returnrisk.features.labels import attach_labels, is_confirmed
 from returnrisk.functions.columns import named
+from returnrisk.functions.numeric import known, total
 from returnrisk.functions.risk import is_flagged
 from returnrisk.functions.text import digest, tidy
 from returnrisk.operators.graph import connected_components, hops_from_sources
@@ -52,6 +54,35 @@ def shared_ip_accounts(customers: DataFrame, orders: DataFrame, features: DataFr
     )
 
 
+def shared_return_addresses(
+    customers: DataFrame, orders: DataFrame, returns: DataFrame
+) -> DataFrame:
+    """Each account on a return address that several use, and whether it had goods sent there."""
+    cleaned = f"{tidy('return_address')} AS return_address"
+    uses = (
+        distinct_returns(returns, cleaned, "customer_id", "refund_amount")
+        .dropna(subset=["return_address", "customer_id"])
+        .groupBy("return_address", "customer_id")
+        .agg(*named(return_count="count(*)", refunded=total(known("refund_amount"))))
+    )
+    uses = materialize(attach_labels(uses, customers).drop("fraud_type"))
+    shared = (
+        uses.groupBy("return_address")
+        .agg(*named(accounts="count(*)", fraudsters="count_if(is_fraudster)"))
+        .where("accounts > 1")
+    )
+    sharers = materialize(lookup(uses, shared, "return_address", how="inner"))
+    deliveries = (
+        lookup(orders, sharers.select("customer_id").distinct(), "customer_id", how="semi")
+        .selectExpr(f"{tidy('shipping_address')} AS return_address", "customer_id", "true AS sent")
+        .distinct()
+    )
+    return sharers.join(deliveries, ["return_address", "customer_id"], "left").selectExpr(
+        *("return_address", "customer_id", "accounts", "fraudsters", "return_count", "refunded"),
+        "sent IS NOT NULL AS shipped_there",
+    )
+
+
 def _shared_addresses(customers: DataFrame, orders: DataFrame) -> DataFrame:
     uses = (
         _uses(customers, "ip_address")

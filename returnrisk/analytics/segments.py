@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from returnrisk.config import UNKNOWN
-from returnrisk.features.facts import distinct_orders, distinct_returns, with_category
+from returnrisk.features.facts import distinct_orders, order_refunds, with_category
 from returnrisk.features.labels import is_confirmed
 from returnrisk.functions.columns import named
 from returnrisk.functions.numeric import known, ratio, total
@@ -25,11 +25,7 @@ GROUP_RETURN_RATE = ratio("sum(total_returns)", "sum(total_orders)")
 
 def category_return_rates(products: DataFrame, orders: DataFrame, returns: DataFrame) -> DataFrame:
     """Orders, returned orders, revenue and refunds per category. Copies of rows count once."""
-    refunds = (
-        distinct_returns(returns, "order_id", "refund_amount")
-        .groupBy("order_id")
-        .agg(*named(refund=total(known("refund_amount"))))
-    )
+    refunds = order_refunds(returns)
     sales = distinct_orders(orders, "product_id", "total_amount").join(refunds, "order_id", "left")
     return (
         with_category(sales, products)

@@ -16,6 +16,7 @@ from returnrisk.config import DetectorSettings, Filters
 from returnrisk.detectors.ensemble import score_customers
 from returnrisk.features.labels import attach_labels
 from returnrisk.jobs import models, reports, rescoring
+from returnrisk.jobs.cases import look_up_case, run_case_job
 from returnrisk.jobs.scoring import run_score_job
 from returnrisk.sources.datasets import Shop, read_shop
 from returnrisk.sources.files import write_table
@@ -34,6 +35,7 @@ def score(spark: SparkSession, arguments: Namespace) -> None:
         options.from_fields(arguments, DetectorSettings),
         options.dialect(arguments),
         arguments.format,
+        arguments.exact_density,
     )
     options.show("Most suspicious customers", run.top_customers)
     if run.performance.isEmpty():
@@ -64,6 +66,26 @@ def customer(spark: SparkSession, arguments: Namespace) -> None:
     options.show("Reasons", history.return_reason_counts(shop.returns, chosen).orderBy("position"))
 
 
+def cases(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish ranked case files, with the orders and returns of every open case."""
+    files = run_case_job(
+        spark,
+        options.source(arguments),
+        arguments.output_dir,
+        options.from_fields(arguments, DetectorSettings),
+        options.dialect(arguments),
+    )
+    options.show("Most urgent cases", files.cases.where("priority <= 20").orderBy("priority"))
+
+
+def case(spark: SparkSession, arguments: Namespace) -> None:
+    """Print one customer's published case and the start of its records."""
+    files = look_up_case(spark, arguments.cases_dir, arguments.customer_id)
+    options.show("Case", files.cases)
+    options.show("Orders", files.case_orders)
+    options.show("Returns", files.case_returns.orderBy("position"))
+
+
 def fit_model(spark: SparkSession, arguments: Namespace) -> None:
     """Fit the detectors and save them, for apply-model and for the scoring streams."""
     _, products, orders, returns = _shop(spark, arguments)
@@ -118,6 +140,7 @@ def add_commands(commands) -> None:
     options.add_source(parser)
     options.add_output(parser)
     options.add_fields(parser, DetectorSettings)
+    parser.add_argument("--exact-density", action="store_true", help="run DBSCAN on all customers")
 
     parser = options.add_command(commands, "report", report)
     options.add_source(parser)
@@ -131,6 +154,15 @@ def add_commands(commands) -> None:
     parser.add_argument("--reports-dir", required=True, help="the output of the report command")
     options.add_source(parser)
 
+    parser = options.add_command(commands, "cases", cases)
+    options.add_source(parser)
+    parser.add_argument("--output-dir", required=True, help="gets the cases and their records")
+    options.add_fields(parser, DetectorSettings)
+
+    parser = options.add_command(commands, "case", case)
+    parser.add_argument("customer_id")
+    parser.add_argument("--cases-dir", required=True, help="the output of the cases command")
+
     parser = options.add_command(commands, "fit-model", fit_model)
     options.add_source(parser)
     parser.add_argument("--model-dir", required=True)

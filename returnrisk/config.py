@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 APPROVED = "Approved"
 REJECTED = "Rejected"
+EMPTY_BOX = "Empty box received"
 
 # The name under which reports list rows whose category or location is missing.
 UNKNOWN = "unknown"
@@ -16,7 +17,7 @@ class FeatureRules:
     quick_days: float = 7.0
     late_days: float = 25.0
     expensive_quantile: float = 0.75
-    suspicious_reasons: tuple[str, ...] = ("Empty box received", "Item used/worn")
+    suspicious_reasons: tuple[str, ...] = (EMPTY_BOX, "Item used/worn")
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from returnrisk.config import UNKNOWN
 from returnrisk.functions.columns import named, quoted
 from returnrisk.functions.dates import whole_days
-from returnrisk.functions.numeric import known
+from returnrisk.functions.numeric import known, total
 from returnrisk.functions.text import row_digest
 from returnrisk.operators.joins import lookup
 from returnrisk.sources.schemas import require_columns
@@ -36,6 +36,19 @@ def distinct_returns(returns: DataFrame, *columns: str) -> DataFrame:
     return returns.selectExpr(fingerprint, *columns).distinct().drop("_fingerprint")
 
 
+def order_outcomes(orders: DataFrame, returns: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct order of a known customer, and whether it ``came_back``."""
+    returned = returns.selectExpr("order_id", "true AS came_back").distinct()
+    sales = distinct_orders(orders.where("customer_id IS NOT NULL"), "customer_id", *columns)
+    return sales.join(returned, "order_id", "left").fillna(False, ["came_back"])
+
+
+def order_refunds(returns: DataFrame) -> DataFrame:
+    """Each returned order's total ``refund``, never null; copies of a return count once."""
+    by_order = distinct_returns(returns, "order_id", "refund_amount").groupBy("order_id")
+    return by_order.agg(*named(refund=total(known("refund_amount"))))
+
+
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the ``category`` of each row's product, 'unknown' if there is none."""
     listed = products.select("product_id", "category")

@@ -1,4 +1,4 @@
-"""Queries on accounts that share IP or shipping addresses."""
+"""Queries on accounts that share IP, shipping or return addresses."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,7 @@ from returnrisk.detectors.ensemble import score_customers
 from returnrisk.features.customers import engineer_features
 from returnrisk.plans.features import ENGINEER_FEATURES_SQL
 from returnrisk.sources.datasets import read_shop, shop_tables
-from returnrisk.sources.schemas import CUSTOMERS, ORDERS
+from returnrisk.sources.schemas import CUSTOMERS, ORDERS, RETURNS
 
 # Distinct (customer_id, kind, address), with addresses cleaned.
 _ADDRESS_USES_SQL = r"""
@@ -47,6 +47,28 @@ WHERE kind = 'ip' GROUP BY address HAVING count(*) > 1
 """
 
 
+def shared_return_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with a common return address, and whether their own orders ever went there."""
+    return rings.shared_return_addresses(*shop_tables(spark, folder, CUSTOMERS, ORDERS, RETURNS))
+
+
+SHARED_RETURN_ADDRESSES_SQL = rf"""
+SELECT address AS return_address, customer_id, count(*) OVER same AS accounts,
+       count(*) FILTER (is_fraudster) OVER same AS fraudsters, return_count, refunded,
+       kind IS NOT NULL AS shipped_there
+FROM (
+    SELECT trim(regexp_replace(lower(return_address), '[ \t\r\n]+', ' ', 'g'), ' ') AS address,
+           customer_id, count(*) AS return_count,
+           coalesce(sum(refund_amount) FILTER (NOT isnan(refund_amount)), 0) AS refunded
+    FROM (SELECT DISTINCT * FROM shop_returns)
+    WHERE customer_id IS NOT NULL AND address <> '' GROUP BY 1, 2
+)
+LEFT JOIN shop_customers USING (customer_id)
+LEFT JOIN ({_ADDRESS_USES_SQL} AND kind = 'shipping') USING (customer_id, address)
+WINDOW same AS (PARTITION BY address) QUALIFY accounts > 1
+"""
+
+
 def account_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Group accounts that shared addresses connect, directly or through others."""
     return rings.account_rings(*shop_tables(spark, folder, CUSTOMERS, ORDERS))

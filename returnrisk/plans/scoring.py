@@ -5,10 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from returnrisk.analytics import drift, patterns, triage
-from returnrisk.detectors.ensemble import FLAGS, score_customers
+from returnrisk.analytics import drift, evaluation, history, patterns, triage
+from returnrisk.detectors.ensemble import (
+    FLAGS,
+    fit_and_score,
+    score_customers,
+    score_with_exact_density,
+)
 from returnrisk.features.customers import engineer_features
-from returnrisk.jobs import models, reports, rescoring
+from returnrisk.jobs import cases, models, reports, rescoring
 from returnrisk.jobs.scoring import run_score_job
 from returnrisk.session import concurrently, work_folder
 from returnrisk.sources.datasets import read_shop, shop_tables
@@ -22,6 +27,11 @@ def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return score_customers(read_shop(spark, folder))
 
 
+def exact_density_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The scored table with a density vote that rests on all customers and not on a sample."""
+    return score_with_exact_density(read_shop(spark, folder))
+
+
 def score_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score every customer, save the scores, top ten and accuracy, and return the scores."""
     return run_score_job(spark, folder, work_folder(spark, "scores")).scores
@@ -32,6 +42,29 @@ def analysis_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.run_report_job(spark, folder, work_folder(spark, "reports"))
 
 
+def fraud_case_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish ranked case files with the records of the open ones, and return the cases."""
+    return cases.run_case_job(spark, folder, work_folder(spark, "cases")).cases
+
+
+def customer_trust_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's share of orders kept, discounted by the fraud score, and its level."""
+    shop = read_shop(spark, folder)
+    return history.customer_trust_levels(score_customers(shop), shop.orders, shop.returns)
+
+
+def score_forward_backtest(
+    spark: SparkSession, folder: str, history_ends: date = HISTORY_ENDS
+) -> DataFrame:
+    """Whether the risk levels of an earlier day foretold the returns of the orders since."""
+    products, orders, returns = shop_tables(spark, folder, PRODUCTS, ORDERS, RETURNS)
+    _, scored = fit_and_score(
+        engineer_features(products, *models.before(history_ends, orders, returns))
+    )
+    later = orders.where(f"order_date >= TIMESTAMP_NTZ '{history_ends.isoformat()}'")
+    return evaluation.forward_backtest(scored, later, returns)
+
+
 def saved_model_scoring(
     spark: SparkSession, folder: str, history_ends: date = HISTORY_ENDS
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from returnrisk.plans.features import (
     labelled_features,
 )
 from returnrisk.sources.datasets import read_shop, shop_tables
-from returnrisk.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, RETURNS
+from returnrisk.sources.schemas import CUSTOMERS, ORDERS, POLICY_RULES, PRODUCTS, RETURNS
 
 
 def category_return_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +111,31 @@ GROUP BY 1, 2
 """
 
 
+def policy_category_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """What the windows and exclusions in ``policy_rules`` would have saved, and whom they hit."""
+    tables = shop_tables(spark, folder, CUSTOMERS, PRODUCTS, RETURNS, POLICY_RULES)
+    return policies.policy_category_rules(*tables)
+
+
+POLICY_CATEGORY_RULES_SQL = """
+WITH judged AS (
+    SELECT *, NOT returnable OR (days_to_return > window_days AND NOT isnan(days_to_return)) AS hit
+    FROM (
+        SELECT DISTINCT r.*, coalesce(category, 'unknown') AS category
+        FROM shop_returns r LEFT JOIN shop_products USING (product_id)
+        WHERE return_status = 'Approved'
+    ) LEFT JOIN policy_rules USING (category) LEFT JOIN shop_customers USING (customer_id)
+)
+SELECT category, window_days, returnable, count(*) AS approved, count(*) FILTER (hit) AS refused,
+       coalesce(sum(refund_amount) FILTER (hit AND NOT isnan(refund_amount)), 0) AS refunds_saved,
+       count(DISTINCT customer_id) FILTER (hit) AS customers_affected,
+       count(DISTINCT customer_id) FILTER (hit AND is_fraudster) AS fraudsters_affected,
+       count(DISTINCT customer_id) FILTER (hit AND NOT is_fraudster) AS non_fraudsters_affected,
+       (SELECT count(DISTINCT customer_id) FROM judged WHERE hit) AS customers_affected_overall
+FROM judged GROUP BY 1, 2, 3
+"""
+
+
 def policy_rejection_impact(spark: SparkSession, folder: str) -> DataFrame:
     """What a yearly allowance of returns would have saved, and whom it would hit."""
     return policies.policy_rejection_impact(*shop_tables(spark, folder, CUSTOMERS, RETURNS))

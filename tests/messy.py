@@ -25,6 +25,7 @@ TABLES = {
     "market_reviews": (["review_id", "order_id"], True),
     "market_category_names": (["product_category_name", "product_category_name_english"], False),
     "reason_lexicon": (["term", "kind", "weight"], False),
+    "policy_rules": (["category"], False),
 }
 
 # Columns in which the damaged copy gives one value to a third of the rows.

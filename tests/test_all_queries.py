@@ -25,6 +25,7 @@ ROWS_WITHOUT_DATA = {
     "overview_kpis": 1,
     "policy_rejection_impact": 5,
     "roc_curve": 5,
+    "score_forward_backtest": 4,
     "score_histogram": 12,
     "threshold_grid": 121,
     "zscore_cutoff_sweep": 6,
