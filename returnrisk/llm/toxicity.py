@@ -1,8 +1,9 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012).
 
-Tasks count in how many toxic and clean examples each hashed n-gram occurs. The n-grams that tell
-the classes apart best become features: a damped rate per thousand characters, so that short and
+Tasks count in how many toxic and clean examples each hashed n-gram occurs. The n-grams that most
+surely speak for toxicity become features: a damped rate per thousand characters, so that short and
 long texts are comparable, times the n-gram's log-count ratio. Logistic regression weighs them.
+N-grams typical of clean examples are left out, lest a text be condemned for being unfamiliar.
 """
 
 from collections.abc import Iterator
@@ -107,10 +108,12 @@ def _choose_features(examples: DataFrame, limit: int) -> ToxicityModel:
     shares = totals / totals.sum()
     expected = observed.sum(axis=0) * shares
     significance = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    best = np.argsort(-significance, kind="stable")[:limit]
+    clean, toxic = np.log((observed + 2 * shares) / totals)
+    leaning = np.flatnonzero(toxic > clean)
+    best = leaning[np.argsort(-significance[leaning], kind="stable")[:limit]]
     best = best[(significance[best] >= _SIGNIFICANCE) | (np.arange(len(best)) < _ALWAYS_CHOSEN)]
-    clean, toxic = np.log((observed[:, best] + 2 * shares) / totals)
-    return ToxicityModel(counts["bucket"].to_numpy()[best], toxic - clean, np.zeros(len(best)), 0.0)
+    buckets, ratios = counts["bucket"].to_numpy()[best], (toxic - clean)[best]
+    return ToxicityModel(buckets, ratios, np.zeros(len(best)), 0.0)
 
 
 class _Features:
