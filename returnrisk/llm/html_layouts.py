@@ -6,21 +6,31 @@ tags, with telling class names, or in bare boxes, where only text and context ca
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from returnrisk.llm.html_blocks import REGIONS, Block, leaf_blocks
 
 # A private-use character that marks the article's blocks until the page has been parsed.
 _MARK = "\ue000"
+# What a whole page may be wrapped in, some of it misleading.
+_WRAPPERS = ["", "", "", "<div>", "<div><div>", "<form>", '<div class="with-sidebar">']
 
 
 class _Page:
     def __init__(self, words: Sequence[str], chance: random.Random):
         self._words, self._chance = words, chance
-        self._bare = chance.choice([0, 0, 0.3, 1])
+        self._bare_share = chance.choice([0, 0, 0.3, 1, 1])
 
-    def _maybe(self, share: float, markup: str) -> str:
-        return markup if self._chance.random() < share else ""
+    def _pick(self, *options: str) -> str:
+        return self._chance.choice(options)
+
+    def _happens(self, share: float) -> bool:
+        return self._chance.random() < share
+
+    def _maybe(self, share: float, part: str | Callable[[], str]) -> str:
+        if not self._happens(share):
+            return ""
+        return part() if callable(part) else part
 
     def _some(self, least: int, most: int) -> range:
         """A count between the two, as likely to be in one octave as in another."""
@@ -32,111 +42,111 @@ class _Page:
     def _prose(self, least: int, most: int) -> str:
         return self._text(least, most) + self._maybe(0.8, ".")
 
-    def _links(self, longest: int) -> str:
+    def _heading(self) -> str:
+        return f"<h3>{self._text(1, 4)}</h3>"
+
+    def _links(self, longest: int = 8) -> str:
         links = [f"<a>{self._text(1, longest)}</a>" for _ in self._some(2, 8)]
-        if self._chance.random() < 0.3:
-            return f"<div>{' | '.join(links)}</div>"
-        return f"<ul><li>{'<li>'.join(links)}</ul>"
+        listed = f"<ul><li>{'<li>'.join(links)}</ul>"
+        return self._pick(listed, f"<div>{self._pick(' | ', '<br>').join(links)}</div>")
 
     def _region(self, name: str, inner: str, may_be_bare: bool = True) -> str:
         tags, classes = (names.split() for names in REGIONS[name])
-        if may_be_bare and self._chance.random() < self._bare:
+        if may_be_bare and self._happens(self._bare_share):
             return f"<div>{inner}</div>"
-        if tags and (not classes or self._chance.random() < 0.5):
+        if tags and (not classes or self._happens(0.5)):
             return f"<{tags[-1]}>{inner}</{tags[-1]}>"
         return f'<div class="{classes[0]}">{inner}</div>'
 
-    def _interruption(self, may_be_bare: bool) -> str:
-        name = self._chance.choice(
-            ["advert", "advert", "notice", "form", "sidebar", "menu", "hidden"]
-        )
-        prose = self._prose(2, 40)
-        inner = self._chance.choice([prose, f"<p>{prose}</p>", f"<a>{prose}</a>", self._links(8)])
+    def _interruption(self, may_be_bare: bool = True) -> str:
+        name = self._pick("advert", "advert", "notice", "form", "sidebar", "menu", "hidden")
+        prose = self._prose(2, 60)
+        inner = self._pick(prose, f"<p>{prose}</p>", f"<a>{prose}</a>", self._links())
         inner += self._maybe(0.2, f"<button>{self._text(1, 2)}</button>")
-        return self._region(
-            name, self._maybe(0.2, f"<h3>{self._text(1, 4)}</h3>") + inner, may_be_bare
-        )
+        if inner.startswith("<a>"):
+            return self._region(name, inner)
+        return self._region(name, self._maybe(0.2, self._heading) + inner, may_be_bare)
 
-    def _passage(self, tag: str) -> str:
+    def _passage(self, paragraph: str) -> str:
         draw = self._chance.random()
         if draw < 0.08:
             return f"<h2>{_MARK}{self._text(1, 9)}</h2>"
-        if draw < 0.12:
-            return "<ul>" + "".join(
-                f"<li>{_MARK}{self._prose(1, 40)}" for _ in self._some(2, 6)
-            ) + "</ul>"
         if draw < 0.14:
-            return "<table><tr>" + "".join(
-                f"<td>{_MARK}{self._text(1, 9)}" for _ in self._some(2, 6)
-            ) + "</table>"
+            outer, inner = ("ul", "<li>") if draw < 0.12 else ("table", "<td>")
+            entries = "".join(inner + _MARK + self._prose(1, 40) for _ in self._some(1, 6))
+            return f"<{outer}>{'<tr>' * (outer == 'table')}{entries}</{outer}>"
         if draw < 0.19:
-            tag = self._chance.choice(["blockquote", "figure"])
+            tag = self._pick("blockquote", "figure")
             return f"<{tag}>{self._maybe(0.5, '<p>')}{_MARK}{self._prose(3, 60)}</{tag}>"
         link = self._maybe(0.15, f"<a>{self._text(1, 4)}</a> ")
-        return f"<{tag}>{_MARK}{link}{self._prose(1 if draw < 0.4 else 15, 150)}</{tag}>"
+        return paragraph.format(_MARK + link + self._prose(1 if draw < 0.4 else 15, 150))
 
     def _article(self) -> str:
-        title = f"<h1>{_MARK}{self._prose(1, 14)}</h1>"
-        tag = self._chance.choice(["p", "p", "p", "div"])
-        parts = (
-            self._passage(tag) + self._maybe(0.07, self._interruption(False))
+        paragraph = self._pick(*["<p>{}</p>"] * 5, "<div>{}</div>", "{}<br>")
+        parts = [
+            self._passage(paragraph) + self._maybe(0.07, lambda: self._interruption(False))
             for _ in self._some(1, 25)
-        )
-        body = "".join(parts)
-        if self._chance.random() < 0.3:
-            body = self._region("main", body)
-        if not self._bare and self._chance.random() < 0.2:
+        ]
+        if self._happens(0.15):
+            size = len(self._some(2, 6))
+            groups = (parts[start : start + size] for start in range(0, len(parts), size))
+            parts = [f"<section>{''.join(group)}</section>" for group in groups]
+        body = self._region("main", "".join(parts)) if self._happens(0.3) else "".join(parts)
+
+        level = self._pick("h1", "h1", "h1", "h2")
+        title = self._maybe(0.85, f"<{level}>{_MARK}{self._prose(1, 14)}</{level}>")
+        if not self._bare_share and self._happens(0.2):
             title = f"<header>{title}</header>"
-        after = self._maybe(0.1, self._region("footer", self._prose(2, 15), False))
-        return self._region(
-            "article",
-            self._maybe(0.9, title) + body + after + self._maybe(0.1, self._comments(False)),
-        )
+        body += self._maybe(0.1, self._region("footer", self._prose(2, 15), False))
+        body += self._maybe(0.1, lambda: self._comments(False))
+        return self._region(self._pick("article", "article", "main"), title + body)
 
     def _comments(self, may_be_bare: bool = True) -> str:
-        tag, named = self._chance.choice(["div", "li", "article"]), self._chance.random() < 0.75
-        entries = (
-            f"<{tag}>{named * f'<div>{self._text(1, 4)}</div>'}<p>{self._prose(3, 90)}</p></{tag}>"
-            for _ in self._some(1, 6)
+        tag = self._pick("div", "div", "li", "article")
+        entry = self._pick(
+            "<div>{}</div><p>{}</p>",
+            "<a>{}</a><p>{}</p>",
+            "<h4>{}</h4><div>{}</div><a>Reply</a>",
+            "<p><a>{}</a> {}</p>",
+            "<p>{} {}</p>",
+            "{} {}",
+        )
+        entries = "".join(
+            f"<{tag}>{entry.format(self._text(1, 4), self._prose(3, 90))}</{tag}>"
+            for _ in self._some(1, 8)
         )
-        heading = self._maybe(0.6, f"<h3>{self._text(1, 3)}</h3>")
-        return self._region("comments", heading + "".join(entries), may_be_bare)
+        return self._region("comments", self._maybe(0.6, self._heading) + entries, may_be_bare)
+
+    def _top(self) -> str:
+        menu, tag = self._region("menu", self._links(3)), self._pick("h1", "div", "p")
+        name = f"<{tag}>{self._text(1, 6)}</{tag}>"
+        inside, apart = self._region("header", name + menu), self._region("header", name) + menu
+        return self._pick(menu, inside, apart, "")
+
+    def _sidebar(self) -> str:
+        teasers = "".join(f"<p>{self._prose(5, 50)}</p>" for _ in self._some(1, 3))
+        inner = self._pick(teasers, self._links(), self._links(), teasers + self._links())
+        return self._region("sidebar", self._maybe(0.7, self._heading) + inner)
+
+    def _bottom(self) -> str:
+        legal = self._pick("{}", "<p>{}</p>").format(self._prose(2, 30))
+        return self._region("footer", self._maybe(0.4, self._links) + legal)
 
     def markup(self) -> str:
-        maybe, region = self._maybe, self._region
-        menu, tag = region("menu", self._links(3)), self._chance.choice(["h1", "div", "p"])
-        masthead = f"<{tag}>{self._text(1, 6)}</{tag}>"
-        top = self._chance.choice(
-            [menu, region("header", masthead + menu), region("header", masthead) + menu, ""]
-        )
-        teaser = maybe(0.4, f"<p>{self._prose(5, 50)}</p>")
-        side = maybe(
-            0.5,
-            region("sidebar", f"<h3>{self._text(1, 3)}</h3>{teaser}{maybe(0.8, self._links(9))}"),
-        )
-        middle = self._article() + maybe(0.4, self._comments())
-        middle = self._chance.choice([side + middle, middle + side])
-        if self._chance.random() < 0.4:
-            middle = region("main", middle)
-        legal = self._prose(2, 30)
-        bottom = region(
-            "footer", maybe(0.4, self._links(3)) + self._chance.choice([legal, f"<p>{legal}</p>"])
-        )
-        before, after = (maybe(0.4, self._interruption(True)) for _ in range(2))
-        page = top + before + middle + after + maybe(0.9, bottom)
-        wrapper = self._chance.choice(
-            [
-                "",
-                "",
-                "",
-                "<div>",
-                "<div><div>",
-                "<form>",
-                '<div class="with-sidebar">',
-                "<table><tr><td>",
-            ]
-        )
-        return f"{maybe(0.9, '<html><body>')}{wrapper}{page}"
+        columns = [self._article() + self._maybe(0.4, self._comments)]
+        columns.insert(self._chance.randrange(2), self._maybe(0.5, self._sidebar))
+        plain, table = "".join(columns), f"<table><tr><td>{'<td>'.join(columns)}</table>"
+        parts = [
+            self._maybe(0.9, "<html><body>") + self._pick(*_WRAPPERS),
+            self._maybe(0.15, self._interruption) + self._top(),
+            self._maybe(0.35, self._interruption),
+            self._pick(
+                plain, plain, plain, self._region("main", plain), f"<div>{plain}</div>", table
+            ),
+            self._maybe(0.35, self._interruption),
+            self._maybe(0.9, self._bottom) + self._maybe(0.1, self._interruption),
+        ]
+        return "".join(parts)
 
 
 def composed_page(words: Sequence[str], chance: random.Random) -> tuple[list[Block], list[float]]:
