@@ -162,3 +162,17 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "toxicity AS score",
         f"int(toxicity >= {TOXIC_FROM}) AS predicted",
     )
+
+
+REPORTS = (
+    personal_data,
+    license_scan,
+    substring_dedup,
+    line_dedup,
+    benchmark_decontamination,
+    minhash_near_dedup,
+    quality_rules,
+    bpe_round_trip,
+    html_extraction,
+    toxicity,
+)
