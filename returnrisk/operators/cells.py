@@ -43,8 +43,25 @@ def within(queries: np.ndarray, points: np.ndarray, reach) -> np.ndarray:
     return inside
 
 
+def _widest_gap(points: np.ndarray) -> tuple[int, float] | None:
+    """The (axis, cut) that parts the points' means most and leaves a fifth on either side.
+
+    Counts and their quotients bunch up at a few values. A cut between two bunches leaves empty
+    space between the boxes, where one through a bunch would make them touch.
+    """
+    size, ordered = len(points), np.sort(points, axis=0)
+    trimmed = ordered.clip(ordered[size // 20], ordered[-1 - size // 20])
+    below = np.arange(1, size)[:, None]
+    allowed = (ordered[1:] > ordered[:-1]) & (np.minimum(below, size - below) >= size // 5)
+    pull = (trimmed - trimmed.mean(axis=0)).cumsum(axis=0)[:-1]
+    gain = allowed * np.square(pull) / (below * (size - below))
+    row, axis = np.unravel_index(gain.argmax(), gain.shape)
+    low, high = ordered[row : row + 2, axis]
+    return (int(axis), min((low + high) / 2, np.nextafter(high, low))) if gain[row, axis] else None
+
+
 def _best_split(points: np.ndarray) -> tuple[int, float, np.ndarray] | None:
-    """(axis, cut, center): the median of the most spread-out axis, ties to the emptier side.
+    """(axis, cut, center): the widest gap, or else the median of the most spread-out axis.
 
     A tight crowd is first cut out by a sphere. Planes through it would leave strays in all its
     cells and so widen every box.
@@ -55,6 +72,8 @@ def _best_split(points: np.ndarray) -> tuple[int, float, np.ndarray] | None:
     strays, fringe = (away > rim).mean(), ((away > rim / 2) & (away <= rim)).mean()
     if strays > max(0.02, 2 * fringe):
         return RADIAL, rim, center
+    if gap := _widest_gap(points):
+        return *gap, center
     spread = np.abs(points - center).mean(axis=0)
     axis = int(spread.argmax())
     if not spread[axis] > 0:
@@ -80,7 +99,7 @@ class CellTree:
             members = waiting.popleft()
             split = _best_split(members) if len(members) > cell_size else None
             if split is None:
-                nodes.append((0, 0.0, members.mean(axis=0), -1))
+                nodes.append((0, 0.0, members[0], -1))
                 continue
             axis, cut, center = split
             nodes.append((*split, len(nodes) + len(waiting) + 1))
@@ -90,7 +109,6 @@ class CellTree:
         self.width = points.shape[1]
         self._low = np.full((len(nodes), self.width), np.inf)
         self._high = -self._low
-        self._radius = np.full(len(nodes), np.inf)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
@@ -102,16 +120,9 @@ class CellTree:
             node[rows] = self._child[at] + (values > self._cut[at])
         return node
 
-    def from_center(self, points: np.ndarray, cells: np.ndarray | int) -> np.ndarray:
-        """How far points lie from the centers of their cells."""
-        return distances(points, self._center[cells])
-
-    def enclose(self, cells: Sequence[int], low, high, radius) -> None:
-        """Record the box, and the ball around its center, that each cell's points really fill.
-
-        In many dimensions a box is mostly empty corners, which the ball cuts off.
-        """
-        self._low[cells], self._high[cells], self._radius[cells] = low, high, radius
+    def enclose(self, cells: Sequence[int], low: np.ndarray, high: np.ndarray) -> None:
+        """Record the box that each cell's points really fill."""
+        self._low[cells], self._high[cells] = low, high
         for node in np.flatnonzero(self._child >= 0)[::-1]:
             pair = slice(self._child[node], self._child[node] + 2)
             self._low[node] = self._low[pair].min(axis=0)
@@ -125,9 +136,9 @@ class CellTree:
     def near(
         self, points: np.ndarray, reach, on_whole: Callable[[int, np.ndarray], None] | None = None
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell with the rows of ``points`` that lie at most ``reach`` from its bounds.
+        """Each cell with the rows of ``points`` that lie at most ``reach`` from its box.
 
-        Rows that reach all of a small node are instead passed to ``on_whole``, if given.
+        Rows that reach all of a small node's box are instead passed to ``on_whole``, if given.
         """
         limit = np.broadcast_to(np.square(reach), len(points))
         waiting = [(0, np.arange(len(points)))] if len(points) else []
@@ -144,14 +155,7 @@ class CellTree:
                 rows = rows[~whole]
             child = int(self._child[node])
             if len(rows) and child < 0:
-                away, radius = self.from_center(points[rows], node), self._radius[node]
-                if on_whole and (
-                    whole := np.square(away + radius) <= limit[rows] * (1 - 1e-9)
-                ).any():
-                    on_whole(node, rows[whole])
-                    rows, away = rows[~whole], away[~whole]
-                if len(rows := rows[away <= (np.sqrt(limit[rows]) + radius) * (1 + 1e-9)]):
-                    yield node, rows
+                yield node, rows
             elif len(rows):
                 waiting += [(child + 1, rows), (child, rows)]
 
@@ -163,12 +167,10 @@ class PointSet:
         self.points = points
         self._tree = CellTree(points, TILE_POINTS)
         self._members = _rows_by_cell(self._tree.locate(points))
-        cells = {cell: points[rows] for cell, rows in self._members.items()}
-        bounds = (
-            (own.min(axis=0), own.max(axis=0), self._tree.from_center(own, cell).max())
-            for cell, own in cells.items()
+        cells = [points[rows] for rows in self._members.values()]
+        self._tree.enclose(
+            list(self._members), [c.min(axis=0) for c in cells], [c.max(axis=0) for c in cells]
         )
-        self._tree.enclose(list(cells), *zip(*bounds))
 
     def tiles(
         self,
