@@ -34,8 +34,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many sources share. Every row stays, even with a null or emptied text."""
-    return _with_clean_text(remove_boilerplate(docs.select(*COLUMNS)))
+    """Remove lines that many sources share, and documents of nothing else. Wordless ones stay."""
+    cleaned = remove_boilerplate(docs.select(*COLUMNS))
+    untouched, has_words = F.size("removed_lines") == 0, F.col("clean_text").rlike(r"\S")
+    return _with_clean_text(cleaned.where(untouched | has_words))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

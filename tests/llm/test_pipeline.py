@@ -29,6 +29,7 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tmp_path):
         (200, f"{prose(0, 60)} and more"),
         (201, f"{prose(201, 30)}\n{QUESTION}"),
         (202, QUESTION),
+        (206, f"{BANNER}\n"),
     ]
     odd = [(203, None), (204, ""), (None, "nameless"), (205, prose(205, 30_000))]
     ids, texts = zip(*rows, *odd, rows[1])
