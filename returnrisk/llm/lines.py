@@ -63,9 +63,11 @@ def boilerplate_lines(
     certain = F.col("n_sites") > min_sites + margin
     doubtful = spread.where(~certain).select("line_hash")
     counted = (
-        sightings.join(broadcast_if_small(doubtful, doubtful.count()), "line_hash", "semi")
+        sightings.select("line_hash", "owner")
+        .distinct()
+        .join(broadcast_if_small(doubtful, doubtful.count()), "line_hash", "semi")
         .groupBy("line_hash")
-        .agg(F.count_distinct("owner").alias("n_sites"), F.lit(True).alias("exact"))
+        .agg(F.count("*").alias("n_sites"), F.lit(True).alias("exact"))
         .where(F.col("n_sites") >= min_sites)
     )
     estimated = spread.where(certain).withColumn("exact", F.lit(False))
