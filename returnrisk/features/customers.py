@@ -1,6 +1,9 @@
 """Build the feature table in a batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from returnrisk.config import FeatureRules
 from returnrisk.features import counters
@@ -13,8 +16,14 @@ from returnrisk.features.products import (
 from returnrisk.functions.columns import named
 from returnrisk.functions.dates import whole_days
 from returnrisk.operators.joins import lookup
+from returnrisk.session import concurrently
 from returnrisk.sources.schemas import ORDERS, PRODUCTS, RETURNS, require_columns
 
+# An order with about so many rows has its copies added up before they are shuffled. Only the
+# commonest are looked for, as no other can hold a large share. Neither number changes a result.
+HOT_ORDER_ROWS = 1_000_000
+MOST_HOT_ORDERS = 10_000
+
 
 def engineer_features(
     products: DataFrame, orders: DataFrame, returns: DataFrame, rules: FeatureRules = FeatureRules()
@@ -66,6 +75,20 @@ def _with_days(returns: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(returns, placed, "order_id").selectExpr("* EXCEPT (_placed)", days)
 
 
+def _counted_sales(orders: DataFrame) -> DataFrame:
+    """The order rows of known customers, each standing for ``copies`` rows: 1, unless it is hot."""
+    sales = orders.where("customer_id IS NOT NULL").select(*ORDERS.required)
+    order, sightings = F.xxhash64("order_id"), 50
+    sampled = orders.select(order.alias("hashed")).sample(min(1.0, sightings / HOT_ORDER_ROWS), 0)
+    common = sampled.groupBy("hashed").count().where(F.col("count") >= sightings)
+    hot = [row.hashed for row in common.orderBy(F.desc("count")).take(MOST_HOT_ORDERS)]
+    singly = sales.selectExpr("*", "1L AS copies")
+    if not hot:
+        return singly
+    added_up = sales.where(order.isin(hot)).groupBy(*sales.columns).agg(*named(copies="count(*)"))
+    return singly.where(~order.isin(hot)).union(added_up)
+
+
 def _customer_totals(
     products: DataFrame,
     profiles: DataFrame,
@@ -76,24 +99,33 @@ def _customer_totals(
     """Every counter, summed per customer.
 
     Returns are added up per order before the join, so repeats on both sides never multiply into
-    pairs, and a huge account shrinks within each task before the shuffle by customer.
+    pairs. The shuffle for that join also tells each order's first row, which gives the distinct
+    orders. A huge account shrinks within each task before the shuffle by customer.
     """
     returns = _with_days(returns, orders)
     per_return = counters.return_counters(returns.columns, rules)
     per_order = returns.groupBy("order_id").agg(*counters.summed(per_return))
 
-    sales = orders.where("customer_id IS NOT NULL").select(*ORDERS.required)
+    sales, categories = concurrently(
+        orders.sparkSession, [
+            partial(_counted_sales, orders),
+            partial(distinct_categories, products),
+        ]
+    )
     per_sale = {
         **counters.scaled(counters.PAIR_COUNTERS, "coalesce(return_rows, 1)"),
         **{name: name for name in per_return},
         **counters.EXPENSIVE_COUNTERS,
         **counters.exposure_counters(profiles.columns),
     }
-    sums = (
-        lookup(lookup(sales, profiles, "product_id"), per_order, "order_id")
+    is_repeat = "customer_id <=> lag(customer_id) OVER (PARTITION BY order_id ORDER BY customer_id)"
+    return (
+        lookup(sales, profiles, "product_id")
+        .withColumn("is_repeat", F.expr(is_repeat))
+        .join(per_order, "order_id", "left")
         .groupBy("customer_id")
-        .agg(*counters.summed(per_sale), *named(categories=distinct_categories(products)))
+        .agg(
+            *counters.summed(counters.scaled(per_sale, "copies")),
+            *named(orders="count(if(is_repeat, NULL, order_id))", categories=categories),
+        )
     )
-    # Counted apart, as a distinct count above would drag every counter through its shuffle.
-    order_counts = sales.groupBy("customer_id").agg(*named(orders="count(DISTINCT order_id)"))
-    return sums.join(order_counts, "customer_id")

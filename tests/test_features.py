@@ -1,5 +1,7 @@
 """Features and their scale on cases that were worked out by hand."""
 
+import re
+
 import pytest
 
 from returnrisk.config import FeatureRules
@@ -8,6 +10,7 @@ from returnrisk.features.customers import engineer_features
 from returnrisk.features.labels import attach_labels
 from returnrisk.features.products import expensive_threshold
 from returnrisk.features.scaling import Scale, standardize_features
+from returnrisk.sources.datasets import read_shop
 from returnrisk.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, RETURNS, InputError
 from tests.helpers import NAN, assert_rows, table
 
@@ -128,7 +131,11 @@ def test_an_order_of_several_lines_counts_once_and_pairs_each_line(spark, produc
     assert (found.returned_categories, found.expensive_return_rate) == (2, 2 / 3)
 
 
-def test_copies_of_one_order_and_its_return_never_multiply_into_rows(spark, products):
+@pytest.mark.parametrize("hot_rows", [1_000, 10**9], ids=["added_up_early", "shuffled"])
+def test_copies_of_one_order_and_its_return_never_multiply_into_rows(
+    spark, products, monkeypatch, hot_rows
+):
+    monkeypatch.setattr("returnrisk.features.customers.HOT_ORDER_ROWS", hot_rows)
     copies = spark.range(300_000).selectExpr("'O' AS order_id", "'P1' AS product_id")
     orders = copies.selectExpr("*", "'C' AS customer_id", "2D AS total_amount")
     returns = copies.selectExpr("*", "'R' AS return_id", "1D AS refund_amount")
@@ -136,6 +143,37 @@ def test_copies_of_one_order_and_its_return_never_multiply_into_rows(spark, prod
     assert (found.total_orders, found.total_returns, found.total_spent) == (1, 9e10, 18e10)
 
 
+def test_an_order_id_counts_once_for_each_customer_who_has_it(spark, products, returns):
+    rows = [("O", "A"), ("O", "B"), ("O", "A"), ("Z", "B")]
+    found = engineer_features(
+        products, table(spark, ORDERS, "order_id customer_id", *rows), returns
+    )
+    assert by_feature(found)["total_orders"] == [1, 2]
+
+
+def test_orders_are_scanned_and_shuffled_twice_and_a_best_seller_is_split(
+    spark, messy_folder, spread_out, settings, tmp_path
+):
+    shop = read_shop(spark, messy_folder)
+    shop.orders.repartition(8).write.parquet(path := f"{tmp_path}/sales")
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+            "spark.sql.maxMetadataStringLength": "1000",
+        }
+    )
+    features = engineer_features(shop.products, spark.read.parquet(path), shop.returns)
+    features.collect()
+    plan = features._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert plan.count(f"{path}]") == 2
+    assert re.search(r"SortMergeJoin\(skew=true\) \[_key_hash#\w+, product_id", plan)
+    # One shuffle by order is that of the returns; none is by customer and order together.
+    by_order = re.findall(r"Exchange hashpartitioning\(([^)]*)order_id#\d+, \d+\)", plan)
+    assert by_order == ["", ""]
+
+
 @pytest.mark.parametrize("categories", [64, 65, 256, 257])
 def test_any_number_of_categories_is_counted_exactly(spark, returns, categories):
     ids = spark.range(categories + 1).selectExpr("id", "string(id) AS product_id")
