@@ -1,9 +1,10 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012).
 
-Tasks count in how many toxic and clean examples each hashed n-gram occurs. The n-grams that most
-surely speak for toxicity become features: a damped rate per thousand characters, so that short and
-long texts are comparable, times the n-gram's log-count ratio. Logistic regression weighs them.
-N-grams typical of clean examples are left out, lest a text be condemned for being unfamiliar.
+An n-gram counts in a text by its damped rate per thousand characters, so that short and long texts
+are comparable. Tasks add up these counts over the toxic and over the clean examples. The n-grams
+that most surely speak for toxicity become features, each scaled by its log-count ratio, and
+logistic regression weighs them. N-grams typical of clean examples are left out, lest a text be
+condemned for being unfamiliar.
 """
 
 from collections.abc import Iterator
@@ -29,7 +30,11 @@ _FACTOR = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 1 << 18
 _COUNTING_TASKS = 8
 # An n-gram needs this G statistic to become a feature, unless it is among the very best.
-_SIGNIFICANCE, _ALWAYS_CHOSEN = 15.0, 64
+_SIGNIFICANCE, _ALWAYS_CHOSEN = 7.5, 64
+# It must also occur in so many toxic examples, if any does.
+_LEAST_HOLDERS = 3
+# Counts are added as whole multiples of this, which gives the same sums in any order.
+_UNIT = 1 / 256
 
 
 @dataclass(frozen=True)
@@ -77,18 +82,24 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
     return bounds, buckets()
 
 
+def _damped_rate(counts: np.ndarray, characters: np.ndarray | int) -> np.ndarray:
+    return np.log1p(1000 * counts / (characters + EXTRA_CHARACTERS))
+
+
 def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket, the clean and the toxic examples of this task that hold it."""
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    """Per bucket, its counts in this task's clean and toxic examples, and its toxic holders."""
+    sums = np.zeros((3, 1 << BUCKET_BITS), np.int32)
     for batch in batches:
         for part in slices(batch["text"], _SLICE_BYTES):
             bounds, by_length = _grams(batch["text"][part])
             by_length = list(by_length)
             for label, start, end in zip(batch["label"][part].to_pylist(), bounds, bounds[1:]):
-                # An index that is given several times is still raised only once.
-                counts[label, np.concatenate([found[start:end] for found in by_length])] += 1
-    seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+                own = np.concatenate([found[start:end] for found in by_length])
+                buckets, counts = np.unique(own, return_counts=True)
+                sums[label, buckets] += (_damped_rate(counts, end - start) / _UNIT).astype(np.int32)
+                sums[2, buckets] += label
+    seen = np.flatnonzero(sums[:2].any(axis=0)).astype(np.int32)
+    yield pa.record_batch([seen, *sums[:, seen]], ["bucket", "clean", "toxic", "holders"])
 
 
 def _choose_features(examples: DataFrame, limit: int) -> ToxicityModel:
@@ -96,20 +107,22 @@ def _choose_features(examples: DataFrame, limit: int) -> ToxicityModel:
     counts = (
         examples.select("text", "label")
         .coalesce(_COUNTING_TASKS)
-        .mapInArrow(_count_examples, "bucket int, clean int, toxic int")
+        .mapInArrow(_count_examples, "bucket int, clean int, toxic int, holders int")
         .where("bucket > 0")
         .groupBy("bucket")
-        .agg(*named(clean="int(sum(clean))", toxic="int(sum(toxic))"))
+        .agg(*named(clean="sum(clean)", toxic="sum(toxic)", holders="int(sum(holders))"))
         .toArrow()
         .sort_by("bucket")
     )
-    observed = np.stack([counts["clean"], counts["toxic"]]).astype(np.float32)
+    observed = np.stack([counts["clean"], counts["toxic"]]).astype(np.float32) * _UNIT
     totals = observed.sum(axis=1, keepdims=True) + 1
     shares = totals / totals.sum()
     expected = observed.sum(axis=0) * shares
-    significance = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    clean, toxic = np.log((observed + 2 * shares) / totals)
-    leaning = np.flatnonzero(toxic > clean)
+    significance = 2 * (observed * np.log(np.maximum(observed, _UNIT) / expected)).sum(axis=0)
+    clean, toxic = np.log((observed + shares) / totals)
+    holders = counts["holders"].to_numpy()
+    is_common = holders >= min(_LEAST_HOLDERS, holders.max(initial=0))
+    leaning = np.flatnonzero((toxic > clean) & is_common)
     best = leaning[np.argsort(-significance[leaning], kind="stable")[:limit]]
     best = best[(significance[best] >= _SIGNIFICANCE) | (np.arange(len(best)) < _ALWAYS_CHOSEN)]
     buckets, ratios = counts["bucket"].to_numpy()[best], (toxic - clean)[best]
