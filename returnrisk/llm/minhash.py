@@ -154,31 +154,32 @@ def _confirmed(settings: MinHashSettings, rows: pa.RecordBatch) -> Callable:
     return linked
 
 
+def _connect(members: DataFrame, test: Callable, settings: MinHashSettings) -> DataFrame:
+    bounds = settings.probe_weight, settings.tile_weight
+    return connected_components(spanning_links(members, partial(test, settings), *bounds))
+
+
 def _neighbourhoods(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
     """(node, component), joining the nodes that share a band and whose signatures are alike."""
     banded = nodes.select("node", F.explode("bands").alias("group"))
     shared = materialize(banded.groupBy("group").agg(*named(load="count(*)")).where("load > 1"))
     members = banded.join(shared, "group").join(nodes.select("node", "signature"), "node")
-    test, bounds = partial(_plausible, settings), (settings.probe_weight, settings.tile_weight)
-    return connected_components(
-        spanning_links(members.withColumn("weight", F.lit(1)), test, *bounds)
-    )
+    return _connect(members.withColumn("weight", F.lit(1)), _plausible, settings)
 
 
 def _components(nodes: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """(node, component) for the nodes that have a confirmed link."""
     weight = f"ceil(n_shingles / {_SHINGLES_PER_WEIGHT}) AS weight"
-    members = _neighbourhoods(nodes, settings).join(nodes, "node")
     members = materialize(
-        members.selectExpr("component AS group", "node", weight, "signature", "first.key")
+        _neighbourhoods(nodes, settings)
+        .join(nodes, "node")
+        .selectExpr("component AS group", "node", weight, "signature", "first.key")
     )
-    count, loads = members.count(), members.groupBy("group").agg(*named(load="sum(weight)"))
-    wanted = texts.join(broadcast_if_small(members.select("key"), count), "key", "semi")
-    members = lookup(members, loads, "group").join(
-        wanted.dropDuplicates(["key"]), "key"
-    ).drop("key")
-    test, bounds = partial(_confirmed, settings), (settings.probe_weight, settings.tile_weight)
-    return connected_components(spanning_links(members, test, *bounds))
+    keys = broadcast_if_small(members.select("key"), members.count())
+    wanted = texts.join(keys, "key", "semi").dropDuplicates(["key"])
+    loads = members.groupBy("group").agg(*named(load="sum(weight)"))
+    members = lookup(members, loads, "group").join(wanted, "key").drop("key")
+    return _connect(members, _confirmed, settings)
 
 
 def _leaders(
@@ -199,9 +200,8 @@ def _leaders(
 
     linked = _components(nodes, texts.drop("id"), settings).join(nodes, "node")
     linked = materialize(linked.select("digest", "component", "first"))
-    classes = lookup(
-        linked, linked.groupBy("component").agg(*named(leader="min(first)")), "component"
-    )
+    leaders = linked.groupBy("component").agg(*named(leader="min(first)"))
+    classes = lookup(linked, leaders, "component")
     by_digest = nodes.select("digest", "first").join(classes["digest", "leader"], "digest", "left")
     return lookup(sketches, by_digest, "digest").selectExpr(
         "own", "n_shingles", "coalesce(leader, first, own) AS leader"
@@ -249,6 +249,5 @@ def drop_near_duplicates(
     kept = marked.where(F.col(leads).isNull()).drop(leads)
     if not repeated:
         return kept
-    return kept.union(
-        marked.where(leads).withColumn(leads, key).dropDuplicates([leads]).drop(leads)
-    )
+    repeats = marked.where(leads).withColumn(leads, key)
+    return kept.union(repeats.dropDuplicates([leads]).drop(leads))

@@ -148,8 +148,8 @@ class _Features:
             )
         pairs, counts = np.unique(np.concatenate(hits), return_counts=True)
         text, feature = np.divmod(pairs, 1 << 32)
-        rates = 1000 * counts / (np.diff(bounds)[text] + EXTRA_CHARACTERS)
-        return text, feature, np.log1p(rates) * self._model.ratios[feature]
+        rates = _damped_rate(counts, np.diff(bounds)[text])
+        return text, feature, rates * self._model.ratios[feature]
 
     def rows(self, texts: pa.Array) -> dict:
         text, feature, value = self._entries(texts)
@@ -207,6 +207,26 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(examples.sparkSession.createDataFrame(novel)), "id", "semi")
 
 
+def _draw_examples(texts: DataFrame, known: DataFrame, per_class: int) -> DataFrame:
+    """(id, label, text) of at most ``per_class`` labelled documents of each class."""
+    shuffled = F.xxhash64("id"), "id"
+    clean, toxic = (known.where(f"label = {n}").orderBy(*shuffled).limit(per_class) for n in (0, 1))
+    by_id = texts.join(F.broadcast(clean.union(toxic)), "id").groupBy("id", "label")
+    return _without_copies(staged(by_id.agg(*named(text="min(text)")), "toxicity-examples"))
+
+
+def _feature_table(examples: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The examples' features followed by a constant, and their labels."""
+    schema = "features array<int>, values array<float>"
+    to_row = text_function(_Features(model).rows, schema, _SLICE_BYTES)
+    rows = with_fields(examples, to_row("text")).drop("text").toArrow().sort_by("id")
+    features, values = rows["features"].combine_chunks(), rows["values"].combine_chunks()
+    table = np.zeros((len(rows), len(model.buckets) + 1), np.float32)
+    table[features.value_parent_indices(), features.flatten()] = values.flatten()
+    table[:, -1] = 1
+    return table, rows["label"].to_numpy()
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -222,42 +242,23 @@ def fit_toxicity(
     rare one without flooding the other with alarms. If a class has no example, all texts get the
     same score, below one half unless the only examples are toxic.
     """
-    label = column(label_column).cast("int").alias("label")
-    known = labels.select(column(id_column).alias("id"), label).where(
-        "id IS NOT NULL AND label IN (0, 1)"
+    doc_id = column(id_column).alias("id")
+    texts = docs.select(doc_id, text_or_empty(text_column).alias("text"))
+    known = materialize(
+        labels.select(doc_id, column(label_column).cast("int").alias("label"))
+        .where("label IN (0, 1)")
+        .join(texts, "id", "semi")
+        .groupBy("id")
+        .agg(*named(label="max(label)"))
     )
-    known = known.join(docs.select(column(id_column).alias("id")), "id", "semi")
-    known = materialize(known.groupBy("id").agg(*named(label="max(label)")))
     sizes = np.array(known.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
     if not sizes.all():
-        nothing = np.zeros(0, np.int64)
-        return ToxicityModel(
-            nothing, nothing, nothing, float(np.log((sizes[1] + 0.5) / (sizes[0] + 1)))
-        )
-
-    clean, toxic = (
-        known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(
-            settings.max_examples // 2
-        )
-        for value in (0, 1)
-    )
-    texts = docs.select(column(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    examples = texts.join(F.broadcast(clean.union(toxic)), "id")
-    examples = staged(
-        examples.groupBy("id", "label").agg(*named(text="min(text)")), "toxicity-examples"
-    )
-    examples = _without_copies(examples)
-    model = _choose_features(examples, settings.max_features)
+        nothing, odds = np.zeros(0, np.int64), (sizes[1] + 0.5) / (sizes[0] + 1)
+        return ToxicityModel(nothing, nothing, nothing, float(np.log(odds)))
 
-    to_row = text_function(
-        _Features(model).rows, "features array<int>, values array<float>", _SLICE_BYTES
-    )
-    rows = with_fields(examples, to_row("text")).drop("text").toArrow().sort_by("id")
-    features, values = rows["features"].combine_chunks(), rows["values"].combine_chunks()
-    table = np.zeros((len(rows), len(model.buckets) + 1), np.float32)
-    table[features.value_parent_indices(), features.flatten()] = values.flatten()
-    table[:, -1] = 1
-    truth = rows["label"].to_numpy()
+    examples = _draw_examples(texts, known, settings.max_examples // 2)
+    model = _choose_features(examples, settings.max_features)
+    table, truth = _feature_table(examples, model)
     weights = (np.sqrt(sizes) / np.bincount(truth))[truth]
     *slopes, bias = _regress(table, truth, weights / weights.mean(), settings.penalty)
     return replace(model, weights=np.array(slopes), bias=float(bias))
