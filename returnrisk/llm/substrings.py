@@ -172,7 +172,8 @@ def _build_shard(excerpts: pa.Table) -> pa.Table:
 
 
 def _match_in_place(settings: SubstringSettings, batches: Batches) -> Batches:
-    rows = max(1, settings.shard_words // (2 * settings.window))
+    """These shards are kept small, since an automaton that fits the cache is built faster."""
+    rows = max(1, settings.shard_words // (10 * settings.window))
     for shard in whole_groups(batches, "route", rows):
         windows = _repeated_windows(*_index(shard), settings.window)
         yield shard.select(["route", "content"]).append_column("windows", pa.array(windows))

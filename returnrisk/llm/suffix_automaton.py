@@ -1,12 +1,14 @@
 """The suffix automaton of one reference shard (Blumer et al., 1985), kept as plain arrays."""
 
-import itertools
+from itertools import chain
 from typing import NamedTuple, Self
 
 import numpy as np
 
 from returnrisk.llm.words import offsets
 
+_MARK, _SEPARATOR = -2, -1
+
 
 class SuffixAutomaton(NamedTuple):
     """Accepts every substring of some sequences, and knows which occur more than once.
@@ -25,16 +27,18 @@ class SuffixAutomaton(NamedTuple):
 
     @classmethod
     def build(cls, symbols: np.ndarray, sizes: np.ndarray, copies: np.ndarray) -> Self:
-        """Index sequences of the given ``sizes``, each of which stands for so many ``copies``."""
+        """Index sequences of the given ``sizes``, each of which stands for so many ``copies``.
+
+        They are joined by separators behind a unique mark. State i is then the first i letters and
+        has the one transition to state i + 1, so only the root and the clones need tables.
+        """
         alphabet, letters = np.unique(symbols, return_inverse=True)
-        ends, separator = offsets(sizes)[1:], -1
-        moves, links, lengths, prefixes = [{}], [-1], [0], [0]
-        for letter in np.insert(letters, ends, separator).tolist():
-            state, new = prefixes[-1], len(moves)
-            prefixes.append(new)
-            moves.append({})
-            lengths.append(lengths[state] + 1)
-            links.append(0)
+        joined = np.append(_MARK, np.insert(letters, offsets(sizes)[1:], _SEPARATOR))
+        text, prefixes = joined.tolist(), len(joined) + 1
+        moves, links, lengths = [None] * prefixes, [0] * prefixes, list(range(prefixes))
+        moves[0], links[0] = {}, -1
+        for new, letter in enumerate(text[1:], start=2):
+            state = links[new - 1]
             while state >= 0 and (reached := moves[state].setdefault(letter, new)) == new:
                 state = links[state]
             if state < 0:
@@ -42,27 +46,30 @@ class SuffixAutomaton(NamedTuple):
             if lengths[reached] == lengths[state] + 1:
                 links[new] = reached
                 continue
-            moves.append(moves[reached].copy())
+            moves.append(
+                {text[reached]: reached + 1} if reached < prefixes else moves[reached].copy()
+            )
             lengths.append(lengths[state] + 1)
             links.append(links[reached])
-            links[reached] = links[new] = clone = new + 1
+            links[reached] = links[new] = clone = len(links) - 1
             while state >= 0 and moves[state][letter] == reached:
                 moves[state][letter] = clone
                 state = links[state]
 
-        # A state has several end positions exactly if it is another state's suffix link.
-        repeated = np.zeros(len(moves), dtype=bool)
-        repeated[prefixes[1:]] = np.repeat(copies > 1, sizes + 1)
-        repeated[links[1:]] = True
-        sources = np.repeat(np.arange(len(moves)), np.fromiter(map(len, moves), np.int64))
-        read = np.fromiter(itertools.chain.from_iterable(moves), np.int64)
-        targets = np.fromiter(itertools.chain.from_iterable(map(dict.values, moves)), np.int32)
-        edges = (sources * (len(alphabet) + 1) + read)[read != separator]
-        order = np.argsort(edges)
-        links, lengths = np.array([0, *links[1:]], np.int32), np.array(lengths, np.int32)
-        return cls(
-            alphabet, edges[order], targets[read != separator][order], links, lengths, repeated
+        tables, owners = [moves[0], *moves[prefixes:]], np.append(
+            0, np.arange(prefixes, len(moves))
         )
+        sources = np.append(np.arange(prefixes - 1), np.repeat(owners, list(map(len, tables))))
+        read = np.append(joined, np.fromiter(chain.from_iterable(tables), np.int64))
+        entered = np.fromiter(chain.from_iterable(map(dict.values, tables)), np.int32)
+        targets = np.append(np.arange(1, prefixes, dtype=np.int32), entered)[read >= 0]
+        edges = (sources * (len(alphabet) + 1) + read)[read >= 0]
+        order = np.argsort(edges)
+        # A clone has several end positions, and any other state has one in every copy.
+        repeated = np.ones(len(moves), dtype=bool)
+        repeated[2:prefixes] = np.repeat(copies > 1, sizes + 1)
+        links, lengths = np.array(links, np.int32).clip(0), np.array(lengths, np.int32)
+        return cls(alphabet, edges[order], targets[order], links, lengths, repeated)
 
     def matching_statistics(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For each symbol, the length of the longest repeated string that ends with it.
