@@ -56,6 +56,8 @@ _RESULT = (
 )
 # The windows of a stretch are reported as the bits of one positive 64-bit number.
 _MOST_WINDOWS = 63
+# Text that is streamed through the broadcast automata in step.
+_STREAMED_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -328,7 +330,8 @@ def remove_repeated_spans(
     """
     search = _Search(docs, settings, id_column, text_column)
     popular = search.popular_anchors()
-    remove = text_function(partial(_remove, settings, search.broadcast_automata(popular)), _RESULT)
+    automata = search.broadcast_automata(popular)
+    remove = text_function(partial(_remove, settings, automata), _RESULT, _STREAMED_BYTES)
     if (matches := search.other_matches(popular)) is None:
         name = spare_name(docs, "found")
         docs = docs.withColumn(name, F.lit(None).cast("array<struct<start: int, windows: bigint>>"))
