@@ -47,7 +47,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def document_key(id_column: str, text_column: str) -> Column:
     """96 bits that tell rows apart by id and text, so that ids may be null or used twice."""
     both = F.concat_ws("\0", text_or_empty(id_column), text_or_empty(text_column))
-    return F.unhex(F.substring(F.md5(both), 1, 24))
+    # Known not to be null, the key needs no filters, and all joins on it can share one shuffle.
+    return F.coalesce(F.unhex(F.substring(F.md5(both), 1, 24)), F.lit(b""))
 
 
 def broadcast_if_small(table: DataFrame, entries: int) -> DataFrame:

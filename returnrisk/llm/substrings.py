@@ -43,9 +43,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _STRETCH = ["anchor", "content"]
 _PLACES = "anchor bigint, content bigint, key binary, start int, size int"
-_EXCERPTS = (
-    "anchor bigint, content bigint, copies bigint, skipped int, route bigint, text string"
-)
+_EXCERPTS = "anchor bigint, content bigint, copies bigint, skipped int, route bigint, text string"
 _AUTOMATA = (
     "anchors array<bigint>, alphabet array<bigint>, edges array<bigint>, targets array<int>,"
     " links array<int>, lengths array<int>, repeated array<boolean>"
@@ -80,6 +78,11 @@ class SubstringSettings:
     def anchor_words(self) -> int:
         return max(1, self.window // 3, self.window - _MOST_WINDOWS + 1)
 
+    @property
+    def crowd_words(self) -> int:
+        """The most words that the distinct stretches of one anchor may bring to a shard."""
+        return self.shard_words // 4
+
 
 class _Stretches:
     """The stretches of a batch of texts. Every window belongs to exactly one."""
@@ -130,34 +133,24 @@ def _list_places(settings: SubstringSettings, batches: Batches) -> Batches:
             )
 
 
-def _cut_excerpts(window: int, batches: Batches) -> Batches:
-    """The text of each wanted stretch; if its anchor is crowded, that of each window apart."""
+def _cut_excerpts(window: int | None, batches: Batches) -> Batches:
+    """The text of each wanted stretch, routed by its anchor; or of each ``window``, by its hash."""
     for batch in batches:
-        batch = batch.filter(batch["wanted"].is_valid())
         for part in slices(batch["text"]):
             words, lists = Words(batch["text"][part]), batch["wanted"][part]
             wanted = pa.RecordBatch.from_struct_array(lists.flatten())
-            crowded, sizes = np.asarray(wanted["crowded"]), wanted["size"].to_numpy()
-            starts = np.repeat(words.first[:-1], lists.value_lengths()) + wanted["start"].to_numpy()
-            pieces = np.where(crowded, sizes - window + 1, 1)
-            row, first = np.repeat(np.arange(len(wanted)), pieces), ranges(starts, pieces)
-            last = first + np.where(crowded, window, sizes)[row] - 1
-            route = wanted["anchor"].to_numpy()[row]
-            if (split := crowded[row]).any():
-                route[split] = SequenceHashes(words.hashes()).of(
-                    first[split], window
-                ).view(np.int64)
-            cuts = map(slice, words.starts[first].tolist(), words.ends[last].tolist())
-            yield pa.record_batch(
-                {
-                    **{name: wanted[name].take(row) for name in (*_STRETCH, "copies")},
-                    "skipped": pa.array(first - starts[row], pa.int32(), mask=~split),
-                    "route": route,
-                    "text": pa.array(
-                        [words.data[cut] for cut in cuts], pa.binary()
-                    ).view(pa.string()),
-                }
-            )
+            first = np.repeat(words.first[:-1], lists.value_lengths()) + wanted["start"].to_numpy()
+            sizes, route = wanted["size"].to_numpy(), wanted["anchor"]
+            skipped = np.zeros(len(wanted), np.int32)
+            if window:
+                counts, sizes = sizes - window + 1, window
+                wanted = wanted.take(np.repeat(np.arange(len(wanted)), counts))
+                first, skipped = ranges(first, counts), ranges(skipped, counts).astype(np.int32)
+                route = SequenceHashes(words.hashes()).of(first, window).view(np.int64)
+            cuts = map(slice, words.starts[first].tolist(), words.ends[first + sizes - 1].tolist())
+            texts = pa.array([words.data[cut] for cut in cuts], pa.binary()).view(pa.string())
+            known = {name: wanted[name] for name in (*_STRETCH, "copies")}
+            yield pa.record_batch(known | {"skipped": skipped, "route": route, "text": texts})
 
 
 def _index(excerpts: pa.RecordBatch) -> tuple[SuffixAutomaton, np.ndarray, np.ndarray]:
@@ -215,6 +208,11 @@ def _remove(
     }
 
 
+def _requests(stretches: DataFrame) -> DataFrame:
+    request = F.struct(*_STRETCH, "copies", "start", "size")
+    return stretches.groupBy("key").agg(F.collect_list(request))
+
+
 class _Search:
     """The Spark side: from documents to the reference, and from its shards to matches."""
 
@@ -229,87 +227,80 @@ class _Search:
         places = texts.mapInArrow(partial(_list_places, settings), _PLACES)
         shared = materialize(places.groupBy("anchor").count().where("count > 1").drop("count"))
         self.places = staged(places.join(shared, "anchor", "semi"), "stretch-places")
-        distinct = self.places.groupBy(*_STRETCH).agg(
-            *named(copies="count(*)", size="max(size)", example="min(struct(key, start))")
-        )
         self.reference = staged(
-            distinct.select(*_STRETCH, "copies", "size", "example.*"), "reference"
+            self.places.groupBy(*_STRETCH)
+            .agg(*named(copies="count(*)", size="max(size)", example="min(struct(key, start))"))
+            .select(*_STRETCH, "copies", "size", "example.*"),
+            "distinct-stretches",
         )
         self.anchors = self.reference.groupBy("anchor").agg(
             *named(words="sum(size)", places="sum(copies)")
         )
 
-    def _excerpts(self, stretches: DataFrame, count: int) -> DataFrame:
-        request = F.struct(*_STRETCH, "copies", "start", "size", "crowded")
-        wanted = stretches.groupBy("key").agg(F.collect_list(request))
-        docs, name = attach(self.docs, self.key, broadcast_if_small(wanted, count))
-        requests = docs.select(*self.columns, F.col(name).alias("wanted"))
-        return requests.mapInArrow(partial(_cut_excerpts, self.settings.window), _EXCERPTS)
+    def _excerpts(self, wanted: DataFrame, window: int | None = None) -> DataFrame:
+        """Fetch the stretches listed by ``_requests``. A repeated row gives its own each time."""
+        docs, name = attach(self.docs, self.key, wanted)
+        requests = docs.select(*self.columns, F.col(name).alias("wanted")).dropna(subset="wanted")
+        return requests.mapInArrow(partial(_cut_excerpts, window), _EXCERPTS)
 
     def popular_anchors(self) -> DataFrame:
         """(anchor, shard) for the most copied anchors that the broadcast shards have room for."""
         settings = self.settings
         room = settings.broadcast_shards * settings.shard_words
-        fitting = self.anchors.where(F.col("words") <= settings.shard_words // 4)
+        fitting = self.anchors.where(F.col("words") <= settings.crowd_words)
         best = fitting.orderBy(F.desc("places"), "anchor").limit(room // settings.window).toArrow()
         filled = best["words"].to_numpy().cumsum()
         chosen = pa.table({"anchor": best["anchor"], "shard": (filled - 1) // settings.shard_words})
         return F.broadcast(self.docs.sparkSession.createDataFrame(chosen.filter(filled <= room)))
 
     def broadcast_automata(self, popular: DataFrame) -> Broadcast:
-        stretches = self.reference.join(popular, "anchor", "semi").withColumn(
-            "crowded", F.lit(False)
-        )
-        excerpts = self._excerpts(stretches, stretches.count()).dropDuplicates(_STRETCH)
-        shards = excerpts.join(popular, "anchor").groupBy("shard").applyInArrow(
-            _build_shard, _AUTOMATA
-        )
-        arrays = [
-            [np.asarray(cell.values) for cell in row] for row in zip(*shards.toArrow().columns)
-        ]
+        stretches = self.reference.join(popular, "anchor", "semi")
+        wanted = broadcast_if_small(_requests(stretches), stretches.count())
+        excerpts = self._excerpts(wanted).dropDuplicates(_STRETCH)
+        by_shard = excerpts.join(popular, "anchor").groupBy("shard")
+        automata = by_shard.applyInArrow(_build_shard, _AUTOMATA).toArrow()
+        arrays = [[np.asarray(cell.values) for cell in row] for row in zip(*automata.columns)]
         return self.docs.sparkSession.sparkContext.broadcast(arrays)
 
     def other_matches(self, popular: DataFrame) -> DataFrame | None:
         """(key, list of (start, windows)) from the shards that are not broadcast, if any are."""
         rest = self.reference.join(popular, "anchor", "anti")
-        count, places = rest.selectExpr("count(*)", "sum(copies)").first()
-        if not count:
+        if rest.isEmpty():
             return None
-        # A common phrase in countless contexts would overfill a shard. Its stretches are taken
-        # apart, and each distinct window goes by its own hash instead.
-        crowded = self.anchors.where(F.col("words") > self.settings.shard_words // 4)
-        crowded = materialize(crowded.select("anchor", F.lit(True).alias("crowded")))
-        rest = rest.join(broadcast_if_small(crowded, crowded.count()), "anchor", "left")
-        excerpts = self._excerpts(rest.fillna(False, ["crowded"]), count)
-        return broadcast_if_small(self._matches(excerpts), places)
-
-    def _matches(self, excerpts: DataFrame) -> DataFrame:
-        # Repeated rows each deliver their excerpts; those copies are already counted.
-        excerpts = staged(excerpts, "excerpts")
-        windows = excerpts.where("skipped IS NOT NULL").dropDuplicates([*_STRETCH, "skipped"])
-        whole = excerpts.where("skipped IS NULL").select("route", "content", "copies", "text")
-        single = windows.groupBy("route").agg(*named(copies="sum(copies)", text="first(text)"))
-        matched = materialize(
-            whole.unionByName(single, allowMissingColumns=True)
+        crowded = self.anchors.where(F.col("words") > self.settings.crowd_words)
+        crowded = materialize(crowded.select("anchor"))
+        crowded = broadcast_if_small(crowded, crowds := crowded.count())
+        matches = self._match(self._excerpts(_requests(rest.join(crowded, "anchor", "anti"))))
+        matches = matches.withColumnRenamed("route", "anchor")
+        if crowds:
+            matches = matches.union(self._match_windows(rest.join(crowded, "anchor", "semi")))
+        found = F.collect_set(F.struct("start", "windows"))
+        return self.places.join(matches, _STRETCH).groupBy("key").agg(found)
+
+    def _match(self, excerpts: DataFrame) -> DataFrame:
+        """(route, content, windows) of the excerpts that hold a repeated window."""
+        match = partial(_match_in_place, self.settings)
+        return (
+            excerpts.select("route", "content", "copies", "text")
             .repartition("route")
             .dropDuplicates(["route", "content"])
             .sortWithinPartitions("route")
-            .mapInArrow(
-                partial(_match_in_place, self.settings),
-                "route bigint, content bigint, windows bigint",
-            )
+            .mapInArrow(match, "route bigint, content bigint, windows bigint")
             .where("windows != 0")
         )
-        reassembled = (
-            windows.join(matched.where("content IS NULL").select("route"), "route", "semi")
-            .groupBy(*_STRETCH)
-            .agg(*named(windows="bit_or(shiftleft(1L, skipped))"))
+
+    def _match_windows(self, stretches: DataFrame) -> DataFrame:
+        """A common phrase in countless contexts would overfill a shard, so its windows go apart."""
+        windows = self._excerpts(_requests(stretches), self.settings.window)
+        distinct = (
+            windows.dropDuplicates([*_STRETCH, "skipped"])
+            .groupBy("route")
+            .agg(*named(content="0L", copies="sum(copies)", text="first(text)"))
         )
-        by_stretch = matched.where("content IS NOT NULL").withColumnRenamed("route", "anchor")
         return (
-            self.places.join(by_stretch.unionByName(reassembled), _STRETCH)
-            .groupBy("key")
-            .agg(F.collect_set(F.struct("start", "windows")))
+            windows.join(self._match(distinct), "route", "semi")
+            .groupBy(*_STRETCH)
+            .agg(*named(windows="bit_or(shiftleft(1L, skipped))"))
         )
 
 
