@@ -109,10 +109,8 @@ def _stored_around(new: DataFrame, events: str, window: timedelta) -> DataFrame:
 def _first_products(items: DataFrame, destination: Destination) -> DataFrame:
     """A stream that tells each order's first product once, over all starts of the job."""
     told = VersionLog(items.sparkSession, destination.path("first_products"))
-    products, earlier = first_item_per_order(items).select(
-        "order_id", "product_id"
-    ), told.versions()
-    if earlier:
+    products = first_item_per_order(items).select("order_id", "product_id")
+    if earlier := told.versions():
         products = products.join(told.read(), "order_id", "anti")
     told.write(products.where("product_id IS NOT NULL"), max(earlier, default=-1) + 1)
     return file_stream(told.spark).schema(products.schema).parquet(f"{told.folder}/version=*")
