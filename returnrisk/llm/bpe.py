@@ -39,7 +39,7 @@ PIECES = (
 # A Python worker remembers the tokens of so many strings, of at most so many bytes.
 CACHED_STRINGS, CACHED_LENGTH = 650_000, 48
 
-_TOKENS, _SLICE_BYTES = "token_ids array<int>", 4 << 20
+_TOKENS, _SLICE_BYTES = "token_ids array<int>", 2 << 20
 _GONE = -1
 
 
@@ -242,13 +242,21 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     return docs.withColumn("decoded_text", decoded(column(ids_column), vocabulary))
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
-    """``encode`` and ``decode`` in one step, so that a task needs only one Python worker."""
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", packed: bool = False
+) -> DataFrame:
+    """``encode`` and ``decode`` in one step, so that a task needs only one Python worker.
+
+    With ``packed``, ``token_ids`` is binary as in training files: little-endian 32-bit integers.
+    """
     to_text = _decoder(vocabulary)
 
     def there_and_back(texts: pa.Array) -> dict:
-        encoded = _encode_texts(vocabulary.merges, texts)
-        return encoded | {"decoded_text": to_text(encoded["token_ids"])}
+        token_lists = _encode_texts(vocabulary.merges, texts)["token_ids"]
+        as_bytes = (ids.values.to_numpy().astype("<u4").tobytes() for ids in token_lists)
+        token_ids = pa.array(as_bytes, pa.binary()) if packed else token_lists
+        return {"token_ids": token_ids, "decoded_text": to_text(token_lists)}
 
-    both = text_function(there_and_back, f"{_TOKENS}, decoded_text string", _SLICE_BYTES)
+    schema = f"{'token_ids binary' if packed else _TOKENS}, decoded_text string"
+    both = text_function(there_and_back, schema, _SLICE_BYTES)
     return with_fields(docs, both(F.make_valid_utf8(text_or_empty(text_column))))

@@ -78,9 +78,14 @@ def text_function(
     ``kernel`` gets Arrow arrays with about ``size`` bytes of text and returns the fields by name.
     """
 
-    def run(*columns: pa.Array) -> pa.Array:
-        parts = (kernel(*(cells[part] for cells in columns)) for part in slices(columns[0], size))
-        return pa.concat_arrays([pa.record_batch(fields).to_struct_array() for fields in parts])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(columns[0], size):
+                fields = kernel(*(cells[part] for cells in columns))
+                yield pa.record_batch(fields).to_struct_array()
+            # Workers outlive their tasks, and would hold on to what their largest batch needed.
+            pa.default_memory_pool().release_unused()
 
     # Without the mark, Spark would run the kernel a second time for a filter on its result.
     return F.arrow_udf(run, schema).asNondeterministic()

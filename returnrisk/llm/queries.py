@@ -4,9 +4,6 @@ The folder holds the Parquet tables ``documents``, ``pages``, ``benchmark`` and
 results appear as SHA-256 digests, so that two runs are cheap to compare.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,19 +121,14 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _token_digests(token_lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in token_lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of the tokens and of their decoded text."""
-    vocabulary = bpe.Vocabulary.load(spark)
-    return bpe.encode(read_table(spark, folder, "documents"), vocabulary).select(
+    docs, vocabulary = read_table(spark, folder, "documents"), bpe.Vocabulary.load(spark)
+    return bpe.round_trip(docs, vocabulary, packed=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_token_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded_text, 256) AS decoded_sha256",
     )
 
 
