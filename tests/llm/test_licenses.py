@@ -28,6 +28,7 @@ def test_markers_and_word_counts(spark):
         "cc CC-BY cc\nby cc",
         "écc by; all rights reservedé",
         "ALL_RIGHTS_RESERVED",
+        "ALL RİGHTS RESERVED",
     ]
     found = in_order(scan_licenses(documents(spark, texts)), "n_words", "markers", "licenses")
     assert found == [(len(brute_force.plain_words(text)), markers(text), []) for text in texts]
