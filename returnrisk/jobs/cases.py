@@ -14,7 +14,7 @@ from returnrisk.features.facts import without_nan
 from returnrisk.operators.joins import lookup
 from returnrisk.session import concurrently
 from returnrisk.sources.datasets import Source, read_shop
-from returnrisk.sources.files import CsvDialect, publish
+from returnrisk.sources.files import CsvDialect, publish, published
 
 
 class CaseFiles(NamedTuple):
@@ -54,5 +54,5 @@ def run_case_job(
 
 def look_up_case(spark: SparkSession, output: str, customer_id: str) -> CaseFiles:
     """One customer's published case and records, without scoring again."""
-    tables = (spark.read.parquet(f"{output}/{name}") for name in CaseFiles._fields)
+    tables = (published(spark, output, name) for name in CaseFiles._fields)
     return CaseFiles(*(rows.where(F.col("customer_id") == customer_id) for rows in tables))

@@ -12,7 +12,7 @@ from returnrisk.detectors.ensemble import score_customers
 from returnrisk.functions.columns import literal
 from returnrisk.session import concurrently, materialize
 from returnrisk.sources.datasets import Shop, Source, read_shop
-from returnrisk.sources.files import CsvDialect, publish
+from returnrisk.sources.files import CsvDialect, publish, published
 from returnrisk.sources.schemas import RETURNS, require_columns
 
 SCORES = "scores"
@@ -42,7 +42,7 @@ def rebuild_reports(
 ) -> DataFrame:
     """Write the reports anew for other filters from the saved scores, without fitting."""
     shop = read_for_reports(spark, source, dialect)
-    return _write_reports(spark.read.parquet(f"{output}/{SCORES}"), shop, output, filters)
+    return _write_reports(published(spark, output, SCORES), shop, output, filters)
 
 
 def read_for_reports(spark: SparkSession, source: Source, dialect: CsvDialect) -> Shop:
@@ -98,4 +98,4 @@ def publish_profiles(scored: DataFrame, output: str) -> DataFrame:
 
 def look_up_profile(spark: SparkSession, output: str, customer_id: str) -> DataFrame:
     """One customer's published profile; no row for an unknown id."""
-    return spark.read.parquet(f"{output}/{PROFILES}").where(F.col("customer_id") == customer_id)
+    return published(spark, output, PROFILES).where(F.col("customer_id") == customer_id)

@@ -4,12 +4,12 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.functions.columns import literal, named, quoted
 from returnrisk.session import staged
-from returnrisk.sources import folders
+from returnrisk.sources import editions, folders
 from returnrisk.sources.schemas import InputError, TableSpec, require_columns
 
 CSV = "csv"
@@ -19,9 +19,6 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # How exports spell "no value" in a number, date or boolean cell, lower-cased.
 MISSING_CELLS = ("", "nan", "nat", "na", "n/a", "null", "none")
 
-# Every file that this library writes has a name that begins so. No other file is ever replaced.
-OWN_FILES = "part-returnrisk"
-
 _FAULT = "_fault"
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WHOLE_RECORD = f"^{_CELL}(?:,{_CELL})*+$"
@@ -47,12 +44,13 @@ def read_table(
     """Read a file or folder by column name, with declared types; other columns pass through.
 
     Text is parsed and checked once, before any job writes, and kept as Parquet in the shared
-    folder. The result reads from there.
+    folder. The result reads from there. Of a table that a job wrote, the newest edition is read.
 
     Raises:
         InputError: The table or a required column is missing, a record is malformed, or a typed
             cell is unreadable.
     """
+    path = editions.current(spark, path)
     data_file = folders.first_data_file(spark, path)
     if data_file is None:
         raise InputError(f"Table '{spec.name}' is missing: there is no data at {path}")
@@ -166,17 +164,13 @@ def _parse_cell(column: str, kind: str, dialect: CsvDialect) -> str:
 
 
 def write_table(rows: DataFrame, folder: str, name: str, file_format: str = PARQUET) -> str:
-    """Write ``rows`` as the table ``name`` in ``folder`` and return its path.
+    """Write ``rows`` as a new edition of the table ``name`` in ``folder`` and return its path.
 
-    An earlier output of that name is replaced, unless a file that is not this library's lies there.
+    Once it is complete, it takes the place of the earlier editions, whose files stay.
     """
-    spark, path = rows.sparkSession, f"{folder}/{name}"
-    if occupant := folders.first_data_file(spark, path):
-        visible, own = (folders.count_matching(spark, f"{path}/{s}*") for s in ("[^_.]", OWN_FILES))
-        if visible > own or not occupant.startswith(OWN_FILES):
-            raise InputError(f"{path} holds files that are no earlier output; not replacing them")
+    path = editions.upcoming(rows.sparkSession, f"{folder}/{name}")
     if file_format == PARQUET:
-        _replacing(rows).parquet(path)
+        rows.write.parquet(path)
     elif file_format == CSV:
         _write_csv(rows, path)
     else:
@@ -184,15 +178,11 @@ def write_table(rows: DataFrame, folder: str, name: str, file_format: str = PARQ
     return path
 
 
-def _replacing(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("mapreduce.output.basename", OWN_FILES)
-
-
 def _write_csv(rows: DataFrame, path: str) -> None:
     """Cells keep their outer spaces and microseconds; lists are written as JSON."""
     lists = [name for name, kind in rows.dtypes if kind.startswith("array")]
     rows = rows.withColumns({name: F.to_json(quoted(name)) for name in lists})
-    _replacing(rows).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+    rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         path,
         header=True,
         escape='"',
@@ -204,3 +194,8 @@ def _write_csv(rows: DataFrame, path: str) -> None:
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as a Parquet table and return what was written."""
     return rows.sparkSession.read.schema(rows.schema).parquet(write_table(rows, folder, name))
+
+
+def published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The newest edition of a Parquet table that a job wrote."""
+    return spark.read.parquet(editions.current(spark, f"{folder}/{name}"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from returnrisk.sources import folders
+from returnrisk.sources import editions
 from returnrisk.sources.files import write_table
 from returnrisk.sources.schemas import InputError
 
@@ -13,19 +13,26 @@ from returnrisk.sources.schemas import InputError
 class VersionLog:
     """A folder with one ``version=N`` partition per write.
 
-    A version counts once Spark has marked it with ``_SUCCESS``. A write that was stopped is
-    therefore never seen, and repeating it completes it without doubling a row.
+    A version counts with its newest complete edition. A write that was stopped is therefore never
+    seen, and repeating it completes it without doubling a row.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def _paths(self) -> dict[int, str]:
+        newest = editions.newest(self.spark, f"{self.folder}/version=*")
+        return {int(name.removeprefix("version=")): path for name, path in newest.items()}
+
+    @property
+    def all_writes(self) -> str:
+        """The glob pattern by which a stream follows the log. It sees repeated writes too."""
+        return f"{self.folder}/version=*/{editions.ANY}"
+
     def versions(self, before: int | None = None) -> list[int]:
         """The complete versions, ascending."""
-        markers = folders.matching(self.spark, f"{self.folder}/version=*/_SUCCESS")
-        numbers = (int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        return sorted(number for number in self._paths() if before is None or number < before)
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store ``rows`` as ``version`` and return what was written."""
@@ -34,11 +41,11 @@ class VersionLog:
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions, or of all, with a ``version`` column."""
-        versions = self.versions() if versions is None else versions
-        if not versions:
+        paths = self._paths()
+        chosen = [paths[version] for version in (paths if versions is None else versions)]
+        if not chosen:
             raise InputError(f"Nothing has been written to {self.folder} yet")
-        paths = (f"{self.folder}/version={version}" for version in versions)
-        return self.spark.read.option("basePath", self.folder).parquet(*paths)
+        return self.spark.read.option("basePath", self.folder).parquet(*chosen)
 
 
 class KeyedTable:

@@ -113,7 +113,7 @@ def _first_products(items: DataFrame, destination: Destination) -> DataFrame:
     if earlier := told.versions():
         products = products.join(told.read(), "order_id", "anti")
     told.write(products.where("product_id IS NOT NULL"), max(earlier, default=-1) + 1)
-    return file_stream(told.spark).schema(products.schema).parquet(f"{told.folder}/version=*")
+    return file_stream(told.spark).schema(products.schema).parquet(told.all_writes)
 
 
 def start_proxy_returns(

@@ -17,6 +17,7 @@ from returnrisk.ingest.marketplace import to_shop
 from returnrisk.jobs import models, reports, rescoring
 from returnrisk.plans import marketplace, scoring
 from returnrisk.sources.datasets import read_marketplace, read_shop
+from returnrisk.sources.files import published
 from tests.helpers import assert_rows, data_folder
 
 
@@ -31,11 +32,19 @@ def run(spark):
     return run_command
 
 
-def read_csv(folder: Path) -> pd.DataFrame:
-    parts = (pd.read_csv(part) for part in sorted(folder.glob("*.csv")))
+def newest_edition(table: Path) -> Path:
+    return max(table.glob("edition-*/_SUCCESS")).parent
+
+
+def read_csv(table: Path) -> pd.DataFrame:
+    parts = (pd.read_csv(part) for part in sorted(newest_edition(table).glob("*.csv")))
     return pd.concat(parts, ignore_index=True)
 
 
+def read_parquet(table: Path) -> pd.DataFrame:
+    return pd.read_parquet(newest_edition(table))
+
+
 @pytest.fixture
 def lean_files(tmp_path) -> Path:
     """Four single CSV files with no labels and none of the optional return columns."""
@@ -95,15 +104,15 @@ def test_a_query_names_the_optional_column_that_it_needs(spark, lean_files, caps
 def test_reports_are_rebuilt_from_saved_scores(spark, run, scored, tmp_path, monkeypatch, capsys):
     source, output = data_folder("sf0.01"), str(tmp_path)
     counts = dict(reports.run_report_job(spark, source, output).collect())
-    assert counts == {name: len(pd.read_parquet(tmp_path / name)) for name in counts}
+    assert counts == {name: len(read_parquet(tmp_path / name)) for name in counts}
     assert len(counts) == 12 and min(counts.values()) > 0
-    assert_rows(spark.read.parquet(f"{output}/scores"), scored)
+    assert_rows(published(spark, output, "scores"), scored)
 
     monkeypatch.delattr(reports, "score_customers")
     run(f"report --data-dir {source} --output-dir {output} --reuse-scores --min-score 0.9")
     stricter = triage.overview_kpis(scored, Filters(min_score=0.9))
-    assert_rows(spark.read.parquet(f"{output}/overview_kpis"), stricter)
-    assert len(pd.read_parquet(tmp_path / "return_timeline")) == counts["return_timeline"]
+    assert_rows(published(spark, output, "overview_kpis"), stricter)
+    assert len(read_parquet(tmp_path / "return_timeline")) == counts["return_timeline"]
 
     guest = triage.customer_profiles(scored).where("customer_id = 'CUST_GUEST'")
     assert_rows(reports.look_up_profile(spark, output, "CUST_GUEST"), guest)
@@ -148,7 +157,7 @@ def test_a_model_of_all_data_scores_as_the_scoring_job(spark, run, scored, tmp_p
     source = f"--data-dir {data_folder('sf0.01')} --model-dir {tmp_path}/model"
     run(f"fit-model {source}")
     run(f"apply-model {source} --output-dir {tmp_path} --format parquet")
-    assert_rows(spark.read.parquet(f"{tmp_path}/scores"), scored)
+    assert_rows(published(spark, str(tmp_path), "scores"), scored)
 
 
 def test_a_model_of_the_past_judges_by_the_moments_of_the_past(spark, shop, scores):
@@ -202,7 +211,7 @@ def test_the_maintenance_commands(run, tmp_path, capsys):
     run(f"store-orders --orders {tmp_path}/copy/orders {stored}")
     uploads = f"--uploads {source}/order_uploads.parquet"
     run(f"uploads {uploads} --output-dir {tmp_path} {stored} --compact")
-    merged = pd.read_parquet(tmp_path / "orders" / "snapshots" / "version=1")
-    assert set(merged.order_id) > set(pd.read_parquet(tmp_path / "valid").order_id)
+    merged = read_parquet(tmp_path / "orders" / "snapshots" / "version=1")
+    assert set(merged.order_id) > set(read_parquet(tmp_path / "valid").order_id)
     run(f"query suspicious_phrase_matches --data-dir {source} --output-dir {tmp_path}")
     assert read_csv(tmp_path / "suspicious_phrase_matches").terms.str.startswith('["').all()

@@ -3,12 +3,13 @@
 import gzip
 import itertools
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from returnrisk.ingest.marketplace import category_translation
 from returnrisk.sources.datasets import find_table, refuse_same_folder
-from returnrisk.sources.files import CSV, CsvDialect, read_table, write_table
+from returnrisk.sources.files import CSV, CsvDialect, publish, published, read_table, write_table
 from returnrisk.sources.keyed_table import KeyedTable
 from returnrisk.sources.schemas import (
     CATEGORY_NAMES,
@@ -188,14 +189,36 @@ def test_only_earlier_output_is_replaced(spark, tmp_path):
 
 @pytest.mark.parametrize("mode", ["overwrite", "append"])
 def test_a_table_that_another_job_wrote_to_is_not_replaced(spark, tmp_path, mode):
+    path = f"{tmp_path}/orders"
     for _ in range(2):
-        path = write_table(spark.range(1), str(tmp_path), "orders")
+        write_table(spark.range(1), str(tmp_path), "orders")
     spark.range(7, 8).write.parquet(path, mode=mode)
     with pytest.raises(InputError, match="no earlier output"):
         write_table(spark.range(1), str(tmp_path), "orders")
     assert (7,) in spark.read.parquet(path).collect()
 
 
+def test_a_rerun_replaces_a_table_and_removes_no_file(spark, tmp_path):
+    earlier = publish(spark.range(2), str(tmp_path), "scores")
+    files = set(tmp_path.rglob("*"))
+    publish(earlier.selectExpr("id + 5 AS id"), str(tmp_path), "scores")
+    assert_rows(published(spark, str(tmp_path), "scores"), [(5,), (6,)])
+    assert_rows(earlier, [(0,), (1,)])
+    assert files < set(tmp_path.rglob("*"))
+
+
+def test_a_stopped_rerun_leaves_the_table_as_it_was(spark, tmp_path):
+    def stop_while_writing() -> None:
+        Path(write_table(spark.range(9), str(tmp_path), "scores"), "_SUCCESS").unlink()
+
+    stop_while_writing()
+    with pytest.raises(InputError, match="has been completed"):
+        published(spark, str(tmp_path), "scores")
+    write_table(spark.range(1), str(tmp_path), "scores")
+    stop_while_writing()
+    assert_rows(published(spark, str(tmp_path), "scores"), [(0,)])
+
+
 class TestKeyedTable:
     @pytest.fixture
     def stored(self, spark, tmp_path) -> KeyedTable:
@@ -219,7 +242,7 @@ class TestKeyedTable:
 
     def test_a_stopped_write_is_unseen_and_can_be_repeated(self, spark, stored, tmp_path):
         stored.upsert(self.rows(spark, a=7, z=9))
-        (tmp_path / "changes" / "version=1" / "_SUCCESS").unlink()
+        (tmp_path / "changes" / "version=1" / "edition-000001" / "_SUCCESS").unlink()
         assert_rows(stored.read(), [("a", 1), ("b", 2)])
         stored.upsert(self.rows(spark, a=7))
         assert_rows(stored.read(), [("a", 7), ("b", 2)])

@@ -264,6 +264,26 @@ def test_proxy_returns_read_the_items_only_once(spark, tmp_path, destination):
         assert_rows(job.catch_up().select("order_id", "product_id"), [("O", "P")])
 
 
+def test_alerts_read_neither_earlier_scores_nor_earlier_levels(
+    spark, order_feed, return_feed, destination
+):
+    shop, model = read_shop(spark, data_folder("sf0.001")), destination.path("model")
+    fit_model(*shop[1:], model)
+    freeze_product_profiles(*shop[1:], model)
+    order_feed.deliver(shop.orders)
+    return_feed.deliver(shop.returns)
+    with scores.start_risk_alerts(model, order_feed.stream, return_feed.stream, destination) as job:
+        alert = job.catch_up().orderBy("customer_id").first()
+        for stored in job.tables:
+            spoil(Path(stored.changes.folder).rglob("part-*.parquet"))
+        order_feed.deliver(table(spark, ORDERS, "order_id customer_id", ("O", alert.customer_id)))
+        for query in job.queries:
+            query.processAllAvailable()
+    moves = job.tables[-1].changes
+    last_move = moves.read(moves.versions()[-1:]).select("customer_id", "old_level")
+    assert_rows(last_move, [(alert.customer_id, alert.risk_level)])
+
+
 def test_live_scores_and_alerts(spark, replay, order_feed, return_feed, destination, messy):
     model, batch = destination.path("model"), materialize(score_customers(messy))
     fit_model(*messy[1:], model)
