@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-_KEY_HASH = "_key_hash"
+
+def _unused_name(*tables: DataFrame) -> str:
+    taken, name = {column.lower() for table in tables for column in table.columns}, "_key_hash"
+    while name in taken:
+        name += "_"
+    return name
 
 
 def _comparable(rows: DataFrame, table: DataFrame, key: str) -> str:
@@ -23,8 +28,6 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     of ids that all begin alike.
     """
     hashed = ", ".join(_comparable(rows, table, key) for key in keys)
-    key_hash = f"xxhash64({hashed}) AS {_KEY_HASH}"
-    joined = rows.selectExpr("*", key_hash).join(
-        table.selectExpr("*", key_hash), [_KEY_HASH, *keys], how
-    )
-    return joined.drop(_KEY_HASH)
+    name = _unused_name(rows, table)
+    rows, table = (side.selectExpr("*", f"xxhash64({hashed}) AS {name}") for side in (rows, table))
+    return rows.join(table, [name, *keys], how).drop(name)
