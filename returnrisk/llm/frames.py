@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.operators.joins import lookup
+
 # Text that a task works on at once. Its arrays are some tens of times as large.
 SLICE_BYTES = 1 << 20
 # The most entries, of a few dozen bytes each, that a join may broadcast.
@@ -57,9 +59,12 @@ def broadcast_if_small(table: DataFrame, entries: int) -> DataFrame:
 
 
 def attach(docs: DataFrame, key: Column, notes: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with the value of ``notes`` (key, value) or null, and that column's name."""
+    """``docs`` with the value of ``notes`` (key, value) or null, and that column's name.
+
+    A row that is repeated endlessly makes a hot key, which this join lets Spark split.
+    """
     key_name, value_name = spare_name(docs, "key"), spare_name(docs, "note")
-    joined = docs.withColumn(key_name, key).join(notes.toDF(key_name, value_name), key_name, "left")
+    joined = lookup(docs.withColumn(key_name, key), notes.toDF(key_name, value_name), key_name)
     return joined.drop(key_name), value_name
 
 

@@ -164,12 +164,8 @@ def _mentions(scanned: DataFrame) -> DataFrame:
         F.when(before.rlike(rf"""(?<![a-z])(?:{cue})["'.]? ?[:=] ?["']?\z"""), kind)
         for kind, cue in CUES.items()
     )
-    left, right = (
-        F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+|[:=#]"), 0) for side in (
-            "before",
-            "after",
-        )
-    )
+    token = F.lit(r"\p{L}+|[:=#]")
+    left, right = (F.regexp_extract_all(F.lower(side), token, 0) for side in ("before", "after"))
     far, near = (F.try_element_at(left, F.lit(place)) for place in (-2, -1))
     slot = F.when(value.contains("@"), " <address> ").when(value.rlike("[A-Za-z]"), " <code> ")
     short = F.concat(near, slot.otherwise(" <number> "))

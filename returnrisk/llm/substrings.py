@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,9 +134,16 @@ def _list_places(settings: SubstringSettings, batches: Batches) -> Batches:
             )
 
 
+def _without_repeats(requests: pa.RecordBatch) -> pa.RecordBatch:
+    """A stretch is wanted from one document, so rows that begin with the same one are repeats."""
+    leading = pc.list_element(requests["wanted"], 0).field("content").to_numpy()
+    _, firsts = np.unique(leading, return_index=True)
+    return requests if len(firsts) == len(requests) else requests.take(firsts)
+
+
 def _cut_excerpts(window: int | None, batches: Batches) -> Batches:
     """The text of each wanted stretch, routed by its anchor; or of each ``window``, by its hash."""
-    for batch in batches:
+    for batch in map(_without_repeats, batches):
         for part in slices(batch["text"]):
             words, lists = Words(batch["text"][part]), batch["wanted"][part]
             wanted = pa.RecordBatch.from_struct_array(lists.flatten())
@@ -238,7 +246,7 @@ class _Search:
         )
 
     def _excerpts(self, wanted: DataFrame, window: int | None = None) -> DataFrame:
-        """Fetch the stretches listed by ``_requests``. A repeated row gives its own each time."""
+        """Fetch the stretches listed by ``_requests``. Repeated rows give theirs once a batch."""
         docs, name = attach(self.docs, self.key, wanted)
         requests = docs.select(*self.columns, F.col(name).alias("wanted")).dropna(subset="wanted")
         return requests.mapInArrow(partial(_cut_excerpts, window), _EXCERPTS)

@@ -35,7 +35,8 @@ OPERATORS = {
 }
 # Names that the operators use for results or along the way, and some awkward ones.
 CLASHING = """key note record findings found id label spans clean_text N_WORDS failures kept value
-    token_ids toxicity line owner number word words count group node start x a.b `c""".split()
+    token_ids toxicity line owner number word words count group node start x a.b `c
+    _key_hash""".split()
 
 
 @pytest.fixture(scope="module")
