@@ -11,8 +11,8 @@ from returnrisk.jobs.scoring import ScoreRun, run_score_job
 from returnrisk.sources.datasets import (
     Shop,
     Source,
+    publish_shop,
     read_marketplace,
-    read_shop,
     refuse_same_folder,
     write_shop,
 )
@@ -21,11 +21,9 @@ from returnrisk.sources.files import CSV, PARQUET, CsvDialect
 _AMOUNTS = {"products": "price", "orders": "total_amount"}
 
 
-def _convert(
-    spark: SparkSession, source: Source, output: str, dialect: CsvDialect, file_format: str
-) -> dict[str, str]:
+def _converted(spark: SparkSession, source: Source, output: str, dialect: CsvDialect) -> Shop:
     refuse_same_folder(spark, source, output)
-    return write_shop(to_shop(read_marketplace(spark, source, dialect)), output, file_format)
+    return to_shop(read_marketplace(spark, source, dialect))
 
 
 def run_marketplace_etl(
@@ -36,7 +34,8 @@ def run_marketplace_etl(
     file_format: str = CSV,
 ) -> DataFrame:
     """Write the four standard tables and return control totals of what was written."""
-    return control_totals(read_shop(spark, _convert(spark, source, output, dialect, file_format)))
+    shop = _converted(spark, source, output, dialect)
+    return control_totals(publish_shop(shop, output, file_format))
 
 
 def run_marketplace_score_job(
@@ -48,7 +47,7 @@ def run_marketplace_score_job(
     file_format: str = CSV,
 ) -> ScoreRun:
     """Write the four standard tables as Parquet, score from them, and write the scores."""
-    tables = _convert(spark, source, output, dialect, PARQUET)
+    tables = write_shop(_converted(spark, source, output, dialect), output, PARQUET)
     return run_score_job(spark, tables, output, settings, file_format=file_format)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.session import concurrently
 from returnrisk.sources import folders
-from returnrisk.sources.files import PARQUET, CsvDialect, read_table, write_table
+from returnrisk.sources.files import PARQUET, CsvDialect, publish, read_table, write_table
 from returnrisk.sources.schemas import MARKET_TABLES, SHOP_TABLES, InputError, TableSpec
 
 # A folder that holds the tables, or each table's path by its name.
@@ -103,6 +103,14 @@ def write_shop(shop: Shop, folder: str, file_format: str = PARQUET) -> dict[str,
     return dict(zip(Shop._fields, concurrently(shop.orders.sparkSession, writes)))
 
 
+def publish_shop(shop: Shop, folder: str, file_format: str = PARQUET) -> Shop:
+    """Write the four tables side by side and return them as they load again."""
+    writes = (
+        partial(publish, rows, folder, name, file_format) for name, rows in shop._asdict().items()
+    )
+    return Shop(*concurrently(shop.orders.sparkSession, writes))
+
+
 def refuse_same_folder(spark: SparkSession, source: Source, output: str) -> None:
     """Keep a job that writes shop tables from replacing its own input."""
     target = folders.absolute(spark, output)

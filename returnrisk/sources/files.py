@@ -19,6 +19,8 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # How exports spell "no value" in a number, date or boolean cell, lower-cased.
 MISSING_CELLS = ("", "nan", "nat", "na", "n/a", "null", "none")
 
+_CSV_INPUT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_WRITTEN_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _FAULT = "_fault"
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WHOLE_RECORD = f"^{_CELL}(?:,{_CELL})*+$"
@@ -75,9 +77,7 @@ def _quoting(spark: SparkSession, path: str) -> tuple[bool, str | None]:
 def _read_csv(spark: SparkSession, path: str, spec: TableSpec, dialect: CsvDialect) -> DataFrame:
     """Cells are read as text, since a declared schema would bind by position and not by name."""
     multiline, unpaired = _quoting(spark, path) if dialect.multiline else (False, None)
-    reader = spark.read.options(
-        header=True, multiLine=multiline, escape='"', charToEscapeQuoteEscaping='"'
-    )
+    reader = spark.read.options(multiLine=multiline, **_CSV_INPUT)
     header = reader.csv(path).schema
     names = [name.lstrip(BYTE_ORDER_MARK).strip('"') for name in header.names]
     rows = reader.csv(
@@ -182,7 +182,7 @@ def _write_csv(rows: DataFrame, path: str) -> None:
     """Cells keep their outer spaces and microseconds; lists are written as JSON."""
     lists = [name for name, kind in rows.dtypes if kind.startswith("array")]
     rows = rows.withColumns({name: F.to_json(quoted(name)) for name in lists})
-    rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+    rows.write.option("timestampNTZFormat", _WRITTEN_TIME).csv(
         path,
         header=True,
         escape='"',
@@ -191,9 +191,20 @@ def _write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``rows`` as a Parquet table and return what was written."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_table(rows, folder, name))
+def publish(rows: DataFrame, folder: str, name: str, file_format: str = PARQUET) -> DataFrame:
+    """Write ``rows`` as a table and return them as they load again.
+
+    The layout is known and each file is one task's output, so CSV needs no checking pass and no
+    splitting here. Its empty texts and NaNs come back as nulls, and it cannot give lists back.
+    """
+    path = write_table(rows, folder, name, file_format)
+    reader = rows.sparkSession.read.schema(rows.schema)
+    if file_format == PARQUET:
+        return reader.parquet(path)
+    reader = reader.options(multiLine=True, timestampNTZFormat=_WRITTEN_TIME, **_CSV_INPUT)
+    doubles = (column for column, kind in rows.dtypes if kind == "double")
+    known = {column: F.expr(f"nanvl({quoted(column)}, NULL)") for column in doubles}
+    return reader.csv(path).withColumns(known)
 
 
 def published(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -36,6 +36,7 @@ def test_any_text_survives_csv(spark, tmp_path):
     rows = [(text, text, text) for text in [*texts, "long " * 50_000]]
     orders = table(spark, ORDERS, "order_id shipping_address ip_address", *rows)
     assert_rows(read_table(spark, write_table(orders, str(tmp_path), "t", CSV), ORDERS), orders)
+    assert_rows(publish(orders, str(tmp_path), "t", CSV), orders)
 
 
 def test_typed_values_survive_csv_and_blanks_become_null(spark, tmp_path):
@@ -46,6 +47,7 @@ def test_typed_values_survive_csv_and_blanks_become_null(spark, tmp_path):
     ]
     written = table(spark, ORDERS, columns, *kept, ("3", None, 1, NAN, ""))
     loaded = read_table(spark, write_table(written, str(tmp_path), "t", CSV), ORDERS)
+    assert_rows(publish(written, str(tmp_path), "t", CSV), loaded)
     assert loaded.dtypes == written.dtypes
     assert_rows(loaded, table(spark, ORDERS, columns, *kept, ("3", None, 1, None, None)))
 
