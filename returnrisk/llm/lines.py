@@ -4,6 +4,9 @@ How often a line occurs says little, since one site may repeat an article endles
 the number of distinct sites. Each line gets a HyperLogLog sketch of them, of fixed size however
 common the line is, and sketches merge before and after the shuffle. Only lines whose estimate is
 too near the threshold to be trusted are counted exactly.
+
+A mirrored article is spread as widely as a menu, so a line must also stand in as many unrelated
+texts. Copies and near copies of a text count as one.
 """
 
 import math
@@ -20,10 +23,14 @@ from returnrisk.llm.frames import (
     text_or_empty,
     with_fields,
 )
+from returnrisk.llm.minhash import near_duplicate_classes
+from returnrisk.operators.joins import lookup
 from returnrisk.session import staged
 
 # Estimates within so many standard errors of the threshold are not trusted.
 DOUBT = 6
+# A line of more words than this is a paragraph, and may be part of a document's body.
+PARAGRAPH_WORDS = 25
 _PADDING = " \t\x0b\x0c\r"
 
 
@@ -38,6 +45,12 @@ def _lines(docs: DataFrame, text_column: str, owner: Column) -> DataFrame:
     )
 
 
+def _hits(docs: DataFrame, text_column: str, owner: Column, lines: DataFrame) -> DataFrame:
+    """(owner, number, line_hash) of every occurrence of the given ``lines``."""
+    hashes = broadcast_if_small(lines.select("line_hash"), lines.count())
+    return _lines(docs, text_column, owner).join(hashes, "line_hash", "semi")
+
+
 def boilerplate_lines(
     docs: DataFrame,
     min_sites: int = 10,
@@ -49,7 +62,8 @@ def boilerplate_lines(
 
     Lines are compared by a 64-bit hash, without the white space around them. A null site is not
     counted. A sketch has 2 ** ``precision`` registers; fewer only send more lines to the exact
-    count. ``exact`` tells whether ``n_sites`` was counted or estimated.
+    count. ``exact`` tells whether ``n_sites`` was counted or estimated. The lines of mirrored
+    articles are among these; ``without_mirrored`` takes them out.
     """
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
@@ -74,21 +88,41 @@ def boilerplate_lines(
     return staged(estimated.unionByName(counted), "boilerplate")
 
 
+def without_mirrored(
+    lines: DataFrame, docs: DataFrame, min_texts: int = 10, text_column: str = "text"
+) -> DataFrame:
+    """Those ``lines`` that at least ``min_texts`` classes of near duplicates in ``docs`` hold."""
+    if lines.isEmpty():
+        return lines
+    text = text_or_empty(text_column)
+    owner = F.xxhash64(text)
+    texts = docs.select(owner.alias("owner"), text.alias("text"))
+    classes = near_duplicate_classes(texts, id_column="owner").select("owner", "component_id")
+    holders = _hits(docs, text_column, owner, lines).select("line_hash", "owner").distinct()
+    common = (
+        lookup(holders, classes.distinct(), "owner")
+        .groupBy("line_hash")
+        .agg(F.count_distinct("component_id").alias("n_texts"))
+        .where(F.col("n_texts") >= min_texts)
+    )
+    return staged(lines.join(common, "line_hash", "semi"), "unmirrored-lines")
+
+
 def remove_lines(
     docs: DataFrame, unwanted: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Add ``clean_text`` without the lines in ``unwanted``, and their numbers ``removed_lines``.
 
-    ``unwanted`` comes from ``boilerplate_lines``, of this corpus or another.
+    ``unwanted`` comes from ``boilerplate_lines`` and ``without_mirrored``, of this corpus or
+    another. Unwanted paragraphs that hold more words than would be left are the body, and stay.
     """
     key = document_key(id_column, text_column)
-    hashes = broadcast_if_small(unwanted.select("line_hash"), unwanted.count())
-    hits = _lines(docs, text_column, key).join(hashes, "line_hash", "semi").drop("line_hash")
-    hits = staged(hits, "boilerplate-hits")
+    hits = staged(_hits(docs, text_column, key, unwanted).drop("line_hash"), "boilerplate-hits")
     numbers = hits.groupBy("owner").agg(F.sort_array(F.collect_set("number")))
     docs, name = attach(docs, key, broadcast_if_small(numbers, hits.count()))
 
     text, removed = column(text_column), F.col(name)
+    docs = docs.withColumn(name, F.when(removed.isNotNull(), _outside_body(text, removed)))
     result = F.struct(
         F.coalesce(removed, F.array().cast("array<int>")).alias("removed_lines"),
         F.when(removed.isNull(), text).otherwise(_without(text, removed)).alias("clean_text"),
@@ -96,6 +130,26 @@ def remove_lines(
     return with_fields(docs, result).drop(name)
 
 
+def _outside_body(text: Column, numbers: Column) -> Column:
+    """The line ``numbers``, less the paragraphs among them if these outweigh all other lines."""
+
+    def words(part: Column) -> Column:
+        return F.regexp_count(part, F.lit(r"\S+"))
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0), lambda so_far, count: so_far + count)
+
+    def choose(counts: Column) -> Column:
+        body = total(F.filter(counts, lambda count: count > PARAGRAPH_WORDS))
+        short = F.filter(numbers, lambda _, place: counts[place] <= PARAGRAPH_WORDS)
+        return F.when((body > 0) & (body > words(text) - total(counts)), short).otherwise(numbers)
+
+    def counted(lines: Column) -> Column:
+        return F.transform(numbers, lambda number: words(lines[number]))
+
+    return let(let(F.split(text, "\n"), counted), choose)
+
+
 def _without(text: Column, numbers: Column) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -113,10 +167,12 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Add ``clean_text`` without the lines of ``min_sites`` or more sites, and ``removed_lines``.
 
-    Every occurrence of such a line goes; all other lines, blank ones too, stay as they are. Lines
-    are numbered from 0. A null text stays null, and a text of boilerplate alone becomes empty.
-    Documents without a site are cleaned but not counted. Repeated rows add no site, and ids may be
-    null or repeated.
+    Such a line must also stand in ``min_sites`` unrelated texts, so copies keep their content. It
+    then goes wherever it is not part of the body, as ``remove_lines`` has it; all other lines,
+    blank ones too, stay as they are. Lines are numbered from 0. A null text stays null, and a text
+    of short boilerplate lines alone becomes empty. Documents without a site are cleaned but add no
+    site. Repeated rows add nothing, and ids may be null or repeated.
     """
-    unwanted = boilerplate_lines(docs, min_sites, site_column, text_column)
+    widespread = boilerplate_lines(docs, min_sites, site_column, text_column)
+    unwanted = without_mirrored(widespread, docs, min_sites, text_column)
     return remove_lines(docs, unwanted, id_column, text_column)

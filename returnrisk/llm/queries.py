@@ -72,25 +72,61 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources share."""
+    """Each document's text without boilerplate: lines of ten sources and ten unrelated texts."""
     return remove_boilerplate(read_table(spark, folder, "documents")).selectExpr(
         "doc_id", "bigint(size(removed_lines)) AS n_removed", "clean_text AS text"
     )
 
 
 TEXT_WITHOUT_BOILERPLATE_SQL = r"""
-WITH lines AS (
-  SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line,
+WITH RECURSIVE texts AS MATERIALIZED (
+  SELECT row_number() OVER (ORDER BY text) AS id, text, list(DISTINCT source) AS sources
+  FROM documents WHERE text IS NOT NULL GROUP BY text),
+folded AS (
+  SELECT id, regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^ \t-\r]+') AS own
+  FROM texts),
+words AS (
+  SELECT id, len(own) AS n_words, unnest(own) AS word, generate_subscripts(own, 1) AS place
+  FROM folded),
+shingles AS (
+  SELECT DISTINCT id, concat_ws(' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward,
+                                lead(word, 3) OVER onward, lead(word, 4) OVER onward) AS shingle
+  FROM words WINDOW onward AS (PARTITION BY id ORDER BY place)
+  QUALIFY place <= greatest(n_words - 4, 1)),
+sized AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM shingles),
+links AS MATERIALIZED (
+  SELECT a.id, b.id AS other FROM sized a JOIN sized b USING (shingle)
+  GROUP BY a.id, b.id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
+reached AS (
+  SELECT id, other FROM links
+  UNION SELECT reached.id, links.other FROM reached JOIN links ON reached.other = links.id),
+classes AS (SELECT id, min(other) AS component FROM reached GROUP BY id),
+lines AS (
+  SELECT id, unnest(string_split(text, chr(10))) AS line,
          generate_subscripts(string_split(text, chr(10)), 1) AS number
-  FROM documents),
-keyed AS (SELECT *, regexp_replace(line, '^[ \t\v\f\r]+|[ \t\v\f\r]+$', '', 'g') AS key FROM lines),
-common AS (SELECT key FROM keyed WHERE key <> '' GROUP BY key HAVING count(DISTINCT source) >= 10),
+  FROM texts),
+keyed AS (
+  SELECT *, regexp_replace(line, '^[ \t\v\f\r]+|[ \t\v\f\r]+$', '', 'g') AS key,
+         len(regexp_extract_all(line, '[^ \t-\r]+')) AS n_words
+  FROM lines),
+sited AS (SELECT id, unnest(sources) AS source FROM texts),
+common AS (
+  SELECT key FROM keyed JOIN classes USING (id) JOIN sited USING (id) WHERE key <> ''
+  GROUP BY key HAVING count(DISTINCT source) >= 10 AND count(DISTINCT component) >= 10),
+marked AS (
+  SELECT keyed.*, common.key IS NOT NULL AS shared FROM keyed LEFT JOIN common USING (key)),
+judged AS (
+  SELECT *, shared AND (n_words <= 25 OR sum(if(shared AND n_words > 25, n_words, 0)) OVER whole
+                                         <= sum(if(shared, 0, n_words)) OVER whole) AS goes
+  FROM marked WINDOW whole AS (PARTITION BY id)),
 cleaned AS (
-  SELECT doc_id, count(common.key) AS n_removed,
-         coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (common.key IS NULL), '') AS text
-  FROM keyed LEFT JOIN common USING (key) GROUP BY doc_id)
-SELECT doc_id, coalesce(n_removed, 0) AS n_removed, cleaned.text
-FROM documents LEFT JOIN cleaned USING (doc_id)
+  SELECT id, count(*) FILTER (goes) AS n_removed,
+         coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), '') AS clean_text
+  FROM judged GROUP BY id)
+SELECT doc_id, coalesce(n_removed, 0) AS n_removed, clean_text AS text
+FROM documents LEFT JOIN texts USING (text) LEFT JOIN cleaned USING (id)
 """
 
 
