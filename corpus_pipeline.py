@@ -34,7 +34,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many sources share, and documents of nothing else. Wordless ones stay."""
+    """Remove boilerplate lines, and documents of nothing else. Wordless ones stay.
+
+    Copies pass with their bodies, however many sources hold them, so that the next stage keeps one.
+    """
     cleaned = remove_boilerplate(docs.select(*COLUMNS))
     untouched, has_words = F.size("removed_lines") == 0, F.col("clean_text").rlike(r"\S")
     return _with_clean_text(cleaned.where(untouched | has_words))

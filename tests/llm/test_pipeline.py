@@ -49,6 +49,24 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tmp_path):
     assert tokens.where("NOT round_trips OR n_tokens != size(token_ids)").isEmpty()
 
 
+def test_a_text_copied_to_many_sources_survives_once_and_whole(spark, tmp_path):
+    paragraphs = [prose(300 + n, 40) for n in range(4)]
+    article = "\n".join(paragraphs)
+    clean = [(number, prose(number, 60)) for number in range(100)]
+    rows = [(number, f"{text}\n{BANNER}") for number, text in clean]
+    rows += [(n, f"{prose(n, 20)} snollygoster {prose(n + 500, 20)}") for n in range(100, 140)]
+    rows += [(300 + n, article) for n in range(12)]
+    for n in range(24):
+        edited = article.replace(paragraphs[n % 4], f"{paragraphs[n % 4]} {prose(400 + n, 1)}")
+        rows.append((400 + n, f"{edited}\n{BANNER}"))
+    ids, texts = zip(*rows)
+    docs = documents(spark, texts, ids, [f"site{row % 12}" for row in range(len(ids))])
+
+    tokens = corpus_pipeline.run(spark, write_tables(tmp_path, docs))
+    found = bpe.decode(tokens, bpe.Vocabulary.load(spark)).select("doc_id", "decoded_text")
+    assert_rows(found, [*clean, (300, article)])
+
+
 @pytest.mark.parametrize("texts", [[], [None, f"keep this {QUESTION}"]], ids=["empty", "nulls"])
 def test_stages_return_the_columns_of_documents(spark, tmp_path, for_each, texts):
     docs = documents(spark, texts)
