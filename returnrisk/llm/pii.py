@@ -7,6 +7,7 @@ values it covers, and confident patterns make further values known, which score
 (after Agichtein and Gravano, 2000). A known value is then marked wherever it stands.
 """
 
+import itertools
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -84,10 +85,11 @@ class BootstrapSettings:
     """A pattern is trusted if the lower bound of its precision reaches ``min_confidence``.
 
     Values of another kind count against it in full, and unknown ones with ``unknown_weight``.
-    Learning ends when nothing is new, or after ``iterations``, which keeps meanings from drifting.
+    Learning goes on until nothing is new, unless the caller bounds it by ``iterations``. A learned
+    value supports a pattern only with its own confidence, which keeps meanings from drifting.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_confidence: float = 0.7
     unknown_weight: float = 0.25
 
@@ -223,7 +225,7 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame, settings: BootstrapSetting
     """The seeds and the values that patterns have discovered."""
     edges = materialize(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
     known = materialize(seeds)
-    for _ in range(settings.iterations):
+    for _ in itertools.islice(itertools.count(), settings.iterations):
         trusted = _trusted_patterns(edges, known, settings)
         discovered = materialize(
             lookup(edges.join(known, "value", "anti"), trusted, "pattern", how="inner")

@@ -46,6 +46,16 @@ def test_patterns_discover_values_that_teach_further_patterns(spark):
     assert marked(spark, texts, settings=BootstrapSettings(iterations=1))[-4] == []
 
 
+def test_a_long_chain_of_patterns_is_followed_to_its_end(spark):
+    texts = []
+    for step, word in enumerate(["ring", "call", "dial", "fax", "hotline"]):
+        # Each word earns trust only once the numbers that the word before it found are known.
+        prefixes = ["+1 202 555 ", *(f"55{known}-" for known in range(max(step - 1, 0), step + 1))]
+        texts += [f"{word} {prefix}{n:04}" for prefix in prefixes for n in range(400)]
+    found = marked(spark, [*texts, "554-0001 alone", "invoice 555-7777"])
+    assert found[-2:] == [[("phone", "554-0001")], []]
+
+
 def test_mixed_contexts_and_copies_earn_no_trust(spark):
     texts = [f"see +1 202 555 {n:04} or see 10.0.0.{n}" for n in range(50)]
     texts += ["fax +1 202 555 0100"] * 50
