@@ -2,11 +2,14 @@
 
 from functools import partial
 
+import pytest
 from pyspark.sql.streaming import StreamingQuery
 
-from returnrisk.streaming.runtime import Destination, StreamJob, file_stream
+from returnrisk.sources.schemas import ORDERS, PRODUCTS, RETURNS
+from returnrisk.streaming import features
+from returnrisk.streaming.runtime import Destination, StreamJob, file_stream, read_feed
 from returnrisk.streaming.scores import level_moves
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, table
 
 
 def state_reports(query: StreamingQuery, operator: str) -> list:
@@ -26,3 +29,30 @@ def test_one_call_moves_the_levels_of_many_customers(spark, tmp_path):
         assert_rows(job.catch_up(), newest.selectExpr("*", "'LOW' AS old_level"))
     calls = sum(report.numRowsUpdated for report in state_reports(query, "applyInPandasWithState"))
     assert 0 < calls < size / 5
+
+
+@pytest.mark.parametrize("listed, without_bit", [(300, 44), (0, 0)])
+def test_only_categories_without_a_bit_need_state_as_the_catalogue_changes(
+    spark, tmp_path, listed, without_bit
+):
+    destination = Destination(str(tmp_path / "job"), state_partitions=2)
+    for spec in (ORDERS, RETURNS):
+        (tmp_path / spec.name).mkdir()
+    feeds = [read_feed(spark, str(tmp_path / spec.name), spec) for spec in (ORDERS, RETURNS)]
+
+    def order_from(categories: list[str | None]) -> tuple[tuple, int]:
+        """Restart with a new catalogue and send an order for each of its products, twice."""
+        catalogue = [(f"P{name}", name) for name in categories]
+        sold = [(f"O{product}", "C", product, 1) for product, _ in catalogue] * 2
+        orders = table(spark, ORDERS, "order_id customer_id product_id total_amount", *sold)
+        orders.coalesce(1).write.parquet(str(tmp_path / ORDERS.name), "append")
+        products = table(spark, PRODUCTS, "product_id category", *catalogue)
+        with features.start_customer_features(products, *feeds, destination) as job:
+            found = job.catch_up().select("total_orders", "returned_categories", "total_spent")
+        reports = state_reports(job.queries[1], "dedupe")
+        return tuple(found.first()), sum(report.numRowsUpdated for report in reports)
+
+    names = [None, *(f"kind {number}" for number in range(listed))]
+    count = len(names)
+    assert order_from(names) == ((count, listed, 2.0 * count), count + without_bit)
+    assert order_from(["a new kind", *names]) == ((count + 1, listed + 1, 4.0 * count + 2), 2)
