@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from returnrisk.sources.schemas import ORDERS, PRODUCTS, RETURNS
-from returnrisk.streaming import features
-from returnrisk.streaming.runtime import Destination, StreamJob, file_stream, read_feed
+from returnrisk.streaming import features, runtime
+from returnrisk.streaming.runtime import Destination, StreamJob, combine, file_stream, read_feed
 from returnrisk.streaming.scores import level_moves
 from tests.helpers import assert_rows, table
 
@@ -56,3 +56,24 @@ def test_only_categories_without_a_bit_need_state_as_the_catalogue_changes(
     count = len(names)
     assert order_from(names) == ((count, listed, 2.0 * count), count + without_bit)
     assert order_from(["a new kind", *names]) == ((count + 1, listed + 1, 4.0 * count + 2), 2)
+
+
+def test_rows_are_combined_into_sorted_runs_of_bounded_size(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    settings({"spark.sql.execution.arrow.maxBytesPerBatch": "1600"})
+    rows = spark.range(0, 3_000, 1, 1).selectExpr("id * 7 % 1000 AS k", "1L AS n")
+    assert combine(rows, ["k"]).collect() == [(key, 3) for key in range(1_000)]
+
+    monkeypatch.setattr(runtime, "RUN_BYTES", 10_000)
+    assert_rows(combine(rows, ["k"]), rows)
+
+
+def test_state_is_written_without_counting_its_rows(spark, tmp_path):
+    destination = Destination(str(tmp_path), state_partitions=2)
+    spark.range(100).write.parquet(destination.path("feed"))
+    stream = file_stream(spark).schema("id bigint").parquet(destination.path("feed"))
+    query = destination.append(stream.dropDuplicates(), "ids")
+    with StreamJob([query], partial(spark.read.parquet, destination.path("ids"))) as job:
+        assert_rows(job.catch_up(), spark.range(100))
+    report = state_reports(query, "dedupe")[0]
+    assert (report.numRowsUpdated, report.numRowsTotal) == (100, 0)
