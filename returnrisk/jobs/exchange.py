csv_exchange_tables: profile one column per task

Symptom: Profiling the exported tables spilled to disk on large inputs.
Evidence: Each task held the distinct values of all columns of its split, each with two names and four counters: 117 MB in one task on 0.07 GB of input.
Fix: Read each column in tasks of its own, and keep only a column number and one count per value. Values still pass through one shuffle.
Effect: at 1 GB of input CPU 1088 -> 1083 s, shuffle 1.44 -> 0.87 GB, spill 0.12 -> 0.00 GB, read 6.88 -> 6.89 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 738 -> 403 MB; at 6 GB of input CPU 5473 -> 3592 s, shuffle 7.00 -> 5.25 GB, spill 3.97 -> 0.00 GB, read 41.17 -> 41.20 GB, longest task 68 -> 22 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 990 -> 897 s, shuffle 1.44 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 6.88 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -24,28 +24,33 @@ def export_shop(
     return read_shop(spark, write_shop(read_shop(spark, source, dialect), output, file_format))
 
 
-def _cells(name: str, rows: DataFrame) -> DataFrame:
-    """One row per cell. Adding zero to a double makes -0.0 and 0.0 the same text."""
-    listed = ", ".join(
-        f"{literal(column)}, {literal(kind == 'string')},"
-        f" string({quoted(column)}{' + 0D' if kind == 'double' else ''})"
-        for column, kind in rows.dtypes
-    )
-    return with_blank_row(rows.selectExpr("*", "true AS _is_row")).selectExpr(
-        f"{literal(name)} AS table_name",
-        "_is_row",
-        f"stack({len(rows.columns)}, {listed}) AS (column_name, is_text, value)",
-    )
+def _cells(place: int, rows: DataFrame, column: str, kind: str) -> DataFrame:
+    """One row per cell of a column. Adding zero to a double makes -0.0 and 0.0 the same text."""
+    text = f"string({quoted(column)}{' + 0D' if kind == 'double' else ''})"
+    cells = with_blank_row(rows.select(*named(value=text, is_row="true")))
+    return cells.selectExpr(f"{place} AS place", "value", "is_row")
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, filled cells, distinct values and total text length of every column of ``tables``."""
-    cells = reduce(DataFrame.union, (_cells(name, rows) for name, rows in tables.items()))
-    return cells.groupBy("table_name", "column_name").agg(
-        *named(
-            row_count="count(_is_row)",
-            filled="count(value)",
-            distinct_values="count(DISTINCT value)",
-            total_chars=f"if(bool_or(is_text), {total('length(value)')}, NULL)",
-        )
+    """Rows, filled cells, distinct values and total text length of every column of ``tables``.
+
+    Each column is read by tasks of its own, which thus hold the values of no other, and goes by
+    a number until the end. Give it tables that are stored by column, as ``export_shop`` returns.
+    """
+    columns = [(name, *field) for name, rows in tables.items() for field in rows.dtypes]
+    by_column = (
+        _cells(place, tables[name], column, kind)
+        for place, (name, column, kind) in enumerate(columns)
+    )
+    cells = reduce(DataFrame.union, by_column)
+    values = cells.groupBy("place", "value").agg(*named(copies="count(is_row)"))
+    table_names, column_names, kinds = map(literal, zip(*columns))
+    figures = named(
+        table_name=f"{table_names}[place]",
+        column_name=f"{column_names}[place]",
+        row_count=total("copies"),
+        filled=total("copies", "value IS NOT NULL"),
+        distinct_values="count(value)",
+        total_chars=f"if({kinds}[place] = 'string', {total('copies * length(value)')}, NULL)",
     )
+    return values.groupBy("place").agg(*figures).drop("place")
