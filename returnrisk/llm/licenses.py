license_scan: split words at listed separators

Symptom: The licence scan took 476 CPU seconds a GB.
Evidence: Counting words cost as much as matching licences (117 and 122 JVM seconds on 0.51 GB). Both passes spent most of it extracting words with a regular expression of negated ranges.
Fix: Split at the same separators, listed one by one, which Java tests with a single table lookup. The words stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 624 -> 281 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5526 -> 1316 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.12 GB, longest task 66 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 300 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -28,6 +28,8 @@ from returnrisk.llm.words import ALPHANUMERIC
 MARKERS = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 _WORD = ALPHANUMERIC + "+"
+# Listed one by one: Java finds single characters in a table, but tests ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not re.match(_WORD, chr(code)))
 _FOLD = string.ascii_uppercase, string.ascii_lowercase
 _TEMPLATES = (
     "array<struct<label: string, words: array<string>, weights: array<double>,"
@@ -50,7 +52,8 @@ def _split(text: str) -> list[str]:
 
 
 def _words(text_column: str) -> Column:
-    return F.regexp_extract_all(F.translate(text_or_empty(text_column), *_FOLD), F.lit(_WORD), 0)
+    folded = F.translate(text_or_empty(text_column), *_FOLD)
+    return F.array_remove(F.split(folded, f"[{_SEPARATORS}]+"), "")
 
 
 def _constant(value, schema: str) -> Column:

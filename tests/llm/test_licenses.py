@@ -34,6 +34,17 @@ def test_markers_and_word_counts(spark):
     assert found == [(len(brute_force.plain_words(text)), markers(text), []) for text in texts]
 
 
+def test_texts_are_split_at_every_ascii_separator_and_nowhere_else(spark, capsys):
+    # Made-up texts with each character, even control codes, before, between and after words.
+    signs = [*map(chr, range(256)), "\N{KELVIN SIGN}", "\N{LINE SEPARATOR}", "😞"]
+    texts = [None, "", *(f"{sign}CC{sign}{sign}by{sign}" for sign in signs)] * 2
+    scanned = scan_licenses(documents(spark, texts))
+    scanned.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
+    found = in_order(scanned, "n_words", "markers")
+    assert found == [(len(brute_force.plain_words(text)), markers(text)) for text in texts]
+
+
 def test_every_template_finds_its_own_licence_and_no_other(spark):
     templates = standard_templates()
     texts = [f"{prose(1, 9)}\n{template.text.upper()}. {prose(2, 9)}" for template in templates]
