license_scan: read and split each text once

Symptom: The licence scan still took 241 CPU seconds a GB.
Evidence: The word count and the match each read and split every text (56 and 64 JVM seconds on 0.51 GB), though both need only its licence words.
Fix: With keep_text=False, store each text's word count and licence words in the shared folder, and build and search the index on those. Positions are kept only where a marker or key phrase can stand.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 624 -> 281 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5526 -> 1316 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.12 GB, longest task 66 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 300 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,9 +20,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.llm.frames import let, text_or_empty, with_fields
+from returnrisk.llm.frames import column, let, text_or_empty, with_fields
 from returnrisk.llm.license_templates import Template, standard_templates
 from returnrisk.llm.words import ALPHANUMERIC
+from returnrisk.session import staged
 
 # Phrases that are reported wherever they stand, with their labels.
 MARKERS = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -173,8 +174,43 @@ def _licenses(words: Column, hits: Column, index: LicenseIndex, slack: int) -> C
     return let(F.sort_array(F.array_compact(F.transform(proposed, verify))), best_of_each)
 
 
+def _whole(words: Column) -> Column:
+    return F.struct(F.size(words).alias("n_words"), words.alias("words"))
+
+
+def _abridged(words: Column) -> Column:
+    """(n_words, words, present): all that the markers and standard templates need of a text.
+
+    ``present`` lists its licence words, for their IDF. ``words`` has them in their places, with
+    a dash for any other word. Every finding holds a marker or its template's first key phrase, so
+    ``words`` is empty unless the text has all the words of one.
+    """
+    templates = standard_templates()
+    texts = [*MARKERS, *(text for each in templates for text in (each.text, *each.key_phrases))]
+    vocabulary = sorted({word for text in texts for word in _split(text)})
+    phrases = {*MARKERS, *(way for each in templates for way in each.key_phrases[0].split("|"))}
+    needed = _constant(sorted(map(_split, phrases)), "array<array<string>>")
+    in_place = F.transform(words, lambda word: F.when(word.isin(vocabulary), word).otherwise("-"))
+
+    def abridge(present: Column) -> Column:
+        may_match = F.exists(
+            needed, lambda phrase: F.forall(phrase, lambda word: F.array_contains(present, word))
+        )
+        return F.struct(
+            F.size(words).alias("n_words"),
+            F.when(may_match, in_place).otherwise(F.array()).alias("words"),
+            F.array_join(present, " ").alias("present"),
+        )
+
+    return let(F.array_intersect(words, _constant(vocabulary, "array<string>")), abridge)
+
+
 def scan_licenses(
-    docs: DataFrame, index: LicenseIndex | None = None, slack: int = 3, text_column: str = "text"
+    docs: DataFrame,
+    index: LicenseIndex | None = None,
+    slack: int = 3,
+    text_column: str = "text",
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add ``n_words``, the ``markers`` (start, label) and the ``licenses`` (label, score, start).
 
@@ -182,21 +218,32 @@ def scan_licenses(
     share of a template's IDF that stands within ``slack`` words of its place. Each licence is
     given once, by its best match, the last among equals. Without ``index``, one is built on
     ``docs``. Null and empty texts have no words or findings, and repeated rows get equal ones.
+
+    Without ``keep_text`` the text is dropped, and is split only once: index and scan both work on
+    its licence words, which are kept in the shared folder with the other columns of ``docs``.
     """
-    index = index or build_index(docs, text_column=text_column)
+    if index or keep_text:
+        split = let(_words(text_column), _whole)
+        index = index or build_index(docs, text_column=text_column)
+    else:
+        abridged = docs.withColumn(text_column, let(_words(text_column), _abridged))
+        docs, split = staged(abridged, "license-words"), column(text_column)
+        index = build_index(docs.select(split["present"].alias("text")))
     looked_up = sorted({*index.postings, *(phrase.split()[0] for phrase in MARKERS)})
 
-    def scan(words: Column) -> Column:
+    def scan(text: Column) -> Column:
+        words = text["words"]
         hits = F.array_compact(
             F.transform(words, lambda word, at: F.when(word.isin(looked_up), at))
         )
         return let(
             hits,
             lambda hits: F.struct(
-                F.size(words).cast("bigint").alias("n_words"),
+                text["n_words"].cast("bigint").alias("n_words"),
                 _markers(words, hits).alias("markers"),
                 _licenses(words, hits, index, slack).alias("licenses"),
             ),
         )
 
-    return with_fields(docs, let(_words(text_column), scan))
+    scanned = with_fields(docs, let(split, scan))
+    return scanned if keep_text else scanned.drop(text_column)

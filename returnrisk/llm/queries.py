@@ -51,7 +51,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Where marker phrases stand, the licences found, and the best template match's score."""
-    return scan_licenses(read_table(spark, folder, "documents")).select(
+    docs = read_table(spark, folder, "documents")
+    return scan_licenses(docs.select("doc_id", "text"), keep_text=False).select(
         "doc_id",
         "n_words",
         F.size("markers").cast("bigint").alias("n_base"),

@@ -3,7 +3,7 @@
 from returnrisk.llm import queries
 from returnrisk.llm.license_templates import Template, standard_templates
 from returnrisk.llm.licenses import MARKERS, build_index, scan_licenses
-from tests.helpers import data_folder
+from tests.helpers import assert_rows, data_folder
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, stored
 
@@ -76,6 +76,31 @@ def test_rarity_in_the_corpus_chooses_postings_and_weighs_scores(spark):
     assert whole == ("house", 1.0, 1) and 0.8 < partial.score < 1 and not any(rest)
 
 
+def test_dropping_the_text_changes_no_finding(spark):
+    # Made-up notices: whole, with a stray word, in other wordings, and with their words reversed.
+    notices = [template.text for template in standard_templates()]
+    texts = [
+        *ODD_TEXTS,
+        *(f"{prose(1, 9)} {notice} {prose(2, 9)}" for notice in notices),
+        *(notice.replace(" ", " stray ", 1) for notice in notices),
+        *(" ".join(reversed(notice.split())) for notice in notices),
+        *MARKERS,
+        "all stray rights reserved",
+        "Licensed under the MIT Licence; see license",
+        "Licensed under the 2-Clause BSD License",
+        "Distributed under the terms of the GNU General Public License v3",
+    ]
+    ids = [None, *range(len(texts) - 2), 0]
+    docs = documents(spark, texts * 2, ids * 2)
+    assert_rows(scan_licenses(docs, keep_text=False), scan_licenses(docs).drop("text"))
+    assert_rows(scan_licenses(documents(spark, []), keep_text=False), [])
+
+
+def test_report_does_not_read_the_texts_a_second_time(spark):
+    files = queries.license_scan(spark, data_folder("sf0.001")).inputFiles()
+    assert files and not any("documents.parquet" in path for path in files)
+
+
 def test_report_on_the_test_table_runs_without_python(spark, capsys):
     report = queries.license_scan(spark, data_folder("sf0.01"))
     report.explain()
